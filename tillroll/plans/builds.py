@@ -1,0 +1,94 @@
+"""Whole builds, each one call for a scheduler, that end with figures to check them by."""
+
+from __future__ import annotations
+
+from datetime import datetime
+from decimal import Decimal
+from functools import partial
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from tillroll.functions.numbers import money_sum, or_zero
+from tillroll.functions.tax import TAX_RATE
+from tillroll.operators.combine import union_all
+from tillroll.plans import bronze, gold, silver
+from tillroll.schemas import MONEY_TOTAL, TRANSACTIONS
+from tillroll.session import run_concurrently
+from tillroll.sources.inputs import Landing, RawTables
+from tillroll.sources.warehouse import Warehouse
+
+# The column that is summed as the control total of a silver table.
+_CONTROL_COLUMNS = {"transactions_clean": "amount", "products_clean": "price"}
+
+
+def build_medallion(warehouse: Warehouse, landing: Landing) -> DataFrame:
+    """From the six CSV exports through bronze, silver and gold to the exported product ranking.
+
+    Returns the row count and a control total of each result, as read back.
+    """
+    clean = silver.build(warehouse, bronze.build(warehouse, landing))
+    tiers = gold.create_marketing_kpis(warehouse)
+    ranking = gold.build_product_ranking(
+        warehouse, clean["transactions_clean"], clean["products_clean"]
+    )
+    exported = gold.export_product_ranking(warehouse)
+    return union_all(
+        [
+            *(
+                _control_row(name, silver.LAYER, rows, _CONTROL_COLUMNS.get(name))
+                for name, rows in clean.items()
+            ),
+            _control_row(gold.MARKETING_KPIS, gold.LAYER, tiers, "avg_purchase_amount"),
+            _control_row(gold.PRODUCT_RANKING, gold.LAYER, ranking, "total_sold"),
+            _control_row(f"{gold.PRODUCT_RANKING}_csv", "export", exported, "total_sold"),
+        ]
+    )
+
+
+def build_sales_mart(
+    warehouse: Warehouse, raw: RawTables, as_of: datetime | None = None
+) -> DataFrame:
+    """Re-date the transactions, store the fact, and derive daily totals and line items from it.
+
+    Returns each day's figures from the three stored tables side by side.
+    """
+    clean = silver.clean_transactions(raw[TRANSACTIONS.name])
+    recent, _ = run_concurrently(
+        warehouse.spark,
+        [
+            partial(silver.build_recent, warehouse, clean, as_of),
+            partial(silver.build_table, warehouse, raw, "products_clean"),
+        ],
+    )
+    fact = gold.build_fact(warehouse, recent)
+    totals, lines = run_concurrently(
+        warehouse.spark,
+        [partial(gold.build_daily_sales, warehouse, fact), partial(rebuild_line_items, warehouse)],
+    )
+
+    fact_days = fact.groupBy("sale_date").agg(F.count("*").alias("transaction_count"))
+    line_days = lines.groupBy(F.col("dates").alias("sale_date")).agg(
+        F.count("*").alias("line_count"), money_sum("product_price_tax_inc").alias("total_tax_inc")
+    )
+    return (
+        fact_days.join(totals.select("sale_date", "total_sold"), "sale_date")
+        .join(line_days, "sale_date", "left")
+        .withColumns({name: or_zero(F.col(name)) for name in ("line_count", "total_tax_inc")})
+    )
+
+
+def rebuild_line_items(warehouse: Warehouse, tax_rate: Decimal = TAX_RATE) -> DataFrame:
+    """The daily job: make the taxed line items anew from the stored fact and catalogue."""
+    fact = warehouse.table(gold.LAYER, gold.FACT).read()
+    catalogue = warehouse.table(silver.LAYER, "products_clean").read()
+    return gold.build_line_items(warehouse, fact, catalogue, tax_rate)
+
+
+def _control_row(name: str, layer: str, rows: DataFrame, summed: str | None) -> DataFrame:
+    return rows.agg(
+        F.lit(name).alias("object_name"),
+        F.lit(layer).alias("layer"),
+        F.count("*").alias("row_count"),
+        (money_sum(summed) if summed else F.lit(None).cast(MONEY_TOTAL)).alias("control_total"),
+    )
