@@ -3,6 +3,8 @@ from pathlib import Path
 
 import pytest
 
+from tests.awkward import awkward_tables
+from tests.helpers import write_dataset
 from tillroll.session import build_session
 from tillroll.sources.warehouse import Warehouse
 
@@ -33,3 +35,13 @@ def data_root() -> Path:
 @pytest.fixture
 def warehouse(spark) -> Warehouse:
     return Warehouse.scratch(spark)
+
+
+@pytest.fixture(scope="session")
+def datasets(data_root, tmp_path_factory) -> dict[str, str]:
+    """Dataset folders by kind: typical rows, mostly dirty rows, and no rows at all."""
+    return {
+        "typical": str(data_root / "sf0.01"),
+        "awkward": write_dataset(tmp_path_factory.mktemp("awkward"), **awkward_tables(seed=1)),
+        "empty": write_dataset(tmp_path_factory.mktemp("empty")),
+    }

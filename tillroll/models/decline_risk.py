@@ -59,9 +59,9 @@ def fit(history: DataFrame) -> DeclineModel:
     rows, signals = _with_signals(labelled, records, base_rate, leave_out_own=True)
     cell = F.array(*(F.rint(signal / GRID_STEP) * GRID_STEP for signal in signals))
     grid = rows.groupBy(cell.alias("cell"), F.col("declined").alias("label")).count()
-    model = LogisticRegression(weightCol="count", regParam=1e-3, maxIter=30).fit(
-        grid.sortWithinPartitions("cell", "label").withColumn("features", array_to_vector("cell"))
-    )
+    grid = materialize(grid.sortWithinPartitions("cell", "label"))
+    regression = LogisticRegression(weightCol="count", regParam=1e-3, maxIter=30)
+    model = regression.fit(grid.withColumn("features", array_to_vector("cell")))
     return DeclineModel(base_rate, records, model.intercept, model.coefficients.toArray().tolist())
 
 

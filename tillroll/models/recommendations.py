@@ -21,35 +21,40 @@ from tillroll.sources.scratch import materialize
 PRIOR_PURCHASES_PER_PRODUCT = 2
 
 
-def owned_products(transactions: DataFrame) -> DataFrame:
-    """How many ``times`` each user has bought each product in an approved transaction."""
+def shelves(transactions: DataFrame) -> DataFrame:
+    """Per user, the ``products`` of their approved transactions and how many ``times`` each.
+
+    However busy the user, the two arrays are no longer than the catalogue.
+    """
     return (
         approved(transactions)
         .where(F.col("user_id").isNotNull())
         .select("user_id", F.explode(basket_entries(F.col("product_ids"))).alias("product_id"))
         .groupBy("user_id", "product_id")
-        .agg(F.count("*").alias("times"))
+        .count()
+        .groupBy("user_id")
+        .agg(F.collect_list(F.struct("product_id", "count")).alias("shelf"))
+        .selectExpr("user_id", "shelf.product_id AS products", "shelf.count AS times")
     )
 
 
 def suggest(history: DataFrame, k: int = 5, groups: int = 64, refinements: int = 1) -> DataFrame:
     """For each buyer, the ``k`` best products that others have bought and they have not."""
-    owned = materialize(owned_products(history))
-    members = materialize(_seed_groups(owned, groups))
+    members = _seed_groups(materialize(shelves(history)), groups)
     for _ in range(refinements):
-        members = materialize(_likeliest_groups(owned, _tastes(owned, members, groups), groups))
+        members = materialize(_likeliest_groups(members, _tastes(members, groups), groups))
 
     # A group's ranking is as long as the catalogue, whatever the number of purchases.
     best_first = Window.partitionBy("taste").orderBy(F.desc("likelihood"), "product_id")
     rankings = materialize(
-        _tastes(owned, members, groups)
+        _tastes(members, groups)
         .select("product_id", F.posexplode("likelihoods").alias("taste", "likelihood"))
         .select("taste", "product_id", F.row_number().over(best_first).alias("place"))
     )
     # Whoever owns n products lacks at least k of their group's first n + k.
     lacking = F.array_except(F.sequence(F.lit(1), F.size("taken") + k), F.col("taken"))
     return (
-        owned.join(members, "user_id")
+        _owned(members)
         .join(rankings, ["taste", "product_id"])
         .groupBy("user_id", "taste")
         .agg(F.collect_list("place").alias("taken"))
@@ -59,18 +64,26 @@ def suggest(history: DataFrame, k: int = 5, groups: int = 64, refinements: int =
     )
 
 
-def _seed_groups(owned: DataFrame, groups: int) -> DataFrame:
+def _owned(members: DataFrame) -> DataFrame:
+    return members.select("user_id", "taste", F.explode("products").alias("product_id"))
+
+
+def _seed_groups(buyers: DataFrame, groups: int) -> DataFrame:
     """Put each buyer with the best seller that they buy most; the rarer one says more in a tie."""
-    buyers = owned.groupBy("product_id").count().orderBy(F.desc("count"), "product_id")
-    best_sellers = F.lit([row.product_id for row in buyers.take(groups)]).cast("array<bigint>")
-    place = F.array_position(best_sellers, F.col("product_id"))
-    preference = F.when(place > 0, F.col("times") * groups + place - 1).otherwise(0)
-    return owned.groupBy("user_id").agg((F.max(preference) % groups).cast("int").alias("taste"))
+    popularity = buyers.select(F.explode("products").alias("id")).groupBy("id").count()
+    best_sellers = [row.id for row in popularity.orderBy(F.desc("count"), "id").take(groups)]
+
+    def preference(product: Column, times: Column) -> Column:
+        place = F.array_position(F.lit(best_sellers).cast("array<bigint>"), product)
+        return F.when(place > 0, times * groups + place - 1).otherwise(0)
+
+    strongest = F.array_max(F.zip_with("products", "times", preference))
+    return buyers.select("user_id", "products", (strongest % groups).cast("int").alias("taste"))
 
 
-def _tastes(owned: DataFrame, members: DataFrame, groups: int) -> DataFrame:
+def _tastes(members: DataFrame, groups: int) -> DataFrame:
     """Per product, the log of its smoothed share of each group's purchases, as ``likelihoods``."""
-    counts = materialize(owned.join(members, "user_id").groupBy("product_id", "taste").count())
+    counts = materialize(_owned(members).groupBy("product_id", "taste").count())
     sizes = dict(counts.groupBy("taste").sum("count").collect())
     prior = PRIOR_PURCHASES_PER_PRODUCT * counts.select("product_id").distinct().count()
     padding = F.col("buyers") * (prior / max(sum(sizes.values()), 1))
@@ -90,12 +103,13 @@ def _tastes(owned: DataFrame, members: DataFrame, groups: int) -> DataFrame:
     )
 
 
-def _likeliest_groups(owned: DataFrame, tastes: DataFrame, groups: int) -> DataFrame:
-    fits = F.array(*(F.sum(F.col("likelihoods")[taste]) for taste in range(groups)))
+def _likeliest_groups(members: DataFrame, tastes: DataFrame, groups: int) -> DataFrame:
+    fits = F.array(*(F.expr(f"sum(likelihoods[{taste}])") for taste in range(groups)))
     best = F.array_position("fits", F.array_max("fits")).cast("int") - 1
     return (
-        join_summary(owned, tastes, "product_id")
+        join_summary(_owned(members), tastes, "product_id")
         .groupBy("user_id")
         .agg(fits.alias("fits"))
         .select("user_id", best.alias("taste"))
+        .join(members.drop("taste"), "user_id")
     )

@@ -16,6 +16,8 @@ from tillroll.sources.scratch import materialized
 from tillroll.sources.tables import Table
 
 REMOVED = "removed"
+MAX_BROADCAST_BYTES = 128 * 2**20
+_BYTES_PER_BROADCAST_ENTRY = 64
 
 
 def rows_from_values(table: Table, values: Sequence[Mapping[str, Any]]) -> DataFrame:
@@ -47,8 +49,7 @@ def update_where(table: Table, condition: Column, assignments: Mapping[str, Colu
         name: F.when(condition, value).otherwise(F.col(name)) for name, value in assignments.items()
     }
     matched = table.read().where(condition)
-    before_and_after = matched.unionByName(matched.withColumns(guarded))
-    table.rewrite(before_and_after, lambda rows: rows.withColumns(guarded))
+    table.rewrite(matched, lambda rows: rows.withColumns(guarded), in_place=True)
 
 
 def update_from(table: Table, new_values: DataFrame, key: str) -> None:
@@ -59,9 +60,8 @@ def update_from(table: Table, new_values: DataFrame, key: str) -> None:
 
 def delete_where(table: Table, condition: Column) -> None:
     """Remove the rows where the condition is true; those where it is null stay."""
-    table.rewrite(
-        table.read().where(condition), lambda rows: rows.where(~condition.eqNullSafe(True))
-    )
+    matched = table.read().where(condition)
+    table.rewrite(matched, lambda rows: rows.where(~condition.eqNullSafe(True)), in_place=True)
 
 
 def delete_keys(table: Table, keys: DataFrame, key: str) -> None:
@@ -76,15 +76,25 @@ def upsert(table: Table, rows: DataFrame, key: str) -> None:
         merge(table, outcomes, key)
 
 
-def merge(table: Table, outcomes: DataFrame, key: str) -> None:
+def merge(
+    table: Table, outcomes: DataFrame, key: str, max_broadcast_bytes: int = MAX_BROADCAST_BYTES
+) -> None:
     """Apply one outcome per key: the whole new row, or its removal if ``removed`` is true.
 
-    The outcomes are read several times, so they should be materialized. While their keys are few
-    enough to broadcast, the table is never shuffled by key.
+    The outcomes are read several times, so they should be materialized. While their keys are small
+    enough to broadcast, no stored row is shuffled. A larger change is joined like any two tables.
     """
-    leaving = table.read().join(outcomes.select(key), key, "left_semi")
-    touched = leaving.unionByName(surviving_rows(outcomes), allowMissingColumns=True)
-    table.rewrite(touched, lambda rows: merged_rows(rows, outcomes, key))
+    keys = outcomes.select(key)
+    key_bytes = F.octet_length(F.col(key).cast("string")) + _BYTES_PER_BROADCAST_ENTRY
+    is_small = (keys.agg(F.sum(key_bytes)).first()[0] or 0) <= max_broadcast_bytes
+    if is_small:
+        keys = F.broadcast(keys)
+    table.rewrite(
+        touched=table.read().join(keys, key, "left_semi"),
+        change=lambda rows: rows.join(keys, key, "left_anti"),
+        added=surviving_rows(outcomes),
+        in_place=is_small,
+    )
 
 
 def surviving_rows(outcomes: DataFrame) -> DataFrame:

@@ -20,6 +20,7 @@ LINE_ITEMS = "dim_transactions_flat"
 PRODUCT_RANKING = "product_sales_ranking"
 MARKETING_KPIS = "v_marketing_kpis"
 SALES_MONITOR = "sales_monitor"
+TAX_FUNCTION = "calculate_tax"
 
 FACT_LAYOUT = Layout("sale_date", "to_date(timestamp)", sort_by=("business_id",))
 
@@ -51,7 +52,7 @@ def build_line_items(
     """
     add_tax = None
     if tax_rate is not None:
-        function = warehouse.name(LAYER, "calculate_tax")
+        function = warehouse.name(LAYER, TAX_FUNCTION)
         add_tax = create_tax_function(warehouse.spark, function, tax_rate)
     lines = products.line_items(clean_transactions, clean_products, add_tax)
     return warehouse.table(LAYER, LINE_ITEMS).replace(lines)
@@ -89,3 +90,18 @@ def create_marketing_kpis(
         premium_above,
     )
     return warehouse.create_view(LAYER, MARKETING_KPIS, query)
+
+
+def create_session_marketing_kpis(
+    clean_transactions: DataFrame,
+    clean_companies: DataFrame,
+    premium_above: Decimal = companies.PREMIUM_ABOVE,
+) -> DataFrame:
+    """The same view for this session alone, over cleaned rows that need not be stored."""
+    spark = clean_transactions.sparkSession
+    sources = f"{MARKETING_KPIS}_transactions", f"{MARKETING_KPIS}_companies"
+    for name, rows in zip(sources, (clean_transactions, clean_companies)):
+        rows.createOrReplaceTempView(name)
+    query = companies.client_tiers_sql(*sources, premium_above)
+    spark.sql(f"CREATE OR REPLACE TEMPORARY VIEW {MARKETING_KPIS} AS {query}")
+    return spark.table(MARKETING_KPIS)

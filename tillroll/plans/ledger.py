@@ -6,13 +6,14 @@ Change requests have a ``change_id`` that rises with time, a ``batch_id``, a ``c
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from datetime import date
 from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillroll import schemas
+from tillroll.functions.text import same_text
 from tillroll.operators import changes
 from tillroll.operators.constraints import flag_orphans, missing_parents
 from tillroll.operators.sequences import first_row
@@ -29,19 +30,21 @@ CARD_STATUS = schemas.columns(card_id=schemas.TEXT, status=schemas.TEXT)
 FOREIGN_KEYS = schemas.columns(child_column=schemas.TEXT, parent_table=schemas.TEXT)
 
 # The values of the placeholder rows that stand in for unknown companies and cards.
-STAND_IN_COMPANY = {
-    "company_name": "DUMMY",
-    "phone": "00 00 00 00 00",
-    "email": "DUMMY@DUMMY.com",
-    "country": "DUMMY",
-    "website": "DUMMY",
-}
-STAND_IN_CARD = {
-    "iban": "XXXXXXXXXXXXXXXXXXXXXXXX",
-    "pan": "0000000000000000",
-    "pin": "0000",
-    "cvv": "000",
-    "expiring_date": "01/01/01",
+STAND_INS = {
+    "business_id": {
+        "company_name": "DUMMY",
+        "phone": "00 00 00 00 00",
+        "email": "DUMMY@DUMMY.com",
+        "country": "DUMMY",
+        "website": "DUMMY",
+    },
+    "card_id": {
+        "iban": "XXXXXXXXXXXXXXXXXXXXXXXX",
+        "pan": "0000000000000000",
+        "pin": "0000",
+        "cvv": "000",
+        "expiring_date": "01/01/01",
+    },
 }
 
 
@@ -84,7 +87,10 @@ def refresh_daily_totals(totals: Table, transactions: DataFrame, outcomes: DataF
 
 
 class Ledger:
-    """The ledger tables of a warehouse and the jobs that maintain them."""
+    """The ledger tables of a warehouse and the jobs that maintain them.
+
+    Jobs that only read the transactions use the stored ones, unless they are given others.
+    """
 
     def __init__(self, warehouse: Warehouse) -> None:
         self.warehouse = warehouse
@@ -123,7 +129,7 @@ class Ledger:
         self.cards.append(new_cards.join(self.cards.read(), "id", "left_anti"))
 
     def validate_foreign_key(self, column: str, transactions: DataFrame | None = None) -> DataFrame:
-        """Check ``card_id`` or ``business_id`` of the stored or given transactions.
+        """Check the transactions' ``card_id`` or ``business_id`` against its parent table.
 
         Returns the values without a parent. The key is entered in ``foreign_keys``, as one that the
         whole history meets, only if there are none.
@@ -131,7 +137,7 @@ class Ledger:
         parent = self.parents[column]
         obstacles = materialize(
             missing_parents(
-                self.transactions.read() if transactions is None else transactions,
+                self._history(transactions),
                 column,
                 parent.read().select("id"),
                 F.min("id").alias("first_transaction_id"),
@@ -150,6 +156,11 @@ class Ledger:
         latest = first_row(usable, "card_id", [F.desc("requested_at"), F.desc("correction_id")])
         changes.update_from(self.cards, latest.select(F.col("card_id").alias("id"), "iban"), "id")
 
+    def respell_country(self, country: str) -> None:
+        """Correct the spellings of a country that differ only in case, accents or outer spaces."""
+        variant = same_text(F.trim("country"), country, exact=False)
+        changes.update_where(self.companies, variant, {"country": F.lit(country)})
+
     def drop_card_numbers(self) -> list[str]:
         """Remove ``pan`` from the cards. Returns any folders of earlier runs that still hold it."""
         return changes.drop_column(self.cards, "pan")
@@ -158,6 +169,16 @@ class Ledger:
         """Carry out only the deletes among the requests."""
         changes.delete_keys(self.transactions, requests.where("change_type = 'delete'"), "id")
 
+    def delete_declines(self, before: date) -> None:
+        """Remove the declined transactions from before a day. Later periods are not rewritten."""
+        expired = (F.col("declined") == 1) & (F.to_date("timestamp") < before)
+        changes.delete_where(self.transactions, expired)
+
+    def delete_idle_companies(self, transactions: DataFrame | None = None) -> None:
+        """Remove the companies that no transaction points to."""
+        idle = companies.idle(self._history(transactions), self.companies.read())
+        changes.delete_keys(self.companies, idle, "id")
+
     def merge_requests(self, requests: DataFrame) -> None:
         """Apply all requests at once, unchecked, and keep the daily totals in step if stored."""
         with materialized(final_outcomes(requests)) as outcomes:
@@ -180,9 +201,8 @@ class Ledger:
         free = self._first_inserts_of_new_ids(inserts).select(
             "change_id", F.lit(True).alias("has_free_id")
         )
-        parent_keys = {column: table.read().select("id") for column, table in self.parents.items()}
         verdicts = materialize(
-            flag_orphans(inserts, parent_keys)
+            flag_orphans(inserts, self._parent_keys())
             .join(free, "change_id", "left")
             .groupBy("batch_id")
             .agg(
@@ -200,53 +220,60 @@ class Ledger:
         )
 
     def insert_with_stand_ins(self, requests: DataFrame) -> dict[str, DataFrame]:
-        """Append the inserts of new ids, first adding placeholders for their unknown parents.
-
-        Returns the added companies and cards by the transaction column that points to them.
-        """
+        """Append the inserts of new ids after :meth:`add_stand_ins`, and return its result."""
         inserts = requests.where("change_type = 'insert'")
         new = self._first_inserts_of_new_ids(inserts).select(*TRANSACTION_COLUMNS)
-        stand_ins = {"business_id": STAND_IN_COMPANY, "card_id": STAND_IN_CARD}
         with materialized(new) as new:
-            added = run_concurrently(
-                self.warehouse.spark,
-                [partial(self._add_stand_ins, new, *stand_in) for stand_in in stand_ins.items()],
-            )
+            added = self.add_stand_ins(new)
             self.append_checked(new)
-        return dict(zip(stand_ins, added))
+        return added
+
+    def add_stand_ins(self, rows: DataFrame) -> dict[str, DataFrame]:
+        """Add a placeholder for each unknown company and card of some transactions.
+
+        Returns the added rows by the transaction column that points to them.
+        """
+        steps = [partial(self._add_stand_ins, rows, column) for column in STAND_INS]
+        return dict(zip(STAND_INS, run_concurrently(self.warehouse.spark, steps)))
 
     def append_checked(self, rows: DataFrame) -> None:
         """Append transactions, or raise ``ConstraintViolation`` and append none of them."""
-        parent_keys = {column: table.read().select("id") for column, table in self.parents.items()}
-        changes.insert_checked(self.transactions, rows, "id", parent_keys)
+        changes.insert_checked(self.transactions, rows, "id", self._parent_keys())
 
-    def build_card_status(self, transactions: DataFrame) -> DataFrame:
+    def build_card_status(self, transactions: DataFrame | None = None) -> DataFrame:
         """Store whether each used card is still active."""
         self.card_status.create(CARD_STATUS)
-        return self.card_status.replace(cards.statuses(transactions).to(CARD_STATUS))
+        statuses = cards.statuses(self._history(transactions))
+        return self.card_status.replace(statuses.to(CARD_STATUS))
 
-    def build_basket_links(self, transactions: DataFrame) -> DataFrame:
+    def build_basket_links(self, transactions: DataFrame | None = None) -> DataFrame:
         """Store the link table between transactions and products."""
-        return self.basket_links.replace(products.basket_links(transactions))
+        return self.basket_links.replace(products.basket_links(self._history(transactions)))
 
-    def build_daily_totals(self, transactions: DataFrame) -> DataFrame:
+    def build_daily_totals(self, transactions: DataFrame | None = None) -> DataFrame:
         """Store the totals per day, which merges then keep current."""
-        return self.daily_totals.replace(sales.daily_totals(transactions))
+        return self.daily_totals.replace(sales.daily_totals(self._history(transactions)))
 
     def create_marketing_view(self) -> DataFrame:
         """Create the view of each seller's contact details and mean approved purchase."""
         query = companies.mean_purchase_sql(self.transactions.name, self.companies.name)
         return self.warehouse.create_view(LAYER, "marketing", query)
 
+    def _history(self, transactions: DataFrame | None) -> DataFrame:
+        return self.transactions.read() if transactions is None else transactions
+
+    def _parent_keys(self) -> dict[str, DataFrame]:
+        return {column: table.read().select("id") for column, table in self.parents.items()}
+
     def _first_inserts_of_new_ids(self, inserts: DataFrame) -> DataFrame:
         firsts = first_row(inserts.where(F.col("id").isNotNull()), "id", ["change_id"])
         # Looking the few offered ids up in the ledger spares shuffling all of the ledger's ids.
         taken = self.transactions.read().select("id").join(inserts.select("id"), "id", "left_semi")
         return firsts.join(taken, "id", "left_anti")
 
-    def _add_stand_ins(self, rows: DataFrame, column: str, values: Mapping[str, str]) -> DataFrame:
+    def _add_stand_ins(self, rows: DataFrame, column: str) -> DataFrame:
         parent = self.parents[column]
         known = parent.read()
-        unknown = missing_parents(rows, column, known.select("id"))
-        filler = [F.lit(value).alias(name) for name, value in values.items() if name in known.columns]
-        return parent.append(unknown.select(F.col(column).alias("id"), *filler))
+        unknown = missing_parents(rows, column, known.select("id")).withColumnRenamed(column, "id")
+        filled = unknown.withColumns({name: F.lit(text) for name, text in STAND_INS[column].items()})
+        return parent.append(filled.select(*known.columns))

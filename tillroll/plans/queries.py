@@ -7,12 +7,13 @@ is, and returns what the job stored.
 from __future__ import annotations
 
 from collections.abc import Sequence
-from datetime import datetime
+from datetime import date, datetime
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillroll.functions.tax import create_tax_function
 from tillroll.operators import profiles
 from tillroll.operators.combine import union_all
 from tillroll.plans import audits, bronze, builds, gold, silver, star
@@ -77,11 +78,21 @@ def bronze_infer_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     return profiles.per_table({export.name: rows for export, rows in zip(exports, listings)})
 
 
+def bronze_import_products(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Import the product file as a bronze table that no longer needs it."""
+    landing = Dataset(spark, data_dir).stage(PRODUCTS)
+    return bronze.import_files(Warehouse.scratch(spark), landing, PRODUCTS)
+
+
+def bronze_native_copy(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Copy the external transactions, value for value, into a Parquet table."""
+    _, native = _external_and_native(spark, data_dir)
+    return native
+
+
 def column_scan_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare the bytes needed to read the transaction ids from CSV and from a Parquet copy."""
-    landing, warehouse = Dataset(spark, data_dir).stage(TRANSACTIONS), Warehouse.scratch(spark)
-    external = bronze.register(warehouse, landing, TRANSACTIONS)
-    return audits.column_scan(external, bronze.copy_to_native(warehouse, TRANSACTIONS.name), "id")
+    return audits.column_scan(*_external_and_native(spark, data_dir), "id")
 
 
 # Silver
@@ -164,9 +175,8 @@ def year_to_date_sales(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def gold_marketing_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish each client's mean purchase and tier as a view, and read it, Premium first."""
-    data, warehouse = Dataset(spark, data_dir), Warehouse.scratch(spark)
-    silver.build(warehouse, data, ["transactions_clean", "companies_clean"])
-    view = gold.create_marketing_kpis(warehouse)
+    sellers = silver.clean_companies(Dataset(spark, data_dir)[COMPANIES.name])
+    view = gold.create_session_marketing_kpis(_clean_transactions(spark, data_dir), sellers)
     return view.orderBy("client_tier", F.desc("avg_purchase_amount"))
 
 
@@ -194,6 +204,14 @@ def line_items_daily_rebuild(spark: SparkSession, data_dir: str) -> DataFrame:
     return gold.build_line_items(Warehouse.scratch(spark), *_sales_inputs(spark, data_dir))
 
 
+def taxed_price_list(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the catalogue with its prices including tax, calling the stored function from SQL."""
+    function = Warehouse.scratch(spark).name(gold.LAYER, gold.TAX_FUNCTION)
+    create_tax_function(spark, function)
+    catalogue = silver.clean_products(Dataset(spark, data_dir)[PRODUCTS.name])
+    return catalogue.selectExpr("product_id", "name", "price", f"{function}(price) AS taxed_price")
+
+
 def sales_monitor_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the dashboard's monthly tickets, units and value before and after tax."""
     return gold.build_sales_monitor(Warehouse.scratch(spark), *_sales_inputs(spark, data_dir))
@@ -267,6 +285,15 @@ def iban_correction_update(spark: SparkSession, data_dir: str) -> DataFrame:
     return ledger.cards.read()
 
 
+def country_spelling_update(
+    spark: SparkSession, data_dir: str, country: str = "Germany"
+) -> DataFrame:
+    """Give a country one spelling in the stored companies, and show the table afterwards."""
+    _, ledger = _ledger_copy(spark, data_dir, "companies")
+    ledger.respell_country(country)
+    return ledger.companies.read()
+
+
 def card_drop_pan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Remove the card numbers from the card table and from its files."""
     _, ledger = _ledger_copy(spark, data_dir, "cards")
@@ -317,6 +344,22 @@ def transaction_delete(spark: SparkSession, data_dir: str) -> DataFrame:
     return ledger.transactions.read()
 
 
+def old_declines_delete(
+    spark: SparkSession, data_dir: str, before: date = date(2018, 1, 1)
+) -> DataFrame:
+    """Delete the declined transactions from before a day, and show what remains."""
+    _, ledger = _ledger_copy(spark, data_dir, "transactions")
+    ledger.delete_declines(before)
+    return ledger.transactions.read()
+
+
+def idle_companies_delete(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Delete the companies without transactions, and show those that remain."""
+    data, ledger = _ledger_copy(spark, data_dir, "companies")
+    ledger.delete_idle_companies(data["ledger_transactions"])
+    return ledger.companies.read()
+
+
 def transaction_changes_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the feed of inserts, corrections and deletes, and show the table afterwards."""
     data, ledger = _ledger_copy(spark, data_dir, "transactions")
@@ -357,6 +400,12 @@ def marketing_view(spark: SparkSession, data_dir: str) -> DataFrame:
     return ledger.create_marketing_view().orderBy(F.desc("avg_amount"))
 
 
+def _external_and_native(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+    landing, warehouse = Dataset(spark, data_dir).stage(TRANSACTIONS), Warehouse.scratch(spark)
+    external = bronze.register(warehouse, landing, TRANSACTIONS)
+    return external, bronze.copy_to_native(warehouse, TRANSACTIONS.name)
+
+
 def _clean_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     return silver.clean_transactions(Dataset(spark, data_dir)[TRANSACTIONS.name])
 

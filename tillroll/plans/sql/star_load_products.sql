@@ -1,5 +1,3 @@
-WITH files AS (SELECT id, weight, nullif(COLUMNS(* EXCLUDE (id, weight)), '') FROM products_raw),
+WITH files AS ${bronze_import_products},
 offered AS (SELECT *, files AS content, id IS NULL AS incomplete, false AS orphaned FROM files)
-SELECT id, product_name, price, colour, weight, warehouse_id
-FROM ${row_outcomes(offered)}
-WHERE outcome = 'loaded'
+SELECT * EXCLUDE (outcome) FROM ${row_outcomes(offered)} WHERE outcome = 'loaded'

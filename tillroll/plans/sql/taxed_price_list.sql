@@ -1,0 +1,2 @@
+SELECT product_id, name, price, CAST(round(price * 1.21, 2) AS DECIMAL(11, 2)) AS taxed_price
+FROM ${silver_products_clean}

@@ -1,7 +1,4 @@
-WITH files AS (
-    SELECT nullif(COLUMNS(* EXCLUDE (declined, user_id)), ''), declined, user_id
-    FROM transactions_raw
-),
+WITH files AS ${bronze_native_copy},
 users AS (SELECT id FROM ${user_outcomes} WHERE outcome = 'loaded'),
 companies AS (SELECT id FROM ${company_outcomes} WHERE outcome = 'loaded'),
 cards AS (SELECT id FROM ${card_outcomes} WHERE outcome = 'loaded'),

@@ -134,5 +134,17 @@ def lost_basket_pieces(raw_transactions: DataFrame, raw_products: DataFrame) ->
     )
 
 
+def basket_lengths(transactions: DataFrame) -> DataFrame:
+    """How many baskets have each number of pieces, and the longest text among them in bytes."""
+    basket = F.col("product_ids")
+    commas = F.octet_length(basket) - F.octet_length(F.replace(basket, F.lit(",")))
+    return (
+        transactions.where(basket.isNotNull())
+        .groupBy((commas + 1).alias("piece_count"))
+        .agg(F.count("*").alias("basket_count"), F.max(F.octet_length(basket)).alias("max_bytes"))
+        .orderBy("piece_count")
+    )
+
+
 def _all_users(raw: RawTables) -> DataFrame:
     return raw[AMERICAN_USERS.name].unionByName(raw[EUROPEAN_USERS.name])

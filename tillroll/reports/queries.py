@@ -249,6 +249,11 @@ def dq_lost_basket_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.lost_basket_pieces(data["transactions_raw"], data["products_raw"])
 
 
+def dq_basket_lengths(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The lengths of the raw baskets, which show what a fixed-width column would cut off."""
+    return quality.basket_lengths(Dataset(spark, data_dir)["transactions_raw"])
+
+
 def _ledger_sales(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     data = Dataset(spark, data_dir)
     return data["ledger_transactions"], data["ledger_companies"]

@@ -6,7 +6,7 @@ Spark's ``inferSchema`` takes the PIN ``0042`` for the number 42 and the typing
 
 from __future__ import annotations
 
-from pyspark.sql import Column, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
     BooleanType,
@@ -40,25 +40,26 @@ _PATTERNS = {
     "date": ISO_DATE,
     "timestamp": ISO_TIME,
 }
-_BITS = {kind: 1 << place for place, kind in enumerate(_PATTERNS)}
+_FIRST_LOOK_ROWS = 1_000
+
+# A column and a kind that it might have.
+_Guess = tuple[str, str]
 
 
 def infer_schema(spark: SparkSession, path: str, dialect: CsvFormat = CsvFormat()) -> StructType:
     """Take the names from the header and the types from one pass over all rows."""
     text = spark.read.options(**dialect.options).csv(path)
-    cells = text.toDF(*map(str, range(len(text.columns))))
-    shared = (
-        cells.select(F.posexplode(F.array(*cells.columns)).alias("position", "value"))
-        .where(F.col("value").isNotNull())
-        .groupBy("position")
-        .agg(F.bit_and(_possible_kinds(F.col("value"))))
-    )
-    possible = dict(shared.collect())
+    cells = text.toDF(*(f"column_{position}" for position in range(len(text.columns))))
+    guesses = [(column, kind) for column in cells.columns for kind in _PATTERNS]
+    # One value is enough to refute a guess, so the first rows spare the full pass most of them.
+    first_look = _verdicts(cells.limit(_FIRST_LOOK_ROWS), guesses)
+    verdicts = _verdicts(cells, [guess for guess in guesses if first_look[guess] is not False])
+
+    def narrowest(column: str) -> DataType:
+        return KINDS[next((kind for kind in _PATTERNS if verdicts.get((column, kind))), "text")]
+
     return StructType(
-        [
-            StructField(name, KINDS[_narrowest(possible.get(position, 0))])
-            for position, name in enumerate(text.columns)
-        ]
+        [StructField(name, narrowest(column)) for name, column in zip(text.columns, cells.columns)]
     )
 
 
@@ -67,14 +68,14 @@ def kind_of(data_type: DataType) -> str:
     return next(kind for kind, candidate in KINDS.items() if candidate == data_type)
 
 
-def _possible_kinds(value: Column) -> Column:
-    """A bit for each kind that the value can be read as."""
-    bits = F.lit(0)
-    for kind, pattern in _PATTERNS.items():
-        fits = value.rlike(rf"^(?:{pattern})\z") & value.try_cast(KINDS[kind]).isNotNull()
-        bits += F.when(fits, _BITS[kind]).otherwise(0)
-    return bits
+def _verdicts(cells: DataFrame, guesses: list[_Guess]) -> dict[_Guess, bool | None]:
+    """Whether all values of a column fit a kind; None if the column has no values."""
+    if not guesses:
+        return {}
+    checks = (F.bool_and(_fits(F.col(column), kind)) for column, kind in guesses)
+    return dict(zip(guesses, cells.agg(*checks).first()))
 
 
-def _narrowest(bits: int) -> str:
-    return next((kind for kind, bit in _BITS.items() if bits & bit), "text")
+def _fits(value: Column, kind: str) -> Column:
+    readable = value.rlike(rf"^(?:{_PATTERNS[kind]})\z") & value.try_cast(KINDS[kind]).isNotNull()
+    return F.when(value.isNotNull(), readable)

@@ -88,13 +88,6 @@ class Table:
         """The rows that the table holds now."""
         return self._read(self._current())
 
-    def read_partitions_of(self, rows: DataFrame) -> DataFrame:
-        """The stored rows of only those partitions that any of ``rows`` belongs in."""
-        definition = self._current()
-        if definition.layout is None:
-            return self._read(definition)
-        return self._read(definition, _partitions_of(rows, definition.layout))
-
     def create(self, schema: StructType, layout: Layout | None = None) -> None:
         """Create the table empty, unless it exists."""
         if not self.exists():
@@ -104,30 +97,44 @@ class Table:
         """Create the table or replace its rows, columns and layout. Returns the stored rows."""
         saved = self._saved()
         definition = _Definition(saved.version if saved else 0, _types_of(rows.schema), layout)
-        return self._read(self._publish(definition, self._write(rows, layout)))
+        written = self._write(_partitioned(rows, layout), layout)
+        return self._read(self._publish(definition, written))
 
     def append(self, rows: DataFrame) -> DataFrame:
         """Add all of the rows or none; columns they lack are null. Returns them as stored."""
         definition = self._current()
-        added = self._write(_conform(rows, definition.types), definition.layout)
+        rows = _partitioned(_conform(rows, definition.types), definition.layout)
+        added = self._write(rows, definition.layout)
         self._publish(definition, definition.writes + added)
         return self._read(replace(definition, writes=added))
 
-    def rewrite(self, touched: DataFrame, change: Callable[[DataFrame], DataFrame]) -> None:
+    def rewrite(
+        self,
+        touched: DataFrame,
+        change: Callable[[DataFrame], DataFrame],
+        added: DataFrame | None = None,
+        in_place: bool = False,
+    ) -> None:
         """Replace the partitions that any row of ``touched`` belongs in by ``change`` of them.
 
-        The files of all other partitions are kept, so the cost follows the size of the change
-        rather than of the table. A table without a layout is a single partition.
+        The files of all other partitions are kept, so the cost follows the reach of the change
+        rather than the size of the table. A table without a layout is a single partition.
+
+        ``added`` rows join the table in the same step. ``in_place`` says that ``change`` does not
+        shuffle, so its rows are still grouped by partition and can be written as they are read.
         """
         definition = self._current()
         partitions, kept = None, []
         if definition.layout:
             partitions = _partitions_of(touched, definition.layout)
-            if not partitions:
+            if not partitions and added is None:
                 return
             remaining = (write.without(partitions) for write in definition.writes)
             kept = [write for write in remaining if write.live]
-        rows = _conform(change(self._read(definition, partitions)), definition.types)
+        changed = _conform(change(self._read(definition, partitions)), definition.types)
+        rows = _partitioned(changed, definition.layout, regroup=not in_place)
+        if added is not None:
+            rows = rows.union(_partitioned(_conform(added, definition.types), definition.layout))
         self._publish(definition, kept + self._write(rows, definition.layout))
 
     def compact(self) -> None:
@@ -177,14 +184,8 @@ class Table:
         if layout is None:
             rows.write.parquet(target.path)
             return [_Write(target.name)]
-        # Unlike a repartition, a rebalance gives an outsized partition as many tasks as it needs.
-        (
-            rows.withColumn(layout.column, F.expr(layout.expression))
-            .hint("rebalance", layout.column)
-            .sortWithinPartitions(layout.column, *layout.sort_by)
-            .write.partitionBy(layout.column)
-            .parquet(target.path)
-        )
+        in_order = rows.sortWithinPartitions(layout.column, *layout.sort_by)
+        in_order.write.partitionBy(layout.column).parquet(target.path)
         partitions = [name.partition("=")[2] for name in target.names() if "=" in name]
         return [_Write(target.name, partitions)] if partitions else []
 
@@ -239,6 +240,15 @@ def _conform(rows: DataFrame, types: dict[str, str]) -> DataFrame:
     return rows.selectExpr(*_casts(types, present=rows.columns))
 
 
+def _partitioned(rows: DataFrame, layout: Layout | None, regroup: bool = True) -> DataFrame:
+    """Add the partition column, and gather each partition's rows so that it gets few files."""
+    if layout is None:
+        return rows
+    rows = rows.withColumn(layout.column, F.expr(layout.expression))
+    # Unlike a repartition, a rebalance gives an outsized partition as many tasks as it needs.
+    return rows.hint("rebalance", layout.column) if regroup else rows
+
+
 def _no_rows_sql(types: dict[str, str]) -> str:
     return f"SELECT {', '.join(_casts(types, present=()))} WHERE false"
 

@@ -11,6 +11,8 @@ from pyspark.sql.types import StructType
 from tillroll.sources.csv_files import ROWS_PER_FILE, CsvFormat
 from tillroll.sources.scratch import scratch_folder
 
+_MIN_ROWS_PER_FILE = 10_000
+
 
 @dataclass(frozen=True)
 class Feed:
@@ -48,7 +50,11 @@ class Feed:
 def replay(rows: DataFrame, dialect: CsvFormat | None = None, batches: int = 3) -> Feed:
     """Turn an archived table into a feed, to backfill a stream in about ``batches`` batches."""
     spark = rows.sparkSession
-    feed = Feed(scratch_folder(spark, "feed").path, rows.schema, dialect)
-    feed.deliver(rows, min(ROWS_PER_FILE, rows.count() // batches + 1))
-    files = spark.read.load(feed.path, feed.file_format, feed.schema).inputFiles()
-    return replace(feed, files_per_batch=math.ceil(len(files) / batches))
+    folder = scratch_folder(spark, "feed")
+    feed = Feed(folder.path, rows.schema, dialect)
+    # Enough files for a batch to occupy every core, unless that would make them tiny.
+    batch_rows = rows.count() // batches + 1
+    core_share = math.ceil(batch_rows / spark.sparkContext.defaultParallelism)
+    feed.deliver(rows, min(batch_rows, max(core_share, _MIN_ROWS_PER_FILE), ROWS_PER_FILE))
+    files = sum(name.startswith("part-") for name in folder.names())
+    return replace(feed, files_per_batch=math.ceil(files / batches))
