@@ -39,9 +39,10 @@ def warehouse(spark) -> Warehouse:
 
 @pytest.fixture(scope="session")
 def datasets(data_root, tmp_path_factory) -> dict[str, str]:
-    """Dataset folders by kind: typical rows, mostly dirty rows, and no rows at all."""
+    """Dataset folders by kind: typical rows, many of them, mostly dirty rows, and none at all."""
     return {
         "typical": str(data_root / "sf0.01"),
+        "large": str(data_root / "sf0.1"),
         "awkward": write_dataset(tmp_path_factory.mktemp("awkward"), **awkward_tables(seed=1)),
         "empty": write_dataset(tmp_path_factory.mktemp("empty")),
     }

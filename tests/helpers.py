@@ -2,11 +2,13 @@
 
 from collections import Counter
 from pathlib import Path
+from urllib.parse import unquote, urlparse
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from tillroll.schemas import INPUT_SCHEMAS
@@ -37,6 +39,15 @@ def bag(rows) -> Counter:
     return Counter(tuples(rows) if isinstance(rows, DataFrame) else rows)
 
 
+def local_path(uri: str) -> Path:
+    return Path(unquote(urlparse(uri).path))
+
+
+def failing(rows: DataFrame) -> DataFrame:
+    """The same rows, but computing them fails, as if the job had been stopped."""
+    return rows.where(F.assert_true(F.spark_partition_id() < 0, "stopped on purpose").isNull())
+
+
 def connect(data_dir) -> duckdb.DuckDBPyConnection:
     """An in-process DuckDB connection with a view for each input table."""
     connection = duckdb.connect()

@@ -64,7 +64,7 @@ def _centres(buyers: DataFrame, point: list[Column], count: int, seed: int) -> l
     cells = buyers.groupBy(*cell).agg(
         array_to_vector(F.array(*map(F.avg, point))).alias("features"), F.count("*").alias("buyers")
     )
-    model = KMeans(k=count, weightCol="buyers", maxIter=100, tol=1e-2, seed=seed).fit(
-        materialize(cells.sortWithinPartitions(*cells.columns[: len(cell)]))
-    )
+    # The block solver fails when there are fewer different points than clusters.
+    k_means = KMeans(k=count, weightCol="buyers", maxIter=100, tol=1e-2, seed=seed, solver="row")
+    model = k_means.fit(materialize(cells.sortWithinPartitions(*cells.columns[: len(cell)])))
     return [centre.tolist() for centre in model.clusterCenters()]

@@ -75,17 +75,17 @@ def insert_violations(
     """The rules that adding ``rows`` to a keyed table would break, each with its number of rows."""
     offered = count_copies(rows.select(key).dropna())
     # Looking the few offered keys up in the table spares shuffling all of the table's keys.
-    taken = stored_keys.join(rows.select(key), key, "left_semi")
+    taken = stored_keys.join(offered, key, "left_semi")
     faults = {
         f"repeated {key}": offered.where(F.col("row_count") > 1),
         f"existing {key}": offered.join(taken, key),
     }
-    for name in (key, *required):
-        faults[f"missing {name}"] = count_copies(rows.select(name).where(F.col(name).isNull()))
     for name, parent_keys in foreign_keys.items():
         faults[f"unknown {name}"] = missing_parents(rows, name, parent_keys)
+    gaps = (F.when(F.col(name).isNull(), f"missing {name}") for name in sorted({key, *required}))
+    missing = rows.select(F.lit(1).alias("row_count"), F.explode(F.array(*gaps)).alias("rule"))
     counts = stack({rule: found.select("row_count") for rule, found in faults.items()}, "rule")
-    return dict(counts.groupBy("rule").sum("row_count").collect())
+    return dict(counts.union(missing.dropna()).groupBy("rule").sum("row_count").collect())
 
 
 def flag_orphans(child: DataFrame, foreign_keys: ForeignKeys) -> DataFrame:

@@ -16,7 +16,7 @@ from tillroll.plans import bronze, gold, silver
 from tillroll.schemas import MONEY_TOTAL, TRANSACTIONS
 from tillroll.session import run_concurrently
 from tillroll.sources.inputs import Landing, RawTables
-from tillroll.sources.warehouse import Warehouse
+from tillroll.sources.warehouse import EXPORT_LAYER, Warehouse
 
 # The column that is summed as the control total of a silver table.
 _CONTROL_COLUMNS = {"transactions_clean": "amount", "products_clean": "price"}
@@ -41,7 +41,7 @@ def build_medallion(warehouse: Warehouse, landing: Landing) -> DataFrame:
             ),
             _control_row(gold.MARKETING_KPIS, gold.LAYER, tiers, "avg_purchase_amount"),
             _control_row(gold.PRODUCT_RANKING, gold.LAYER, ranking, "total_sold"),
-            _control_row(f"{gold.PRODUCT_RANKING}_csv", "export", exported, "total_sold"),
+            _control_row(f"{gold.PRODUCT_RANKING}_csv", EXPORT_LAYER, exported, "total_sold"),
         ]
     )
 

@@ -124,9 +124,14 @@ class Ledger:
         )
 
     def add_cards(self, new_cards: DataFrame) -> None:
-        """Create the card table if it is absent, and add the cards that it does not hold."""
+        """Create the card table if it is absent, and add the cards that it does not hold.
+
+        Every column is required. A missing value or a repeated id refuses all of the cards.
+        """
         self.cards.create(schemas.LEDGER_CARDS)
-        self.cards.append(new_cards.join(self.cards.read(), "id", "left_anti"))
+        stored = self.cards.read()
+        absent = new_cards.join(stored, "id", "left_anti")
+        changes.insert_checked(self.cards, absent, "id", required=stored.columns)
 
     def validate_foreign_key(self, column: str, transactions: DataFrame | None = None) -> DataFrame:
         """Check the transactions' ``card_id`` or ``business_id`` against its parent table.
@@ -268,7 +273,8 @@ class Ledger:
     def _first_inserts_of_new_ids(self, inserts: DataFrame) -> DataFrame:
         firsts = first_row(inserts.where(F.col("id").isNotNull()), "id", ["change_id"])
         # Looking the few offered ids up in the ledger spares shuffling all of the ledger's ids.
-        taken = self.transactions.read().select("id").join(inserts.select("id"), "id", "left_semi")
+        offered = inserts.select("id").distinct()
+        taken = self.transactions.read().select("id").join(offered, "id", "left_semi")
         return firsts.join(taken, "id", "left_anti")
 
     def _add_stand_ins(self, rows: DataFrame, column: str) -> DataFrame:

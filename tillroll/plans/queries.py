@@ -78,12 +78,6 @@ def bronze_infer_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     return profiles.per_table({export.name: rows for export, rows in zip(exports, listings)})
 
 
-def bronze_import_products(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Import the product file as a bronze table that no longer needs it."""
-    landing = Dataset(spark, data_dir).stage(PRODUCTS)
-    return bronze.import_files(Warehouse.scratch(spark), landing, PRODUCTS)
-
-
 def bronze_native_copy(spark: SparkSession, data_dir: str) -> DataFrame:
     """Copy the external transactions, value for value, into a Parquet table."""
     _, native = _external_and_native(spark, data_dir)
@@ -204,12 +198,12 @@ def line_items_daily_rebuild(spark: SparkSession, data_dir: str) -> DataFrame:
     return gold.build_line_items(Warehouse.scratch(spark), *_sales_inputs(spark, data_dir))
 
 
-def taxed_price_list(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the catalogue with its prices including tax, calling the stored function from SQL."""
+def product_value_with_tax(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Value each product's units at its taxed price, calling the stored function from SQL."""
     function = Warehouse.scratch(spark).name(gold.LAYER, gold.TAX_FUNCTION)
     create_tax_function(spark, function)
-    catalogue = silver.clean_products(Dataset(spark, data_dir)[PRODUCTS.name])
-    return catalogue.selectExpr("product_id", "name", "price", f"{function}(price) AS taxed_price")
+    value = f"CAST(total_sold * {function}(price) AS DECIMAL(20,2)) AS taxed_value"
+    return products.ranking(*_sales_inputs(spark, data_dir)).selectExpr("*", value)
 
 
 def sales_monitor_feed(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -253,11 +247,6 @@ def star_load_companies(spark: SparkSession, data_dir: str) -> DataFrame:
     return _load_star(spark, data_dir, [COMPANIES], [star.COMPANIES])
 
 
-def star_load_products(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load the product files into a keyed table."""
-    return _load_star(spark, data_dir, [PRODUCTS], [star.PRODUCTS])
-
-
 def star_load_cards(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the cards of known users into a keyed table with real expiry dates."""
     return _load_star(spark, data_dir, [*_USER_LISTS, CARDS], [star.USERS, star.CARDS])

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tillroll.functions.numbers import money_mean
 from tillroll.functions.text import same_text
 from tillroll.operators.sequences import first_rows
+from tillroll.sources.scratch import materialize
 
 ACTIVE, INACTIVE = "ACTIVA", "INACTIVA"
 DECLINES_TO_DEACTIVATE = 3
@@ -44,8 +45,10 @@ def mean_by_account(
 ) -> DataFrame:
     """The mean amount that each IBAN has paid, or tried to pay, to the companies of one name."""
     named = companies.where(same_text(F.col("company_name"), company_name, exact))
+    # Spark cannot guess how few companies share a name, and would shuffle every transaction.
+    payees = materialize(named.select(F.col("id").alias("business_id")))
     per_card = (
-        transactions.join(named.select(F.col("id").alias("business_id")), "business_id")
+        transactions.join(payees, "business_id")
         .groupBy(F.col("card_id").alias("id"))
         .agg(F.sum("amount").alias("total"), F.count("amount").alias("amounts"))
     )

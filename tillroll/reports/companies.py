@@ -155,7 +155,9 @@ def client_tiers_sql(
     """
     return f"""
         WITH sales AS (
-            SELECT business_id AS company_id, sum(amount) AS total, count(amount) AS amounts
+            -- The rebalance lets Spark split a company id that has very many rows.
+            SELECT /*+ REBALANCE */
+                business_id AS company_id, sum(amount) AS total, count(amount) AS amounts
             FROM {clean_transactions}
             GROUP BY business_id
         ),

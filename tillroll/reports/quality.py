@@ -56,7 +56,7 @@ def broken_foreign_keys(raw: RawTables) -> DataFrame:
         (CARDS.name, "user_id", users),
     ]
     return union_all(
-        missing_parents(raw[child], column, parent.select("id")).select(
+        missing_parents(raw[child], column, parent.select("id").distinct()).select(
             F.lit(child).alias("child_table"),
             F.lit(column).alias("child_column"),
             F.col(column).cast("string").alias("missing_key"),

@@ -36,6 +36,8 @@ class CsvFormat:
             "lineSep": self.line_end,
             "multiLine": str(self.multiline).lower(),
             "escape": '"',
+            # The default is the NUL character, which would then vanish from quoted values.
+            "charToEscapeQuoteEscaping": '"',
             "ignoreLeadingWhiteSpace": "false",
             "ignoreTrailingWhiteSpace": "false",
         }

@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Collection
+from datetime import datetime, timezone
 
 from pyspark.sql import SparkSession
 
@@ -32,8 +34,9 @@ class Folder:
         return self.path in _made_by_this_process
 
     def fresh(self, purpose: str) -> Folder:
-        """A subfolder with a name that has never been used, to be written by the caller."""
-        folder = self / f"{purpose}-{uuid.uuid4().hex}"
+        """A subfolder for the caller to write. Names are never reused, and sort by age."""
+        now = datetime.now(timezone.utc)
+        folder = self / f"{purpose}-{now:%Y%m%dT%H%M%S.%f}-{uuid.uuid4().hex[:12]}"
         _made_by_this_process.add(folder.path)
         return folder
 
@@ -70,6 +73,18 @@ class Folder:
         self._files.delete(self._hadoop_path, True)
         _made_by_this_process.discard(self.path)
 
+    def purge(self, purpose: str, keep: Collection[str]) -> list[str]:
+        """Remove this process's other subfolders of a purpose, and return those of other runs."""
+        left = []
+        for name in self.names():
+            if name.startswith(f"{purpose}-") and name not in keep:
+                folder = self / name
+                if folder.is_own:
+                    folder.remove()
+                else:
+                    left.append(folder.path)
+        return left
+
     def create_until_exit(self) -> None:
         """Create a fresh folder and have it removed when the application ends."""
         self._require_own()

@@ -15,6 +15,7 @@ from functools import lru_cache
 from pyspark.sql import DataFrame, SparkSession
 
 from tillroll.sources.folders import Folder
+from tillroll.sources.parquet_files import parquet_writer
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
@@ -60,5 +61,5 @@ def materialized(rows: DataFrame, spark: SparkSession | None = None) -> Iterator
 
 
 def _write_down(rows: DataFrame, folder: Folder) -> DataFrame:
-    rows.write.parquet(folder.path)
+    parquet_writer(rows).save(folder.path)
     return folder.spark.read.schema(rows.schema).parquet(folder.path)

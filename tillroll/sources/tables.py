@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tillroll.sources.folders import Folder
+from tillroll.sources.parquet_files import parquet_writer
 
 _DATA = "data"
 _DEFINITIONS = "_definitions"
@@ -147,15 +148,7 @@ class Table:
         Those of earlier runs may still have readers, so they are only returned, for the storage's
         retention rule to remove.
         """
-        in_use = {write.folder for write in self._current().writes}
-        names = [name for name in self.folder.names() if name.startswith(_DATA)]
-        left = []
-        for folder in (self.folder / name for name in names if name not in in_use):
-            if folder.is_own:
-                folder.remove()
-            else:
-                left.append(folder.path)
-        return left
+        return self.folder.purge(_DATA, keep={write.folder for write in self._current().writes})
 
     def register(self) -> None:
         """Give SQL users the table's name, for instance in a session without a metastore."""
@@ -182,10 +175,10 @@ class Table:
     def _write(self, rows: DataFrame, layout: Layout | None) -> list[_Write]:
         target = self.folder.fresh(_DATA)
         if layout is None:
-            rows.write.parquet(target.path)
+            parquet_writer(rows).save(target.path)
             return [_Write(target.name)]
         in_order = rows.sortWithinPartitions(layout.column, *layout.sort_by)
-        in_order.write.partitionBy(layout.column).parquet(target.path)
+        parquet_writer(in_order).partitionBy(layout.column).save(target.path)
         partitions = [name.partition("=")[2] for name in target.names() if "=" in name]
         return [_Write(target.name, partitions)] if partitions else []
 

@@ -13,6 +13,8 @@ from tillroll.sources.folders import Folder
 from tillroll.sources.scratch import scratch_folder
 from tillroll.sources.tables import Table
 
+EXPORT_LAYER = "export"
+
 
 class Warehouse:
     """The tables under ``root``. Databases are named ``prefix`` followed by the layer."""
@@ -70,14 +72,21 @@ class Warehouse:
         location = Folder(self.spark, path).path
         return catalog.createTable(table, location, file_format, schema, **(options or {}))
 
-    def export_folder(self, name: str) -> Folder:
-        return self.root / f"exports/{name}"
-
     def export_csv(self, name: str, rows: DataFrame, dialect: CsvFormat = CsvFormat()) -> DataFrame:
-        """Write CSV files in place of the last export of that name, and return their rows."""
-        path = self.export_folder(name).path
-        csv_writer(rows, dialect).mode("overwrite").save(path)
-        return read_csv(self.spark, path, rows.schema, dialect)
+        """Replace the export of a name by new CSV files, and return their rows.
+
+        The files go to a new folder in ``export/<name>``, so they never mix with older ones and a
+        stopped export spoils nothing. The table ``export.<name>`` then moves to that folder, and
+        this run's previous exports are removed. Those of earlier runs are left to retention rules.
+        """
+        exports = self.root / f"{EXPORT_LAYER}/{name}"
+        files = exports.fresh("csv")
+        csv_writer(rows, dialect).save(files.path)
+        exported = self.create_external_table(
+            EXPORT_LAYER, name, files.path, rows.schema, "csv", dialect.options
+        )
+        exports.purge("csv", keep={files.name})
+        return exported
 
     def register_tables(self) -> list[str]:
         """Enter every stored table in the catalog, and return their names."""

@@ -21,6 +21,7 @@ from tillroll.plans.ledger import LAYER as LEDGER_LAYER
 from tillroll.plans.ledger import Ledger, valid_changes
 from tillroll.reports import cards, sales
 from tillroll.session import session_settings
+from tillroll.sources.parquet_files import PARQUET_OPTIONS
 from tillroll.sources.scratch import materialize, materialized
 from tillroll.sources.tables import Layout, Table
 from tillroll.sources.warehouse import Warehouse
@@ -66,7 +67,7 @@ def silver_transactions(warehouse: Warehouse, raw_transactions: Feed) -> StreamJ
     clean = silver.clean_transactions(raw_transactions.stream(warehouse.spark))
     # The file sink logs the files of each finished batch, and readers see only those.
     writer = clean.writeStream.format("parquet").options(
-        path=files, checkpointLocation=f"{folder.path}/_checkpoint"
+        path=files, checkpointLocation=f"{folder.path}/_checkpoint", **PARQUET_OPTIONS
     )
 
     def read() -> DataFrame:
