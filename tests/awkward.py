@@ -22,11 +22,12 @@ AMOUNTS = ["100", "200.00", "200.005", "99.995", "+150.5", " 375 ", "-0.005", "-
 AMOUNTS += ["", "n/a", "12,50", "€12.50", "12d", "1e2", ".5", "5.", "\t5", "5\n", "١٢", "NaN"]
 AMOUNTS += ["99999999.995", "1" + "0" * 40, "0" * 45 + "7.25", "1.004999999999999999999999"]
 BASKETS = ["1", "1,2", " 2 , 2,02", "3, 4, 5", "1,2,3", "", ",", "1,", "x, 1", "99, 98", "99, 3"]
-BASKETS += ["1;2", "-1", "1.0, 6", "1 2", "7\n", "0" * 18 + "1", "0" * 17 + "1", ", ".join("123456" * 9)]
+BASKETS += ["1;2", "-1", "1.0, 6", "1 2", "7\n", "0" * 18 + "1", "0" * 17 + "1"]
+BASKETS += [", ".join("123456" * 9)]
 PRICES = ["$1.50", "€ 0.50", "£2.005", "100", "1,5", "free", "", "$-3", "1$0", "$123456789"]
 BIRTH_DATES = ["Mar 7, 1991", "MAR 07, 1991", " dec 31, 1999 ", "Feb 30, 2000", "March 7, 1991"]
 BIRTH_DATES += ["1991-03-07", "Mar 7, 91", "Jan 1, 0000", "Feb 29, 1900", ""]
-EXPIRY_DATES = ["01/01/69", "1/1/70", "2/29/96", "02/30/24", " 12/31/00 ", "13/01/24", "1/1/2024", ""]
+EXPIRIES = ["01/01/69", "1/1/70", "2/29/96", "02/30/24", " 12/31/00 ", "13/01/24", "1/1/2024", ""]
 MOMENTS = [datetime(2015, 4, 29), datetime(2018, 7, 20, 23, 59, 59), datetime(2018, 7, 21)]
 MOMENTS += [datetime(2023, 12, 31, 23), datetime(2024, 3, 13, 3), datetime(2024, 10, 2, 12)]
 MONEY = [Decimal(text) for text in "0 -5.01 1 1.01 1.5 259.99 260 260.01 350 400 400.01".split()]
@@ -99,7 +100,7 @@ def awkward_tables(seed: int) -> dict[str, list[dict]]:
                 cvv=["007", " "],
                 track1=TEXTS,
                 track2=TEXTS,
-                expiring_date=EXPIRY_DATES,
+                expiring_date=EXPIRIES,
                 **card_numbers,
             )
         ),

@@ -52,7 +52,8 @@ def test_from_csv_files_to_sql(run, warehouse, datasets, tmp_path):
     run("stream", "product-units", "--feed", tmp_path / "landing/transactions_raw", *stored)
 
     doubled = "SELECT bool_and(product_price_tax_inc = 2 * product_price)"
-    assert "true" in run("sql", f"{doubled} FROM {warehouse.prefix}gold.dim_transactions_flat", *stored)
+    line_items = warehouse.name("gold", "dim_transactions_flat")
+    assert "true" in run("sql", f"{doubled} FROM {line_items}", *stored)
     units = warehouse.table("gold", "product_units").read()
     assert_matches_sql(units, definition("stream_product_ranking"), datasets["awkward"])
 

@@ -8,11 +8,18 @@ import pytest
 from tests.helpers import bag, frame, tuples
 from tillroll.operators import changes
 from tillroll.operators.constraints import ConstraintViolation
-from tillroll.plans.ledger import Ledger, period_layout
+from tillroll.plans import corrections, intake
+from tillroll.plans.ledger import (
+    Ledger,
+    build_card_status,
+    build_daily_totals,
+    create_marketing_view,
+    period_layout,
+)
 from tillroll.reports import sales
 
 CARD = {"iban": "XA1", "pan": "0000 1", "pin": "0042", "cvv": "007", "expiring_date": "01/01/30"}
-KNOWN = {"business_id": "m1", "card_id": "c1"}
+KNOWN = {"business_id": "m1", "card_id": "c1", "declined": 0}
 
 
 @pytest.fixture
@@ -22,8 +29,8 @@ def ledger(spark, warehouse):
         frame(
             spark,
             "ledger_transactions",
-            {"id": "t1", "timestamp": datetime(2020, 1, 1), "amount": D(10), "declined": 0, **KNOWN},
-            {"id": "t2", "timestamp": datetime(2021, 1, 1), "amount": D(20), "declined": 0, **KNOWN},
+            {"id": "t1", "timestamp": datetime(2020, 1, 1), "amount": D(10), **KNOWN},
+            {"id": "t2", "timestamp": datetime(2021, 1, 1), "amount": D(20), **KNOWN},
             {"id": "t3", "card_id": "c2"},
         ),
         frame(spark, "ledger_companies", {"id": "m1", "company_name": "Shop"}),
@@ -46,12 +53,14 @@ def ids(table) -> list[str]:
 
 
 def test_foreign_key_is_accepted_only_once_nothing_breaks_it(spark, ledger):
-    assert tuples(ledger.validate_foreign_key("card_id")) == [("c2", 1, "t3")]
+    history = ledger.transactions.read()
+    cards = frame(spark, "ledger_cards", {"id": "c1", **CARD}, {"id": "c2", **CARD})
+    assert tuples(intake.validate_foreign_key(ledger, history, "card_id")) == [("c2", 1, "t3")]
     assert not ledger.foreign_keys.exists()
 
     for _ in range(2):
-        ledger.add_cards(frame(spark, "ledger_cards", {"id": "c1", **CARD}, {"id": "c2", **CARD}))
-        assert ledger.validate_foreign_key("card_id").isEmpty()
+        intake.add_cards(ledger, cards)
+        assert intake.validate_foreign_key(ledger, history, "card_id").isEmpty()
     assert ids(ledger.cards) == ["c1", "c2"]
     assert tuples(ledger.foreign_keys.read()) == [("card_id", ledger.cards.name)]
 
@@ -66,10 +75,14 @@ def test_a_batch_is_stored_whole_or_not_at_all_and_only_once(spark, ledger):
         (3, "insert", "n3", KNOWN),
         (4, "delete", "t1", {}),
     )
-    first = ledger.insert_batches(feed)
-    again = ledger.insert_batches(feed)
+    first = intake.insert_batches(ledger, feed)
+    again = intake.insert_batches(ledger, feed)
 
-    assert bag(first) == bag([(1, 2, 0, 0, True, 2), (2, 2, 1, 1, False, 0), (3, 1, 1, 0, False, 0)])
+    assert sorted(tuples(first)) == [
+        (1, 2, 0, 0, True, 2),
+        (2, 2, 1, 1, False, 0),
+        (3, 1, 1, 0, False, 0),
+    ]
     assert {row.stored_rows for row in again.collect()} == {0}
     assert ids(ledger.transactions) == ["n1", "n2", "t1", "t2", "t3"]
 
@@ -78,34 +91,34 @@ def test_an_orphan_is_refused_until_its_parents_have_stand_ins(ledger):
     typed_in = {"id": "n1", "business_id": "m9", "card_id": "c9", "lat": 829.999}
     row = changes.rows_from_values(ledger.transactions, [typed_in])
     with pytest.raises(ConstraintViolation, match=r"unknown business_id \(1\), unknown card_id"):
-        ledger.append_checked(row)
+        intake.insert(ledger, row)
 
-    added = ledger.add_stand_ins(row)
-    ledger.append_checked(row)
+    added = intake.add_stand_ins(ledger, row)
+    intake.insert(ledger, row)
 
     assert tuples(added["business_id"].drop("email")) == [
         ("m9", "DUMMY", "00 00 00 00 00", "DUMMY", "DUMMY")
     ]
     assert tuples(added["card_id"]) == [("c9", "X" * 24, "0" * 16, "0000", "000", "01/01/01")]
     with pytest.raises(ConstraintViolation, match="existing id"):
-        ledger.append_checked(row)
+        intake.insert(ledger, row)
     assert ids(ledger.transactions) == ["n1", "t1", "t2", "t3"]
 
 
 def test_inserting_with_stand_ins_again_adds_nothing_even_without_card_numbers(spark, ledger):
-    ledger.drop_card_numbers()
+    corrections.drop_card_numbers(ledger)
     feed = requests(
         spark, (1, "insert", "n1", {"card_id": "c8"}), (1, "insert", "n1", {"card_id": "c9"})
     )
     for _ in range(2):
-        ledger.insert_with_stand_ins(feed)
+        intake.insert_with_stand_ins(ledger, feed)
     assert (ids(ledger.cards), ids(ledger.companies)) == (["c1", "c8"], ["m1"])
     assert ids(ledger.transactions) == ["n1", "t1", "t2", "t3"]
 
 
 def test_the_latest_usable_iban_wins(spark, ledger):
     at = {"card_id": "c1", "requested_at": datetime(2024, 1, 1)}
-    corrections = frame(
+    feed = frame(
         spark,
         "iban_corrections",
         {"correction_id": 1, "iban": "XB1", **at},
@@ -116,12 +129,12 @@ def test_the_latest_usable_iban_wins(spark, ledger):
         {"correction_id": 6, "iban": "XB6", "card_id": "unknown"},
     )
     for _ in range(2):
-        ledger.correct_ibans(corrections)
+        corrections.correct_ibans(ledger, feed)
         assert tuples(ledger.cards.read()) == [("c1", "XB2", "0000 1", "0042", "007", "01/01/30")]
 
 
 def test_daily_totals_follow_a_merge_that_was_stopped_and_run_again(spark, ledger, monkeypatch):
-    ledger.build_daily_totals()
+    build_daily_totals(ledger, ledger.transactions.read())
     feed = requests(
         spark,
         (1, "update", "t1", {"timestamp": datetime(2021, 1, 1, 9), "amount": D(5)}),
@@ -130,25 +143,43 @@ def test_daily_totals_follow_a_merge_that_was_stopped_and_run_again(spark, ledge
     with monkeypatch.context() as patch:
         patch.setattr(changes, "merge", lambda *arguments: 1 / 0)
         with pytest.raises(ZeroDivisionError):
-            ledger.merge_requests(feed)
+            corrections.merge_requests(ledger, feed)
     assert ids(ledger.transactions) == ["t1", "t2", "t3"]
 
     for _ in range(2):
-        ledger.merge_requests(feed)
+        corrections.merge_requests(ledger, feed)
         assert tuples(ledger.daily_totals.read()) == [(date(2021, 1, 1), 2, D(25))]
     assert bag(ledger.daily_totals.read()) == bag(sales.daily_totals(ledger.transactions.read()))
 
 
+def test_daily_totals_follow_every_kind_of_change(spark, ledger):
+    build_daily_totals(ledger, ledger.transactions.read())
+    decline = {"id": "n1", "timestamp": datetime(2020, 1, 1, 9), "amount": D(1), "declined": 1}
+    row = frame(spark, "ledger_transactions", decline)
+    steps = [
+        lambda: intake.insert(ledger, row),
+        lambda: corrections.delete_declines(ledger, date(2021, 1, 1)),
+        lambda: ledger.store(row),
+    ]
+    for step in steps:
+        before = bag(ledger.daily_totals.read())
+        step()
+        rebuilt = bag(sales.daily_totals(ledger.transactions.read()))
+        assert bag(ledger.daily_totals.read()) == rebuilt != before
+
+
 def test_marketing_view_reflects_later_changes(spark, ledger):
-    assert tuples(ledger.create_marketing_view()) == [("Shop", None, None, D(15))]
-    ledger.delete_requested(requests(spark, (1, "delete", "t1", {}), (1, "update", "t2", {})))
+    assert tuples(create_marketing_view(ledger.warehouse)) == [("Shop", None, None, D(15))]
+    feed = requests(spark, (1, "delete", "t1", {}), (1, "update", "t2", {}))
+    corrections.delete_requested(ledger, feed)
     view = spark.table(ledger.warehouse.name("ledger", "marketing"))
     assert tuples(view) == [("Shop", None, None, D(20))]
 
 
 def test_rebuilding_card_status_leaves_one_row_per_card(ledger):
-    ledger.build_card_status()
-    assert bag(ledger.build_card_status()) == bag([("c1", "ACTIVA"), ("c2", "ACTIVA")])
+    for _ in range(2):
+        stored = build_card_status(ledger.warehouse, ledger.transactions.read())
+    assert bag(stored) == bag([("c1", "ACTIVA"), ("c2", "ACTIVA")])
 
 
 def test_larger_ledgers_get_finer_partitions(spark):

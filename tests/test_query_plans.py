@@ -35,7 +35,8 @@ def plan(spark, datasets):
 
 @pytest.mark.parametrize("name", [name for name in QUERIES if hasattr(queries, name)])
 def test_reports_use_no_python_and_no_cross_join(spark, datasets, name):
-    physical = QUERIES[name](spark, datasets["awkward"])._jdf.queryExecution().sparkPlan().toString()
+    report = QUERIES[name](spark, datasets["awkward"])
+    physical = report._jdf.queryExecution().sparkPlan().toString()
     assert not re.search("Python|Pandas|Arrow|Cartesian|NestedLoop", physical)
 
 
@@ -50,11 +51,13 @@ def test_filters_and_columns_reach_the_scan(plan):
 def test_a_year_reaches_a_typed_table_as_a_time_range(spark, datasets):
     typed = Dataset(spark, datasets["typical"])["ledger_transactions"]
     with session_settings(spark, {"spark.sql.maxMetadataStringLength": "2000"}):
-        assert "LessThan(timestamp,2022-01-01T00:00)" in final_plan(sales.top_days_of_year(typed, 2021))
+        physical = final_plan(sales.top_days_of_year(typed, 2021))
+    assert "LessThan(timestamp,2022-01-01T00:00)" in physical
 
 
 def test_recent_days_are_found_by_partition(plan):
-    assert re.search(r"PartitionFilters: \[[^]]*sale_date#\d+ >= 2024-12-16", plan("recent_transactions"))
+    pruned = r"PartitionFilters: \[[^]]*sale_date#\d+ >= 2024-12-16"
+    assert re.search(pruned, plan("recent_transactions"))
 
 
 @pytest.mark.parametrize("name", ["third_purchase", "active_card_count"])

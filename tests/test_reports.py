@@ -52,8 +52,9 @@ def test_the_overall_mean_includes_unknown_companies_and_must_be_exceeded(spark)
 def test_premium_needs_a_mean_above_the_threshold_once_in_cents(spark):
     amounts = [("a", "260.01"), ("a", "260"), ("a", "260"), ("b", "260.01"), ("b", "260")]
     paid = payments(spark, *({"business_id": key, "amount": D(value)} for key, value in amounts))
-    tiers = companies.scorecard(paid, shops(spark, "a", "b", "c")).select("company_id", "client_tier")
-    assert dict(tuples(tiers)) == {"a": "Standard", "b": "Premium", "c": "Standard"}
+    scorecard = companies.scorecard(paid, shops(spark, "a", "b", "c"))
+    tiers = dict(scorecard.select("company_id", "client_tier").collect())
+    assert tiers == {"a": "Standard", "b": "Premium", "c": "Standard"}
 
 
 def test_volume_labels_follow_the_threshold(spark):
@@ -78,10 +79,8 @@ def test_the_last_days_include_their_first_day_and_the_future(spark):
 
 def test_a_card_is_inactive_only_after_three_declines_in_a_row(spark):
     oldest_first = {"a": [0, 1, 1, 1], "b": [1, 1], "c": [1, 1, 1, 0], "d": [1, 1, None, 1]}
-    paid = payments(
-        spark,
-        *({"card_id": card, "declined": flag} for card, flags in oldest_first.items() for flag in flags),
-    )
+    attempts = [(card, flag) for card, flags in oldest_first.items() for flag in flags]
+    paid = payments(spark, *({"card_id": card, "declined": flag} for card, flag in attempts))
     inactive = [card for card, status in tuples(cards.statuses(paid)) if status == cards.INACTIVE]
     assert inactive == ["a"]
     assert tuples(cards.active_count(cards.statuses(paid, n=2))) == [(2,)]
@@ -92,7 +91,7 @@ def test_trends_skip_gaps_and_restart_with_the_year(spark):
     totals = spark.createDataFrame(
         list(zip(days, map(D, (100, 0, 50, 7)))), "sale_date date, total_sold decimal(20,2)"
     )
-    assert [row.diff_percentual for row in sales.day_over_day(totals).collect()] == [None, -100, None]
+    assert [row[3] for row in tuples(sales.day_over_day(totals))] == [None, -100, None]
     assert [row[2] for row in sorted(tuples(sales.year_to_date(totals)))] == [100, 100, 50]
 
 
@@ -109,7 +108,8 @@ def test_a_user_listed_twice_does_not_reach_a_third_purchase_sooner(spark):
 
 def test_moving_average_does_not_depend_on_splitting_busy_users(spark, datasets):
     paid = Dataset(spark, datasets["awkward"])["ledger_transactions"]
-    assert bag(customers.moving_average(paid, max_group_rows=5)) == bag(customers.moving_average(paid))
+    in_blocks = customers.moving_average(paid, max_group_rows=5)
+    assert bag(in_blocks) == bag(customers.moving_average(paid))
 
 
 def test_repeated_catalogue_rows_multiply_line_items_but_not_the_ranking(spark):
@@ -186,8 +186,9 @@ def test_estimated_quantiles_are_real_amounts_within_one_percent_of_their_rank(s
             GROUP BY business_id
             """
         ).fetchall()
-    estimated = {row[0]: row[1:] for row in tuples(QUERIES["approx_amount_quantiles"](spark, folder))}
-    assert len(estimated) == len(exact)
+    rows = tuples(QUERIES["approx_amount_quantiles"](spark, folder))
+    estimated = {row[0]: row[1:] for row in rows}
+    assert len(rows) == len(exact)
     for company, amounts in exact:
         count, *quantiles = estimated[company]
         assert count == len(amounts) and quantiles == sorted(quantiles)

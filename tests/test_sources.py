@@ -6,6 +6,7 @@ from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
+from pyspark.sql.types import StructType
 
 from tests.helpers import bag, failing, local_path, tuples
 from tillroll.session import run_concurrently, session_settings
@@ -13,18 +14,21 @@ from tillroll.sources.csv_files import CsvFormat, csv_writer, read_csv
 from tillroll.sources.folders import Folder
 from tillroll.sources.inference import infer_schema, kind_of
 from tillroll.sources.scratch import materialize, materialized, shared_root
+from tillroll.sources.warehouse import Warehouse
 
 
 @pytest.mark.parametrize("separator", [",", ";"])
 def test_any_text_survives_csv(spark, tmp_path, separator):
     # Made-up text: every short mix of the characters that trouble CSV parsers.
-    hard = ['"', "\\", ",", ";", "\n", "\r", " ", "\t", "#", "a", "﻿", "\U0001f600", "\0"]
+    hard = ['"', "\\", ",", ";", "\n", "\r", " ", "\t", "#", "a", "\ufeff", "\U0001f600", "\0"]
     texts = ["".join(mix) for length in (1, 2, 3) for mix in product(hard, repeat=length)]
-    rows = [*zip(texts, random.Random(1).sample(texts, len(texts))), (None, None), ("x" * 10**5, None)]
+    rows = [*zip(texts, random.Random(1).sample(texts, len(texts))), (None, None)]
+    rows.append(("x" * 100_000, None))
     written = spark.createDataFrame(rows, "a string, b string")
-    csv_writer(written, CsvFormat(separator)).save(str(tmp_path / "files"))
+    path, dialect = str(tmp_path / "files"), CsvFormat(separator)
+    csv_writer(written, dialect).save(path)
 
-    assert bag(read_csv(spark, str(tmp_path / "files"), written.schema, CsvFormat(separator))) == bag(rows)
+    assert bag(read_csv(spark, path, written.schema, dialect)) == bag(rows)
 
 
 def test_csv_is_read_by_position_and_bad_numbers_are_null(spark, tmp_path):
@@ -68,7 +72,7 @@ def test_inferred_types_fit_every_value(spark, tmp_path):
 def test_external_table_is_redefined_without_touching_its_files(warehouse, tmp_path):
     (tmp_path / "a.csv").write_text("id\n007\n")
     spark, options = warehouse.spark, CsvFormat().options
-    as_text, as_number = (spark.createDataFrame([], f"id {kind}").schema for kind in ("string", "int"))
+    as_text, as_number = StructType.fromDDL("id string"), StructType.fromDDL("id int")
 
     first = warehouse.create_external_table("bronze", "ids", str(tmp_path), as_text, "csv", options)
     assert tuples(first) == [("007",)]
@@ -98,6 +102,15 @@ def test_a_stopped_export_leaves_the_previous_one(warehouse):
     assert tuples(warehouse.spark.table(warehouse.name("export", "ids"))) == [(0,)]
 
 
+def test_only_scratch_databases_are_dropped_at_exit(spark, warehouse, tmp_path):
+    kept = Warehouse(spark, str(tmp_path), "kept_")
+    for each in (warehouse, kept):
+        each.table("gold", "ids").replace(spark.range(1))
+        each._drop_databases()
+    assert not spark.catalog.databaseExists(f"{warehouse.prefix}gold")
+    assert spark.table("kept_gold.ids").count() == 1
+
+
 def test_a_folder_that_was_given_is_never_removed(spark, tmp_path):
     with pytest.raises(PermissionError):
         Folder(spark, str(tmp_path)).remove()

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tests.helpers import assert_matches_sql, bag, frame, local_path
 from tillroll.definitions import definition
 from tillroll.plans import silver
-from tillroll.plans.ledger import Ledger
+from tillroll.plans.ledger import Ledger, build_daily_totals
 from tillroll.schemas import INPUT_SCHEMAS
 from tillroll.sources.csv_files import CsvFormat
 from tillroll.sources.inputs import Dataset
@@ -76,7 +76,7 @@ def test_stream_resumes_and_replays_without_losing_or_doubling_a_row(
 def test_an_older_change_does_not_bring_a_deleted_row_back(spark, warehouse, tmp_path):
     ledger = Ledger(warehouse)
     ledger.store(frame(spark, "ledger_transactions", {"id": "t1"}, {"id": "t2"}))
-    ledger.build_daily_totals()
+    build_daily_totals(ledger, ledger.transactions.read())
     feed = Feed(str(tmp_path / "feed"), INPUT_SCHEMAS["transaction_changes"])
     for change_id, kind in ((2, "delete"), (1, "update")):
         request = {"change_id": change_id, "batch_id": 1, "change_type": kind, "id": "t1"}

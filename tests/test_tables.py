@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 
 from tests.helpers import bag, failing, local_path
 from tillroll.operators import changes
-from tillroll.operators.constraints import ConstraintViolation
-from tillroll.sources import folders
+from tillroll.operators.constraints import ConstraintViolation, check_insert
+from tillroll.sources import folders, tables
 from tillroll.sources.tables import Layout
 from tillroll.sources.warehouse import Warehouse
 
@@ -123,11 +123,11 @@ def test_compact_gathers_the_folders_and_purge_removes_the_old_ones(spark, table
     assert_holds(table, [A, A, B, C, D])
 
 
-def test_a_checked_insert_names_every_broken_rule_and_adds_nothing(spark, table):
+def test_checking_an_insert_names_every_broken_rule(spark, table):
     allowed = {"amount": spark.createDataFrame([(1,), (None,)], "key int")}
-    offered = [{"id": "a", "amount": 1}, {"id": "x", "amount": 7}, {"id": "x"}, {"day": A[1]}]
+    values = [{"id": "a", "amount": 1}, {"id": "x", "amount": 7}, {"id": "x"}, {"day": A[1]}]
     with pytest.raises(ConstraintViolation) as refusal:
-        changes.insert_checked(table, changes.rows_from_values(table, offered), "id", allowed, ["day"])
+        check_insert(changes.rows_from_values(table, values), table.read(), "id", allowed, ["day"])
 
     assert refusal.value.violations == {
         "existing id": 1,
@@ -136,8 +136,17 @@ def test_a_checked_insert_names_every_broken_rule_and_adds_nothing(spark, table)
         "missing day": 3,
         "unknown amount": 1,
     }
-    changes.insert_checked(table, changes.rows_from_values(table, [{"id": "x"}]), "id", allowed)
-    assert_holds(table, [A, B, C, D, ("x", None, None)])
+    check_insert(changes.rows_from_values(table, [{"id": "x"}]), table.read(), "id", allowed)
+
+
+def test_many_small_merges_do_not_scatter_a_partition(spark, warehouse, monkeypatch):
+    monkeypatch.setattr(tables, "MAX_FOLDERS_PER_PARTITION", 2)
+    table, rows = warehouse.table("test", "payments"), [(key, A[1], 1) for key in "abcd"]
+    table.create(spark.createDataFrame([], SCHEMA).schema, BY_YEAR)
+    for row in rows:
+        changes.upsert(table, spark.createDataFrame([row], SCHEMA), "id")
+    assert len({local_path(file).parent for file in table.read().inputFiles()}) <= 2
+    assert_holds(table, rows)
 
 
 def test_a_dropped_column_is_in_no_remaining_file(table):

@@ -65,7 +65,9 @@ def test_fact_is_split_by_day_ordered_by_company_and_has_no_stale_day(warehouse,
 
 def test_an_outsized_day_is_written_by_several_tasks(spark, warehouse):
     one_day = spark.range(0, 40_000, numPartitions=8).selectExpr(
-        "md5(string(id)) AS transaction_id", "'m1' AS business_id", "TIMESTAMP_NTZ '2024-01-01' timestamp"
+        "md5(string(id)) AS transaction_id",
+        "'m1' AS business_id",
+        "TIMESTAMP_NTZ '2024-01-01' AS timestamp",
     )
     with session_settings(spark, {"spark.sql.adaptive.advisoryPartitionSizeInBytes": "200k"}):
         assert len(gold.build_fact(warehouse, one_day).inputFiles()) >= 4

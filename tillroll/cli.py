@@ -14,8 +14,8 @@ from tillroll import schemas
 from tillroll.catalog import QUERIES
 from tillroll.functions.tax import TAX_RATE
 from tillroll.operators.profiles import column_listing
-from tillroll.plans import builds, silver, star
-from tillroll.plans.ledger import Ledger
+from tillroll.plans import builds, corrections, intake, silver, star
+from tillroll.plans.ledger import Ledger, build_daily_totals
 from tillroll.session import build_session
 from tillroll.sources.csv_files import CsvFormat, csv_writer
 from tillroll.sources.inputs import Dataset, Landing
@@ -72,39 +72,39 @@ def line_items(arguments: Arguments) -> DataFrame:
 
 def import_ledger(arguments: Arguments) -> None:
     """Store a dataset's ledger tables and their daily totals in the warehouse."""
-    ledger = Ledger(_warehouse(arguments))
+    ledger = _ledger(arguments)
     data = Dataset(ledger.warehouse.spark, arguments.data)
     ledger.store(data["ledger_transactions"], data["ledger_companies"], data["ledger_cards"])
-    ledger.build_daily_totals()
+    build_daily_totals(ledger, ledger.transactions.read())
 
 
 def insert_batches(arguments: Arguments) -> DataFrame:
     """Append the batches of inserts that break no key."""
-    return Ledger(_warehouse(arguments)).insert_batches(_read(arguments, "transaction_changes"))
+    return intake.insert_batches(_ledger(arguments), _read(arguments, "transaction_changes"))
 
 
 def merge_changes(arguments: Arguments) -> None:
     """Merge inserts, corrections and deletes into the stored transactions."""
-    Ledger(_warehouse(arguments)).merge_requests(_read(arguments, "transaction_changes"))
+    corrections.merge_requests(_ledger(arguments), _read(arguments, "transaction_changes"))
 
 
 def correct_ibans(arguments: Arguments) -> None:
     """Apply IBAN corrections to the stored cards."""
-    Ledger(_warehouse(arguments)).correct_ibans(_read(arguments, "iban_corrections"))
+    corrections.correct_ibans(_ledger(arguments), _read(arguments, "iban_corrections"))
 
 
 def drop_card_numbers(arguments: Arguments) -> DataFrame:
     """Remove the card numbers from the stored cards."""
-    ledger = Ledger(_warehouse(arguments))
-    for folder in ledger.drop_card_numbers():
+    ledger = _ledger(arguments)
+    for folder in corrections.drop_card_numbers(ledger):
         print(f"No longer used, but may still hold card numbers: {folder}")
     return column_listing(ledger.cards.read())
 
 
 def stream(arguments: Arguments) -> None:
     """Take in the files that have arrived in a folder, or keep watching it."""
-    warehouse = _warehouse(arguments)
-    raw = Feed(arguments.feed, schemas.TRANSACTIONS.schema, CsvFormat(schemas.TRANSACTIONS.separator))
+    warehouse, export = _warehouse(arguments), schemas.TRANSACTIONS
+    raw = Feed(arguments.feed, export.schema, CsvFormat(export.separator))
     if arguments.job == "silver":
         job = jobs.silver_transactions(warehouse, raw)
     elif arguments.job == "daily-sales":
@@ -188,6 +188,10 @@ def _warehouse(arguments: Arguments) -> Warehouse:
     return Warehouse(build_session(arguments.master), arguments.warehouse, arguments.prefix)
 
 
+def _ledger(arguments: Arguments) -> Ledger:
+    return Ledger(_warehouse(arguments))
+
+
 def _read(arguments: Arguments, table: str) -> DataFrame:
     reader = build_session(arguments.master).read.schema(schemas.INPUT_SCHEMAS[table])
     return reader.parquet(arguments.feed)

@@ -73,9 +73,8 @@ def score_since(transactions: DataFrame, first_day: date) -> DataFrame:
 
 
 def _record_per(key: str, labelled: DataFrame) -> DataFrame:
-    return materialize(
-        labelled.groupBy(key).agg(F.count("*").alias("payments"), F.sum("declined").alias("declines"))
-    )
+    counts = F.count("*").alias("payments"), F.sum("declined").alias("declines")
+    return materialize(labelled.groupBy(key).agg(*counts))
 
 
 def _with_signals(

@@ -55,7 +55,8 @@ def _standardized(buyers: DataFrame) -> list[Column]:
     logs = [F.log1p(F.col(name).cast("double")) for name in MEASURES]
     moments = buyers.agg(*(F.struct(F.avg(log), F.stddev_pop(log)) for log in logs)).first()
     return [
-        (log - mean) / spread if spread else F.lit(0.0) for log, (mean, spread) in zip(logs, moments)
+        (log - mean) / spread if spread else F.lit(0.0)
+        for log, (mean, spread) in zip(logs, moments)
     ]
 
 

@@ -1,4 +1,4 @@
-"""Inserting, updating, deleting and merging rows of a stored table, and dropping a column.
+"""Updating, deleting and merging rows of a stored table, and dropping a column.
 
 Each change is all or nothing, and rewrites only the partitions that it touches.
 """
@@ -11,7 +11,6 @@ from typing import Any
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.operators.constraints import ConstraintViolation, ForeignKeys, insert_violations
 from tillroll.sources.scratch import materialized
 from tillroll.sources.tables import Table
 
@@ -29,20 +28,6 @@ def rows_from_values(table: Table, values: Sequence[Mapping[str, Any]]) -> DataF
     return table.spark.createDataFrame([dict(row) for row in values], schema)
 
 
-def insert_checked(
-    table: Table,
-    rows: DataFrame,
-    key: str,
-    foreign_keys: ForeignKeys | None = None,
-    required: Sequence[str] = (),
-) -> None:
-    """Append all of the rows, or raise ``ConstraintViolation`` and append none."""
-    violations = insert_violations(rows, key, table.read().select(key), foreign_keys or {}, required)
-    if violations:
-        raise ConstraintViolation(table.name, violations)
-    table.append(rows)
-
-
 def update_where(table: Table, condition: Column, assignments: Mapping[str, Column]) -> None:
     """Set columns in the rows where the condition is true. All values see the old row."""
     guarded = {
@@ -66,13 +51,13 @@ def delete_where(table: Table, condition: Column) -> None:
 
 def delete_keys(table: Table, keys: DataFrame, key: str) -> None:
     """Remove the rows whose key is in ``keys``. Null, unknown and repeated keys do no harm."""
-    with materialized(keys.select(key).distinct().withColumn(REMOVED, F.lit(True))) as outcomes:
+    with materialized(as_outcomes(keys.select(key).distinct(), removed=True)) as outcomes:
         merge(table, outcomes, key)
 
 
 def upsert(table: Table, rows: DataFrame, key: str) -> None:
     """Store ``rows``, one per key, in place of any stored rows with their keys."""
-    with materialized(rows.withColumn(REMOVED, F.lit(False))) as outcomes:
+    with materialized(as_outcomes(rows)) as outcomes:
         merge(table, outcomes, key)
 
 
@@ -97,6 +82,11 @@ def merge(
     )
 
 
+def as_outcomes(rows: DataFrame, removed: bool = False) -> DataFrame:
+    """Rows as the outcomes of a merge that stores all of them, or removes all of them."""
+    return rows.withColumn(REMOVED, F.lit(removed))
+
+
 def surviving_rows(outcomes: DataFrame) -> DataFrame:
     """The new rows among the outcomes of a merge."""
     return outcomes.where(~F.col(REMOVED)).drop(REMOVED)

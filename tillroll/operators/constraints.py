@@ -22,10 +22,10 @@ LOADED = "loaded"
 class ConstraintViolation(ValueError):
     """Rows were refused. ``violations`` maps each broken rule to its number of offending rows."""
 
-    def __init__(self, table: str, violations: Mapping[str, int]) -> None:
+    def __init__(self, violations: Mapping[str, int]) -> None:
         self.violations = dict(violations)
         details = ", ".join(f"{rule} ({count})" for rule, count in sorted(violations.items()))
-        super().__init__(f"Nothing was added to {table}: {details}")
+        super().__init__(f"The rows were refused: {details}")
 
 
 def repeated_keys(rows: DataFrame, key: str) -> DataFrame:
@@ -65,27 +65,30 @@ def missing_parents(
     )
 
 
-def insert_violations(
+def check_insert(
     rows: DataFrame,
+    stored: DataFrame,
     key: str,
-    stored_keys: DataFrame,
-    foreign_keys: ForeignKeys,
+    foreign_keys: ForeignKeys | None = None,
     required: Sequence[str] = (),
-) -> dict[str, int]:
-    """The rules that adding ``rows`` to a keyed table would break, each with its number of rows."""
+) -> None:
+    """Raise ``ConstraintViolation`` if adding ``rows`` to the ``stored`` ones breaks a rule."""
     offered = count_copies(rows.select(key).dropna())
     # Looking the few offered keys up in the table spares shuffling all of the table's keys.
-    taken = stored_keys.join(offered, key, "left_semi")
+    taken = stored.select(key).join(offered, key, "left_semi")
     faults = {
         f"repeated {key}": offered.where(F.col("row_count") > 1),
         f"existing {key}": offered.join(taken, key),
     }
-    for name, parent_keys in foreign_keys.items():
+    for name, parent_keys in (foreign_keys or {}).items():
         faults[f"unknown {name}"] = missing_parents(rows, name, parent_keys)
+    counts = stack({rule: found.select("row_count") for rule, found in faults.items()}, "rule")
     gaps = (F.when(F.col(name).isNull(), f"missing {name}") for name in sorted({key, *required}))
     missing = rows.select(F.lit(1).alias("row_count"), F.explode(F.array(*gaps)).alias("rule"))
-    counts = stack({rule: found.select("row_count") for rule, found in faults.items()}, "rule")
-    return dict(counts.union(missing.dropna()).groupBy("rule").sum("row_count").collect())
+
+    violations = dict(counts.union(missing.dropna()).groupBy("rule").sum("row_count").collect())
+    if violations:
+        raise ConstraintViolation(violations)
 
 
 def flag_orphans(child: DataFrame, foreign_keys: ForeignKeys) -> DataFrame:

@@ -1,25 +1,24 @@
-"""The ledger: typed, keyed tables of transactions, companies and cards that are corrected in place.
+"""The ledger: typed, keyed tables of transactions, companies and cards, and what derives from them.
 
-Change requests have a ``change_id`` that rises with time, a ``batch_id``, a ``change_type`` of
-``insert``, ``update`` or ``delete``, and the whole new row. They may come in any order.
+``intake`` adds rows to it and ``corrections`` changes them. Both go through :class:`Ledger`, which
+keeps the daily totals in step once they have been built.
 """
 
 from __future__ import annotations
 
-from datetime import date
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillroll import schemas
-from tillroll.functions.text import same_text
 from tillroll.operators import changes
-from tillroll.operators.constraints import flag_orphans, missing_parents
-from tillroll.operators.sequences import first_row
-from tillroll.reports import cards, companies, products, sales
+from tillroll.reports.cards import statuses
+from tillroll.reports.companies import mean_purchase_sql
+from tillroll.reports.products import basket_links
+from tillroll.reports.sales import daily_totals
 from tillroll.session import run_concurrently
-from tillroll.sources.scratch import materialize, materialized
+from tillroll.sources.scratch import materialized
 from tillroll.sources.tables import Layout, Table
 from tillroll.sources.warehouse import Warehouse
 
@@ -27,70 +26,10 @@ LAYER = "ledger"
 
 TRANSACTION_COLUMNS = schemas.LEDGER_TRANSACTIONS.names
 CARD_STATUS = schemas.columns(card_id=schemas.TEXT, status=schemas.TEXT)
-FOREIGN_KEYS = schemas.columns(child_column=schemas.TEXT, parent_table=schemas.TEXT)
-
-# The values of the placeholder rows that stand in for unknown companies and cards.
-STAND_INS = {
-    "business_id": {
-        "company_name": "DUMMY",
-        "phone": "00 00 00 00 00",
-        "email": "DUMMY@DUMMY.com",
-        "country": "DUMMY",
-        "website": "DUMMY",
-    },
-    "card_id": {
-        "iban": "XXXXXXXXXXXXXXXXXXXXXXXX",
-        "pan": "0000000000000000",
-        "pin": "0000",
-        "cvv": "000",
-        "expiring_date": "01/01/01",
-    },
-}
-
-
-def period_layout(row_count: int) -> Layout:
-    """Partition transactions by time, as finely as their number allows without tiny files.
-
-    Corrections mostly concern recent payments, so most periods are never rewritten.
-    """
-    period = "YEAR" if row_count < 10**8 else "MONTH" if row_count < 10**10 else "WEEK"
-    return Layout("period", f"trunc(to_date(timestamp), '{period}')")
-
-
-def valid_changes(requests: DataFrame) -> DataFrame:
-    """The requests that can be applied, as their ``change_id`` and the outcome of a merge."""
-    kind = F.col("change_type")
-    return requests.where(F.col("id").isNotNull() & kind.isin("insert", "update", "delete")).select(
-        "change_id", *TRANSACTION_COLUMNS, (kind == "delete").alias(changes.REMOVED)
-    )
-
-
-def final_outcomes(requests: DataFrame) -> DataFrame:
-    """What becomes of each requested id: its latest valid request alone decides."""
-    return first_row(valid_changes(requests), "id", [F.desc("change_id")]).drop("change_id")
-
-
-def refresh_daily_totals(totals: Table, transactions: DataFrame, outcomes: DataFrame) -> None:
-    """Recompute the stored totals of the days that changed rows leave or join.
-
-    Days are recomputed rather than adjusted by a difference, so repeating a refresh does no harm.
-    """
-    day = F.to_date("timestamp")
-    leaving = transactions.join(outcomes.select("id"), "id", "left_semi")
-    moved = leaving.unionByName(changes.surviving_rows(outcomes))
-    with materialized(moved.select(day.alias("affected_day")).distinct()) as days:
-        affected = F.col("affected_day")
-        rows = transactions.join(days, day.eqNullSafe(affected), "left_semi")
-        kept = totals.read().join(days, F.col("sale_date").eqNullSafe(affected), "left_anti")
-        refreshed = sales.daily_totals(changes.merged_rows(rows, outcomes, "id"))
-        totals.replace(kept.unionByName(refreshed))
 
 
 class Ledger:
-    """The ledger tables of a warehouse and the jobs that maintain them.
-
-    Jobs that only read the transactions use the stored ones, unless they are given others.
-    """
+    """The ledger tables of a warehouse."""
 
     def __init__(self, warehouse: Warehouse) -> None:
         self.warehouse = warehouse
@@ -98,8 +37,6 @@ class Ledger:
         self.companies = warehouse.table(LAYER, "companies")
         self.cards = warehouse.table(LAYER, "cards")
         self.daily_totals = warehouse.table(LAYER, "daily_totals")
-        self.card_status = warehouse.table(LAYER, "card_status")
-        self.basket_links = warehouse.table(LAYER, "transaction_products")
         self.foreign_keys = warehouse.table(LAYER, "foreign_keys")
         self.parents = {"business_id": self.companies, "card_id": self.cards}
 
@@ -110,12 +47,8 @@ class Ledger:
         cards: DataFrame | None = None,
     ) -> None:
         """Create or replace whichever of the three tables are given."""
-
-        def store_transactions(rows: DataFrame) -> None:
-            self.transactions.replace(rows, period_layout(rows.count()))
-
         steps = [
-            (store_transactions, transactions),
+            (self._store_transactions, transactions),
             (self.companies.replace, companies),
             (self.cards.replace, cards),
         ]
@@ -123,163 +56,78 @@ class Ledger:
             self.warehouse.spark, [partial(step, rows) for step, rows in steps if rows is not None]
         )
 
-    def add_cards(self, new_cards: DataFrame) -> None:
-        """Create the card table if it is absent, and add the cards that it does not hold.
+    def append(self, rows: DataFrame) -> DataFrame:
+        """Add transactions with new ids, unchecked, and return them as stored."""
+        self._prepare_totals(changes.as_outcomes(rows))
+        return self.transactions.append(rows)
 
-        Every column is required. A missing value or a repeated id refuses all of the cards.
-        """
-        self.cards.create(schemas.LEDGER_CARDS)
-        stored = self.cards.read()
-        absent = new_cards.join(stored, "id", "left_anti")
-        changes.insert_checked(self.cards, absent, "id", required=stored.columns)
-
-    def validate_foreign_key(self, column: str, transactions: DataFrame | None = None) -> DataFrame:
-        """Check the transactions' ``card_id`` or ``business_id`` against its parent table.
-
-        Returns the values without a parent. The key is entered in ``foreign_keys``, as one that the
-        whole history meets, only if there are none.
-        """
-        parent = self.parents[column]
-        obstacles = materialize(
-            missing_parents(
-                self._history(transactions),
-                column,
-                parent.read().select("id"),
-                F.min("id").alias("first_transaction_id"),
-            ).withColumnRenamed("row_count", "transaction_count")
-        )
-        if obstacles.isEmpty():
-            self.foreign_keys.create(FOREIGN_KEYS)
-            entry = {"child_column": column, "parent_table": parent.name}
-            accepted = changes.rows_from_values(self.foreign_keys, [entry])
-            changes.upsert(self.foreign_keys, accepted, "child_column")
-        return obstacles
-
-    def correct_ibans(self, corrections: DataFrame) -> None:
-        """Give each card the IBAN of its latest request, ignoring missing and overlong ones."""
-        usable = corrections.where(F.length("iban") <= schemas.CARDS.max_lengths["iban"])
-        latest = first_row(usable, "card_id", [F.desc("requested_at"), F.desc("correction_id")])
-        changes.update_from(self.cards, latest.select(F.col("card_id").alias("id"), "iban"), "id")
-
-    def respell_country(self, country: str) -> None:
-        """Correct the spellings of a country that differ only in case, accents or outer spaces."""
-        variant = same_text(F.trim("country"), country, exact=False)
-        changes.update_where(self.companies, variant, {"country": F.lit(country)})
-
-    def drop_card_numbers(self) -> list[str]:
-        """Remove ``pan`` from the cards. Returns any folders of earlier runs that still hold it."""
-        return changes.drop_column(self.cards, "pan")
-
-    def delete_requested(self, requests: DataFrame) -> None:
-        """Carry out only the deletes among the requests."""
-        changes.delete_keys(self.transactions, requests.where("change_type = 'delete'"), "id")
-
-    def delete_declines(self, before: date) -> None:
-        """Remove the declined transactions from before a day. Later periods are not rewritten."""
-        expired = (F.col("declined") == 1) & (F.to_date("timestamp") < before)
-        changes.delete_where(self.transactions, expired)
+    def merge(self, outcomes: DataFrame) -> None:
+        """Apply materialized outcomes, one per id, to the transactions."""
+        self._prepare_totals(outcomes)
+        changes.merge(self.transactions, outcomes, "id")
 
-    def delete_idle_companies(self, transactions: DataFrame | None = None) -> None:
-        """Remove the companies that no transaction points to."""
-        idle = companies.idle(self._history(transactions), self.companies.read())
-        changes.delete_keys(self.companies, idle, "id")
+    def delete_where(self, condition: Column) -> None:
+        """Remove the transactions for which a condition is true."""
+        leaving = self.transactions.read().where(condition)
+        self._prepare_totals(changes.as_outcomes(leaving, removed=True))
+        changes.delete_where(self.transactions, condition)
 
-    def merge_requests(self, requests: DataFrame) -> None:
-        """Apply all requests at once, unchecked, and keep the daily totals in step if stored."""
-        with materialized(final_outcomes(requests)) as outcomes:
-            self.apply_outcomes(outcomes)
+    def _store_transactions(self, rows: DataFrame) -> None:
+        stored = self.transactions.replace(rows, period_layout(rows.count()))
+        if self.daily_totals.exists():
+            build_daily_totals(self, stored)
 
-    def apply_outcomes(self, outcomes: DataFrame) -> None:
-        """Merge stored outcomes, one per id, into the transactions and any daily totals."""
+    def _prepare_totals(self, outcomes: DataFrame) -> None:
         # Totals go first: once a row has moved, nothing tells a rerun which day it left.
         if self.daily_totals.exists():
             refresh_daily_totals(self.daily_totals, self.transactions.read(), outcomes)
-        changes.merge(self.transactions, outcomes, "id")
 
-    def insert_batches(self, requests: DataFrame) -> DataFrame:
-        """Append the inserts among the requests, refusing a whole batch for any bad row.
 
-        A row is bad if its id is null, stored, or on an earlier insert, or if it names an unknown
-        company or card. Returns each batch's counts, verdict and the rows that it added.
-        """
-        inserts = requests.where("change_type = 'insert'")
-        free = self._first_inserts_of_new_ids(inserts).select(
-            "change_id", F.lit(True).alias("has_free_id")
-        )
-        verdicts = materialize(
-            flag_orphans(inserts, self._parent_keys())
-            .join(free, "change_id", "left")
-            .groupBy("batch_id")
-            .agg(
-                F.count("*").alias("offered_rows"),
-                F.count_if(F.col("has_free_id").isNull()).alias("bad_key_rows"),
-                F.count_if("is_orphan").alias("orphan_rows"),
-            )
-            .withColumn("accepted", F.col("bad_key_rows") + F.col("orphan_rows") == 0)
-        )
-        accepted = inserts.join(verdicts.where("accepted"), "batch_id", "left_semi")
-        added = self.transactions.append(accepted.select(*TRANSACTION_COLUMNS))
-        stored = accepted.join(added, "id", "left_semi").groupBy("batch_id").count()
-        return verdicts.join(stored, "batch_id", "left").select(
-            *verdicts.columns, F.coalesce("count", F.lit(0)).alias("stored_rows")
-        )
+def period_layout(row_count: int) -> Layout:
+    """Partition transactions by time, as finely as their number allows without tiny files.
 
-    def insert_with_stand_ins(self, requests: DataFrame) -> dict[str, DataFrame]:
-        """Append the inserts of new ids after :meth:`add_stand_ins`, and return its result."""
-        inserts = requests.where("change_type = 'insert'")
-        new = self._first_inserts_of_new_ids(inserts).select(*TRANSACTION_COLUMNS)
-        with materialized(new) as new:
-            added = self.add_stand_ins(new)
-            self.append_checked(new)
-        return added
+    Corrections mostly concern recent payments, so most periods are never rewritten.
+    """
+    period = "YEAR" if row_count < 10**8 else "MONTH" if row_count < 10**10 else "WEEK"
+    return Layout("period", f"trunc(to_date(timestamp), '{period}')")
 
-    def add_stand_ins(self, rows: DataFrame) -> dict[str, DataFrame]:
-        """Add a placeholder for each unknown company and card of some transactions.
 
-        Returns the added rows by the transaction column that points to them.
-        """
-        steps = [partial(self._add_stand_ins, rows, column) for column in STAND_INS]
-        return dict(zip(STAND_INS, run_concurrently(self.warehouse.spark, steps)))
+def build_daily_totals(ledger: Ledger, transactions: DataFrame) -> DataFrame:
+    """Store the number and total of transactions per day."""
+    return ledger.daily_totals.replace(daily_totals(transactions))
 
-    def append_checked(self, rows: DataFrame) -> None:
-        """Append transactions, or raise ``ConstraintViolation`` and append none of them."""
-        changes.insert_checked(self.transactions, rows, "id", self._parent_keys())
 
-    def build_card_status(self, transactions: DataFrame | None = None) -> DataFrame:
-        """Store whether each used card is still active."""
-        self.card_status.create(CARD_STATUS)
-        statuses = cards.statuses(self._history(transactions))
-        return self.card_status.replace(statuses.to(CARD_STATUS))
+def refresh_daily_totals(totals: Table, transactions: DataFrame, outcomes: DataFrame) -> None:
+    """Recompute the stored totals of the days that changed rows leave or join.
 
-    def build_basket_links(self, transactions: DataFrame | None = None) -> DataFrame:
-        """Store the link table between transactions and products."""
-        return self.basket_links.replace(products.basket_links(self._history(transactions)))
+    Days are recomputed rather than adjusted by a difference, so repeating a refresh does no harm.
+    """
+    day, affected = F.to_date("timestamp"), F.col("affected_day")
+    leaving = transactions.join(outcomes.select("id"), "id", "left_semi")
+    moving = leaving.unionByName(changes.surviving_rows(outcomes), allowMissingColumns=True)
+    with materialized(moving.select(day.alias("affected_day")).distinct()) as days:
+        # The join picks the exact days. The range lets the reader skip the files of all others.
+        first, last = days.agg(F.min(affected), F.max(affected)).first()
+        nearby = transactions.where(day.between(first, last) | F.col("timestamp").isNull())
+        before = nearby.join(days, day.eqNullSafe(affected), "left_semi")
+        refreshed = daily_totals(changes.merged_rows(before, outcomes, "id"))
+        kept = totals.read().join(days, F.col("sale_date").eqNullSafe(affected), "left_anti")
+        totals.replace(kept.unionByName(refreshed))
 
-    def build_daily_totals(self, transactions: DataFrame | None = None) -> DataFrame:
-        """Store the totals per day, which merges then keep current."""
-        return self.daily_totals.replace(sales.daily_totals(self._history(transactions)))
 
-    def create_marketing_view(self) -> DataFrame:
-        """Create the view of each seller's contact details and mean approved purchase."""
-        query = companies.mean_purchase_sql(self.transactions.name, self.companies.name)
-        return self.warehouse.create_view(LAYER, "marketing", query)
+def build_card_status(warehouse: Warehouse, transactions: DataFrame) -> DataFrame:
+    """Store whether each used card is still active."""
+    table = warehouse.table(LAYER, "card_status")
+    table.create(CARD_STATUS)
+    return table.replace(statuses(transactions).to(CARD_STATUS))
 
-    def _history(self, transactions: DataFrame | None) -> DataFrame:
-        return self.transactions.read() if transactions is None else transactions
 
-    def _parent_keys(self) -> dict[str, DataFrame]:
-        return {column: table.read().select("id") for column, table in self.parents.items()}
+def build_basket_links(warehouse: Warehouse, transactions: DataFrame) -> DataFrame:
+    """Store the link table between transactions and products."""
+    return warehouse.table(LAYER, "transaction_products").replace(basket_links(transactions))
 
-    def _first_inserts_of_new_ids(self, inserts: DataFrame) -> DataFrame:
-        firsts = first_row(inserts.where(F.col("id").isNotNull()), "id", ["change_id"])
-        # Looking the few offered ids up in the ledger spares shuffling all of the ledger's ids.
-        offered = inserts.select("id").distinct()
-        taken = self.transactions.read().select("id").join(offered, "id", "left_semi")
-        return firsts.join(taken, "id", "left_anti")
 
-    def _add_stand_ins(self, rows: DataFrame, column: str) -> DataFrame:
-        parent = self.parents[column]
-        known = parent.read()
-        unknown = missing_parents(rows, column, known.select("id")).withColumnRenamed(column, "id")
-        filled = unknown.withColumns({name: F.lit(text) for name, text in STAND_INS[column].items()})
-        return parent.append(filled.select(*known.columns))
+def create_marketing_view(warehouse: Warehouse) -> DataFrame:
+    """Create the view of each seller's contact details and mean approved purchase."""
+    tables = warehouse.name(LAYER, "transactions"), warehouse.name(LAYER, "companies")
+    return warehouse.create_view(LAYER, "marketing", mean_purchase_sql(*tables))

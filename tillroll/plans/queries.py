@@ -15,10 +15,8 @@ from pyspark.sql import functions as F
 
 from tillroll.functions.tax import create_tax_function
 from tillroll.operators import profiles
-from tillroll.operators.combine import union_all
-from tillroll.plans import audits, bronze, builds, gold, silver, star
-from tillroll.plans.ledger import LAYER as LEDGER_LAYER
-from tillroll.plans.ledger import Ledger, final_outcomes, refresh_daily_totals
+from tillroll.plans import audits, bronze, builds, corrections, gold, intake, ledger, silver, star
+from tillroll.plans.ledger import Ledger
 from tillroll.reports import extracts, products, sales
 from tillroll.schemas import (
     AMERICAN_USERS,
@@ -42,6 +40,7 @@ AS_OF = datetime(2025, 1, 15, 7)
 
 _USER_LISTS = (AMERICAN_USERS, EUROPEAN_USERS)
 _PAYMENT_EXPORTS = (*_USER_LISTS, COMPANIES, CARDS, TRANSACTIONS)
+_LEDGER_TABLES = ("transactions", "companies", "cards")
 
 
 # Bronze
@@ -171,7 +170,7 @@ def gold_marketing_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish each client's mean purchase and tier as a view, and read it, Premium first."""
     sellers = silver.clean_companies(Dataset(spark, data_dir)[COMPANIES.name])
     view = gold.create_session_marketing_kpis(_clean_transactions(spark, data_dir), sellers)
-    return view.orderBy("client_tier", F.desc("avg_purchase_amount"))
+    return view.orderBy("client_tier", F.desc("avg_purchase_amount"), "company_name")
 
 
 def gold_product_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -262,131 +261,116 @@ def star_load_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def card_table_setup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Create and fill the card table, and list the card ids that block a foreign key to it."""
-    data, ledger = _ledger_copy(spark, data_dir)
-    ledger.add_cards(data["ledger_cards"])
-    return ledger.validate_foreign_key("card_id", data["ledger_transactions"])
+    data, copy = _ledger_copy(spark, data_dir)
+    intake.add_cards(copy, data["ledger_cards"])
+    return intake.validate_foreign_key(copy, data["ledger_transactions"], "card_id")
+
+
+def guarded_transaction_insert(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Append the batches of new transactions that break no key, and report on each batch."""
+    data, copy = _ledger_copy(spark, data_dir, *_LEDGER_TABLES)
+    return intake.insert_batches(copy, data["transaction_changes"])
+
+
+def placeholder_parents_insert(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Insert new transactions with stand-ins for unknown parents, and count each one's use."""
+    data, copy = _ledger_copy(spark, data_dir, *_LEDGER_TABLES)
+    stand_ins = intake.insert_with_stand_ins(copy, data["transaction_changes"])
+    return intake.stand_in_usage(copy, stand_ins)
 
 
 def iban_correction_update(spark: SparkSession, data_dir: str) -> DataFrame:
     """Apply the requested IBAN corrections, and show the card table afterwards."""
-    data, ledger = _ledger_copy(spark, data_dir, "cards")
-    ledger.correct_ibans(data["iban_corrections"])
-    return ledger.cards.read()
+    data, copy = _ledger_copy(spark, data_dir, "cards")
+    corrections.correct_ibans(copy, data["iban_corrections"])
+    return copy.cards.read()
 
 
 def country_spelling_update(
     spark: SparkSession, data_dir: str, country: str = "Germany"
 ) -> DataFrame:
     """Give a country one spelling in the stored companies, and show the table afterwards."""
-    _, ledger = _ledger_copy(spark, data_dir, "companies")
-    ledger.respell_country(country)
-    return ledger.companies.read()
+    _, copy = _ledger_copy(spark, data_dir, "companies")
+    corrections.respell_country(copy, country)
+    return copy.companies.read()
 
 
 def card_drop_pan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Remove the card numbers from the card table and from its files."""
-    _, ledger = _ledger_copy(spark, data_dir, "cards")
-    ledger.drop_card_numbers()
-    return ledger.cards.read()
+    _, copy = _ledger_copy(spark, data_dir, "cards")
+    corrections.drop_card_numbers(copy)
+    return copy.cards.read()
 
 
 def table_columns_listing(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the columns of the stored ledger tables once the card numbers are dropped."""
-    _, ledger = _ledger_copy(spark, data_dir, "transactions", "companies", "cards")
-    ledger.drop_card_numbers()
+    _, copy = _ledger_copy(spark, data_dir, *_LEDGER_TABLES)
+    corrections.drop_card_numbers(copy)
+    names = {f"ledger_{name}": copy.warehouse.name(ledger.LAYER, name) for name in _LEDGER_TABLES}
     return profiles.per_table(
-        {
-            f"ledger_{table.folder.name}": profiles.column_listing(table.read())
-            for table in (ledger.transactions, ledger.companies, ledger.cards)
-        }
+        {label: profiles.column_listing(spark.table(name)) for label, name in names.items()}
     )
 
 
-def guarded_transaction_insert(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Append the batches of new transactions that break no key, and report on each batch."""
-    data, ledger = _ledger_copy(spark, data_dir, "transactions", "companies", "cards")
-    return ledger.insert_batches(data["transaction_changes"])
-
-
-def placeholder_parents_insert(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Insert new transactions with stand-ins for unknown parents, and count each one's use."""
-    data, ledger = _ledger_copy(spark, data_dir, "transactions", "companies", "cards")
-    added = ledger.insert_with_stand_ins(data["transaction_changes"])
-    transactions = ledger.transactions.read()
-
-    def usage(column: str, marker: str) -> DataFrame:
-        counts = transactions.groupBy(F.col(column).alias("id")).count()
-        return counts.join(added[column], "id").select(
-            F.lit(ledger.parents[column].folder.name).alias("parent_table"),
-            F.col("id").alias("parent_id"),
-            F.col(marker).alias("marker"),
-            F.col("count").alias("transaction_count"),
-        )
-
-    return union_all([usage("business_id", "company_name"), usage("card_id", "iban")])
-
-
 def transaction_delete(spark: SparkSession, data_dir: str) -> DataFrame:
     """Delete the requested transactions, and show what remains."""
-    data, ledger = _ledger_copy(spark, data_dir, "transactions")
-    ledger.delete_requested(data["transaction_changes"])
-    return ledger.transactions.read()
+    data, copy = _ledger_copy(spark, data_dir, "transactions")
+    corrections.delete_requested(copy, data["transaction_changes"])
+    return copy.transactions.read()
 
 
 def old_declines_delete(
     spark: SparkSession, data_dir: str, before: date = date(2018, 1, 1)
 ) -> DataFrame:
     """Delete the declined transactions from before a day, and show what remains."""
-    _, ledger = _ledger_copy(spark, data_dir, "transactions")
-    ledger.delete_declines(before)
-    return ledger.transactions.read()
+    _, copy = _ledger_copy(spark, data_dir, "transactions")
+    corrections.delete_declines(copy, before)
+    return copy.transactions.read()
 
 
 def idle_companies_delete(spark: SparkSession, data_dir: str) -> DataFrame:
     """Delete the companies without transactions, and show those that remain."""
-    data, ledger = _ledger_copy(spark, data_dir, "companies")
-    ledger.delete_idle_companies(data["ledger_transactions"])
-    return ledger.companies.read()
+    data, copy = _ledger_copy(spark, data_dir, "companies")
+    corrections.delete_idle_companies(copy, data["ledger_transactions"])
+    return copy.companies.read()
 
 
 def transaction_changes_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the feed of inserts, corrections and deletes, and show the table afterwards."""
-    data, ledger = _ledger_copy(spark, data_dir, "transactions")
-    ledger.merge_requests(data["transaction_changes"])
-    return ledger.transactions.read()
+    data, copy = _ledger_copy(spark, data_dir, "transactions")
+    corrections.merge_requests(copy, data["transaction_changes"])
+    return copy.transactions.read()
 
 
 def daily_sales_after_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the ledger's daily totals, then refresh the days that the change feed affects."""
-    data, ledger = _ledger_copy(spark, data_dir)
+    data, copy = _ledger_copy(spark, data_dir)
     transactions = data["ledger_transactions"]
-    ledger.build_daily_totals(transactions)
-    with materialized(final_outcomes(data["transaction_changes"])) as outcomes:
-        refresh_daily_totals(ledger.daily_totals, transactions, outcomes)
-    return ledger.daily_totals.read()
+    ledger.build_daily_totals(copy, transactions)
+    with materialized(corrections.final_outcomes(data["transaction_changes"])) as outcomes:
+        ledger.refresh_daily_totals(copy.daily_totals, transactions, outcomes)
+    return copy.daily_totals.read()
 
 
 def card_status_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store each card's status: inactive if its last three transactions were all declined."""
-    data, ledger = _ledger_copy(spark, data_dir)
-    return ledger.build_card_status(data["ledger_transactions"])
+    transactions = Dataset(spark, data_dir)["ledger_transactions"]
+    return ledger.build_card_status(Warehouse.scratch(spark), transactions)
 
 
 def basket_bridge_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the link table between transactions and the products in their baskets."""
-    data, ledger = _ledger_copy(spark, data_dir)
-    return ledger.build_basket_links(data["ledger_transactions"])
+    transactions = Dataset(spark, data_dir)["ledger_transactions"]
+    return ledger.build_basket_links(Warehouse.scratch(spark), transactions)
 
 
 def marketing_view(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish each seller's mean approved purchase as a view, and read it, highest first."""
-    data, ledger = _ledger_copy(spark, data_dir)
-    for table in ("transactions", "companies"):
-        source = f"ledger_{table}"
-        ledger.warehouse.create_external_table(
-            LEDGER_LAYER, table, data.path(source), INPUT_SCHEMAS[source]
-        )
-    return ledger.create_marketing_view().orderBy(F.desc("avg_amount"))
+    data, warehouse = Dataset(spark, data_dir), Warehouse.scratch(spark)
+    for name in ("transactions", "companies"):
+        path, schema = data.path(f"ledger_{name}"), INPUT_SCHEMAS[f"ledger_{name}"]
+        warehouse.create_external_table(ledger.LAYER, name, path, schema)
+    return ledger.create_marketing_view(warehouse).orderBy(F.desc("avg_amount"), "company_name")
 
 
 def _external_and_native(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
@@ -418,6 +402,6 @@ def _load_star(
 
 def _ledger_copy(spark: SparkSession, data_dir: str, *tables: str) -> tuple[Dataset, Ledger]:
     """The dataset, and a scratch ledger that holds a copy of the named tables."""
-    data, ledger = Dataset(spark, data_dir), Ledger(Warehouse.scratch(spark))
-    ledger.store(**{table: data[f"ledger_{table}"] for table in tables})
-    return data, ledger
+    data, copy = Dataset(spark, data_dir), Ledger(Warehouse.scratch(spark))
+    copy.store(**{table: data[f"ledger_{table}"] for table in tables})
+    return data, copy

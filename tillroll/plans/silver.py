@@ -114,6 +114,8 @@ def build(
     return dict(zip(names, run_concurrently(warehouse.spark, steps)))
 
 
-def build_recent(warehouse: Warehouse, clean: DataFrame, as_of: datetime | None = None) -> DataFrame:
+def build_recent(
+    warehouse: Warehouse, clean: DataFrame, as_of: datetime | None = None
+) -> DataFrame:
     """Create or replace the table of re-dated transactions, and return its stored rows."""
     return warehouse.table(LAYER, "transactions_recent").replace(redate(clean, as_of))

@@ -1,5 +1,8 @@
 WITH days AS (
-    SELECT sale_date, count(*) AS transaction_count, CAST(sum(amount) AS DECIMAL(20, 2)) AS total_sold
+    SELECT
+        sale_date,
+        count(*) AS transaction_count,
+        CAST(sum(amount) AS DECIMAL(20, 2)) AS total_sold
     FROM ${gold_fact_optimized}
     GROUP BY sale_date
 ),

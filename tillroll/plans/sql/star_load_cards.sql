@@ -1,7 +1,8 @@
 SELECT
     * EXCLUDE (outcome, expiry) REPLACE (
         TRY_CAST(
-            if(expiry.y < '70', '20', '19') || expiry.y || '-' || expiry.m || '-' || expiry.d AS DATE
+            if(expiry.y < '70', '20', '19') || expiry.y || '-' || expiry.m || '-' || expiry.d
+            AS DATE
         ) AS expiring_date
     )
 FROM (

@@ -43,8 +43,9 @@ class StarTable:
 
 def users_by_region(raw: RawTables) -> DataFrame:
     """Both user lists as one, with each row's ``region``."""
-    lists = {"America": raw[schemas.AMERICAN_USERS.name], "Europe": raw[schemas.EUROPEAN_USERS.name]}
-    return stack(lists, "region").withColumnRenamed("id", "user_id")
+    american, european = raw[schemas.AMERICAN_USERS.name], raw[schemas.EUROPEAN_USERS.name]
+    users = stack({"America": american, "Europe": european}, "region")
+    return users.withColumnRenamed("id", "user_id")
 
 
 USERS = StarTable(

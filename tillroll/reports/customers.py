@@ -31,7 +31,8 @@ def big_spenders(
         money_sum("amount").alias("total_gastat"),
     )
     big = spending.where(F.col("total_gastat") > more_than)
-    return join_summary(_contacts(users), big, "user_id").orderBy(F.desc("total_gastat"), "user_id")
+    profiles = join_summary(_contacts(users), big, "user_id")
+    return profiles.orderBy(F.desc("total_gastat"), "user_id", "nom_complet", "email")
 
 
 def nth_purchase(clean_transactions: DataFrame, users: DataFrame, n: int = 3) -> DataFrame:

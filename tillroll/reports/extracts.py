@@ -50,7 +50,7 @@ def approved_in_band(
         in_band(approved(transactions), low, high, days)
         .join(companies.withColumnRenamed("id", "business_id"), "business_id")
         .select("company_name", "phone", "country", F.to_date("timestamp").alias("date"), "amount")
-        .orderBy(F.desc("amount"))
+        .orderBy(F.desc("amount"), "company_name", "date")
     )
 
 

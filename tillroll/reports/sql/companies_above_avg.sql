@@ -1,5 +1,7 @@
 WITH overall AS (
-    SELECT sum(amount) AS total, count(amount) AS amounts FROM ledger_transactions WHERE declined = 0
+    SELECT sum(amount) AS total, count(amount) AS amounts
+    FROM ledger_transactions
+    WHERE declined = 0
 )
 SELECT company_name
 FROM ${approved_sales}

@@ -18,6 +18,8 @@ SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # One merchant or card can hold a third of the payments; splitting it is worth a shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Above 2,000 shuffle partitions Spark otherwise records only mean block sizes, hiding the skew.
+    "spark.shuffle.accurateBlockSkewedFactor": "5.0",
     "spark.ui.enabled": "false",
 }
 

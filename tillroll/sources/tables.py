@@ -9,6 +9,7 @@ see the table before or after a change, never between. A table has one writer at
 from __future__ import annotations
 
 import json
+from collections import Counter
 from collections.abc import Callable, Collection, Sequence
 from dataclasses import asdict, dataclass, field, replace
 from functools import reduce
@@ -20,6 +21,8 @@ from pyspark.sql.types import StructType
 from tillroll.sources.folders import Folder
 from tillroll.sources.parquet_files import parquet_writer
 
+MAX_FOLDERS_PER_PARTITION = 16
+
 _DATA = "data"
 _DEFINITIONS = "_definitions"
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
@@ -58,6 +61,11 @@ class _Definition:
     layout: Layout | None
     writes: list[_Write] = field(default_factory=list)
 
+    def scattered(self) -> set[str]:
+        """The partitions that small additions have spread over too many folders."""
+        folders = Counter(value for write in self.writes for value in write.live)
+        return {value for value, count in folders.items() if count >= MAX_FOLDERS_PER_PARTITION}
+
     @classmethod
     def from_json(cls, text: str) -> _Definition:
         saved = json.loads(text)
@@ -127,7 +135,7 @@ class Table:
         definition = self._current()
         partitions, kept = None, []
         if definition.layout:
-            partitions = _partitions_of(touched, definition.layout)
+            partitions = _partitions_of(touched, definition.layout) | definition.scattered()
             if not partitions and added is None:
                 return
             remaining = (write.without(partitions) for write in definition.writes)

@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
+import atexit
 import uuid
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from tillroll.sources.csv_files import CsvFormat, csv_writer, read_csv
+from tillroll.sources.csv_files import CsvFormat, csv_writer
 from tillroll.sources.folders import Folder
 from tillroll.sources.scratch import scratch_folder
 from tillroll.sources.tables import Table
@@ -27,9 +28,12 @@ class Warehouse:
 
     @classmethod
     def scratch(cls, spark: SparkSession) -> Warehouse:
-        """An empty warehouse of its own, whose files last until the application ends."""
+        """An empty warehouse of its own, which lasts until the application ends."""
         prefix = f"scratch_{uuid.uuid4().hex[:12]}_"
-        return cls(spark, scratch_folder(spark, "warehouse").path, prefix)
+        warehouse = cls(spark, scratch_folder(spark, "warehouse").path, prefix)
+        if spark.conf.get("spark.sql.catalogImplementation") != "in-memory":
+            atexit.register(warehouse._drop_databases)
+        return warehouse
 
     def name(self, layer: str, name: str) -> str:
         """The catalog name of an object in a layer. The layer's database is created if needed."""
@@ -98,3 +102,9 @@ class Warehouse:
                     table.register()
                     names.append(table.name)
         return names
+
+    def _drop_databases(self) -> None:
+        """Take a scratch warehouse out of a metastore that outlives the session."""
+        if self.root.is_own and SparkSession.getActiveSession():
+            while self._databases:
+                self.spark.sql(f"DROP DATABASE IF EXISTS {self._databases.pop()} CASCADE")

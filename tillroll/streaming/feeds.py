@@ -43,8 +43,8 @@ class Feed:
 
     def deliver(self, rows: DataFrame, rows_per_file: int = ROWS_PER_FILE) -> None:
         """Add rows to the feed as new files."""
-        writer = rows.select(*self.schema.names).write.options(**self.options)
-        writer.option("maxRecordsPerFile", rows_per_file).save(self.path, self.file_format, "append")
+        writer = rows.select(*self.schema.names).write.mode("append").format(self.file_format)
+        writer.options(**self.options, maxRecordsPerFile=rows_per_file).save(self.path)
 
 
 def replay(rows: DataFrame, dialect: CsvFormat | None = None, batches: int = 3) -> Feed:

@@ -17,8 +17,9 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from tillroll.functions.baskets import basket_entries
 from tillroll.functions.numbers import or_zero
 from tillroll.plans import gold, silver
+from tillroll.plans.corrections import valid_requests
 from tillroll.plans.ledger import LAYER as LEDGER_LAYER
-from tillroll.plans.ledger import Ledger, valid_changes
+from tillroll.plans.ledger import Ledger
 from tillroll.reports import cards, sales
 from tillroll.session import session_settings
 from tillroll.sources.parquet_files import PARQUET_OPTIONS
@@ -48,7 +49,7 @@ class StreamJob:
     read: Callable[[], DataFrame]
 
     def start(self, every: str | None = None) -> StreamingQuery:
-        """Take in the files that have arrived and stop, or with ``every`` keep watching for more."""
+        """Take in the files that have arrived and stop, or with ``every`` keep watching."""
         trigger = {"processingTime": every} if every else {"availableNow": True}
         with session_settings(self.warehouse.spark, self.settings):
             return self.writer.trigger(**trigger).start()
@@ -147,13 +148,13 @@ def ledger_changes(ledger: Ledger, requests: Feed) -> StreamJob:
     that. An older request that arrives afterwards therefore undoes nothing.
     """
     warehouse = ledger.warehouse
-    valid = valid_changes(requests.stream(warehouse.spark))
+    valid = valid_requests(requests.stream(warehouse.spark))
     outcome = F.struct(*valid.drop("change_id", "id").columns)
     latest = valid.groupBy("id").agg(F.max_by(outcome, "change_id").alias("outcome"))
 
     def merge(batch: DataFrame) -> None:
         with materialized(batch.select("id", "outcome.*"), warehouse.spark) as outcomes:
-            ledger.apply_outcomes(outcomes)
+            ledger.merge(outcomes)
 
     return _keeping(warehouse, ledger.transactions, latest, "update", merge, _LARGE_STATE)
 
