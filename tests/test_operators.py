@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.helpers import bag
+from tillroll.operators import combine
 from tillroll.operators.components import smallest_connected
 from tillroll.operators.constraints import count_copies, screen
 from tillroll.operators.itemsets import frequent_sets
@@ -97,7 +98,9 @@ def test_frequent_sets_count_a_basket_of_thousands_of_items(spark):
     assert found[7, 2999] == 2
 
 
-def test_screening_gives_each_row_the_first_outcome_that_applies(spark):
+@pytest.mark.parametrize("broadcast_limit", [combine.MAX_BROADCAST_BYTES, 0])
+def test_each_screened_row_gets_the_first_outcome_that_applies(spark, broadcast_limit, monkeypatch):
+    monkeypatch.setattr(combine, "MAX_BROADCAST_BYTES", broadcast_limit)
     offered = [
         *[(1, "fine", 10)] * 3,
         *[(2, "one version", 99)] * 2,

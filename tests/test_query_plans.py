@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tests.helpers import final_plan
 from tillroll.catalog import QUERIES
-from tillroll.operators import components
+from tillroll.operators import combine, components
 from tillroll.operators.constraints import flag_orphans
 from tillroll.reports import customers, extracts, products, queries, sales
 from tillroll.session import session_settings
@@ -111,6 +111,7 @@ HOT_JOINS = {
 
 
 @pytest.mark.parametrize("name", HOT_JOINS)
-def test_a_hot_join_key_is_split_when_nothing_can_be_broadcast(spark, name):
+def test_a_hot_join_key_is_split_when_nothing_can_be_broadcast(spark, name, monkeypatch):
+    monkeypatch.setattr(combine, "MAX_BROADCAST_BYTES", 0)
     with session_settings(spark, AS_IF_HUGE):
         assert "skew=true" in final_plan(HOT_JOINS[name](spark, hot_rows(spark)))

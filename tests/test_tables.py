@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.helpers import bag, failing, local_path
-from tillroll.operators import changes
+from tillroll.operators import changes, combine
 from tillroll.operators.constraints import ConstraintViolation, check_insert
 from tillroll.sources import folders, tables
 from tillroll.sources.tables import Layout
@@ -93,15 +93,16 @@ def test_update_sees_the_old_row_and_may_move_it_to_another_partition(table):
     assert_holds(table, [("z", C[1], 97), B, D])
 
 
-@pytest.mark.parametrize("broadcast_limit", [changes.MAX_BROADCAST_BYTES, 0])
-def test_merge_inserts_moves_and_removes(spark, table, broadcast_limit):
+@pytest.mark.parametrize("broadcast_limit", [combine.MAX_BROADCAST_BYTES, 0])
+def test_merge_inserts_moves_and_removes(spark, table, broadcast_limit, monkeypatch):
+    monkeypatch.setattr(combine, "MAX_BROADCAST_BYTES", broadcast_limit)
     moved, new = ("a", date(2021, 5, 5), None), ("n", date(2030, 1, 1), 9)
     outcomes = spark.createDataFrame(
         [(*moved, False), (*new, False), ("d", None, None, True), ("unknown", None, None, True)],
         f"{SCHEMA}, removed boolean",
     )
     for _ in range(2):
-        changes.merge(table, outcomes, "id", broadcast_limit)
+        changes.merge(table, outcomes, "id")
         assert_holds(table, [moved, B, C, new])
 
 

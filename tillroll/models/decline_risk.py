@@ -62,7 +62,9 @@ def fit(history: DataFrame) -> DeclineModel:
     grid = materialize(grid.sortWithinPartitions("cell", "label"))
     regression = LogisticRegression(weightCol="count", regParam=1e-3, maxIter=30)
     model = regression.fit(grid.withColumn("features", array_to_vector("cell")))
-    return DeclineModel(base_rate, records, model.intercept, model.coefficients.toArray().tolist())
+    # The last digits depend on the order in which tasks finish; without them, reruns agree.
+    intercept, *weights = (round(float(w), 6) for w in (model.intercept, *model.coefficients))
+    return DeclineModel(base_rate, records, intercept, weights)
 
 
 def score_since(transactions: DataFrame, first_day: date) -> DataFrame:

@@ -11,12 +11,11 @@ from typing import Any
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillroll.operators.combine import fits_broadcast
 from tillroll.sources.scratch import materialized
 from tillroll.sources.tables import Table
 
 REMOVED = "removed"
-MAX_BROADCAST_BYTES = 128 * 2**20
-_BYTES_PER_BROADCAST_ENTRY = 64
 
 
 def rows_from_values(table: Table, values: Sequence[Mapping[str, Any]]) -> DataFrame:
@@ -61,17 +60,14 @@ def upsert(table: Table, rows: DataFrame, key: str) -> None:
         merge(table, outcomes, key)
 
 
-def merge(
-    table: Table, outcomes: DataFrame, key: str, max_broadcast_bytes: int = MAX_BROADCAST_BYTES
-) -> None:
+def merge(table: Table, outcomes: DataFrame, key: str) -> None:
     """Apply one outcome per key: the whole new row, or its removal if ``removed`` is true.
 
     The outcomes are read several times, so they should be materialized. While their keys are small
     enough to broadcast, no stored row is shuffled. A larger change is joined like any two tables.
     """
     keys = outcomes.select(key)
-    key_bytes = F.octet_length(F.col(key).cast("string")) + _BYTES_PER_BROADCAST_ENTRY
-    is_small = (keys.agg(F.sum(key_bytes)).first()[0] or 0) <= max_broadcast_bytes
+    is_small = fits_broadcast(keys)
     if is_small:
         keys = F.broadcast(keys)
     table.rewrite(

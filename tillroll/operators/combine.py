@@ -8,6 +8,9 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+MAX_BROADCAST_BYTES = 128 * 2**20
+_BYTES_PER_BROADCAST_ENTRY = 64
+
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """All rows of all frames, matched by column name, repeats included."""
@@ -19,6 +22,13 @@ def stack(frames: Mapping[str, DataFrame], label: str) -> DataFrame:
     return union_all(rows.withColumn(label, F.lit(name)) for name, rows in frames.items())
 
 
+def fits_broadcast(keys: DataFrame) -> bool:
+    """Measure whether a one-column table is small enough to send to every executor."""
+    (key,) = keys.columns
+    entry_bytes = F.octet_length(F.concat_ws("", key)) + _BYTES_PER_BROADCAST_ENTRY
+    return (keys.agg(F.sum(entry_bytes)).first()[0] or 0) <= MAX_BROADCAST_BYTES
+
+
 def join_summary(
     rows: DataFrame, summary: DataFrame, on: str | Sequence[str] | Column, how: str = "inner"
 ) -> DataFrame:

@@ -5,11 +5,12 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 from functools import partial, reduce
 from operator import or_
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.operators.combine import stack
+from tillroll.operators.combine import fits_broadcast, stack
 from tillroll.session import run_concurrently
 from tillroll.sources.scratch import materialize
 
@@ -93,7 +94,7 @@ def check_insert(
 
 def flag_orphans(child: DataFrame, foreign_keys: ForeignKeys) -> DataFrame:
     """Add ``is_orphan``: whether any of the row's non-null foreign keys has no parent."""
-    return _flag(child, _materialize_all(_missing_keys(child, foreign_keys)), "is_orphan")
+    return _flag(child, _measure(_missing_keys(child, foreign_keys)), "is_orphan")
 
 
 def screen(
@@ -114,8 +115,11 @@ def screen(
     incomplete = reduce(or_, (F.col(name).isNull() for name in (key, *required)))
     versions = counted.where(~incomplete).groupBy(key).count()
     contested = versions.where(F.col("count") > 1).select(key)
-    faults = _materialize_all({key: contested, **_missing_keys(counted, foreign_keys)})
-    flagged = _flag(_flag(counted, {key: faults.pop(key)}, "is_contested"), faults, "is_orphan")
+    faults = _measure([contested, *_missing_keys(counted, foreign_keys)])
+    flagged = _flag(_flag(counted, faults[:1], "is_contested"), faults[1:], "is_orphan")
+    # The result is read once for the loaded rows and once for the rest; shuffles must not repeat.
+    if not all(fault.is_small for fault in faults):
+        flagged = materialize(flagged)
 
     def share(outcome: Column, row_count: Column) -> Column:
         return F.struct(outcome.alias("outcome"), row_count.cast("long").alias("row_count"))
@@ -131,31 +135,41 @@ def screen(
     return flagged.select(*values, F.inline(shares)).where(F.col("row_count") > 0)
 
 
-def _missing_keys(child: DataFrame, foreign_keys: ForeignKeys) -> dict[str, DataFrame]:
-    return {
-        column: missing_parents(child, column, parent_keys).select(column)
+class _Faults(NamedTuple):
+    """The faulty values of one column, under that column's name."""
+
+    values: DataFrame
+    is_small: bool
+
+
+def _missing_keys(child: DataFrame, foreign_keys: ForeignKeys) -> list[DataFrame]:
+    return [
+        missing_parents(child, column, parent_keys).select(column)
         for column, parent_keys in foreign_keys.items()
-    }
+    ]
+
 
+def _measure(faulty_values: Sequence[DataFrame]) -> list[_Faults]:
+    def measure(values: DataFrame) -> _Faults:
+        stored = materialize(values)
+        return _Faults(stored, fits_broadcast(stored))
 
-def _materialize_all(frames: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
-    if not frames:
-        return {}
-    spark = next(iter(frames.values())).sparkSession
-    stored = run_concurrently(spark, [partial(materialize, rows) for rows in frames.values()])
-    return dict(zip(frames, stored))
+    steps = [partial(measure, values) for values in faulty_values]
+    return run_concurrently(faulty_values[0].sparkSession, steps) if steps else []
 
 
-def _flag(rows: DataFrame, faulty_values: Mapping[str, DataFrame], flag: str) -> DataFrame:
-    """Add a column that says whether the row holds any of the faulty values of any column.
+def _flag(rows: DataFrame, faults: Sequence[_Faults], flag: str) -> DataFrame:
+    """Add a column that says whether the row holds a faulty value in any column.
 
     Faults are far fewer than parents. Joining to them rather than to the parents means that
     mostly clean rows are not shuffled at all.
     """
     rows = rows.withColumn(flag, F.lit(False))
-    for column, values in faulty_values.items():
+    for values, is_small in faults:
+        (column,) = values.columns
+        lookup = (F.broadcast(values) if is_small else values).toDF("_fault")
         rows = (
-            rows.join(values.toDF("_fault"), F.col(column) == F.col("_fault"), "left")
+            rows.join(lookup, F.col(column) == F.col("_fault"), "left")
             .withColumn(flag, F.col(flag) | F.col("_fault").isNotNull())
             .drop("_fault")
         )

@@ -19,7 +19,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 # Tasks receive this module's functions as code, so executors need not have the package installed.
@@ -42,33 +42,31 @@ def frequent_sets(
     """
     shards = shards or _shard_count(baskets, basket_count, min_count)
     fair_share = math.ceil(min_count / shards)
-    shard = F.pmod("draw", F.lit(shards)).cast("int")
+    tasks = min(shards, int(baskets.sparkSession.conf.get("spark.sql.shuffle.partitions")))
 
-    def dealt():
-        return baskets.select(shard.alias("shard"), F.col("items").alias("basket")).groupBy("shard")
+    def by_shard(rows: DataFrame, shard: Column) -> GroupedData:
+        # Hashing a handful of shard numbers would give some tasks several and others none.
+        dealt = rows.select(shard.alias("shard"), F.col("items").alias("members"))
+        return dealt.repartitionById(tasks, "shard").groupBy("shard")
 
     def mine(shard_baskets: pa.Table) -> pa.Table:
         return _count_sets(shard_baskets, lambda prefix, items, counts: counts >= fair_share)
 
     def recount(shard_baskets: pa.Table, candidates: pa.Table) -> pa.Table:
         extensions: dict[ItemSet, list[int]] = {}
-        for *prefix, last in candidates["items"].to_pylist():
+        for *prefix, last in candidates["members"].to_pylist():
             extensions.setdefault(tuple(prefix), []).append(last)
         return _count_sets(
             shard_baskets, lambda prefix, items, counts: np.isin(items, extensions.get(prefix, []))
         )
 
     counted = "items array<bigint>, basket_count bigint"
-    candidates = (
-        dealt()
-        .applyInArrow(mine, counted)
-        .select("items")
-        .distinct()
-        .withColumn("shard", F.explode(F.sequence(F.lit(0), F.lit(shards - 1))))
-    )
+    own_shard = F.pmod("draw", F.lit(shards)).cast("int")
+    every_shard = F.explode(F.sequence(F.lit(0), F.lit(shards - 1)))
+    candidates = by_shard(baskets, own_shard).applyInArrow(mine, counted).select("items").distinct()
     return (
-        dealt()
-        .cogroup(candidates.groupBy("shard"))
+        by_shard(baskets, own_shard)
+        .cogroup(by_shard(candidates, every_shard))
         .applyInArrow(recount, counted)
         .groupBy("items")
         .agg(F.sum("basket_count").alias("basket_count"))
@@ -86,8 +84,8 @@ def _count_sets(
     shard_baskets: pa.Table, keep: Callable[[ItemSet, np.ndarray, np.ndarray], np.ndarray]
 ) -> pa.Table:
     """Count sets within one shard, growing each by the larger items that ``keep`` selects."""
-    entries = pc.list_flatten(shard_baskets["basket"]).to_numpy()
-    lengths = pc.list_value_length(shard_baskets["basket"]).to_numpy()
+    entries = pc.list_flatten(shard_baskets["members"]).to_numpy()
+    lengths = pc.list_value_length(shard_baskets["members"]).to_numpy()
     basket_end = np.repeat(np.cumsum(lengths), lengths)
 
     def grow(prefix: ItemSet, places: np.ndarray) -> Iterator[tuple[ItemSet, int]]:

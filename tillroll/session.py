@@ -20,6 +20,9 @@ SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Above 2,000 shuffle partitions Spark otherwise records only mean block sizes, hiding the skew.
     "spark.shuffle.accurateBlockSkewedFactor": "5.0",
+    # Builds and stream batches repeat the same small plans; let them share their generated code.
+    "spark.sql.codegen.cache.maxEntries": "5000",
+    "spark.sql.artifact.isolation.enabled": "false",
     "spark.ui.enabled": "false",
 }
 

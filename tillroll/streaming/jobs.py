@@ -141,11 +141,14 @@ def card_status(warehouse: Warehouse, transactions: Feed, buckets: int = 8) -> S
     return _keeping(warehouse, table, attempts, "append", absorb, {})
 
 
-def ledger_changes(ledger: Ledger, requests: Feed) -> StreamJob:
+def ledger_changes(
+    ledger: Ledger, requests: Feed, state_partitions: int | None = None
+) -> StreamJob:
     """Merge arriving change requests into the stored transactions, in whatever order they come.
 
     The stream's state remembers the latest request per id, deletes included, and passes on only
-    that. An older request that arrives afterwards therefore undoes nothing.
+    that. An older request that arrives afterwards therefore undoes nothing. The state is split
+    into ``state_partitions``, one per core by default; the first run fixes that number.
     """
     warehouse = ledger.warehouse
     valid = valid_requests(requests.stream(warehouse.spark))
@@ -156,7 +159,9 @@ def ledger_changes(ledger: Ledger, requests: Feed) -> StreamJob:
         with materialized(batch.select("id", "outcome.*"), warehouse.spark) as outcomes:
             ledger.merge(outcomes)
 
-    return _keeping(warehouse, ledger.transactions, latest, "update", merge, _LARGE_STATE)
+    partitions = state_partitions or warehouse.spark.sparkContext.defaultParallelism
+    settings = {**_LARGE_STATE, "spark.sql.shuffle.partitions": str(partitions)}
+    return _keeping(warehouse, ledger.transactions, latest, "update", merge, settings)
 
 
 def _keeping(
