@@ -100,9 +100,16 @@ def test_a_running_stream_publishes_after_each_batch(spark, warehouse, tmp_path)
         query.stop()
 
 
-def test_a_replayed_table_arrives_in_several_batches(spark, warehouse, datasets):
+@pytest.mark.parametrize("files", [1, 8])
+def test_a_replayed_table_arrives_in_several_batches(spark, warehouse, datasets, tmp_path, files):
     rows = Dataset(spark, datasets["awkward"])["transactions_raw"]
-    query = jobs.silver_transactions(warehouse, replay(rows, batches=4)).start()
+    archive = Dataset(spark, str(tmp_path))
+    rows.repartition(files).write.parquet(archive.path("transactions_raw"))
+
+    feed = replay(archive, "transactions_raw", batches=4)
+    query = jobs.silver_transactions(warehouse, feed).start()
     query.awaitTermination()
+
     sizes = [progress.numInputRows for progress in query.recentProgress]
     assert len(sizes) == 4 and sum(sizes) == rows.count()
+    assert feed.path.startswith(archive.folder) == (files > 1)

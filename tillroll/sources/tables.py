@@ -9,6 +9,7 @@ see the table before or after a change, never between. A table has one writer at
 from __future__ import annotations
 
 import json
+import logging
 from collections import Counter
 from collections.abc import Callable, Collection, Sequence
 from dataclasses import asdict, dataclass, field, replace
@@ -21,6 +22,8 @@ from pyspark.sql.types import StructType
 from tillroll.sources.folders import Folder
 from tillroll.sources.parquet_files import parquet_writer
 
+log = logging.getLogger(__name__)
+
 MAX_FOLDERS_PER_PARTITION = 16
 
 _DATA = "data"
@@ -178,6 +181,7 @@ class Table:
         text = json.dumps(asdict(definition))
         (self.folder / _DEFINITIONS).add_text(f"{definition.version:010d}.json", text)
         self._create_view(definition)
+        log.info("%s is now at version %d", self.name, definition.version)
         return definition
 
     def _write(self, rows: DataFrame, layout: Layout | None) -> list[_Write]:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import atexit
+import logging
 import uuid
 from collections.abc import Mapping
 
@@ -14,6 +15,8 @@ from tillroll.sources.folders import Folder
 from tillroll.sources.scratch import scratch_folder
 from tillroll.sources.tables import Table
 
+log = logging.getLogger(__name__)
+
 EXPORT_LAYER = "export"
 
 
@@ -90,6 +93,7 @@ class Warehouse:
             EXPORT_LAYER, name, files.path, rows.schema, "csv", dialect.options
         )
         exports.purge("csv", keep={files.name})
+        log.info("Exported %s to %s", name, files.path)
         return exported
 
     def register_tables(self) -> list[str]:

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from tillroll.sources.csv_files import ROWS_PER_FILE, CsvFormat
+from tillroll.sources.inputs import Dataset
 from tillroll.sources.scratch import scratch_folder
 
 _MIN_ROWS_PER_FILE = 10_000
@@ -47,14 +48,23 @@ class Feed:
         writer.options(**self.options, maxRecordsPerFile=rows_per_file).save(self.path)
 
 
-def replay(rows: DataFrame, dialect: CsvFormat | None = None, batches: int = 3) -> Feed:
-    """Turn an archived table into a feed, to backfill a stream in about ``batches`` batches."""
-    spark = rows.sparkSession
-    folder = scratch_folder(spark, "feed")
-    feed = Feed(folder.path, rows.schema, dialect)
-    # Enough files for a batch to occupy every core, unless that would make them tiny.
-    batch_rows = rows.count() // batches + 1
-    core_share = math.ceil(batch_rows / spark.sparkContext.defaultParallelism)
-    feed.deliver(rows, min(batch_rows, max(core_share, _MIN_ROWS_PER_FILE), ROWS_PER_FILE))
-    files = sum(name.startswith("part-") for name in folder.names())
+def replay(data: Dataset, name: str, dialect: CsvFormat | None = None, batches: int = 3) -> Feed:
+    """An archived table as a feed, to backfill a stream in about ``batches`` batches.
+
+    A table of many Parquet files is streamed where it lies. Any other is first written out.
+    """
+    rows = data[name]
+    feed, files = Feed(data.path(name), rows.schema, dialect), len(rows.inputFiles())
+    if dialect or files < batches:
+        folder = scratch_folder(data.spark, "feed")
+        feed = replace(feed, path=folder.path)
+        feed.deliver(rows, _rows_per_file(rows, batches))
+        files = sum(entry.startswith("part-") for entry in folder.names())
     return replace(feed, files_per_batch=math.ceil(files / batches))
+
+
+def _rows_per_file(rows: DataFrame, batches: int) -> int:
+    """Few enough for one batch to occupy every core, unless that would make the files tiny."""
+    batch_rows = rows.count() // batches + 1
+    core_share = math.ceil(batch_rows / rows.sparkSession.sparkContext.defaultParallelism)
+    return min(batch_rows, max(core_share, _MIN_ROWS_PER_FILE), ROWS_PER_FILE)

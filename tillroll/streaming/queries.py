@@ -20,13 +20,13 @@ from tillroll.streaming.feeds import replay
 
 def stream_silver_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean arriving transaction CSV files into the silver table, each row exactly once."""
-    feed = replay(Dataset(spark, data_dir)[TRANSACTIONS.name], CsvFormat(TRANSACTIONS.separator))
+    feed = replay(Dataset(spark, data_dir), TRANSACTIONS.name, CsvFormat(TRANSACTIONS.separator))
     return jobs.silver_transactions(Warehouse.scratch(spark), feed).catch_up()
 
 
 def stream_daily_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the daily sales totals current as transactions arrive, late ones included."""
-    feed = replay(Dataset(spark, data_dir)[TRANSACTIONS.name])
+    feed = replay(Dataset(spark, data_dir), TRANSACTIONS.name)
     totals = jobs.daily_sales(Warehouse.scratch(spark), feed).catch_up()
     return totals.select("sale_date", "total_sold")
 
@@ -34,13 +34,13 @@ def stream_daily_sales(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_product_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the units sold of each catalogue product current as transactions arrive."""
     data = Dataset(spark, data_dir)
-    feed, catalogue = replay(data[TRANSACTIONS.name]), silver.clean_products(data["products_raw"])
+    feed, catalogue = replay(data, TRANSACTIONS.name), silver.clean_products(data["products_raw"])
     return jobs.product_units(Warehouse.scratch(spark), feed, catalogue).catch_up()
 
 
 def stream_card_status(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep each card's status current as ledger transactions arrive, late ones included."""
-    feed = replay(Dataset(spark, data_dir)["ledger_transactions"])
+    feed = replay(Dataset(spark, data_dir), "ledger_transactions")
     return jobs.card_status(Warehouse.scratch(spark), feed).catch_up().drop("attempts")
 
 
@@ -48,4 +48,4 @@ def stream_changes_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Apply arriving inserts, corrections and deletes to a stored copy of the ledger."""
     data, ledger = Dataset(spark, data_dir), Ledger(Warehouse.scratch(spark))
     ledger.store(transactions=data["ledger_transactions"])
-    return jobs.ledger_changes(ledger, replay(data["transaction_changes"])).catch_up()
+    return jobs.ledger_changes(ledger, replay(data, "transaction_changes")).catch_up()
