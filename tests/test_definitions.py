@@ -1,5 +1,7 @@
 """Every query that has a SQL definition returns exactly its columns, types and rows."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from tests.helpers import assert_matches_sql
@@ -7,7 +9,24 @@ from tillroll.catalog import QUERIES
 from tillroll.definitions import definition, has_definition
 
 
-@pytest.mark.parametrize("kind", ["typical", "awkward", "empty"])
+@pytest.fixture(scope="module", params=["typical", "awkward", "empty"])
+def comparisons(request, spark, datasets):
+    """The selected comparisons on one dataset, run several at a time since each is small."""
+    folder = datasets[request.param]
+    selected = [
+        item.callspec.params["name"]
+        for item in request.session.items
+        if item.module is request.module and item.callspec.params["comparisons"] == request.param
+    ]
+
+    def compare(name: str) -> None:
+        assert_matches_sql(QUERIES[name](spark, folder), definition(name), folder)
+
+    pool = ThreadPoolExecutor(4)
+    yield {name: pool.submit(compare, name) for name in selected}
+    pool.shutdown(cancel_futures=True)
+
+
 @pytest.mark.parametrize("name", [name for name in QUERIES if has_definition(name)])
-def test_query_matches_its_definition(spark, datasets, name, kind):
-    assert_matches_sql(QUERIES[name](spark, datasets[kind]), definition(name), datasets[kind])
+def test_query_matches_its_definition(comparisons, name):
+    comparisons[name].result()

@@ -72,7 +72,7 @@ def test_components_match_a_flood_fill(spark, links):
 
 def mine(spark, baskets, min_count, shards=None) -> dict:
     rows = spark.createDataFrame(list(enumerate(baskets)), "draw long, items array<long>")
-    found = frequent_sets(rows, len(baskets), min_count, shards).collect()
+    found = frequent_sets(rows, sum(map(len, baskets)), min_count, shards).collect()
     return {tuple(items): count for items, count in found}
 
 

@@ -10,7 +10,7 @@ from tests.helpers import final_plan
 from tillroll.catalog import QUERIES
 from tillroll.operators import combine, components
 from tillroll.operators.constraints import flag_orphans
-from tillroll.reports import customers, extracts, products, queries, sales
+from tillroll.reports import cards, customers, extracts, products, queries, sales
 from tillroll.session import session_settings
 from tillroll.sources.inputs import Dataset
 
@@ -18,6 +18,7 @@ from tillroll.sources.inputs import Dataset
 AS_IF_HUGE = {
     "spark.sql.autoBroadcastJoinThreshold": "-1",
     "spark.sql.adaptive.advisoryPartitionSizeInBytes": "4k",
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k",
     "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "4k",
     "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "false",
@@ -102,6 +103,10 @@ HOT_JOINS = {
     "line_items": lambda spark, rows: products.line_items(rows, catalogue(spark)),
     "price_mismatches": lambda spark, rows: products.price_mismatches(rows, catalogue(spark)),
     "monthly_sales": lambda spark, rows: products.monthly_sales(rows, catalogue(spark)),
+    "irregular_use": lambda spark, rows: cards.irregular_use(
+        rows.withColumn("user_id", F.xxhash64("id")),
+        dimension(spark, card_id="string(id)", user_id="id", expiring_date="'1/1/20'"),
+    ),
     "flag_orphans": lambda spark, rows: flag_orphans(rows, {"user_id": dimension(spark, id="id")}),
     "repeated_users": lambda spark, rows: customers.frequent(rows, rows, more_than=0),
     "graph_hub": lambda spark, rows: components._large_star(

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from tests.helpers import bag, failing, local_path
 from tillroll.operators import changes, combine
 from tillroll.operators.constraints import ConstraintViolation, check_insert
+from tillroll.session import session_settings
 from tillroll.sources import folders, tables
 from tillroll.sources.tables import Layout
 from tillroll.sources.warehouse import Warehouse
@@ -116,6 +117,17 @@ def test_a_change_keeps_the_files_of_untouched_partitions(spark, warehouse):
     assert [local_path(file).parent.name for file in rewritten] == ["year=2020"]
 
 
+def test_rows_merged_into_one_partition_are_written_by_several_tasks(spark, warehouse):
+    table = warehouse.table("test", "payments")
+    table.replace(spark.createDataFrame([A, B], SCHEMA), BY_YEAR)
+    flood = spark.range(0, 40_000, numPartitions=8).selectExpr(
+        "if(id = 0, 'a', md5(string(id))) AS id", "DATE '2024-01-01' AS day"
+    )
+    with session_settings(spark, {"spark.sql.adaptive.advisoryPartitionSizeInBytes": "200k"}):
+        changes.upsert(table, flood, "id")
+    assert sum("year=2024" in file for file in table.read().inputFiles()) >= 4
+
+
 def test_compact_gathers_the_folders_and_purge_removes_the_old_ones(spark, table):
     table.append(spark.createDataFrame([A], SCHEMA))
     table.compact()

@@ -13,6 +13,7 @@ from tillroll.plans import bronze, builds, gold, queries, silver, star
 from tillroll.schemas import EXPORTS, INPUT_SCHEMAS, PRODUCTS
 from tillroll.session import session_settings
 from tillroll.sources.inputs import Dataset
+from tillroll.sources.warehouse import Warehouse
 
 
 @pytest.fixture(scope="module")
@@ -42,6 +43,14 @@ def test_medallion_keeps_three_databases_and_can_be_run_again(spark, warehouse,
     assert all(local_path(file).is_relative_to(local_path(landing.folder)) for file in external)
 
 
+def test_a_new_session_gets_the_tables_and_their_views_back(spark, warehouse, data):
+    silver.build(warehouse, data, ["transactions_clean", "companies_clean"])
+    later = Warehouse(spark, warehouse.root.path, f"{warehouse.prefix}later_")
+    builds.restore_catalog(later)
+    view = spark.table(later.name("gold", gold.MARKETING_KPIS))
+    assert_matches_sql(view, definition("gold_marketing_kpis"), data.folder)
+
+
 def test_exported_files_list_the_best_seller_first(warehouse, clean):
     gold.build_product_ranking(warehouse, *clean)
     exported = gold.export_product_ranking(warehouse)

@@ -8,6 +8,7 @@ import logging
 from collections.abc import Callable, Sequence
 from datetime import datetime
 from decimal import Decimal
+from functools import partial
 
 from pyspark.sql import DataFrame
 
@@ -104,27 +105,28 @@ def drop_card_numbers(arguments: Arguments) -> DataFrame:
 
 def stream(arguments: Arguments) -> None:
     """Take in the files that have arrived in a folder, or keep watching it."""
-    warehouse, export = _warehouse(arguments), schemas.TRANSACTIONS
-    raw = Feed(arguments.feed, export.schema, CsvFormat(export.separator))
-    if arguments.job == "silver":
-        job = jobs.silver_transactions(warehouse, raw)
-    elif arguments.job == "daily-sales":
-        job = jobs.daily_sales(warehouse, raw)
-    elif arguments.job == "product-units":
-        catalogue = warehouse.table(silver.LAYER, "products_clean").read()
-        job = jobs.product_units(warehouse, raw, catalogue)
-    elif arguments.job == "card-status":
-        job = jobs.card_status(warehouse, Feed(arguments.feed, schemas.LEDGER_TRANSACTIONS))
-    else:
-        requests = Feed(arguments.feed, schemas.TRANSACTION_CHANGES)
-        job = jobs.ledger_changes(Ledger(warehouse), requests)
+    warehouse = _warehouse(arguments)
+    feed = partial(Feed, arguments.feed, files_per_batch=arguments.files_per_batch)
+    raw = feed(schemas.TRANSACTIONS.schema, CsvFormat(schemas.TRANSACTIONS.separator))
+    match arguments.job:
+        case "silver":
+            job = jobs.silver_transactions(warehouse, raw)
+        case "daily-sales":
+            job = jobs.daily_sales(warehouse, raw)
+        case "product-units":
+            catalogue = warehouse.table(silver.LAYER, "products_clean").read()
+            job = jobs.product_units(warehouse, raw, catalogue)
+        case "card-status":
+            job = jobs.card_status(warehouse, feed(schemas.LEDGER_TRANSACTIONS))
+        case "changes":
+            job = jobs.ledger_changes(Ledger(warehouse), feed(schemas.TRANSACTION_CHANGES))
     job.start(arguments.every).awaitTermination()
 
 
 def run_sql(arguments: Arguments) -> DataFrame:
-    """Run a Spark SQL statement over the warehouse's stored tables."""
+    """Run a Spark SQL statement over the warehouse's stored tables and views."""
     warehouse = _warehouse(arguments)
-    warehouse.register_tables()
+    builds.restore_catalog(warehouse)
     return warehouse.spark.sql(arguments.statement)
 
 
@@ -135,9 +137,10 @@ _OPTIONS = {
     "--data": {"required": True, "help": "folder of <table>.parquet inputs"},
     "--landing": {"required": True, "help": "folder with a subfolder of CSV files per export"},
     "--warehouse": {"required": True, "help": "folder of the stored tables"},
-    "--feed": {"required": True, "help": "the files to take in"},
+    "--feed": {"required": True, "help": "CSV files of raw transactions, or Parquet ledger rows"},
     "--as-of": {"type": datetime.fromisoformat, "help": "time to count back from (default: now)"},
     "--tax-rate": {"type": Decimal, "default": TAX_RATE, "help": "default: %(default)s"},
+    "--files-per-batch": {"type": int, "help": "most files in one batch (default: all waiting)"},
     "--every": {"help": "keep running, with a batch at an interval such as '1 minute'"},
 }
 
@@ -154,7 +157,7 @@ _COMMANDS: dict[str, tuple[Callable[[Arguments], DataFrame | None], str]] = {
     "merge-changes": (merge_changes, "--feed --warehouse"),
     "correct-ibans": (correct_ibans, "--feed --warehouse"),
     "drop-card-numbers": (drop_card_numbers, "--warehouse"),
-    "stream": (stream, "job --feed --warehouse --every"),
+    "stream": (stream, "job --feed --warehouse --files-per-batch --every"),
     "sql": (run_sql, "statement --warehouse"),
 }
 

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.functions.baskets import basket_entries
+from tillroll.functions.numbers import or_zero
 from tillroll.operators.itemsets import frequent_sets
 from tillroll.sources.scratch import materialize
 
@@ -22,14 +23,15 @@ def bought_together(
     """
     items = F.sort_array(F.array_distinct(basket_entries(F.col("product_ids"))))
     parsed = materialize(transactions.select(F.xxhash64("id").alias("draw"), items.alias("items")))
-    basket_count = parsed.where(F.size("items") > 0).count()
+    size = F.array_size("items")
+    basket_count, entry_count = parsed.agg(F.count_if(size > 0), or_zero(F.sum(size))).first()
     min_count = max(min_baskets, math.ceil(min_support * basket_count))
     return (
-        frequent_sets(parsed.where(F.size("items") > 1), basket_count, min_count)
-        .where(F.size("items") > 1)
+        frequent_sets(parsed.where(size > 1), entry_count, min_count)
+        .where(size > 1)
         .select(
             F.array_join(F.col("items").cast("array<string>"), ",").alias("product_set"),
-            F.size("items").alias("set_size"),
+            size.alias("set_size"),
             "basket_count",
             F.try_divide("basket_count", F.lit(basket_count)).alias("support"),
         )

@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 # Tasks receive this module's functions as code, so executors need not have the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-MAX_SHARD_BASKETS = 2_000_000
+MAX_SHARD_ENTRIES = 5_000_000
 # With a smaller share, chance alone would make many sets look frequent in some shard.
 _MIN_SHARE = 50
 
@@ -33,14 +33,14 @@ ItemSet = tuple[int, ...]
 
 
 def frequent_sets(
-    baskets: DataFrame, basket_count: int, min_count: int, shards: int | None = None
+    baskets: DataFrame, entry_count: int, min_count: int, shards: int | None = None
 ) -> DataFrame:
     """Every set of ``items`` that is in at least ``min_count`` baskets, and its ``basket_count``.
 
     ``baskets`` has ``items``, a sorted array of distinct bigints, and ``draw``, a hash of the
-    basket's id that decides its shard. ``basket_count`` is an upper bound on its rows.
+    basket's id that decides its shard. ``entry_count`` is the total length of the arrays, or more.
     """
-    shards = shards or _shard_count(baskets, basket_count, min_count)
+    shards = shards or _shard_count(baskets, entry_count, min_count)
     fair_share = math.ceil(min_count / shards)
     tasks = min(shards, int(baskets.sparkSession.conf.get("spark.sql.shuffle.partitions")))
 
@@ -74,10 +74,10 @@ def frequent_sets(
     )
 
 
-def _shard_count(baskets: DataFrame, basket_count: int, min_count: int) -> int:
+def _shard_count(baskets: DataFrame, entry_count: int, min_count: int) -> int:
     """Enough shards to bound their size, and to use every core if the counts allow it."""
     cores = baskets.sparkSession.sparkContext.defaultParallelism
-    return max(math.ceil(basket_count / MAX_SHARD_BASKETS), min(cores, min_count // _MIN_SHARE), 1)
+    return max(math.ceil(entry_count / MAX_SHARD_ENTRIES), min(cores, min_count // _MIN_SHARE), 1)
 
 
 def _count_sets(

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tillroll.functions.numbers import money_sum, or_zero
 from tillroll.functions.tax import TAX_RATE
 from tillroll.operators.combine import union_all
-from tillroll.plans import bronze, gold, silver
+from tillroll.plans import bronze, gold, ledger, silver
 from tillroll.schemas import MONEY_TOTAL, TRANSACTIONS
 from tillroll.session import run_concurrently
 from tillroll.sources.inputs import Landing, RawTables
@@ -85,6 +85,20 @@ def rebuild_line_items(warehouse: Warehouse, tax_rate: Decimal = TAX_RATE) -> Da
     return gold.build_line_items(warehouse, fact, catalogue, tax_rate)
 
 
+def restore_catalog(warehouse: Warehouse) -> None:
+    """Name the stored tables and the standard views over them in a session that lacks them."""
+    stored = set(warehouse.register_tables())
+
+    def is_missing(view: str, *sources: str) -> bool:
+        has_sources = all(warehouse.prefix + source in stored for source in sources)
+        return has_sources and not warehouse.spark.catalog.tableExists(warehouse.prefix + view)
+
+    if is_missing("gold.v_marketing_kpis", "silver.transactions_clean", "silver.companies_clean"):
+        gold.create_marketing_kpis(warehouse)
+    if is_missing("ledger.marketing", "ledger.transactions", "ledger.companies"):
+        ledger.create_marketing_view(warehouse)
+
+
 def _control_row(name: str, layer: str, rows: DataFrame, summed: str | None) -> DataFrame:
     return rows.agg(
         F.lit(name).alias("object_name"),

@@ -1,14 +1,3 @@
-SELECT
-    * EXCLUDE (outcome, expiry) REPLACE (
-        TRY_CAST(
-            if(expiry.y < '70', '20', '19') || expiry.y || '-' || expiry.m || '-' || expiry.d
-            AS DATE
-        ) AS expiring_date
-    )
-FROM (
-    SELECT
-        *,
-        regexp_extract(expiring_date, '^ *(\d{1,2})/(\d{1,2})/(\d\d) *$', ['m', 'd', 'y']) AS expiry
-    FROM ${card_outcomes}
-)
+SELECT * EXCLUDE (outcome) REPLACE (${expiry_date(expiring_date)} AS expiring_date)
+FROM ${card_outcomes}
 WHERE outcome = 'loaded'

@@ -2,12 +2,17 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from datetime import timedelta
+
+from pyspark.sql import Column, DataFrame, WindowSpec
 from pyspark.sql import functions as F
 
+from tillroll.functions.dates import parse_expiry_date
 from tillroll.functions.numbers import money_mean
 from tillroll.functions.text import same_text
-from tillroll.operators.sequences import first_rows
+from tillroll.operators.combine import join_summary
+from tillroll.operators.sequences import first_rows, with_trailing_window
+from tillroll.reports.filters import approved
 from tillroll.sources.scratch import materialize
 
 ACTIVE, INACTIVE = "ACTIVA", "INACTIVA"
@@ -58,3 +63,64 @@ def mean_by_account(
         .agg(money_mean(F.sum("total"), F.sum("amounts")).alias("avg_amount"))
         .select(F.lit(company_name).alias("company_name"), "iban", "avg_amount")
     )
+
+
+def repeated_charges(
+    transactions: DataFrame, within: timedelta = timedelta(minutes=1)
+) -> DataFrame:
+    """Approved payments that closely follow the card's previous one, as double charges do."""
+
+    def previous(frame: WindowSpec) -> dict[str, Column]:
+        return {"previous": F.first(F.struct("id", "timestamp", "amount")).over(frame)}
+
+    charges = approved(transactions).dropna(subset=["card_id", "timestamp"])
+    paired = with_trailing_window(
+        charges.select("id", "card_id", "timestamp", "amount"),
+        "card_id",
+        ["timestamp", "id"],
+        width=2,
+        measures=previous,
+    )
+    gap = F.col("timestamp") - F.col("previous.timestamp")
+    limit = F.make_dt_interval(secs=F.lit(within.total_seconds()))
+    return paired.where((F.col("place") > 1) & (gap <= limit)).select(
+        "id",
+        "card_id",
+        "timestamp",
+        "amount",
+        F.col("previous.id").alias("previous_id"),
+        F.col("previous.amount").alias("previous_amount"),
+    )
+
+
+def irregular_use(clean_transactions: DataFrame, clean_cards: DataFrame) -> DataFrame:
+    """The cards with approved payments after their expiry, or by someone other than their owner.
+
+    A card listed several times has its latest expiry date, and an owner only if its rows agree.
+    """
+    known = clean_cards.groupBy("card_id").agg(
+        F.when(F.min("user_id") == F.max("user_id"), F.min("user_id")).alias("owner_id"),
+        F.max(parse_expiry_date(F.col("expiring_date"))).alias("expires_on"),
+    )
+    uses = (
+        approved(clean_transactions)
+        .groupBy("card_id", "user_id", F.to_date("timestamp").alias("day"))
+        .count()
+    )
+
+    def payments_where(condition: Column) -> Column:
+        return F.sum(F.when(condition, F.col("count")).otherwise(0))
+
+    # Grouping by the bare join key would reuse the join's partitions, and keep a busy card whole.
+    card = F.struct("card_id", "owner_id", "expires_on").alias("card")
+    return (
+        join_summary(uses, known, "card_id")
+        .groupBy(card)
+        .agg(
+            F.sum("count").alias("payments"),
+            payments_where(F.col("day") > F.col("expires_on")).alias("after_expiry"),
+            payments_where(F.col("user_id") != F.col("owner_id")).alias("by_others"),
+        )
+        .where((F.col("after_expiry") > 0) | (F.col("by_others") > 0))
+        .select("card.*", "payments", "after_expiry", "by_others")
+    )

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from decimal import Decimal
 
-from pyspark.sql import Column, DataFrame, WindowSpec
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tillroll.functions.numbers import money_mean, money_sum
@@ -72,6 +72,23 @@ def moving_average(
     ).withColumnRenamed("place", "purchase_number")
 
 
+def retention(transactions: DataFrame) -> DataFrame:
+    """For the users who first bought in each month, how many bought again in each later month."""
+    months = (
+        transactions.select("user_id", F.trunc(F.to_date("timestamp"), "month").alias("month"))
+        .dropna()
+        .distinct()
+    )
+    # Both windows span one row per month at most, however busy a user or large a cohort is.
+    cohort_size = F.max("buyers").over(Window.partitionBy("cohort"))
+    return (
+        months.withColumn("cohort", F.min("month").over(Window.partitionBy("user_id")))
+        .groupBy("cohort", F.months_between("month", "cohort").cast("int").alias("months_later"))
+        .agg(F.count("*").alias("buyers"))
+        .withColumn("cohort_size", cohort_size)
+    )
+
+
 def duplicate_groups(users: DataFrame) -> DataFrame:
     """Group the user ids that share an email or a phone, directly or through other ids.
 

@@ -152,6 +152,11 @@ def purchase_moving_average(spark: SparkSession, data_dir: str) -> DataFrame:
     return customers.moving_average(Dataset(spark, data_dir)["ledger_transactions"])
 
 
+def cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many of each month's new buyers bought again in each later month."""
+    return customers.retention(Dataset(spark, data_dir)["ledger_transactions"])
+
+
 def duplicate_user_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """The user ids that belong to one person, judging by shared emails and phones."""
     return customers.duplicate_groups(star.users_by_region(Dataset(spark, data_dir)))
@@ -172,6 +177,18 @@ def active_card_count(spark: SparkSession, data_dir: str) -> DataFrame:
     return cards.active_count(cards.statuses(Dataset(spark, data_dir)["ledger_transactions"]))
 
 
+def repeated_card_charges(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The approved payments made within a minute of the same card's previous one."""
+    return cards.repeated_charges(Dataset(spark, data_dir)["ledger_transactions"])
+
+
+def irregular_card_use(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The cards that were accepted after their expiry or from someone other than their owner."""
+    data = Dataset(spark, data_dir)
+    clean = silver.clean_transactions(data["transactions_raw"])
+    return cards.irregular_use(clean, silver.clean_cards(data["credit_cards_raw"]))
+
+
 # Products
 
 

@@ -7,6 +7,7 @@ checkpoint lies beside its table, and writing a batch twice leaves the same rows
 
 from __future__ import annotations
 
+import threading
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 
@@ -37,6 +38,7 @@ _LARGE_STATE = {
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
+_STARTING = threading.Lock()
 
 
 @dataclass(frozen=True)
@@ -51,7 +53,8 @@ class StreamJob:
     def start(self, every: str | None = None) -> StreamingQuery:
         """Take in the files that have arrived and stop, or with ``every`` keep watching."""
         trigger = {"processingTime": every} if every else {"availableNow": True}
-        with session_settings(self.warehouse.spark, self.settings):
+        # A stream copies the session's settings as it starts, so starts must take turns.
+        with _STARTING, session_settings(self.warehouse.spark, self.settings):
             return self.writer.trigger(**trigger).start()
 
     def catch_up(self) -> DataFrame:
