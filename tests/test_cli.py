@@ -1,6 +1,8 @@
 """The command line, run as a scheduler would: one call per job on a shared warehouse."""
 
+import re
 import uuid
+from pathlib import Path
 
 import pytest
 
@@ -34,6 +36,11 @@ def test_list_describes_every_query(run):
     assert all(line.endswith(".") for line in lines)
 
 
+def test_the_documentation_lists_every_query():
+    listing = (Path(__file__).parents[1] / "docs/queries.md").read_text(encoding="utf-8")
+    assert re.findall(r"^\| `(\w+)`", listing, re.MULTILINE) == list(QUERIES)
+
+
 def test_a_query_is_printed_or_written(run, datasets, tmp_path):
     query = ("query", "selling_country_count", "--data", datasets["empty"])
     assert "cantidad_paises" in run(*query)
