@@ -70,6 +70,7 @@ def test_correcting_the_ledger(run, warehouse, datasets):
     run("import-ledger", "--data", data, *stored)
     run("merge-changes", "--feed", f"{data}/transaction_changes.parquet", *stored)
     run("correct-ibans", "--feed", f"{data}/iban_corrections.parquet", *stored)
+    run("compact", "ledger.transactions", *stored)
 
     ledger = Ledger(warehouse)
     assert_matches_sql(ledger.transactions.read(), definition("transaction_changes_merge"), data)

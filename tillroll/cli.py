@@ -123,6 +123,13 @@ def stream(arguments: Arguments) -> None:
     job.start(arguments.every).awaitTermination()
 
 
+def compact(arguments: Arguments) -> None:
+    """Gather a table's files after many small changes, and list the folders it no longer uses."""
+    table = _warehouse(arguments).table(*arguments.table.split("."))
+    table.compact()
+    print(*table.purge(), sep="\n")
+
+
 def run_sql(arguments: Arguments) -> DataFrame:
     """Run a Spark SQL statement over the warehouse's stored tables and views."""
     warehouse = _warehouse(arguments)
@@ -133,6 +140,7 @@ def run_sql(arguments: Arguments) -> DataFrame:
 _OPTIONS = {
     "name": {"choices": QUERIES, "metavar": "NAME", "help": "one of the names that 'list' shows"},
     "statement": {"help": "for example: SELECT * FROM gold.mv_daily_sales"},
+    "table": {"help": "layer and name, such as ledger.transactions"},
     "job": {"choices": ["silver", "daily-sales", "product-units", "card-status", "changes"]},
     "--data": {"required": True, "help": "folder of <table>.parquet inputs"},
     "--landing": {"required": True, "help": "folder with a subfolder of CSV files per export"},
@@ -158,6 +166,7 @@ _COMMANDS: dict[str, tuple[Callable[[Arguments], DataFrame | None], str]] = {
     "correct-ibans": (correct_ibans, "--feed --warehouse"),
     "drop-card-numbers": (drop_card_numbers, "--warehouse"),
     "stream": (stream, "job --feed --warehouse --files-per-batch --every"),
+    "compact": (compact, "table --warehouse"),
     "sql": (run_sql, "statement --warehouse"),
 }
 

@@ -1 +1,12 @@
 """Column expressions that read dirty text and do exact money arithmetic. None leaves the JVM."""
+
+from tillroll.functions.dates import parse_timestamp
+from tillroll.functions.numbers import parse_coordinate, parse_money
+
+# The columns of a transaction that arrive as text, and how each is read.
+TRANSACTION_PARSERS = {
+    "timestamp": parse_timestamp,
+    "amount": parse_money,
+    "lat": parse_coordinate,
+    "longitude": parse_coordinate,
+}

@@ -37,10 +37,9 @@ def repeated_keys(rows: DataFrame, key: str) -> DataFrame:
     """
     counts = rows.groupBy(F.col(key).alias("_suspect")).count()
     suspects = counts.where((F.col("count") > 1) | F.col("_suspect").isNull()).drop("count")
+    is_suspect = F.col(key).eqNullSafe(F.col("_suspect"))
     return (
-        count_copies(
-            rows.join(materialize(suspects), F.col(key).eqNullSafe(F.col("_suspect")), "left_semi")
-        )
+        count_copies(rows.join(materialize(suspects), is_suspect, "left_semi"))
         .groupBy(key)
         .agg(F.sum("row_count").alias("row_count"), F.count("*").alias("version_count"))
     )
@@ -66,6 +65,17 @@ def missing_parents(
     )
 
 
+def existing_keys(offered: DataFrame, stored: DataFrame, key: str) -> DataFrame:
+    """The keys of ``offered`` rows that ``stored``, where they are unique, already has.
+
+    Unless the offered keys are many, the stored ones are only scanned and never shuffled.
+    """
+    wanted = offered.select(key).distinct()
+    if fits_broadcast(wanted):
+        wanted = F.broadcast(wanted)
+    return stored.select(key).join(wanted, key, "left_semi")
+
+
 def check_insert(
     rows: DataFrame,
     stored: DataFrame,
@@ -75,11 +85,9 @@ def check_insert(
 ) -> None:
     """Raise ``ConstraintViolation`` if adding ``rows`` to the ``stored`` ones breaks a rule."""
     offered = count_copies(rows.select(key).dropna())
-    # Looking the few offered keys up in the table spares shuffling all of the table's keys.
-    taken = stored.select(key).join(offered, key, "left_semi")
     faults = {
         f"repeated {key}": offered.where(F.col("row_count") > 1),
-        f"existing {key}": offered.join(taken, key),
+        f"existing {key}": offered.join(existing_keys(rows, stored, key), key),
     }
     for name, parent_keys in (foreign_keys or {}).items():
         faults[f"unknown {name}"] = missing_parents(rows, name, parent_keys)

@@ -11,7 +11,12 @@ from tillroll import schemas
 from tillroll.functions.numbers import or_zero
 from tillroll.operators import changes
 from tillroll.operators.combine import union_all
-from tillroll.operators.constraints import check_insert, flag_orphans, missing_parents
+from tillroll.operators.constraints import (
+    check_insert,
+    existing_keys,
+    flag_orphans,
+    missing_parents,
+)
 from tillroll.operators.sequences import first_row
 from tillroll.plans.ledger import TRANSACTION_COLUMNS, Ledger
 from tillroll.session import run_concurrently
@@ -152,7 +157,5 @@ def _parent_keys(ledger: Ledger) -> dict[str, DataFrame]:
 
 def _first_inserts_of_new_ids(ledger: Ledger, requests: DataFrame) -> DataFrame:
     inserts = requests.where((F.col("change_type") == "insert") & F.col("id").isNotNull())
-    # Looking the few offered ids up in the ledger spares shuffling all of the ledger's ids.
-    offered = inserts.select("id").distinct()
-    taken = ledger.transactions.read().select("id").join(offered, "id", "left_semi")
+    taken = existing_keys(inserts, ledger.transactions.read(), "id")
     return first_row(inserts, "id", ["change_id"]).join(taken, "id", "left_anti")

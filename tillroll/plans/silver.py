@@ -9,11 +9,12 @@ from collections.abc import Callable, Mapping, Sequence
 from datetime import date, datetime
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.functions.dates import may_fall_between, parse_timestamp, scattered_time, utc_time
-from tillroll.functions.numbers import or_zero, parse_coordinate, parse_money, parse_price
+from tillroll.functions import TRANSACTION_PARSERS
+from tillroll.functions.dates import may_fall_between, scattered_time, utc_time
+from tillroll.functions.numbers import or_zero, parse_price
 from tillroll.functions.text import digits_of
 from tillroll.operators.combine import stack
 from tillroll.schemas import (
@@ -21,7 +22,9 @@ from tillroll.schemas import (
     CARDS,
     COMPANIES,
     EUROPEAN_USERS,
+    LEDGER_TRANSACTIONS,
     PRODUCTS,
+    TEXT,
     TRANSACTIONS,
     Export,
 )
@@ -33,15 +36,19 @@ LAYER = "silver"
 
 
 def clean_transactions(raw: DataFrame) -> DataFrame:
-    """Type the time, amount and place. A bad amount becomes 0; other bad values become null."""
-    return raw.withColumnRenamed("id", "transaction_id").withColumns(
-        {
-            "timestamp": parse_timestamp(F.col("timestamp").cast("string")),
-            "amount": or_zero(parse_money(F.col("amount").cast("string"))),
-            "lat": parse_coordinate(F.col("lat")),
-            "longitude": parse_coordinate(F.col("longitude")),
-        }
-    )
+    """Type the time, amount and place. A bad amount becomes 0; other bad values become null.
+
+    A column that is not text, as when the types were inferred, is only converted.
+    """
+
+    def typed(name: str, parse: Callable[[Column], Column]) -> Column:
+        if raw.schema[name].dataType == TEXT:
+            return parse(F.col(name))
+        return F.col(name).try_cast(LEDGER_TRANSACTIONS[name].dataType)
+
+    columns = {name: typed(name, parse) for name, parse in TRANSACTION_PARSERS.items()}
+    columns["amount"] = or_zero(columns["amount"])
+    return raw.withColumnRenamed("id", "transaction_id").withColumns(columns)
 
 
 def clean_transactions_near(raw: DataFrame, *periods: tuple[date, date]) -> DataFrame:
@@ -74,10 +81,12 @@ def combine_users(american: DataFrame, european: DataFrame) -> DataFrame:
 
 
 def clean_companies(raw: DataFrame) -> DataFrame:
+    """Give the key its standard name."""
     return raw.withColumnRenamed("id", "company_id")
 
 
 def clean_cards(raw: DataFrame) -> DataFrame:
+    """Give the key its standard name. Card numbers stay text, since their leading zeros count."""
     return raw.withColumnRenamed("id", "card_id")
 
 

@@ -16,8 +16,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillroll import schemas
-from tillroll.functions.dates import parse_birth_date, parse_expiry_date, parse_timestamp
-from tillroll.functions.numbers import parse_coordinate, parse_money
+from tillroll.functions import TRANSACTION_PARSERS
+from tillroll.functions.dates import parse_birth_date, parse_expiry_date
 from tillroll.operators.combine import stack
 from tillroll.operators.constraints import LOADED, count_copies, screen
 from tillroll.operators.profiles import per_table
@@ -70,12 +70,7 @@ TRANSACTIONS = StarTable(
     name="transactions",
     rows=lambda raw: raw[schemas.TRANSACTIONS.name],
     parents={"user_id": USERS, "business_id": COMPANIES, "card_id": CARDS},
-    parsers={
-        "timestamp": parse_timestamp,
-        "amount": parse_money,
-        "lat": parse_coordinate,
-        "longitude": parse_coordinate,
-    },
+    parsers=TRANSACTION_PARSERS,
 )
 PRODUCTS = StarTable(name="products", rows=lambda raw: raw[schemas.PRODUCTS.name])
 
@@ -133,13 +128,7 @@ def _store(warehouse: Warehouse, table: StarTable, counted: DataFrame) -> DataFr
         .drop("outcome", "row_count")
         .withColumns({name: parse(F.col(name)) for name, parse in table.parsers.items()})
     )
-    stored, _ = run_concurrently(
-        warehouse.spark,
-        [
-            partial(warehouse.table(LAYER, table.name).replace, typed),
-            partial(
-                warehouse.table(LAYER, f"{table.name}_rejects").replace, screened.where(~is_loaded)
-            ),
-        ],
-    )
+    results = {table.name: typed, f"{table.name}_rejects": screened.where(~is_loaded)}
+    writes = [partial(warehouse.table(LAYER, name).replace, rows) for name, rows in results.items()]
+    stored, _ = run_concurrently(warehouse.spark, writes)
     return stored

@@ -7,9 +7,9 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillroll.functions import TRANSACTION_PARSERS
 from tillroll.functions.baskets import basket_pieces, piece_product_id
-from tillroll.functions.dates import parse_timestamp
-from tillroll.functions.numbers import is_plain_decimal, parse_coordinate, parse_money
+from tillroll.functions.numbers import is_plain_decimal, parse_money
 from tillroll.operators import profiles
 from tillroll.operators.combine import union_all
 from tillroll.operators.constraints import missing_parents, repeated_keys
@@ -94,15 +94,8 @@ def oversized_values(raw: RawTables) -> DataFrame:
 
 def unreadable_values(raw_transactions: DataFrame) -> DataFrame:
     """How many times, amounts and coordinates cleaning turns into null or zero."""
-    parsers = {
-        "timestamp": parse_timestamp,
-        "amount": parse_money,
-        "lat": parse_coordinate,
-        "longitude": parse_coordinate,
-    }
-    return profiles.unreadable_values(
-        raw_transactions, {name: parse(F.col(name)) for name, parse in parsers.items()}
-    )
+    parsed = {name: parse(F.col(name)) for name, parse in TRANSACTION_PARSERS.items()}
+    return profiles.unreadable_values(raw_transactions, parsed)
 
 
 def lost_basket_pieces(raw_transactions: DataFrame, raw_products: DataFrame) -> DataFrame:

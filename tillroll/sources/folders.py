@@ -40,6 +40,11 @@ class Folder:
         _made_by_this_process.add(folder.path)
         return folder
 
+    def create(self) -> Folder:
+        """Make sure that the folder exists."""
+        self._files.mkdirs(self._hadoop_path)
+        return self
+
     def names(self) -> list[str]:
         """The sorted names of the folder's entries; none if it does not exist."""
         if not self._files.exists(self._hadoop_path):
@@ -85,10 +90,9 @@ class Folder:
                     left.append(folder.path)
         return left
 
-    def create_until_exit(self) -> None:
-        """Create a fresh folder and have it removed when the application ends."""
+    def remove_at_exit(self) -> None:
+        """Have a folder that this process made removed when the application ends."""
         self._require_own()
-        self._files.mkdirs(self._hadoop_path)
         self._files.deleteOnExit(self._hadoop_path)
 
     def _require_own(self) -> None:

@@ -32,8 +32,8 @@ def shared_root(spark: SparkSession) -> str:
 
 @lru_cache(maxsize=None)
 def _application_folder(spark: SparkSession, root: str) -> Folder:
-    folder = Folder(spark, root).fresh("tillroll")
-    folder.create_until_exit()
+    folder = Folder(spark, root).fresh("tillroll").create()
+    folder.remove_at_exit()
     return folder
 
 

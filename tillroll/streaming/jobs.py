@@ -11,7 +11,7 @@ import threading
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
@@ -45,7 +45,7 @@ _STARTING = threading.Lock()
 class StreamJob:
     """A stream that is ready to start, and the way to ``read`` the table it keeps."""
 
-    warehouse: Warehouse
+    spark: SparkSession
     writer: DataStreamWriter
     settings: Mapping[str, str]
     read: Callable[[], DataFrame]
@@ -54,7 +54,7 @@ class StreamJob:
         """Take in the files that have arrived and stop, or with ``every`` keep watching."""
         trigger = {"processingTime": every} if every else {"availableNow": True}
         # A stream copies the session's settings as it starts, so starts must take turns.
-        with _STARTING, session_settings(self.warehouse.spark, self.settings):
+        with _STARTING, session_settings(self.spark, self.settings):
             return self.writer.trigger(**trigger).start()
 
     def catch_up(self) -> DataFrame:
@@ -65,27 +65,30 @@ class StreamJob:
 
 def silver_transactions(warehouse: Warehouse, raw_transactions: Feed) -> StreamJob:
     """Clean arriving transactions into ``silver.transactions_stream``, each row exactly once."""
-    name = "transactions_stream"
+    spark, name = warehouse.spark, "transactions_stream"
     folder = warehouse.root / f"{silver.LAYER}/{name}"
-    files = f"{folder.path}/files"
-    clean = silver.clean_transactions(raw_transactions.stream(warehouse.spark))
+    files = (folder / "files").create()
+    clean = silver.clean_transactions(raw_transactions.stream(spark))
     # The file sink logs the files of each finished batch, and readers see only those.
     writer = clean.writeStream.format("parquet").options(
-        path=files, checkpointLocation=f"{folder.path}/_checkpoint", **PARQUET_OPTIONS
+        path=files.path, checkpointLocation=f"{folder.path}/_checkpoint", **PARQUET_OPTIONS
     )
+    warehouse.create_external_table(silver.LAYER, name, files.path, clean.schema)
 
     def read() -> DataFrame:
-        return warehouse.create_external_table(silver.LAYER, name, files, clean.schema)
+        table = warehouse.name(silver.LAYER, name)
+        spark.catalog.refreshTable(table)
+        return spark.table(table)
 
-    return StreamJob(warehouse, writer, {}, read)
+    return StreamJob(spark, writer, {}, read)
 
 
 def daily_sales(warehouse: Warehouse, raw_transactions: Feed) -> StreamJob:
-    """Keep the gold daily totals current. A late row updates its own day."""
+    """Keep the gold daily totals equal to those of the feed. A late row updates its own day."""
     table = warehouse.table(gold.LAYER, gold.DAILY_SALES)
     totals = sales.daily_totals(silver.clean_transactions(raw_transactions.stream(warehouse.spark)))
     table.create(totals.schema)
-    return _keeping(warehouse, table, totals, "complete", table.replace, _SMALL_STATE)
+    return _keeping(table, totals, "complete", table.replace, _SMALL_STATE)
 
 
 def product_units(warehouse: Warehouse, transactions: Feed, clean_products: DataFrame) -> StreamJob:
@@ -95,6 +98,7 @@ def product_units(warehouse: Warehouse, transactions: Feed, clean_products: Data
     units = (
         transactions.stream(warehouse.spark)
         .select(F.explode(basket_entries(F.col("product_ids"))).alias("product_id"))
+        .join(listed, "product_id", "left_semi")
         .groupBy("product_id")
         .agg(F.count("*").alias("total_sold"))
     )
@@ -104,7 +108,7 @@ def product_units(warehouse: Warehouse, transactions: Feed, clean_products: Data
         table.replace(everything.withColumn("total_sold", or_zero(F.col("total_sold"))))
 
     table.create(units.schema)
-    return _keeping(warehouse, table, units, "complete", publish, _SMALL_STATE)
+    return _keeping(table, units, "complete", publish, _SMALL_STATE)
 
 
 def card_status(warehouse: Warehouse, transactions: Feed, buckets: int = 8) -> StreamJob:
@@ -141,7 +145,7 @@ def card_status(warehouse: Warehouse, transactions: Feed, buckets: int = 8) -> S
         Layout("bucket", f"pmod(xxhash64(card_id), {buckets})"),
     )
     attempts = arriving.select("card_id", "timestamp", "id", "declined")
-    return _keeping(warehouse, table, attempts, "append", absorb, {})
+    return _keeping(table, attempts, "append", absorb, {})
 
 
 def ledger_changes(
@@ -153,28 +157,29 @@ def ledger_changes(
     that. An older request that arrives afterwards therefore undoes nothing. The state is split
     into ``state_partitions``, one per core by default; the first run fixes that number.
     """
-    warehouse = ledger.warehouse
-    valid = valid_requests(requests.stream(warehouse.spark))
+    spark = ledger.warehouse.spark
+    valid = valid_requests(requests.stream(spark))
     outcome = F.struct(*valid.drop("change_id", "id").columns)
     latest = valid.groupBy("id").agg(F.max_by(outcome, "change_id").alias("outcome"))
 
     def merge(batch: DataFrame) -> None:
-        with materialized(batch.select("id", "outcome.*"), warehouse.spark) as outcomes:
+        with materialized(batch.select("id", "outcome.*"), spark) as outcomes:
             ledger.merge(outcomes)
 
-    partitions = state_partitions or warehouse.spark.sparkContext.defaultParallelism
+    partitions = state_partitions or spark.sparkContext.defaultParallelism
     settings = {**_LARGE_STATE, "spark.sql.shuffle.partitions": str(partitions)}
-    return _keeping(warehouse, ledger.transactions, latest, "update", merge, settings)
+    return _keeping(ledger.transactions, latest, "update", merge, settings)
 
 
 def _keeping(
-    warehouse: Warehouse,
     table: Table,
     stream: DataFrame,
     output_mode: str,
     write: Callable[[DataFrame], object],
     settings: Mapping[str, str],
 ) -> StreamJob:
+    """A job that hands each batch of a stream to ``write``, which updates ``table``."""
+
     def write_batch(batch: DataFrame, _batch_id: int) -> None:
         # Purging first leaves readers of the previous version a whole batch in which to finish.
         table.purge()
@@ -185,4 +190,4 @@ def _keeping(
         .option("checkpointLocation", f"{table.folder.path}/_checkpoint")
         .foreachBatch(write_batch)
     )
-    return StreamJob(warehouse, writer, settings, table.read)
+    return StreamJob(table.spark, writer, settings, table.read)
