@@ -133,6 +133,20 @@ def test_the_latest_usable_iban_wins(spark, ledger):
         assert tuples(ledger.cards.read()) == [("c1", "XB2", "0000 1", "0042", "007", "01/01/30")]
 
 
+def test_one_correction_rewrites_one_bucket_of_a_large_card_table(spark, warehouse, monkeypatch):
+    monkeypatch.setattr("tillroll.plans.ledger.ROWS_PER_BUCKET", 10)
+    ledger = Ledger(warehouse)
+    ledger.store(cards=frame(spark, "ledger_cards", *({"id": f"c{n}", **CARD} for n in range(40))))
+    before = set(ledger.cards.read().inputFiles())
+
+    request = {"correction_id": 1, "card_id": "c7", "iban": "XB1"}
+    corrections.correct_ibans(ledger, frame(spark, "iban_corrections", request))
+
+    cards = ledger.cards.read()
+    assert bag(cards.select("iban")) == {("XA1",): 39, ("XB1",): 1}
+    assert (len(before), len(before - set(cards.inputFiles()))) == (4, 1)
+
+
 def test_daily_totals_follow_a_merge_that_was_stopped_and_run_again(spark, ledger, monkeypatch):
     build_daily_totals(ledger, ledger.transactions.read())
     feed = requests(

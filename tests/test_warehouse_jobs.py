@@ -168,4 +168,4 @@ def test_partitions_spare_the_last_30_days_two_fifths_of_the_fact(spark, data_ro
     assert partitioned.scanned_files == 31
     saving = 100 * (1 - partitioned.scanned_bytes / plain.scanned_bytes)
     assert (plain.saving_pct, partitioned.saving_pct) == (0, pytest.approx(saving, abs=0.005))
-    assert saving > 25
+    assert saving > 35

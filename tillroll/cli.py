@@ -49,22 +49,20 @@ def stage(arguments: Arguments) -> None:
 
 def medallion(arguments: Arguments) -> DataFrame:
     """Build bronze, silver and gold from the CSV exports, and export the product ranking."""
-    warehouse = _warehouse(arguments)
-    return builds.build_medallion(warehouse, Landing(warehouse.spark, arguments.landing))
+    return builds.build_medallion(_warehouse(arguments), _landing(arguments))
 
 
 def load_star(arguments: Arguments) -> DataFrame:
     """Load the CSV exports into the keyed star schema."""
     warehouse, tables = _warehouse(arguments), (*star.PAYMENT_TABLES, star.PRODUCTS)
-    star.load(warehouse, Landing(warehouse.spark, arguments.landing), tables)
+    star.load(warehouse, _landing(arguments), tables)
     return star.load_report(warehouse, tables).orderBy("table_name", "outcome")
 
 
 def sales_mart(arguments: Arguments) -> DataFrame:
     """Build the re-dated fact, the daily totals and the taxed line items."""
-    warehouse = _warehouse(arguments)
-    landing = Landing(warehouse.spark, arguments.landing)
-    return builds.build_sales_mart(warehouse, landing, arguments.as_of).orderBy("sale_date")
+    days = builds.build_sales_mart(_warehouse(arguments), _landing(arguments), arguments.as_of)
+    return days.orderBy("sale_date")
 
 
 def line_items(arguments: Arguments) -> DataFrame:
@@ -144,6 +142,7 @@ _OPTIONS = {
     "job": {"choices": ["silver", "daily-sales", "product-units", "card-status", "changes"]},
     "--data": {"required": True, "help": "folder of <table>.parquet inputs"},
     "--landing": {"required": True, "help": "folder with a subfolder of CSV files per export"},
+    "--single-line": {"action": "store_true", "help": "no value has a line break: split big files"},
     "--warehouse": {"required": True, "help": "folder of the stored tables"},
     "--feed": {"required": True, "help": "CSV files of raw transactions, or Parquet ledger rows"},
     "--as-of": {"type": datetime.fromisoformat, "help": "time to count back from (default: now)"},
@@ -156,9 +155,9 @@ _COMMANDS: dict[str, tuple[Callable[[Arguments], DataFrame | None], str]] = {
     "list": (list_queries, ""),
     "query": (run_query, "name --data"),
     "stage": (stage, "--data --landing"),
-    "medallion": (medallion, "--landing --warehouse"),
-    "star": (load_star, "--landing --warehouse"),
-    "sales-mart": (sales_mart, "--landing --warehouse --as-of"),
+    "medallion": (medallion, "--landing --single-line --warehouse"),
+    "star": (load_star, "--landing --single-line --warehouse"),
+    "sales-mart": (sales_mart, "--landing --single-line --warehouse --as-of"),
     "line-items": (line_items, "--warehouse --tax-rate"),
     "import-ledger": (import_ledger, "--data --warehouse"),
     "insert-batches": (insert_batches, "--feed --warehouse"),
@@ -203,6 +202,11 @@ def _warehouse(arguments: Arguments) -> Warehouse:
     return Warehouse(build_session(arguments.master), arguments.warehouse, arguments.prefix)
 
 
+def _landing(arguments: Arguments) -> Landing:
+    dialect = CsvFormat(multiline=not arguments.single_line)
+    return Landing(build_session(arguments.master), arguments.landing, dialect)
+
+
 def _ledger(arguments: Arguments) -> Ledger:
     return Ledger(_warehouse(arguments))
 

@@ -22,7 +22,7 @@ MARKETING_KPIS = "v_marketing_kpis"
 SALES_MONITOR = "sales_monitor"
 TAX_FUNCTION = "calculate_tax"
 
-FACT_LAYOUT = Layout("sale_date", "to_date(timestamp)", sort_by=("business_id",))
+FACT_LAYOUT = Layout("sale_date", "to_date(timestamp)", ["business_id"], dictionaries=False)
 
 
 def build_fact(warehouse: Warehouse, clean_transactions: DataFrame) -> DataFrame:

@@ -26,6 +26,8 @@ LAYER = "ledger"
 
 TRANSACTION_COLUMNS = schemas.LEDGER_TRANSACTIONS.names
 CARD_STATUS = schemas.columns(card_id=schemas.TEXT, status=schemas.TEXT)
+ROWS_PER_BUCKET = 5_000_000
+MAX_BUCKETS = 1024
 
 
 class Ledger:
@@ -49,8 +51,8 @@ class Ledger:
         """Create or replace whichever of the three tables are given."""
         steps = [
             (self._store_transactions, transactions),
-            (self.companies.replace, companies),
-            (self.cards.replace, cards),
+            (partial(_store_by_bucket, self.companies), companies),
+            (partial(_store_by_bucket, self.cards), cards),
         ]
         run_concurrently(
             self.warehouse.spark, [partial(step, rows) for step, rows in steps if rows is not None]
@@ -89,7 +91,13 @@ def period_layout(row_count: int) -> Layout:
     Corrections mostly concern recent payments, so most periods are never rewritten.
     """
     period = "YEAR" if row_count < 10**8 else "MONTH" if row_count < 10**10 else "WEEK"
-    return Layout("period", f"trunc(to_date(timestamp), '{period}')")
+    return Layout("period", f"trunc(to_date(timestamp), '{period}')", dictionaries=False)
+
+
+def bucket_layout(row_count: int) -> Layout | None:
+    """Partition a large table by a hash of its id, so that correcting a row rewrites one bucket."""
+    buckets = min(row_count // ROWS_PER_BUCKET, MAX_BUCKETS)
+    return Layout("bucket", f"pmod(xxhash64(id), {buckets})") if buckets > 1 else None
 
 
 def build_daily_totals(ledger: Ledger, transactions: DataFrame) -> DataFrame:
@@ -131,3 +139,7 @@ def create_marketing_view(warehouse: Warehouse) -> DataFrame:
     """Create the view of each seller's contact details and mean approved purchase."""
     tables = warehouse.name(LAYER, "transactions"), warehouse.name(LAYER, "companies")
     return warehouse.create_view(LAYER, "marketing", mean_purchase_sql(*tables))
+
+
+def _store_by_bucket(table: Table, rows: DataFrame) -> None:
+    table.replace(rows, bucket_layout(rows.count()))

@@ -4,8 +4,13 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, DataFrameWriter
 
-# On payment rows this is as fast as the default, Snappy, and a quarter smaller.
-PARQUET_OPTIONS = {"compression": "zstd", "parquet.compression.codec.zstd.level": "1"}
+PARQUET_OPTIONS = {
+    # On payment rows this is as fast as the default, Snappy, and a quarter smaller.
+    "compression": "zstd",
+    "parquet.compression.codec.zstd.level": "1",
+    # Room for countries and product names; ids and amounts give up on a dictionary early.
+    "parquet.dictionary.page.size": str(64 * 1024),
+}
 
 
 def parquet_writer(rows: DataFrame) -> DataFrameWriter:

@@ -36,12 +36,14 @@ class Layout:
     """How a table is split into partitions and ordered within their files.
 
     ``expression`` is SQL that gives a row's partition as a date or an integer. ``column`` names
-    the partition folders, and is a column of the table only if the rows already have it.
+    the partition folders, and is a column of the table only if the rows already have it. Turn
+    ``dictionaries`` off if no column repeats its values much within a partition.
     """
 
     column: str
     expression: str
     sort_by: Sequence[str] = ()
+    dictionaries: bool = True
 
 
 @dataclass(frozen=True)
@@ -190,7 +192,8 @@ class Table:
             parquet_writer(rows).save(target.path)
             return [_Write(target.name)]
         in_order = rows.sortWithinPartitions(layout.column, *layout.sort_by)
-        parquet_writer(in_order).partitionBy(layout.column).save(target.path)
+        writer = parquet_writer(in_order).option("parquet.enable.dictionary", layout.dictionaries)
+        writer.partitionBy(layout.column).save(target.path)
         partitions = [name.partition("=")[2] for name in target.names() if "=" in name]
         return [_Write(target.name, partitions)] if partitions else []
 
