@@ -7,7 +7,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from tests.helpers import assert_matches_sql, bag, connect, failing, local_path, tuples
+from tests.helpers import assert_matches_sql, bag, connect, failing, frame, local_path, tuples
 from tillroll.definitions import definition
 from tillroll.plans import bronze, builds, gold, queries, silver, star
 from tillroll.schemas import EXPORTS, INPUT_SCHEMAS, PRODUCTS
@@ -110,6 +110,28 @@ def test_daily_rebuild_repeats_the_marts_line_items(warehouse, data):
     assert bag(builds.rebuild_line_items(warehouse)) == built
 
 
+@pytest.mark.parametrize("partition_from", [gold.MIN_ROWS_TO_PARTITION, 0])
+def test_reloading_days_replaces_them_and_leaves_the_others(
+    spark, warehouse, data, partition_from, monkeypatch
+):
+    monkeypatch.setattr(gold, "MIN_ROWS_TO_PARTITION", partition_from)
+    built = {day[0]: day for day in tuples(builds.build_sales_mart(warehouse, data, queries.AS_OF))}
+    fact = warehouse.table("gold", gold.FACT)
+    files = set(fact.read().inputFiles())
+    busiest = max(built, key=lambda day: built[day][3])
+    rows = [
+        {"timestamp": f"{busiest} 10:00:00", "amount": "5"},
+        {"timestamp": "2025-01-16 10:00:00"},
+    ]
+    delivery = silver.clean_transactions(frame(spark, "transactions_raw", *rows))
+
+    changed = {busiest: (busiest, 1, 5, 0, 0), "new": (date(2025, 1, 16), 1, 0, 0, 0)}
+    for _ in range(2):
+        assert bag(builds.reload_days(warehouse, delivery)) == bag((built | changed).values())
+    rewritten = files - set(fact.read().inputFiles())
+    assert [local_path(file).parent.name for file in rewritten] == [f"sale_date={busiest}"]
+
+
 def test_star_keeps_every_row_once_either_loaded_or_refused(warehouse, data):
     for _ in range(2):
         loaded = star.load(warehouse, data, [star.COMPANIES])["companies"]

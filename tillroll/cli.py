@@ -65,6 +65,12 @@ def sales_mart(arguments: Arguments) -> DataFrame:
     return days.orderBy("sale_date")
 
 
+def reload_days(arguments: Arguments) -> None:
+    """Add or replace the days of the landed transactions in a built sales mart."""
+    clean = silver.clean_transactions(_landing(arguments).read(schemas.TRANSACTIONS))
+    builds.reload_days(_warehouse(arguments), clean, arguments.tax_rate)
+
+
 def line_items(arguments: Arguments) -> DataFrame:
     """Rebuild the taxed line items from the stored fact; meant to run daily."""
     return builds.rebuild_line_items(_warehouse(arguments), arguments.tax_rate)
@@ -158,6 +164,7 @@ _COMMANDS: dict[str, tuple[Callable[[Arguments], DataFrame | None], str]] = {
     "medallion": (medallion, "--landing --single-line --warehouse"),
     "star": (load_star, "--landing --single-line --warehouse"),
     "sales-mart": (sales_mart, "--landing --single-line --warehouse --as-of"),
+    "reload-days": (reload_days, "--landing --single-line --warehouse --tax-rate"),
     "line-items": (line_items, "--warehouse --tax-rate"),
     "import-ledger": (import_ledger, "--data --warehouse"),
     "insert-batches": (insert_batches, "--feed --warehouse"),

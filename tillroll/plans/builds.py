@@ -62,27 +62,27 @@ def build_sales_mart(
         ],
     )
     fact = gold.build_fact(warehouse, recent)
-    totals, lines = run_concurrently(
+    run_concurrently(
         warehouse.spark,
-        [partial(gold.build_daily_sales, warehouse, fact), partial(rebuild_line_items, warehouse)],
+        [partial(gold.build_daily_sales, warehouse, fact), partial(_build_lines, warehouse, fact)],
     )
+    return _reconcile(warehouse, fact)
 
-    fact_days = fact.groupBy("sale_date").agg(F.count("*").alias("transaction_count"))
-    line_days = lines.groupBy(F.col("dates").alias("sale_date")).agg(
-        F.count("*").alias("line_count"), money_sum("product_price_tax_inc").alias("total_tax_inc")
-    )
-    return (
-        fact_days.join(totals.select("sale_date", "total_sold"), "sale_date")
-        .join(line_days, "sale_date", "left")
-        .withColumns({name: or_zero(F.col(name)) for name in ("line_count", "total_tax_inc")})
-    )
+
+def reload_days(
+    warehouse: Warehouse, clean_transactions: DataFrame, tax_rate: Decimal = TAX_RATE
+) -> DataFrame:
+    """Put new or corrected days into a built sales mart, at a cost that follows those days alone.
+
+    Returns the figures of :func:`build_sales_mart`.
+    """
+    gold.replace_days(warehouse, clean_transactions, _catalogue(warehouse), tax_rate)
+    return _reconcile(warehouse, warehouse.table(gold.LAYER, gold.FACT).read())
 
 
 def rebuild_line_items(warehouse: Warehouse, tax_rate: Decimal = TAX_RATE) -> DataFrame:
     """The daily job: make the taxed line items anew from the stored fact and catalogue."""
-    fact = warehouse.table(gold.LAYER, gold.FACT).read()
-    catalogue = warehouse.table(silver.LAYER, "products_clean").read()
-    return gold.build_line_items(warehouse, fact, catalogue, tax_rate)
+    return _build_lines(warehouse, warehouse.table(gold.LAYER, gold.FACT).read(), tax_rate)
 
 
 def restore_catalog(warehouse: Warehouse) -> None:
@@ -106,3 +106,26 @@ def _control_row(name: str, layer: str, rows: DataFrame, summed: str | None) ->
         F.count("*").alias("row_count"),
         (money_sum(summed) if summed else F.lit(None).cast(MONEY_TOTAL)).alias("control_total"),
     )
+
+
+def _catalogue(warehouse: Warehouse) -> DataFrame:
+    return warehouse.table(silver.LAYER, "products_clean").read()
+
+
+def _build_lines(warehouse: Warehouse, fact: DataFrame, tax_rate: Decimal = TAX_RATE) -> DataFrame:
+    layout = gold.line_item_layout(fact.count())
+    return gold.build_line_items(warehouse, fact, _catalogue(warehouse), tax_rate, layout)
+
+
+def _reconcile(warehouse: Warehouse, fact: DataFrame) -> DataFrame:
+    totals = warehouse.table(gold.LAYER, gold.DAILY_SALES).read()
+    lines = warehouse.table(gold.LAYER, gold.LINE_ITEMS).read()
+    fact_days = fact.groupBy("sale_date").agg(F.count("*").alias("transaction_count"))
+    line_days = lines.groupBy(F.col("dates").alias("sale_date")).agg(
+        F.count("*").alias("line_count"), money_sum("product_price_tax_inc").alias("total_tax_inc")
+    )
+    return (
+        fact_days.join(totals.select("sale_date", "total_sold"), "sale_date")
+        .join(line_days, "sale_date", "left")
+        .withColumns({name: or_zero(F.col(name)) for name in ("line_count", "total_tax_inc")})
+    )

@@ -9,6 +9,7 @@ cannot be read refuses nothing and is loaded as null.
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Mapping, Sequence
+from concurrent.futures import Future
 from dataclasses import dataclass, field
 from functools import partial
 
@@ -21,7 +22,7 @@ from tillroll.functions.dates import parse_birth_date, parse_expiry_date
 from tillroll.operators.combine import stack
 from tillroll.operators.constraints import LOADED, count_copies, screen
 from tillroll.operators.profiles import per_table
-from tillroll.session import run_concurrently
+from tillroll.session import run_concurrently, side_by_side
 from tillroll.sources.inputs import RawTables
 from tillroll.sources.scratch import materialize
 from tillroll.sources.warehouse import Warehouse
@@ -80,20 +81,24 @@ PAYMENT_TABLES = (USERS, COMPANIES, CARDS, TRANSACTIONS)
 def load(
     warehouse: Warehouse, raw: RawTables, tables: Sequence[StarTable] = PAYMENT_TABLES
 ) -> dict[str, DataFrame]:
-    """Create or replace tables, parents first, and return their stored rows by name.
+    """Create or replace tables, and return their stored rows by name.
 
-    A parent that is not among ``tables`` must have been loaded before.
+    A table's parents must come before it in ``tables``, or have been loaded already.
     """
-    spark = warehouse.spark
-    # The costly part, parsing the files and merging copies, does not have to wait for any parent.
-    reading = [partial(materialize, count_copies(table.rows(raw))) for table in tables]
-    waiting = dict(zip(tables, run_concurrently(spark, reading)))
-    loaded = {}
-    while waiting:
-        ready = [table for table in waiting if waiting.keys().isdisjoint(table.parents.values())]
-        storing = [partial(_store, warehouse, table, waiting.pop(table)) for table in ready]
-        loaded.update(zip((table.name for table in ready), run_concurrently(spark, storing)))
-    return loaded
+
+    def load_table(table: StarTable, parents: Sequence[Future]) -> DataFrame:
+        # The costly part, parsing the files and merging copies, need not wait for the parents.
+        counted = materialize(count_copies(table.rows(raw)))
+        for parent in parents:
+            parent.result()
+        return _store(warehouse, table, counted)
+
+    loads: dict[str, Future] = {}
+    with side_by_side(warehouse.spark) as start:
+        for table in tables:
+            parents = [loads[parent.name] for parent in table.parents.values() if parent in tables]
+            loads[table.name] = start(load_table, table, parents)
+    return {name: stored.result() for name, stored in loads.items()}
 
 
 def rejects(warehouse: Warehouse, table: StarTable) -> DataFrame:

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Iterator, Mapping
-from concurrent.futures import ThreadPoolExecutor
+from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager
 from typing import TypeVar
 
@@ -12,6 +12,8 @@ from pyspark.sql import SparkSession
 
 T = TypeVar("T")
 
+_MAX_CONCURRENT_STEPS = 8
+
 SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
@@ -53,12 +55,21 @@ def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterat
                 spark.conf.set(name, value)
 
 
+@contextmanager
+def side_by_side(spark: SparkSession) -> Iterator[Callable[..., Future]]:
+    """Give a function that starts a step in the background. The block waits for all of them.
+
+    Steps start in the order given, so one may wait for the result of an earlier one.
+    """
+    with ThreadPoolExecutor(_MAX_CONCURRENT_STEPS) as pool:
+        yield lambda step, *args: pool.submit(inheritable_thread_target(spark)(step), *args)
+
+
 def run_concurrently(spark: SparkSession, steps: Iterable[Callable[[], T]]) -> list[T]:
     """Run steps that do not depend on each other, so that small ones leave no cores idle.
 
     Results come in the order of the steps. A failure is raised once every step has ended.
     """
-    steps = list(steps)
-    with ThreadPoolExecutor(max_workers=max(len(steps), 1)) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
+    with side_by_side(spark) as start:
+        running = [start(step) for step in steps]
     return [step.result() for step in running]
