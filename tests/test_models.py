@@ -1,4 +1,4 @@
-"""Models are judged on held-out rows, and must stay well-formed on dirty or missing data."""
+"""Models are scored on held-out rows, and must stay well-formed on dirty or missing data."""
 
 import math
 from collections import Counter, defaultdict

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tests.helpers import assert_matches_sql, bag, connect, failing, frame, local_path, tuples
 from tillroll.definitions import definition
-from tillroll.plans import bronze, builds, gold, queries, silver, star
+from tillroll.plans import bronze, gold, mart, medallion, queries, silver, star, views
 from tillroll.schemas import EXPORTS, INPUT_SCHEMAS, PRODUCTS
 from tillroll.session import session_settings
 from tillroll.sources.inputs import Dataset
@@ -29,8 +29,8 @@ def clean(data):
 
 def test_medallion_keeps_three_databases_and_can_be_run_again(spark, warehouse, data):
     landing = data.stage(*EXPORTS)
-    first = bag(builds.build_medallion(warehouse, landing))
-    assert bag(builds.build_medallion(warehouse, landing)) == first
+    first = bag(medallion.build(warehouse, landing))
+    assert bag(medallion.build(warehouse, landing)) == first
 
     def names(layer):
         tables = spark.sql(f"SHOW TABLES IN {warehouse.prefix}{layer}").where("NOT isTemporary")
@@ -46,7 +46,7 @@ def test_medallion_keeps_three_databases_and_can_be_run_again(spark, warehouse,
 def test_a_new_session_gets_the_tables_and_their_views_back(spark, warehouse, data):
     silver.build(warehouse, data, ["transactions_clean", "companies_clean"])
     later = Warehouse(spark, warehouse.root.path, f"{warehouse.prefix}later_")
-    builds.restore_catalog(later)
+    views.restore_catalog(later)
     view = spark.table(later.name("gold", gold.MARKETING_KPIS))
     assert_matches_sql(view, definition("gold_marketing_kpis"), data.folder)
 
@@ -104,32 +104,36 @@ def test_line_items_gain_the_tax_column_and_survive_a_stopped_rebuild(warehouse,
 
 
 def test_daily_rebuild_repeats_the_marts_line_items(warehouse, data):
-    days = builds.build_sales_mart(warehouse, data, datetime(2030, 6, 1))
-    assert days.agg(F.max("sale_date")).first()[0] == date(2030, 6, 1)
+    mart.build(warehouse, data, datetime(2030, 6, 1))
+    assert mart.daily_figures(warehouse).agg(F.max("sale_date")).first()[0] == date(2030, 6, 1)
     built = bag(warehouse.table("gold", gold.LINE_ITEMS).read())
-    assert bag(builds.rebuild_line_items(warehouse)) == built
+    assert bag(mart.rebuild_line_items(warehouse)) == built
 
 
-@pytest.mark.parametrize("partition_from", [gold.MIN_ROWS_TO_PARTITION, 0])
-def test_reloading_days_replaces_them_and_leaves_the_others(
+@pytest.mark.parametrize("partition_from", [mart.MIN_ROWS_TO_PARTITION_LINES, 0])
+def test_reloading_a_period_replaces_it_and_leaves_the_other_days(
     spark, warehouse, data, partition_from, monkeypatch
 ):
-    monkeypatch.setattr(gold, "MIN_ROWS_TO_PARTITION", partition_from)
-    built = {day[0]: day for day in tuples(builds.build_sales_mart(warehouse, data, queries.AS_OF))}
+    monkeypatch.setattr(mart, "MIN_ROWS_TO_PARTITION_LINES", partition_from)
+    mart.build(warehouse, data, keep_dates=True)
+    built = mart.daily_figures(warehouse)
+    totals = built.select("sale_date", "total_sold")
+    assert_matches_sql(totals, definition("gold_daily_sales"), data.folder)
     fact = warehouse.table("gold", gold.FACT)
     files = set(fact.read().inputFiles())
-    busiest = max(built, key=lambda day: built[day][3])
-    rows = [
-        {"timestamp": f"{busiest} 10:00:00", "amount": "5"},
-        {"timestamp": "2025-01-16 10:00:00"},
-    ]
-    delivery = silver.clean_transactions(frame(spark, "transactions_raw", *rows))
-
-    changed = {busiest: (busiest, 1, 5, 0, 0), "new": (date(2025, 1, 16), 1, 0, 0, 0)}
+
+    emptied, new = date(2022, 3, 12), date(2022, 3, 13)
+    row = {"timestamp": f"{new} 10:00:00", "amount": "5"}
+    delivery = silver.clean_transactions(frame(spark, "transactions_raw", row))
+    with pytest.raises(ValueError, match="not dated"):
+        mart.reload_days(warehouse, delivery, emptied, emptied)
+    expected = [day for day in tuples(built) if day[0] != emptied] + [(new, 1, 5, 0, 0)]
     for _ in range(2):
-        assert bag(builds.reload_days(warehouse, delivery)) == bag((built | changed).values())
+        mart.reload_days(warehouse, delivery, emptied, new)
+        assert bag(mart.daily_figures(warehouse)) == bag(expected)
+
     rewritten = files - set(fact.read().inputFiles())
-    assert [local_path(file).parent.name for file in rewritten] == [f"sale_date={busiest}"]
+    assert [local_path(file).parent.name for file in rewritten] == [f"sale_date={emptied}"]
 
 
 def test_star_keeps_every_row_once_either_loaded_or_refused(warehouse, data):

@@ -6,7 +6,7 @@ import argparse
 import inspect
 import logging
 from collections.abc import Callable, Sequence
-from datetime import datetime
+from datetime import date, datetime
 from decimal import Decimal
 from functools import partial
 
@@ -16,7 +16,7 @@ from tillroll import schemas
 from tillroll.catalog import QUERIES
 from tillroll.functions.tax import TAX_RATE
 from tillroll.operators.profiles import column_listing
-from tillroll.plans import builds, corrections, intake, silver, star
+from tillroll.plans import corrections, intake, mart, medallion, silver, star, views
 from tillroll.plans.ledger import Ledger, build_daily_totals
 from tillroll.session import build_session
 from tillroll.sources.csv_files import CsvFormat, csv_writer
@@ -47,9 +47,9 @@ def stage(arguments: Arguments) -> None:
         landing.write(export, data[export.name])
 
 
-def medallion(arguments: Arguments) -> DataFrame:
+def build_medallion(arguments: Arguments) -> DataFrame:
     """Build bronze, silver and gold from the CSV exports, and export the product ranking."""
-    return builds.build_medallion(_warehouse(arguments), _landing(arguments))
+    return medallion.build(_warehouse(arguments), _landing(arguments))
 
 
 def load_star(arguments: Arguments) -> DataFrame:
@@ -60,20 +60,21 @@ def load_star(arguments: Arguments) -> DataFrame:
 
 
 def sales_mart(arguments: Arguments) -> DataFrame:
-    """Build the re-dated fact, the daily totals and the taxed line items."""
-    days = builds.build_sales_mart(_warehouse(arguments), _landing(arguments), arguments.as_of)
-    return days.orderBy("sale_date")
+    """Build the fact, the daily totals and the taxed line items."""
+    warehouse = _warehouse(arguments)
+    mart.build(warehouse, _landing(arguments), arguments.as_of, arguments.keep_dates)
+    return mart.daily_figures(warehouse).orderBy("sale_date")
 
 
 def reload_days(arguments: Arguments) -> None:
-    """Add or replace the days of the landed transactions in a built sales mart."""
+    """Replace a period of the sales mart by the landed transactions."""
     clean = silver.clean_transactions(_landing(arguments).read(schemas.TRANSACTIONS))
-    builds.reload_days(_warehouse(arguments), clean, arguments.tax_rate)
+    mart.reload_days(_warehouse(arguments), clean, *arguments.days, arguments.tax_rate)
 
 
 def line_items(arguments: Arguments) -> DataFrame:
     """Rebuild the taxed line items from the stored fact; meant to run daily."""
-    return builds.rebuild_line_items(_warehouse(arguments), arguments.tax_rate)
+    return mart.rebuild_line_items(_warehouse(arguments), arguments.tax_rate)
 
 
 def import_ledger(arguments: Arguments) -> None:
@@ -137,7 +138,7 @@ def compact(arguments: Arguments) -> None:
 def run_sql(arguments: Arguments) -> DataFrame:
     """Run a Spark SQL statement over the warehouse's stored tables and views."""
     warehouse = _warehouse(arguments)
-    builds.restore_catalog(warehouse)
+    views.restore_catalog(warehouse)
     return warehouse.spark.sql(arguments.statement)
 
 
@@ -152,6 +153,8 @@ _OPTIONS = {
     "--warehouse": {"required": True, "help": "folder of the stored tables"},
     "--feed": {"required": True, "help": "CSV files of raw transactions, or Parquet ledger rows"},
     "--as-of": {"type": datetime.fromisoformat, "help": "time to count back from (default: now)"},
+    "--keep-dates": {"action": "store_true", "help": "do not re-date the transactions"},
+    "--days": {"required": True, "nargs": 2, "type": date.fromisoformat, "help": "first and last"},
     "--tax-rate": {"type": Decimal, "default": TAX_RATE, "help": "default: %(default)s"},
     "--files-per-batch": {"type": int, "help": "most files in one batch (default: all waiting)"},
     "--every": {"help": "keep running, with a batch at an interval such as '1 minute'"},
@@ -161,10 +164,10 @@ _COMMANDS: dict[str, tuple[Callable[[Arguments], DataFrame | None], str]] = {
     "list": (list_queries, ""),
     "query": (run_query, "name --data"),
     "stage": (stage, "--data --landing"),
-    "medallion": (medallion, "--landing --single-line --warehouse"),
+    "medallion": (build_medallion, "--landing --single-line --warehouse"),
     "star": (load_star, "--landing --single-line --warehouse"),
-    "sales-mart": (sales_mart, "--landing --single-line --warehouse --as-of"),
-    "reload-days": (reload_days, "--landing --single-line --warehouse --tax-rate"),
+    "sales-mart": (sales_mart, "--landing --single-line --warehouse --as-of --keep-dates"),
+    "reload-days": (reload_days, "--days --landing --single-line --warehouse --tax-rate"),
     "line-items": (line_items, "--warehouse --tax-rate"),
     "import-ledger": (import_ledger, "--data --warehouse"),
     "insert-batches": (insert_batches, "--feed --warehouse"),
@@ -178,6 +181,7 @@ _COMMANDS: dict[str, tuple[Callable[[Arguments], DataFrame | None], str]] = {
 
 
 def main(argv: Sequence[str] | None = None) -> None:
+    """Run one subcommand, and print or write its result."""
     arguments = _parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("tillroll").setLevel(logging.INFO)

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillroll.functions.numbers import or_zero
@@ -17,7 +17,7 @@ def column_scan(csv_table: DataFrame, parquet_table: DataFrame, column: str) ->
     A CSV file has to be read whole. Of a Parquet file, only the column and the footer are needed.
     """
 
-    def measure(kind: str, scan: DataFrame, needed_bytes) -> DataFrame:
+    def measure(kind: str, scan: DataFrame, needed_bytes: Column) -> DataFrame:
         files = per_file(scan, F.count(column).alias("values")).withColumn("needed", needed_bytes)
         return files.agg(
             F.lit(kind).alias("storage_kind"),

@@ -7,10 +7,9 @@ from decimal import Decimal
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.functions.tax import TAX_RATE, create_tax_function
+from tillroll.functions import tax
 from tillroll.plans import silver
 from tillroll.reports import companies, products, sales
-from tillroll.sources.scratch import materialize, materialized
 from tillroll.sources.tables import Layout
 from tillroll.sources.warehouse import Warehouse
 
@@ -25,7 +24,11 @@ SALES_MONITOR = "sales_monitor"
 TAX_FUNCTION = "calculate_tax"
 
 FACT_LAYOUT = Layout("sale_date", "sale_date", sort_by=["business_id"], dictionaries=False)
-MIN_ROWS_TO_PARTITION = 50_000_000
+
+
+def with_sale_date(clean_transactions: DataFrame) -> DataFrame:
+    """The transactions as rows of the fact."""
+    return clean_transactions.withColumn("sale_date", F.to_date("timestamp"))
 
 
 def build_fact(warehouse: Warehouse, clean_transactions: DataFrame) -> DataFrame:
@@ -33,7 +36,7 @@ def build_fact(warehouse: Warehouse, clean_transactions: DataFrame) -> DataFrame
 
     A filter on ``sale_date`` then skips whole days, and one on the company skips pages of a file.
     """
-    return warehouse.table(LAYER, FACT).replace(_with_sale_date(clean_transactions), FACT_LAYOUT)
+    return warehouse.table(LAYER, FACT).replace(with_sale_date(clean_transactions), FACT_LAYOUT)
 
 
 def build_daily_sales(warehouse: Warehouse, clean_transactions: DataFrame) -> DataFrame:
@@ -45,7 +48,7 @@ def build_line_items(
     warehouse: Warehouse,
     clean_transactions: DataFrame,
     clean_products: DataFrame,
-    tax_rate: Decimal | None = TAX_RATE,
+    tax_rate: Decimal | None = tax.TAX_RATE,
     layout: Layout | None = None,
 ) -> DataFrame:
     """Store one row per item sold, replacing the table whatever columns it had.
@@ -53,43 +56,14 @@ def build_line_items(
     The taxed price comes from the layer's stored function ``calculate_tax``, so that SQL users get
     the same figures. With ``tax_rate=None`` there is no such column.
     """
-    add_tax = None if tax_rate is None else _tax_function(warehouse, tax_rate)
+    add_tax = None if tax_rate is None else create_tax_function(warehouse, tax_rate)
     lines = products.line_items(clean_transactions, clean_products, add_tax)
     return warehouse.table(LAYER, LINE_ITEMS).replace(lines, layout)
 
 
-def line_item_layout(transaction_count: int) -> Layout | None:
-    """Partition line items by day once a day's worth no longer makes a tiny file."""
-    return Layout("dates", "dates") if transaction_count >= MIN_ROWS_TO_PARTITION else None
-
-
-def replace_days(
-    warehouse: Warehouse,
-    clean_transactions: DataFrame,
-    clean_products: DataFrame,
-    tax_rate: Decimal = TAX_RATE,
-) -> None:
-    """Add or replace whole days in the fact, the daily totals and the taxed line items.
-
-    The transactions must be all those of the days that they fall on. Other days are not read.
-    """
-    with materialized(_with_sale_date(clean_transactions)) as arrived:
-        days = materialize(arrived.select(F.col("sale_date").alias("replaced_day")).distinct())
-
-        def replace_in(name: str, day: str, rows: DataFrame) -> None:
-            is_replaced = F.col(day).eqNullSafe(F.col("replaced_day"))
-            # The calendar bounds the number of days, so they can be broadcast.
-            warehouse.table(LAYER, name).rewrite(
-                touched=days.toDF(day),
-                change=lambda stored: stored.join(F.broadcast(days), is_replaced, "left_anti"),
-                added=rows,
-                in_place=True,
-            )
-
-        lines = products.line_items(arrived, clean_products, _tax_function(warehouse, tax_rate))
-        replace_in(FACT, "sale_date", arrived)
-        replace_in(DAILY_SALES, "sale_date", sales.daily_totals(arrived))
-        replace_in(LINE_ITEMS, "dates", lines)
+def create_tax_function(warehouse: Warehouse, rate: Decimal = tax.TAX_RATE) -> products.AddTax:
+    """Store ``calculate_tax`` in the layer, and return a way to call it."""
+    return tax.create_tax_function(warehouse.spark, warehouse.name(LAYER, TAX_FUNCTION), rate)
 
 
 def build_product_ranking(
@@ -139,11 +113,3 @@ def create_session_marketing_kpis(
     query = companies.client_tiers_sql(*sources, premium_above)
     spark.sql(f"CREATE OR REPLACE TEMPORARY VIEW {MARKETING_KPIS} AS {query}")
     return spark.table(MARKETING_KPIS)
-
-
-def _with_sale_date(clean_transactions: DataFrame) -> DataFrame:
-    return clean_transactions.withColumn("sale_date", F.to_date("timestamp"))
-
-
-def _tax_function(warehouse: Warehouse, rate: Decimal) -> products.AddTax:
-    return create_tax_function(warehouse.spark, warehouse.name(LAYER, TAX_FUNCTION), rate)

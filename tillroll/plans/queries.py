@@ -15,7 +15,18 @@ from pyspark.sql import functions as F
 
 from tillroll.functions.tax import create_tax_function
 from tillroll.operators import profiles
-from tillroll.plans import audits, bronze, builds, corrections, gold, intake, ledger, silver, star
+from tillroll.plans import (
+    audits,
+    bronze,
+    corrections,
+    gold,
+    intake,
+    ledger,
+    mart,
+    medallion,
+    silver,
+    star,
+)
 from tillroll.plans.ledger import Ledger
 from tillroll.reports import extracts, products, sales
 from tillroll.schemas import (
@@ -216,14 +227,16 @@ def sales_monitor_feed(spark: SparkSession, data_dir: str) -> DataFrame:
 def medallion_build(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run bronze, silver, gold and the export, and give the control totals of each result."""
     landing = Dataset(spark, data_dir).stage(*EXPORTS)
-    return builds.build_medallion(Warehouse.scratch(spark), landing)
+    return medallion.build(Warehouse.scratch(spark), landing)
 
 
 def sales_mart_build(
     spark: SparkSession, data_dir: str, as_of: datetime | None = AS_OF
 ) -> DataFrame:
     """Build the fact, the daily totals and the taxed line items, and reconcile them by day."""
-    return builds.build_sales_mart(Warehouse.scratch(spark), Dataset(spark, data_dir), as_of)
+    warehouse = Warehouse.scratch(spark)
+    mart.build(warehouse, Dataset(spark, data_dir), as_of)
+    return mart.daily_figures(warehouse)
 
 
 # Star schema

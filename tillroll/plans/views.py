@@ -1,0 +1,24 @@
+"""Making a stored warehouse usable from SQL in a session that has no metastore."""
+
+from __future__ import annotations
+
+from tillroll.plans import gold, ledger
+from tillroll.sources.warehouse import Warehouse
+
+# Each standard view, the job that creates it, and the tables that it reads.
+_VIEWS = {
+    "gold.v_marketing_kpis": (
+        gold.create_marketing_kpis,
+        ("silver.transactions_clean", "silver.companies_clean"),
+    ),
+    "ledger.marketing": (ledger.create_marketing_view, ("ledger.transactions", "ledger.companies")),
+}
+
+
+def restore_catalog(warehouse: Warehouse) -> None:
+    """Name all stored tables, and create the standard views over them that are missing."""
+    stored = {name.removeprefix(warehouse.prefix) for name in warehouse.register_tables()}
+    for view, (create, sources) in _VIEWS.items():
+        exists = warehouse.spark.catalog.tableExists(warehouse.prefix + view)
+        if stored.issuperset(sources) and not exists:
+            create(warehouse)

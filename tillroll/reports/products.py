@@ -116,7 +116,7 @@ def ticket_lines(
 def price_mismatches(transactions: DataFrame, clean_products: DataFrame) -> DataFrame:
     """Approved transactions whose amount is not the sum of their basket's list prices.
 
-    A product listed twice has the higher price. A basket with an unpriced entry is not judged.
+    A product listed twice has the higher price. A basket with an unpriced entry is left out.
     """
     prices = clean_products.groupBy("product_id").agg(F.max("price").alias("list_price"))
     entries = (
