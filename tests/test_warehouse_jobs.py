@@ -184,6 +184,16 @@ def test_one_column_costs_less_from_parquet_than_from_csv(spark, datasets, kind)
     assert native.needed_bytes < text.needed_bytes == text.stored_bytes
 
 
+@pytest.mark.parametrize("kind", ["awkward", "empty"])
+def test_both_layouts_find_the_same_recent_rows(spark, datasets, kind):
+    with connect(datasets[kind]) as sql:
+        recent = len(sql.sql(definition("recent_transactions")).fetchall())
+        total = len(sql.table("transactions_raw").fetchall())
+    audit = queries.partition_scan_audit(spark, datasets[kind])
+    expected = [("partitioned", recent, recent), ("plain", recent, total)]
+    assert sorted(row[:3] for row in audit.collect()) == expected
+
+
 def test_partitions_spare_the_last_30_days_two_fifths_of_the_fact(spark, data_root):
     folder = str(data_root / "sf0.1")
     partitioned, plain = sorted(queries.partition_scan_audit(spark, folder).collect())

@@ -53,7 +53,9 @@ def forecast_by_country(
     span = history.agg(F.max("age")).first()[0] or 1
     uplift, weekday_factors = _shared_factors(history, span, days)
 
-    levels = history.groupBy("country").agg(_daily_mean(1, min(span, YEAR)).alias("level"))
+    # Days without sales have no row, so the mean divides by the calendar's days.
+    level = _revenue_where(F.col("age") <= YEAR) / min(span, YEAR)
+    levels = history.groupBy("country").agg(level.alias("level"))
     horizon = F.sequence(F.lit(first_day), F.lit(first_day + timedelta(days=days - 1)))
     weekday_factor = F.element_at(F.lit(weekday_factors), F.dayofweek("sale_date"))
     return (
@@ -72,19 +74,13 @@ def _revenue_where(condition: Column) -> Column:
     return or_zero(F.sum(F.when(condition, F.col("revenue"))))
 
 
-def _daily_mean(youngest: int, oldest: int) -> Column:
-    """Aggregate: the revenue per day over a range of ages, days without sales counting as 0."""
-    return _revenue_where(F.col("age").between(youngest, oldest)) / (oldest - youngest + 1)
-
-
 def _shared_factors(history: DataFrame, span: int, days: int) -> tuple[float, list[float]]:
     """The uplift of the coming weeks over the last year, and the factor of each weekday."""
-    # The ages at which the horizon began in those earlier years that follow a full year of history.
-    starts = range(YEAR, span - YEAR + 1, YEAR)
-    length = min(days, YEAR)
-    age = F.col("age")
-    in_past_horizon = (age <= YEAR * len(starts)) & (F.pmod(-age, F.lit(YEAR)) < length)
-    in_year_before = age.between(YEAR + 1, YEAR * (len(starts) + 1))
+    # An earlier year counts only if a full year of history comes before it.
+    years = max(span // YEAR - 1, 0)
+    age, length = F.col("age"), min(days, YEAR)
+    in_past_horizon = (age <= YEAR * years) & (F.pmod(-age, F.lit(YEAR)) < length)
+    in_year_before = age.between(YEAR + 1, YEAR * (years + 1))
     horizons, years_before, *by_weekday = history.agg(
         _revenue_where(in_past_horizon) / length,
         _revenue_where(in_year_before) / YEAR,

@@ -17,6 +17,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tillroll.functions.baskets import basket_entries
 from tillroll.functions.numbers import or_zero
+from tillroll.operators import changes
 from tillroll.plans import gold, silver
 from tillroll.plans.corrections import valid_requests
 from tillroll.plans.ledger import LAYER as LEDGER_LAYER
@@ -130,15 +131,10 @@ def card_status(warehouse: Warehouse, transactions: Feed, buckets: int = 8) -> S
 
     def absorb(batch: DataFrame) -> None:
         with materialized(cards.latest_attempts(batch).drop("place"), warehouse.spark) as new:
-
-            def updated(stored: DataFrame) -> DataFrame:
-                known = stored.join(new, "card_id", "left_semi")
-                # Repeats arise only when a batch is replayed after a stop.
-                attempts = known.select("card_id", F.inline("attempts")).union(new).distinct()
-                untouched = stored.join(new, "card_id", "left_anti")
-                return untouched.union(summarize(cards.latest_attempts(attempts)))
-
-            table.rewrite(new, updated)
+            known = table.read().join(new, "card_id", "left_semi")
+            # Repeats arise only when a batch is replayed after a stop.
+            attempts = known.select("card_id", F.inline("attempts")).union(new).distinct()
+            changes.upsert(table, summarize(cards.latest_attempts(attempts)), "card_id")
 
     table.create(
         summarize(arriving.withColumn("place", F.lit(1))).schema,
