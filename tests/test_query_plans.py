@@ -90,7 +90,8 @@ def dimension(spark, **columns):
 
 
 def catalogue(spark):
-    return dimension(spark, product_id="id", name="string(id)", price="CAST(id AS DECIMAL(10,2))")
+    # A range is partitioned by its bare id, which a stored catalogue would not be.
+    return dimension(spark, product_id="id % 900", name="string(id)", price="id * 0.01")
 
 
 HOT_JOINS = {

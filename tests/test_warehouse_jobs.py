@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tests.helpers import assert_matches_sql, bag, connect, failing, frame, local_path, tuples
 from tillroll.definitions import definition
-from tillroll.plans import bronze, gold, mart, medallion, queries, silver, star, views
+from tillroll.plans import audits, bronze, gold, mart, medallion, queries, silver, star, views
 from tillroll.schemas import EXPORTS, INPUT_SCHEMAS, PRODUCTS
 from tillroll.session import session_settings
 from tillroll.sources.inputs import Dataset
@@ -184,6 +184,13 @@ def test_one_column_costs_less_from_parquet_than_from_csv(spark, datasets, kind)
     assert native.needed_bytes < text.needed_bytes == text.stored_bytes
 
 
+def test_files_without_rows_are_measured_too(spark, datasets):
+    text, native = sorted(queries.column_scan_audit(spark, datasets["empty"]).collect())
+    header = ";".join(INPUT_SCHEMAS["transactions_raw"].names) + "\n"
+    assert text[1:] == (0, 0, len(header), len(header))
+    assert native.row_count == 0 < native.needed_bytes < native.stored_bytes
+
+
 @pytest.mark.parametrize("kind", ["awkward", "empty"])
 def test_both_layouts_find_the_same_recent_rows(spark, datasets, kind):
     with connect(datasets[kind]) as sql:
@@ -194,6 +201,21 @@ def test_both_layouts_find_the_same_recent_rows(spark, datasets, kind):
     assert sorted(row[:3] for row in audit.collect()) == expected
 
 
+def test_a_table_of_several_writes_is_audited_by_its_files(spark, tmp_path, clean):
+    warehouse = Warehouse(spark, str(tmp_path / "with a space"), "audited_")
+    gold.build_fact(warehouse, clean[0])
+    table = warehouse.table("gold", gold.FACT)
+    table.append(gold.with_sale_date(clean[0]))
+    files = list(map(local_path, table.read().inputFiles()))
+
+    audit = audits.partition_scan(table.read(), table.read(), date(2024, 1, 1))
+    partitioned, plain = sorted(audit.collect())
+
+    assert plain.scanned_rows == 2 * clean[0].count()
+    assert plain.scanned_bytes == sum(file.stat().st_size for file in files)
+    assert partitioned.scanned_files == sum("=2024" in file.parent.name for file in files) == 2
+
+
 def test_partitions_spare_the_last_30_days_two_fifths_of_the_fact(spark, data_root):
     folder = str(data_root / "sf0.1")
     partitioned, plain = sorted(queries.partition_scan_audit(spark, folder).collect())

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from urllib.parse import unquote
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame
@@ -10,10 +11,12 @@ from pyspark.sql import functions as F
 
 
 def per_file(scan: DataFrame, *measures: Column) -> DataFrame:
-    """One row per file that a scan takes rows from: its ``path``, ``bytes`` and ``row_count``."""
-    return scan.groupBy(
-        F.col("_metadata.file_path").alias("path"), F.col("_metadata.file_size").alias("bytes")
-    ).agg(F.count("*").alias("row_count"), *measures)
+    """One row per file of a scan's table: its ``path`` and ``bytes``, and the scan's ``row_count``.
+
+    The count and the measures are null for a file from which the scan takes no row.
+    """
+    taken = scan.withColumn("path", F.input_file_name()).groupBy("path")
+    return _files(scan).join(taken.agg(F.count("*").alias("row_count"), *measures), "path", "left")
 
 
 def parquet_column_bytes(path: Column, columns: Sequence[str]) -> Column:
@@ -44,3 +47,10 @@ def parquet_column_bytes(path: Column, columns: Sequence[str]) -> Column:
         return paths.map(measure)
 
     return needed_bytes(path)
+
+
+def _files(scan: DataFrame) -> DataFrame:
+    """The data files in a table's folders. Only their listing is read, not their content."""
+    folders = sorted({unquote(uri).rpartition("/")[0] for uri in scan.inputFiles()})
+    listing = scan.sparkSession.read.format("binaryFile").load(folders)
+    return listing.select(F.input_file_name().alias("path"), F.col("length").alias("bytes"))

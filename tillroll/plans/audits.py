@@ -41,7 +41,7 @@ def partition_scan(plain: DataFrame, fact: DataFrame, first_day: date) -> DataFr
 
     def measure(layout: str, scan: DataFrame) -> DataFrame:
         files = per_file(scan, F.count_if(F.to_date("timestamp") >= first_day).alias("matches"))
-        return files.agg(
+        return files.where(F.col("row_count") > 0).agg(
             F.lit(layout).alias("layout"),
             or_zero(F.sum("matches")).alias("matching_rows"),
             or_zero(F.sum("row_count")).alias("scanned_rows"),
