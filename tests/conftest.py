@@ -17,6 +17,8 @@ def spark(tmp_path_factory):
             "spark.driver.memory": "6g",
             "spark.driver.extraJavaOptions": "-Xms2g -XX:+UseParallelGC",
             "spark.sql.shuffle.partitions": "8",
+            # Listing a few dozen local folders is quicker than starting a job to do it.
+            "spark.sql.sources.parallelPartitionDiscovery.threshold": "256",
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
             "spark.ui.showConsoleProgress": "false",
             # Far from UTC, so that a result that depends on the session's zone fails its test.

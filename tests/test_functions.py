@@ -5,12 +5,17 @@ from decimal import Decimal as D
 from fractions import Fraction
 
 import pytest
-from hypothesis import given, settings
+from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from tillroll.functions import baskets, dates, numbers, tax, text
 
+# A Spark job per value would be slow, so each of a few examples is a long list of values.
+IN_BULK = settings(
+    max_examples=6, deadline=None, derandomize=True, suppress_health_check=list(HealthCheck)
+)
+
 
 @pytest.fixture(scope="module")
 def check(spark):
@@ -38,6 +43,20 @@ def test_money_is_a_plain_decimal_with_halves_away_from_zero(check):
     check(numbers.parse_money, readable | dict.fromkeys(unreadable) | limits)
 
 
+@IN_BULK
+@given(st.lists(st.text("0599+-. e", max_size=12), min_size=100, max_size=200))
+def test_money_agrees_with_exact_arithmetic(check, texts):
+    def read(written: str) -> D | None:
+        number = written.strip(" ")
+        unsigned = number[1:] if number.startswith(("+", "-")) else number
+        if not all(part.isdigit() for part in unsigned.split(".", 1)):
+            return None
+        value = to_cents(Fraction(number))
+        return value if abs(value) < 10**8 else None
+
+    check(numbers.parse_money, {written: read(written) for written in texts})
+
+
 def test_price_ignores_currency_symbols(check):
     check(numbers.parse_price, {"$12.50": D("12.50"), "3 €": D("3.00"), "£": None, "free": None})
 
@@ -60,6 +79,20 @@ def test_timestamp_is_converted_to_utc(check):
     )
 
 
+CLOCKS = st.datetimes(datetime(2, 1, 1), datetime(9998, 1, 1))
+OFFSETS = st.integers(-18 * 60, 18 * 60).map(lambda minutes: timedelta(minutes=minutes))
+
+
+@IN_BULK
+@given(st.lists(st.tuples(CLOCKS, OFFSETS, st.sampled_from(" T")), min_size=50, max_size=100))
+def test_any_time_with_any_offset_is_read_back(check, times):
+    cases = {}
+    for clock, offset, separator in times:
+        local = clock.replace(microsecond=0)
+        cases[local.replace(tzinfo=timezone(offset)).isoformat(separator)] = local - offset
+    check(dates.parse_timestamp, cases)
+
+
 def test_unreal_or_otherwise_written_timestamp_is_null(check):
     times = ["2021-02-29 00:00:00", "0000-01-01 00:00:00", "2021-06-01 24:00:00", "2021-06-01"]
     times += ["2021-06-01 10:00:60", "2021-06-01 10:00:00+18:01", "01/06/2021 10:00", "", None]
@@ -120,7 +153,7 @@ def test_basket_entries_keep_repeats_and_skip_other_pieces(check):
     )
 
 
-@settings(max_examples=5, deadline=None)
+@IN_BULK
 @given(st.lists(st.text("012 ,x", max_size=12), min_size=50, max_size=100))
 def test_both_ways_of_reading_a_basket_agree(check, texts):
     def piece_by_piece(basket):
@@ -155,7 +188,7 @@ def test_means_are_compared_unrounded(check):
 TOTALS = st.integers(-(10**19), 10**19).map(lambda cents: D(cents).scaleb(-2))
 
 
-@settings(max_examples=5, deadline=None)
+@IN_BULK
 @given(st.lists(st.tuples(TOTALS, TOTALS), min_size=50, max_size=100))
 def test_percent_change_is_exact(check, pairs):
     just_under_a_half = (D("100004999999999999.99"), D("100000000000000000.00"))

@@ -1,8 +1,7 @@
 """Reports: functions from DataFrames to a DataFrame, which store nothing.
 
-A parameter named ``transactions``, ``companies`` or ``cards`` takes a typed table with an ``id``
-key, from the ledger or the star schema. One that starts with ``clean_`` takes a silver table,
-where keys may be null or repeat. Reports reduce the transactions to one row per key before joining
-wherever the result allows it, and leave the choice of join to Spark, which broadcasts only what it
-has measured to be small.
+A parameter named ``transactions``, ``companies`` or ``cards`` takes a typed table with a unique
+``id``, as in the ledger. One that starts with ``clean_`` takes a silver table, where keys may be
+null or repeat. Reports reduce the transactions to one row per key before joining wherever the
+result allows it, and leave the choice of join to Spark, which broadcasts only what is small.
 """

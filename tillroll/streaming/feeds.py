@@ -10,6 +10,7 @@ from pyspark.sql.types import StructType
 
 from tillroll.sources.csv_files import ROWS_PER_FILE, CsvFormat
 from tillroll.sources.inputs import Dataset
+from tillroll.sources.parquet_files import PARQUET_OPTIONS
 from tillroll.sources.scratch import scratch_folder
 
 _MIN_ROWS_PER_FILE = 10_000
@@ -33,7 +34,7 @@ class Feed:
 
     @property
     def options(self) -> dict[str, str]:
-        return self.dialect.options if self.dialect else {}
+        return self.dialect.options if self.dialect else PARQUET_OPTIONS
 
     def stream(self, spark: SparkSession) -> DataFrame:
         """The rows of every file, each file once."""
