@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from tests.helpers import final_plan
 from tillroll.catalog import QUERIES
 from tillroll.operators import combine, components
-from tillroll.operators.constraints import flag_orphans
+from tillroll.operators.constraints import existing_keys, flag_orphans
 from tillroll.reports import cards, customers, extracts, products, queries, sales
 from tillroll.session import session_settings
 from tillroll.sources.inputs import Dataset
@@ -71,6 +71,13 @@ def test_top_lists_need_no_full_sort(plan, name):
     assert "TakeOrderedAndProject" in plan(name)
 
 
+@pytest.mark.parametrize(("key_count", "join"), [(10, "BroadcastHashJoin"), (100, "SortMergeJoin")])
+def test_keys_are_broadcast_only_up_to_the_measured_limit(spark, key_count, join, monkeypatch):
+    monkeypatch.setattr(combine, "MAX_BROADCAST_BYTES", 1000)
+    with session_settings(spark, AS_IF_HUGE):
+        assert join in final_plan(existing_keys(spark.range(key_count), spark.range(5000), "id"))
+
+
 def hot_rows(spark):
     """Payments of which a third share one company, card, user and product."""
     key = F.when(F.col("id") % 3 == 0, 0).otherwise(F.col("id") % 997)

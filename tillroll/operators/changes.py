@@ -88,12 +88,6 @@ def surviving_rows(outcomes: DataFrame) -> DataFrame:
     return outcomes.where(~F.col(REMOVED)).drop(REMOVED)
 
 
-def merged_rows(rows: DataFrame, outcomes: DataFrame, key: str) -> DataFrame:
-    """What :func:`merge` makes of ``rows``, without storing it."""
-    unchanged = rows.join(outcomes.select(key), key, "left_anti").select(*rows.columns)
-    return unchanged.unionByName(surviving_rows(outcomes), allowMissingColumns=True)
-
-
 def drop_column(table: Table, column: str) -> list[str]:
     """Rewrite the table without a column, and remove the old files that this run wrote.
 

@@ -29,6 +29,11 @@ def fits_broadcast(keys: DataFrame) -> bool:
     return (keys.agg(F.sum(entry_bytes)).first()[0] or 0) <= MAX_BROADCAST_BYTES
 
 
+def broadcast_if_small(keys: DataFrame) -> DataFrame:
+    """A one-column table, marked for broadcast only if :func:`fits_broadcast` allows it."""
+    return F.broadcast(keys) if fits_broadcast(keys) else keys
+
+
 def join_summary(
     rows: DataFrame, summary: DataFrame, on: str | Sequence[str] | Column, how: str = "inner"
 ) -> DataFrame:

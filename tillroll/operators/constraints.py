@@ -10,7 +10,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.operators.combine import fits_broadcast, stack
+from tillroll.operators.combine import broadcast_if_small, fits_broadcast, stack
 from tillroll.session import run_concurrently
 from tillroll.sources.scratch import materialize
 
@@ -39,7 +39,7 @@ def repeated_keys(rows: DataFrame, key: str) -> DataFrame:
     suspects = counts.where((F.col("count") > 1) | F.col("_suspect").isNull()).drop("count")
     is_suspect = F.col(key).eqNullSafe(F.col("_suspect"))
     return (
-        count_copies(rows.join(materialize(suspects), is_suspect, "left_semi"))
+        count_copies(rows.join(broadcast_if_small(materialize(suspects)), is_suspect, "left_semi"))
         .groupBy(key)
         .agg(F.sum("row_count").alias("row_count"), F.count("*").alias("version_count"))
     )
@@ -70,9 +70,7 @@ def existing_keys(offered: DataFrame, stored: DataFrame, key: str) -> DataFrame:
 
     Unless the offered keys are many, the stored ones are only scanned and never shuffled.
     """
-    wanted = offered.select(key).distinct()
-    if fits_broadcast(wanted):
-        wanted = F.broadcast(wanted)
+    wanted = broadcast_if_small(offered.select(key).distinct())
     return stored.select(key).join(wanted, key, "left_semi")
 
 

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from tillroll import schemas
 from tillroll.operators import changes
+from tillroll.operators.combine import broadcast_if_small
 from tillroll.reports.cards import statuses
 from tillroll.reports.companies import mean_purchase_sql
 from tillroll.reports.products import basket_links
@@ -111,14 +112,16 @@ def refresh_daily_totals(totals: Table, transactions: DataFrame, outcomes: DataF
     Days are recomputed rather than adjusted by a difference, so repeating a refresh does no harm.
     """
     day, affected = F.to_date("timestamp"), F.col("affected_day")
-    leaving = transactions.join(outcomes.select("id"), "id", "left_semi")
-    moving = leaving.unionByName(changes.surviving_rows(outcomes), allowMissingColumns=True)
+    changed, joining = broadcast_if_small(outcomes.select("id")), changes.surviving_rows(outcomes)
+    leaving = transactions.join(changed, "id", "left_semi")
+    moving = leaving.unionByName(joining, allowMissingColumns=True)
     with materialized(moving.select(day.alias("affected_day")).distinct()) as days:
         # The join picks the exact days. The range lets the reader skip the files of all others.
         first, last = days.agg(F.min(affected), F.max(affected)).first()
         nearby = transactions.where(day.between(first, last) | F.col("timestamp").isNull())
         before = nearby.join(days, day.eqNullSafe(affected), "left_semi")
-        refreshed = daily_totals(changes.merged_rows(before, outcomes, "id"))
+        staying = before.join(changed, "id", "left_anti")
+        refreshed = daily_totals(staying.unionByName(joining, allowMissingColumns=True))
         kept = totals.read().join(days, F.col("sale_date").eqNullSafe(affected), "left_anti")
         totals.replace(kept.unionByName(refreshed))
 
