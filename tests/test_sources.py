@@ -37,6 +37,14 @@ def test_csv_is_read_by_position_and_bad_numbers_are_null(spark, tmp_path):
     assert tuples(rows) == [("00123", 7), (None, None)]
 
 
+def test_one_large_file_is_shared_among_tasks_if_no_value_spans_lines(spark, tmp_path):
+    (tmp_path / "a.csv").write_text("id\n" + "".join(f"{number}\n" for number in range(5000)))
+    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "4k"}):
+        rows = read_csv(spark, str(tmp_path), "id int", CsvFormat(multiline=False))
+        tasks = dict(tuples(rows.selectExpr("id", "spark_partition_id()")))
+    assert sorted(tasks) == list(range(5000)) and len(set(tasks.values())) > 4
+
+
 def test_every_file_has_a_header_and_a_bounded_size(spark, tmp_path):
     csv_writer(spark.range(5).coalesce(1), rows_per_file=2).save(str(tmp_path / "files"))
     texts = [path.read_text() for path in sorted((tmp_path / "files").glob("*.csv"))]

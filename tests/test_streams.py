@@ -7,6 +7,7 @@ from tests.helpers import assert_matches_sql, bag, frame, local_path
 from tillroll.definitions import definition
 from tillroll.plans import silver
 from tillroll.plans.ledger import Ledger, build_daily_totals
+from tillroll.reports import sales
 from tillroll.schemas import INPUT_SCHEMAS
 from tillroll.sources.csv_files import CsvFormat
 from tillroll.sources.inputs import Dataset
@@ -87,6 +88,12 @@ def test_an_older_change_does_not_bring_a_deleted_row_back(spark, warehouse, tmp
     assert bag(ledger.daily_totals.read()) == bag([(None, 1, None)])
 
 
+def test_daily_totals_can_follow_files_that_are_typed_already(spark, warehouse, datasets):
+    data = Dataset(spark, datasets["awkward"])
+    totals = jobs.daily_sales(warehouse, replay(data, "ledger_transactions")).catch_up()
+    assert bag(totals) == bag(sales.daily_totals(data["ledger_transactions"].fillna({"amount": 0})))
+
+
 def test_a_running_stream_publishes_after_each_batch(spark, warehouse, tmp_path):
     feed = Feed(str(tmp_path), INPUT_SCHEMAS["transactions_raw"])
     job = jobs.daily_sales(warehouse, feed)

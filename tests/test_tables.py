@@ -74,6 +74,13 @@ def test_a_stopped_write_leaves_the_previous_table(table):
     assert_holds(table, [A, B, C, D])
 
 
+def test_the_newest_of_many_versions_is_read(spark, warehouse):
+    table = warehouse.table("test", "ids")
+    for count in range(1, 13):
+        table.replace(spark.range(count))
+    assert table.read().count() == 12
+
+
 def test_a_reader_keeps_the_rows_it_started_with(table):
     before = table.read()
     changes.delete_where(table, F.lit(True))
@@ -178,5 +185,6 @@ def test_files_of_an_earlier_run_are_reported_rather_than_removed(table, monkeyp
 def test_tables_are_found_again_without_a_metastore(spark, tmp_path):
     root = str(tmp_path / "with a space")
     Warehouse(spark, root, "earlier_").table("gold", "ids").replace(spark.range(2))
+    (tmp_path / "with a space/gold/notes.txt").write_text("A stray file is no table.")
     assert Warehouse(spark, root, "later_").register_tables() == ["later_gold.ids"]
     assert bag(spark.table("later_gold.ids")) == bag([(0,), (1,)])

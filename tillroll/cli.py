@@ -150,6 +150,7 @@ _OPTIONS = {
     "--data": {"required": True, "help": "folder of <table>.parquet inputs"},
     "--landing": {"required": True, "help": "folder with a subfolder of CSV files per export"},
     "--single-line": {"action": "store_true", "help": "no value has a line break: split big files"},
+    "--crlf": {"action": "store_true", "help": "lines end as on Windows"},
     "--warehouse": {"required": True, "help": "folder of the stored tables"},
     "--feed": {"required": True, "help": "CSV files of raw transactions, or Parquet ledger rows"},
     "--as-of": {"type": datetime.fromisoformat, "help": "time to count back from (default: now)"},
@@ -160,14 +161,15 @@ _OPTIONS = {
     "--every": {"help": "keep running, with a batch at an interval such as '1 minute'"},
 }
 
+_LOAD = "--landing --single-line --crlf --warehouse"
 _COMMANDS: dict[str, tuple[Callable[[Arguments], DataFrame | None], str]] = {
     "list": (list_queries, ""),
     "query": (run_query, "name --data"),
     "stage": (stage, "--data --landing"),
-    "medallion": (build_medallion, "--landing --single-line --warehouse"),
-    "star": (load_star, "--landing --single-line --warehouse"),
-    "sales-mart": (sales_mart, "--landing --single-line --warehouse --as-of --keep-dates"),
-    "reload-days": (reload_days, "--days --landing --single-line --warehouse --tax-rate"),
+    "medallion": (build_medallion, _LOAD),
+    "star": (load_star, _LOAD),
+    "sales-mart": (sales_mart, f"{_LOAD} --as-of --keep-dates"),
+    "reload-days": (reload_days, f"{_LOAD} --days --tax-rate"),
     "line-items": (line_items, "--warehouse --tax-rate"),
     "import-ledger": (import_ledger, "--data --warehouse"),
     "insert-batches": (insert_batches, "--feed --warehouse"),
@@ -214,7 +216,8 @@ def _warehouse(arguments: Arguments) -> Warehouse:
 
 
 def _landing(arguments: Arguments) -> Landing:
-    dialect = CsvFormat(multiline=not arguments.single_line)
+    line_end = "\r\n" if arguments.crlf else "\n"
+    dialect = CsvFormat(line_end=line_end, multiline=not arguments.single_line)
     return Landing(build_session(arguments.master), arguments.landing, dialect)
 
 

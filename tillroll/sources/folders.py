@@ -52,6 +52,11 @@ class Folder:
         entries = self._files.listStatus(self._hadoop_path)
         return sorted(entry.getPath().getName() for entry in entries)
 
+    def last_name(self, pattern: str) -> str | None:
+        """The last name that matches a glob, without fetching thousands of others from the JVM."""
+        entries = self._files.globStatus(self._hadoop_path.suffix(f"/{pattern}"))
+        return entries[-1].getPath().getName() if entries else None
+
     def read_text(self, name: str) -> str:
         """The content of a small file."""
         stream = self._files.open(self._hadoop_path.suffix(f"/{name}"))

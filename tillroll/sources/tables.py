@@ -169,8 +169,8 @@ class Table:
 
     def _saved(self) -> _Definition | None:
         folder = self.folder / _DEFINITIONS
-        versions = [name for name in folder.names() if name.endswith(".json")]
-        return _Definition.from_json(folder.read_text(versions[-1])) if versions else None
+        latest = folder.last_name("*.json")
+        return _Definition.from_json(folder.read_text(latest)) if latest else None
 
     def _current(self) -> _Definition:
         saved = self._saved()

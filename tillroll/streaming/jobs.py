@@ -85,8 +85,8 @@ def silver_transactions(warehouse: Warehouse, raw_transactions: Feed) -> StreamJ
 
 
 def daily_sales(warehouse: Warehouse, raw_transactions: Feed) -> StreamJob:
-    """Keep the gold daily totals equal to those of the feed. A late row updates its own day."""
-    table = warehouse.table(gold.LAYER, gold.DAILY_SALES)
+    """Keep the feed's totals per day current. A late row updates its own day, however old."""
+    table = warehouse.table(gold.LAYER, "live_daily_sales")
     totals = sales.daily_totals(silver.clean_transactions(raw_transactions.stream(warehouse.spark)))
     table.create(totals.schema)
     return _keeping(table, totals, "complete", table.replace, _SMALL_STATE)
