@@ -6,27 +6,38 @@ of passes grows with the logarithm of a component's size, and the number of link
 
 from __future__ import annotations
 
+from contextlib import ExitStack
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.operators.combine import join_summary
-from tillroll.sources.scratch import materialize
+from tillroll.sources.scratch import materialize, materialized
 
 
 def smallest_connected(links: DataFrame) -> DataFrame:
     """For each ``node`` that is connected to a smaller one, the smallest such, as ``root``.
 
-    ``links`` has two columns of nodes; direction, repeats and nulls do not matter.
+    ``links`` has two columns of nodes; direction, repeats and nulls do not matter. Each pass is
+    stored, and removed as soon as the next one is complete.
     """
     a, b = links.columns
     downward = links.where(F.col(a) != F.col(b)).select(
         F.greatest(a, b).alias("high"), F.least(a, b).alias("low")
     )
-    links = materialize(downward)
-    while True:
-        links = materialize(_small_star(_large_star(links)))
-        if links.where("moved").isEmpty():
-            return links.select(F.col("high").alias("node"), F.col("low").alias("root"))
+    with ExitStack() as current:
+        links = current.enter_context(materialized(downward.distinct()))
+        while not _are_stars(links):
+            with current.pop_all():
+                links = current.enter_context(materialized(_small_star(_large_star(links))))
+        return materialize(links.select(F.col("high").alias("node"), F.col("low").alias("root")))
+
+
+def _are_stars(links: DataFrame) -> bool:
+    """Whether every node that has a lower neighbour has no other link."""
+    ends = links.select(F.posexplode(F.array("low", "high")).alias("is_high", "node"))
+    nodes = ends.groupBy("node").agg(F.max("is_high").alias("is_high"), F.count("*").alias("n"))
+    return nodes.where("is_high = 1 AND n > 1").count() == 0
 
 
 def _lowest_neighbours(links: DataFrame, node: str) -> DataFrame:
@@ -36,18 +47,15 @@ def _lowest_neighbours(links: DataFrame, node: str) -> DataFrame:
 def _large_star(links: DataFrame) -> DataFrame:
     """Move the low end of every link on to that node's lowest neighbour."""
     return join_summary(links, _lowest_neighbours(links, "low"), "low", "left").select(
-        "high", F.coalesce("lowest", "low").alias("low"), F.col("lowest").isNotNull().alias("moved")
+        "high", F.coalesce("lowest", "low").alias("low")
     )
 
 
 def _small_star(links: DataFrame) -> DataFrame:
     """Link every node, and each of its lower neighbours, to the lowest of them."""
-    spare = F.col("low") != F.col("lowest")
+    high = F.when(F.col("low") != F.col("lowest"), F.col("low")).otherwise(F.col("high"))
     return (
         join_summary(links, _lowest_neighbours(links, "high"), "high")
-        .groupBy(
-            F.when(spare, F.col("low")).otherwise(F.col("high")).alias("high"),
-            F.col("lowest").alias("low"),
-        )
-        .agg(F.bool_or(F.col("moved") | spare).alias("moved"))
+        .select(high.alias("high"), F.col("lowest").alias("low"))
+        .distinct()
     )
