@@ -51,7 +51,8 @@ def build_shard(strings: Sequence[bytes]) -> Shard:
     if 3 * index_bits > 63:
         raise ValueError(f"A shard of {n} bytes is too large")
 
-    ranks, rank_bits, width, index = symbols.astype(np.int64), _SYMBOL_BITS, 1, np.arange(n)
+    # Ranks count from 1, since 0 stands for what lies past the end.
+    ranks, rank_bits, width, index = symbols.astype(np.int64) + 1, _SYMBOL_BITS, 1, np.arange(n)
     while True:
         # As many consecutive ranks as fit go into one integer, above the position itself.
         n_parts = (63 - index_bits) // rank_bits
