@@ -23,8 +23,8 @@ from tillroll.sources.scratch import materialize
 
 # Fifty-two whole weeks, so that a year ago is the same weekday.
 YEAR = 364
-# A thin history can suggest any uplift; one outside this range is taken to be noise.
-UPLIFT_RANGE = (0.5, 2.0)
+# A thin history can suggest any uplift. One seen on this many days of sales is half believed.
+EVIDENCE_DAYS = 14
 
 
 def daily_revenue(transactions: DataFrame, companies: DataFrame) -> DataFrame:
@@ -81,14 +81,19 @@ def _shared_factors(history: DataFrame, span: int, days: int) -> tuple[float, li
     age, length = F.col("age"), min(days, YEAR)
     in_past_horizon = (age <= YEAR * years) & (F.pmod(-age, F.lit(YEAR)) < length)
     in_year_before = age.between(YEAR + 1, YEAR * (years + 1))
-    horizons, years_before, *by_weekday = history.agg(
+
+    def days_with_sales(among: Column) -> Column:
+        return F.count_distinct(F.when(among, age))
+
+    evidence, horizons, years_before, *by_weekday = history.agg(
+        F.least(days_with_sales(in_past_horizon), days_with_sales(in_year_before)),
         _revenue_where(in_past_horizon) / length,
         _revenue_where(in_year_before) / YEAR,
         *(_revenue_where(F.col("weekday") == weekday) for weekday in range(1, 8)),
     ).first()
 
-    lowest, highest = UPLIFT_RANGE
-    uplift = min(max(horizons / years_before, lowest), highest) if years_before > 0 else 1.0
+    belief = evidence / (evidence + EVIDENCE_DAYS)
+    uplift = (horizons / years_before) ** belief if min(horizons, years_before) > 0 else 1.0
     if min(by_weekday) <= 0:
         return uplift, [1.0] * 7
     return uplift, [7 * revenue / sum(by_weekday) for revenue in by_weekday]
