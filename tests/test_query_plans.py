@@ -10,7 +10,7 @@ from tests.helpers import final_plan
 from tillroll.catalog import QUERIES
 from tillroll.operators import combine, components
 from tillroll.operators.constraints import existing_keys, flag_orphans
-from tillroll.reports import cards, customers, extracts, products, queries, sales
+from tillroll.reports import cards, customers, estimates, extracts, products, queries, sales
 from tillroll.session import session_settings
 from tillroll.sources.inputs import Dataset
 
@@ -108,6 +108,9 @@ HOT_JOINS = {
     "of_country": lambda spark, rows: extracts.of_country(
         rows, dimension(spark, id="string(id)", country="'x'"), "x"
     ),
+    "buyers_by_country": lambda spark, rows: estimates.buyers_by_country(
+        rows, dimension(spark, id="string(id)", country="id")
+    ),
     "line_items": lambda spark, rows: products.line_items(rows, catalogue(spark)),
     "price_mismatches": lambda spark, rows: products.price_mismatches(rows, catalogue(spark)),
     "monthly_sales": lambda spark, rows: products.monthly_sales(rows, catalogue(spark)),

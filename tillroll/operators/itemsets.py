@@ -2,8 +2,9 @@
 
 Baskets are dealt into shards of bounded size. A set that is frequent overall has at least its fair
 share in some shard, so mining each shard finds every candidate, and counting the candidates in all
-shards settles them (Savasere, Omiecinski and Navathe, 1995). No task holds more than one shard,
-however popular an item is, and no row is ever made for the pairs within a basket.
+baskets settles them (Savasere, Omiecinski and Navathe, 1995). Only the first pass shuffles baskets.
+No task holds more than one shard, however popular an item is, and no row is ever made for the pairs
+within a basket.
 
 MLlib's FP-growth does not fit: it gathers an item's baskets in one task, and one basket of a few
 hundred items overflows the executor's stack.
@@ -13,21 +14,27 @@ from __future__ import annotations
 
 import math
 import sys
-from collections.abc import Callable, Iterator
+from collections import Counter, defaultdict
+from collections.abc import Callable, Iterable, Iterator, Mapping
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import cloudpickle
-from pyspark.sql import Column, DataFrame, GroupedData
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillroll.operators.combine import union_all
+from tillroll.sources.scratch import materialized
+
 # Tasks receive this module's functions as code, so executors need not have the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 MAX_SHARD_ENTRIES = 5_000_000
+MAX_BROADCAST_ENTRIES = 1_000_000
 # With a smaller share, chance alone would make many sets look frequent in some shard.
 _MIN_SHARE = 50
+_COUNTED = "items array<bigint>, basket_count bigint"
 
 ItemSet = tuple[int, ...]
 
@@ -39,41 +46,62 @@ def frequent_sets(
 
     ``baskets`` has ``items``, a sorted array of distinct bigints, and ``draw``, a hash of the
     basket's id that decides its shard. ``entry_count`` is the total length of the arrays, or more.
+    Candidates are broadcast for the second pass. If they hold more than
+    :data:`MAX_BROADCAST_ENTRIES` items, that pass runs once for each part of about that size.
     """
     shards = shards or _shard_count(baskets, entry_count, min_count)
     fair_share = math.ceil(min_count / shards)
     tasks = min(shards, int(baskets.sparkSession.conf.get("spark.sql.shuffle.partitions")))
 
-    def by_shard(rows: DataFrame, shard: Column) -> GroupedData:
-        # Hashing a handful of shard numbers would give some tasks several and others none.
-        dealt = rows.select(shard.alias("shard"), F.col("items").alias("members"))
-        return dealt.repartitionById(tasks, "shard").groupBy("shard")
-
-    def mine(shard_baskets: pa.Table) -> pa.Table:
-        return _count_sets(shard_baskets, lambda prefix, items, counts: counts >= fair_share)
-
-    def recount(shard_baskets: pa.Table, candidates: pa.Table) -> pa.Table:
-        extensions: dict[ItemSet, list[int]] = {}
-        for *prefix, last in candidates["members"].to_pylist():
-            extensions.setdefault(tuple(prefix), []).append(last)
-        return _count_sets(
-            shard_baskets, lambda prefix, items, counts: np.isin(items, extensions.get(prefix, []))
-        )
-
-    counted = "items array<bigint>, basket_count bigint"
-    own_shard = F.pmod("draw", F.lit(shards)).cast("int")
-    every_shard = F.explode(F.sequence(F.lit(0), F.lit(shards - 1)))
-    candidates = by_shard(baskets, own_shard).applyInArrow(mine, counted).select("items").distinct()
+    def mine(shard: pa.Table) -> pa.Table:
+        return _as_table(_count_sets(shard, lambda prefix, items, counts: counts >= fair_share))
+
+    dealt = baskets.select(F.pmod("draw", shards).cast("int").alias("shard"), "items")
+    # Hashing a handful of shard numbers would give some tasks several and others none.
+    mined = dealt.repartitionById(tasks, "shard").groupBy("shard").applyInArrow(mine, _COUNTED)
+    with materialized(mined.select("items").distinct()) as candidates:
+        size = candidates.agg(F.sum(F.size("items"))).first()[0] or 1
+        n_parts = math.ceil(size / MAX_BROADCAST_ENTRIES)
+        parts = (candidates.where(F.pmod(F.hash("items"), n_parts) == n) for n in range(n_parts))
+        recounted = union_all(_recount(baskets, part.toArrow()["items"]) for part in parts)
     return (
-        by_shard(baskets, own_shard)
-        .cogroup(by_shard(candidates, every_shard))
-        .applyInArrow(recount, counted)
-        .groupBy("items")
+        recounted.groupBy("items")
         .agg(F.sum("basket_count").alias("basket_count"))
         .where(F.col("basket_count") >= min_count)
     )
 
 
+def _recount(baskets: DataFrame, candidates: pa.ChunkedArray) -> DataFrame:
+    """Each task's counts of some candidates, taken from the baskets where they lie."""
+    shared = baskets.sparkSession.sparkContext.broadcast(candidates)
+
+    def recount(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        wanted, paths = set(map(tuple, shared.value.to_pylist())), defaultdict(set)
+        for items in wanted:
+            for length, item in enumerate(items):
+                paths[items[:length]].add(item)
+        totals: Counter[ItemSet] = Counter()
+        for shard in _gathered(batches):
+            totals.update(_count_sets(shard, lambda at, items, _: np.isin(items, [*paths[at]])))
+        counts = {items: count for items, count in totals.items() if items in wanted}
+        yield from _as_table(counts).to_batches()
+
+    return baskets.select("items").mapInArrow(recount, _COUNTED)
+
+
+def _gathered(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.Table]:
+    """Batches joined up to the size of a shard, so that candidates are walked seldom."""
+    pending, entries = [], 0
+    for batch in batches:
+        pending.append(batch)
+        entries += len(batch["items"].flatten())
+        if entries >= MAX_SHARD_ENTRIES:
+            yield pa.Table.from_batches(pending)
+            pending, entries = [], 0
+    if pending:
+        yield pa.Table.from_batches(pending)
+
+
 def _shard_count(baskets: DataFrame, entry_count: int, min_count: int) -> int:
     """Enough shards to bound their size, and to use every core if the counts allow it."""
     cores = baskets.sparkSession.sparkContext.defaultParallelism
@@ -82,10 +110,10 @@ def _shard_count(baskets: DataFrame, entry_count: int, min_count: int) -> int:
 
 def _count_sets(
     shard_baskets: pa.Table, keep: Callable[[ItemSet, np.ndarray, np.ndarray], np.ndarray]
-) -> pa.Table:
+) -> dict[ItemSet, int]:
     """Count sets within one shard, growing each by the larger items that ``keep`` selects."""
-    entries = pc.list_flatten(shard_baskets["members"]).to_numpy()
-    lengths = pc.list_value_length(shard_baskets["members"]).to_numpy()
+    entries = pc.list_flatten(shard_baskets["items"]).to_numpy()
+    lengths = pc.list_value_length(shard_baskets["items"]).to_numpy()
     basket_end = np.repeat(np.cumsum(lengths), lengths)
 
     def grow(prefix: ItemSet, places: np.ndarray) -> Iterator[tuple[ItemSet, int]]:
@@ -98,7 +126,10 @@ def _count_sets(
             found = places[starts[index] : starts[index] + counts[index]]
             yield from grow(grown, _ranges(found + 1, basket_end[found]))
 
-    sets = dict(grow((), np.arange(len(entries))))
+    return dict(grow((), np.arange(len(entries))))
+
+
+def _as_table(sets: Mapping[ItemSet, int]) -> pa.Table:
     return pa.table(
         {
             "items": pa.array(list(sets), pa.list_(pa.int64())),

@@ -19,17 +19,14 @@ QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
 
 def buyers_by_country(transactions: DataFrame, companies: DataFrame) -> DataFrame:
     """The approved transactions and an estimate of the different buyers per country and year."""
-    per_company = (
-        approved(transactions)
-        .groupBy(F.col("business_id").alias("id"), F.year("timestamp").alias("sale_year"))
-        .agg(F.count("*").alias("sales"), F.hll_sketch_agg("user_id", SKETCH_BITS).alias("buyers"))
-    )
+    # A sketch is far larger than a row, so rows get their country first and share a few sketches.
     return (
-        per_company.join(companies, "id")
-        .groupBy("country", "sale_year")
+        approved(transactions)
+        .join(companies.select(F.col("id").alias("business_id"), "country"), "business_id")
+        .groupBy("country", F.year("timestamp").alias("sale_year"))
         .agg(
-            F.sum("sales").alias("transaction_count"),
-            F.hll_sketch_estimate(F.hll_union_agg("buyers")).alias("approx_buyers"),
+            F.count("*").alias("transaction_count"),
+            F.hll_sketch_estimate(F.hll_sketch_agg("user_id", SKETCH_BITS)).alias("approx_buyers"),
         )
     )
 
