@@ -8,12 +8,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.helpers import bag
-from tillroll.operators import combine
+from tillroll.operators import combine, itemsets
 from tillroll.operators.components import smallest_connected
-from tillroll.operators.constraints import count_copies, screen
+from tillroll.operators.constraints import screen, sort_out_copies
 from tillroll.operators.itemsets import frequent_sets
 from tillroll.operators.sequences import with_trailing_window
 from tillroll.session import session_settings
+from tillroll.sources.scratch import materialize
 
 
 @pytest.mark.parametrize(("width", "max_group_rows"), [(3, 10_000), (3, 7), (5, 1), (1, 20)])
@@ -76,8 +77,10 @@ def mine(spark, baskets, min_count, shards=None) -> dict:
     return {tuple(items): count for items, count in found}
 
 
-@pytest.mark.parametrize("shards", [1, 3, 16])
-def test_frequent_sets_match_counting_every_subset(spark, shards):
+@pytest.mark.parametrize(("shards", "limit"), [(1, None), (3, None), (16, None), (3, 400)])
+def test_frequent_sets_match_counting_every_subset(spark, shards, limit, monkeypatch):
+    if limit:
+        monkeypatch.setattr(itemsets, "MAX_BROADCAST_ENTRIES", limit)
     rng = random.Random(shards)
     baskets = [sorted(rng.sample(range(10), rng.randint(0, 7))) for _ in range(300)]
     subsets = Counter(
@@ -108,12 +111,14 @@ def test_each_screened_row_gets_the_first_outcome_that_applies(spark, broadcast_
         *[(3, "orphan", 99)] * 2,
         (4, None, 10),
         (4, "complete", None),
+        (5, "single", 10),
         *[(None, "no key", 99)] * 2,
     ]
-    counted = count_copies(spark.createDataFrame(offered, "id int, name string, parent int"))
+    rows = spark.createDataFrame(offered, "id int, name string, parent int")
+    offer = sort_out_copies(rows, "id", materialize)
     parents = {"parent": spark.createDataFrame([(10,), (10,), (None,)], "key int")}
 
-    assert bag(screen(counted, "id", ["name"], parents).drop("parent")) == bag(
+    assert bag(screen(offer, "id", ["name"], parents, materialize).drop("parent")) == bag(
         [
             (1, "fine", "loaded", 1),
             (1, "fine", "copy", 2),
@@ -123,6 +128,7 @@ def test_each_screened_row_gets_the_first_outcome_that_applies(spark, broadcast_
             (3, "orphan", "copy", 1),
             (4, None, "missing_required", 1),
             (4, "complete", "loaded", 1),
+            (5, "single", "loaded", 1),
             (None, "no key", "missing_required", 2),
         ]
     )

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tillroll.operators.combine import broadcast_if_small, fits_broadcast, stack
 from tillroll.session import run_concurrently
-from tillroll.sources.scratch import materialize
+from tillroll.sources.scratch import Store, materialize
 
 # A child column mapped to the one-column DataFrame of the keys that it may hold.
 ForeignKeys = Mapping[str, DataFrame]
@@ -98,17 +98,49 @@ def check_insert(
         raise ConstraintViolation(violations)
 
 
+def check_references(rows: DataFrame, foreign_keys: ForeignKeys) -> None:
+    """Raise ``ConstraintViolation`` if any row points to a parent that does not exist."""
+    orphans = {
+        f"unknown {name}": missing_parents(rows, name, keys).agg(F.sum("row_count")).first()[0]
+        for name, keys in foreign_keys.items()
+    }
+    if violations := {rule: count for rule, count in orphans.items() if count}:
+        raise ConstraintViolation(violations)
+
+
 def flag_orphans(child: DataFrame, foreign_keys: ForeignKeys) -> DataFrame:
     """Add ``is_orphan``: whether any of the row's non-null foreign keys has no parent."""
-    return _flag(child, _measure(_missing_keys(child, foreign_keys)), "is_orphan")
+    return _flag(child, _measure(_missing_keys(child, foreign_keys), materialize), "is_orphan")
+
+
+class Offer(NamedTuple):
+    """Each different row once, with its ``row_count``. Only ``suspects`` may share their key."""
+
+    singles: DataFrame
+    suspects: DataFrame
+
+
+def sort_out_copies(rows: DataFrame, key: str, store: Store) -> Offer:
+    """Read the rows offered to a keyed table once, and merge the identical ones.
+
+    Only hashes of the keys are shuffled to find the few that repeat, and only their rows are
+    compared in full. If those are too many to broadcast, all rows are compared.
+    """
+    rows, mark = store(rows), F.xxhash64(key)
+    repeated = store(rows.groupBy(mark.alias("_mark")).count().where("count > 1").drop("count"))
+    singles, suspects = rows.limit(0), rows
+    if fits_broadcast(repeated):
+        singles, suspects = (
+            rows.join(F.broadcast(repeated), mark == F.col("_mark"), how)
+            for how in ("left_anti", "left_semi")
+        )
+    return Offer(singles.withColumn("row_count", F.lit(1)), store(count_copies(suspects)))
 
 
 def screen(
-    counted: DataFrame, key: str, required: Sequence[str], foreign_keys: ForeignKeys
+    offer: Offer, key: str, required: Sequence[str], foreign_keys: ForeignKeys, store: Store
 ) -> DataFrame:
-    """Decide the ``outcome`` of every row offered to a keyed table.
-
-    ``counted`` is a stored result of :func:`count_copies`. The first of these that applies wins:
+    """Decide the ``outcome`` of every row offered to a keyed table. The first that applies wins:
 
     - ``missing_required``: the key or a required column is null;
     - ``key_conflict``: another complete row has the same key and different values;
@@ -119,13 +151,14 @@ def screen(
     ``row_count`` says how many input rows each result row stands for, and is 1 when loaded.
     """
     incomplete = reduce(or_, (F.col(name).isNull() for name in (key, *required)))
-    versions = counted.where(~incomplete).groupBy(key).count()
+    counted = offer.suspects.union(offer.singles)
+    versions = offer.suspects.where(~incomplete).groupBy(key).count()
     contested = versions.where(F.col("count") > 1).select(key)
-    faults = _measure([contested, *_missing_keys(counted, foreign_keys)])
+    faults = _measure([contested, *_missing_keys(counted, foreign_keys)], store)
     flagged = _flag(_flag(counted, faults[:1], "is_contested"), faults[1:], "is_orphan")
     # The result is read once for the loaded rows and once for the rest; shuffles must not repeat.
     if not all(fault.is_small for fault in faults):
-        flagged = materialize(flagged)
+        flagged = store(flagged)
 
     def share(outcome: Column, row_count: Column) -> Column:
         return F.struct(outcome.alias("outcome"), row_count.cast("long").alias("row_count"))
@@ -155,9 +188,9 @@ def _missing_keys(child: DataFrame, foreign_keys: ForeignKeys) -> list[DataFrame
     ]
 
 
-def _measure(faulty_values: Sequence[DataFrame]) -> list[_Faults]:
+def _measure(faulty_values: Sequence[DataFrame], store: Store) -> list[_Faults]:
     def measure(values: DataFrame) -> _Faults:
-        stored = materialize(values)
+        stored = store(values)
         return _Faults(stored, fits_broadcast(stored))
 
     steps = [partial(measure, values) for values in faulty_values]

@@ -20,11 +20,11 @@ from tillroll import schemas
 from tillroll.functions import TRANSACTION_PARSERS
 from tillroll.functions.dates import parse_birth_date, parse_expiry_date
 from tillroll.operators.combine import stack
-from tillroll.operators.constraints import LOADED, count_copies, screen
+from tillroll.operators.constraints import LOADED, Offer, screen, sort_out_copies
 from tillroll.operators.profiles import per_table
 from tillroll.session import run_concurrently, side_by_side
 from tillroll.sources.inputs import RawTables
-from tillroll.sources.scratch import materialize
+from tillroll.sources.scratch import Store, intermediates
 from tillroll.sources.warehouse import Warehouse
 
 LAYER = "star"
@@ -87,11 +87,12 @@ def load(
     """
 
     def load_table(table: StarTable, parents: Sequence[Future]) -> DataFrame:
-        # The costly part, parsing the files and merging copies, need not wait for the parents.
-        counted = materialize(count_copies(table.rows(raw)))
-        for parent in parents:
-            parent.result()
-        return _store(warehouse, table, counted)
+        with intermediates() as store:
+            # The costly part, parsing the files and merging copies, need not wait for the parents.
+            offer = sort_out_copies(table.rows(raw), table.key, store)
+            for parent in parents:
+                parent.result()
+            return _publish(warehouse, table, offer, store)
 
     loads: dict[str, Future] = {}
     with side_by_side(warehouse.spark) as start:
@@ -121,12 +122,12 @@ def load_report(warehouse: Warehouse, tables: Iterable[StarTable] = PAYMENT_TABL
     return per_table({table.name: outcomes(table) for table in tables})
 
 
-def _store(warehouse: Warehouse, table: StarTable, counted: DataFrame) -> DataFrame:
+def _publish(warehouse: Warehouse, table: StarTable, offer: Offer, store: Store) -> DataFrame:
     parent_keys = {
         column: warehouse.table(LAYER, parent.name).read().select(parent.key)
         for column, parent in table.parents.items()
     }
-    screened = screen(counted, table.key, table.required, parent_keys)
+    screened = screen(offer, table.key, table.required, parent_keys, store)
     is_loaded = F.col("outcome") == LOADED
     typed = (
         screened.where(is_loaded)

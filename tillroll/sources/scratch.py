@@ -8,8 +8,8 @@ is small and otherwise shuffles it in a form whose hot keys can be split.
 from __future__ import annotations
 
 import tempfile
-from collections.abc import Iterator
-from contextlib import contextmanager
+from collections.abc import Callable, Iterator
+from contextlib import ExitStack, contextmanager
 from functools import lru_cache
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,6 +19,8 @@ from tillroll.sources.parquet_files import parquet_writer
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+Store = Callable[[DataFrame], DataFrame]
+
 
 def shared_root(spark: SparkSession) -> str:
     """The folder that every executor can reach. Only a local session may leave it unset."""
@@ -60,6 +62,13 @@ def materialized(rows: DataFrame, spark: SparkSession | None = None) -> Iterator
         folder.remove()
 
 
+@contextmanager
+def intermediates() -> Iterator[Store]:
+    """Give a function like :func:`materialize` whose tables are all removed when the block ends."""
+    with ExitStack() as tables:
+        yield lambda rows: tables.enter_context(materialized(rows))
+
+
 def _write_down(rows: DataFrame, folder: Folder) -> DataFrame:
     parquet_writer(rows).save(folder.path)
     return folder.spark.read.schema(rows.schema).parquet(folder.path)
