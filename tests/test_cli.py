@@ -1,6 +1,9 @@
 """The command line, run as a scheduler would: one call per job on a shared warehouse."""
 
+import os
 import re
+import subprocess
+import sys
 import uuid
 from pathlib import Path
 
@@ -30,6 +33,12 @@ def run(spark, warehouse, monkeypatch, capsys):
     return call
 
 
+def in_a_new_process(folder: Path, *arguments) -> subprocess.CompletedProcess:
+    command = [sys.executable, "-m", "tillroll", "--master", "local[2]", *map(str, arguments)]
+    environment = os.environ | {"PYTHONPATH": str(Path(__file__).parents[1])}
+    return subprocess.run(command, cwd=folder, env=environment, capture_output=True, text=True)
+
+
 def test_list_describes_every_query(run):
     lines = run("list").splitlines()
     assert [line.split()[0] for line in lines] == list(QUERIES)
@@ -56,7 +65,13 @@ def test_from_csv_files_to_sql(run, warehouse, datasets, tmp_path):
     assert "key_conflict" in run("star", *landing, *stored)
     assert "2031-05-01" in run("sales-mart", *landing, *stored, "--as-of", "2031-05-01T07:00")
     run("line-items", *stored, "--tax-rate", "1")
-    run("stream", "product-units", "--feed", tmp_path / "landing/transactions_raw", *stored)
+    feed = ("--feed", tmp_path / "landing/transactions_raw")
+    run("stream", "product-units", *feed, *stored)
+    run("stream", "silver", *feed, *stored, "--single-line")
+    assert "rolled_up" in run("sales-cube", *stored) and "copy_total" in run("reconcile", *stored)
+    published = run("reports", *stored, "--vip-above", 10**15)
+    assert "top_products" in published and "vip_users" not in published
+    assert "calculate_tax" in run("objects", *stored)
 
     doubled = "SELECT bool_and(product_price_tax_inc = 2 * product_price)"
     line_items = warehouse.name("gold", "dim_transactions_flat")
@@ -64,8 +79,14 @@ def test_from_csv_files_to_sql(run, warehouse, datasets, tmp_path):
     units = warehouse.table("gold", "product_units").read()
     assert_matches_sql(units, definition("stream_product_ranking"), datasets["awkward"])
 
+    tables = "bronze.transactions_raw", "silver.transactions_stream", "gold.v_marketing_kpis"
+    filled = " AND ".join(f"EXISTS (SELECT 1 FROM {table})" for table in tables)
+    statement = f"SELECT gold.calculate_tax(21) WHERE {filled}"
+    later = in_a_new_process(tmp_path, "sql", statement, *stored)
+    assert "42.00" in later.stdout, later.stderr
 
-def test_correcting_the_ledger(run, warehouse, datasets):
+
+def test_correcting_the_ledger(run, warehouse, datasets, tmp_path):
     data, stored = datasets["awkward"], ("--warehouse", warehouse.root.path)
     run("import-ledger", "--data", data, *stored)
     run("merge-changes", "--feed", f"{data}/transaction_changes.parquet", *stored)
@@ -76,4 +97,10 @@ def test_correcting_the_ledger(run, warehouse, datasets):
     assert_matches_sql(ledger.transactions.read(), definition("transaction_changes_merge"), data)
     assert_matches_sql(ledger.daily_totals.read(), definition("daily_sales_after_changes"), data)
     assert_matches_sql(ledger.cards.read(), definition("iban_correction_update"), data)
+    assert "daily_sales" in run("close-ledger", "--data", data, *stored)
+
+    # Only the run that wrote the old files removes them; any other says where they are and fails.
+    other_run = in_a_new_process(tmp_path, "drop-card-numbers", *stored)
+    assert other_run.returncode == 1 and "ledger/cards/data-" in other_run.stderr
     assert "pan" not in run("drop-card-numbers", *stored)
+    assert run("unused", *stored).strip() == ""

@@ -10,6 +10,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from tillroll.functions import baskets, dates, numbers, tax, text
+from tillroll.plans import gold
 
 # A Spark job per value would be slow, so each of a few examples is a long list of values.
 IN_BULK = settings(
@@ -203,9 +204,9 @@ def test_stored_tax_function_agrees_with_the_column_function(check, warehouse):
     prices = {D("0.50"): D("0.61"), D("99999999.99"): D("120999999.99"), None: None}
     name = warehouse.name("gold", "calculate_tax")
     check(tax.with_tax, prices, ("decimal(10,2)",))
-    check(tax.create_tax_function(warehouse.spark, name), prices, ("decimal(10,2)",))
+    check(gold.create_tax_function(warehouse), prices, ("decimal(10,2)",))
 
-    tax.create_tax_function(warehouse.spark, name, D("0.10"))
+    gold.create_tax_function(warehouse, D("0.10"))
     assert warehouse.spark.sql(f"SELECT {name}(100)").first()[0] == D("110.00")
 
 

@@ -5,17 +5,11 @@ from decimal import Decimal as D
 
 import pytest
 
-from tests.helpers import bag, frame, tuples
+from tests.helpers import bag, final_plan, frame, local_path, tuples
 from tillroll.operators import changes
 from tillroll.operators.constraints import ConstraintViolation
-from tillroll.plans import corrections, intake
-from tillroll.plans.ledger import (
-    Ledger,
-    build_card_status,
-    build_daily_totals,
-    create_marketing_view,
-    period_layout,
-)
+from tillroll.plans import closing, corrections, intake
+from tillroll.plans.ledger import Ledger, build_card_status, create_marketing_view
 from tillroll.reports import sales
 
 CARD = {"iban": "XA1", "pan": "0000 1", "pin": "0042", "cvv": "007", "expiring_date": "01/01/30"}
@@ -52,6 +46,10 @@ def ids(table) -> list[str]:
     return sorted(row.id for row in table.read().collect())
 
 
+def assert_totals_equal_a_rebuild(ledger):
+    assert bag(ledger.daily_totals.read()) == bag(sales.daily_totals(ledger.transactions.read()))
+
+
 def test_foreign_key_is_accepted_only_once_nothing_breaks_it(spark, ledger):
     history = ledger.transactions.read()
     cards = frame(spark, "ledger_cards", {"id": "c1", **CARD}, {"id": "c2", **CARD})
@@ -133,22 +131,21 @@ def test_the_latest_usable_iban_wins(spark, ledger):
         assert tuples(ledger.cards.read()) == [("c1", "XB2", "0000 1", "0042", "007", "01/01/30")]
 
 
-def test_one_correction_rewrites_one_bucket_of_a_large_card_table(spark, warehouse, monkeypatch):
-    monkeypatch.setattr("tillroll.plans.ledger.ROWS_PER_BUCKET", 10)
+def test_one_correction_rewrites_one_bucket_of_the_card_table(spark, warehouse):
     ledger = Ledger(warehouse)
-    ledger.store(cards=frame(spark, "ledger_cards", *({"id": f"c{n}", **CARD} for n in range(40))))
+    ledger.store(cards=frame(spark, "ledger_cards", *({"id": f"c{n}", **CARD} for n in range(99))))
     before = set(ledger.cards.read().inputFiles())
 
     request = {"correction_id": 1, "card_id": "c7", "iban": "XB1"}
     corrections.correct_ibans(ledger, frame(spark, "iban_corrections", request))
 
     cards = ledger.cards.read()
-    assert bag(cards.select("iban")) == {("XA1",): 39, ("XB1",): 1}
-    assert (len(before), len(before - set(cards.inputFiles()))) == (4, 1)
+    assert bag(cards.select("iban")) == {("XA1",): 98, ("XB1",): 1}
+    assert (len(before), len(before - set(cards.inputFiles()))) == (16, 1)
 
 
 def test_daily_totals_follow_a_merge_that_was_stopped_and_run_again(spark, ledger, monkeypatch):
-    build_daily_totals(ledger, ledger.transactions.read())
+    ledger.refresh_totals()
     feed = requests(
         spark,
         (1, "update", "t1", {"timestamp": datetime(2021, 1, 1, 9), "amount": D(5)}),
@@ -159,15 +156,70 @@ def test_daily_totals_follow_a_merge_that_was_stopped_and_run_again(spark, ledge
         with pytest.raises(ZeroDivisionError):
             corrections.merge_requests(ledger, feed)
     assert ids(ledger.transactions) == ["t1", "t2", "t3"]
+    assert_totals_equal_a_rebuild(ledger)
 
     for _ in range(2):
         corrections.merge_requests(ledger, feed)
         assert tuples(ledger.daily_totals.read()) == [(date(2021, 1, 1), 2, D(25))]
-    assert bag(ledger.daily_totals.read()) == bag(sales.daily_totals(ledger.transactions.read()))
+    assert_totals_equal_a_rebuild(ledger)
+
+
+def test_a_stop_between_transactions_and_totals_is_made_up_for(spark, ledger, monkeypatch):
+    ledger.refresh_totals()
+    feed = requests(spark, (1, "update", "t1", {"timestamp": datetime(2022, 5, 5)}))
+    with monkeypatch.context() as patch:
+        patch.setattr(ledger, "refresh_totals", lambda: 1 / 0)
+        with pytest.raises(ZeroDivisionError):
+            corrections.merge_requests(ledger, feed)
+    corrections.merge_requests(ledger, feed)
+    assert_totals_equal_a_rebuild(ledger)
+
+
+def test_a_refused_insert_changes_nothing_and_absent_columns_are_null(spark, ledger):
+    ledger.refresh_totals()
+    with pytest.raises(ValueError, match="no column colour"):
+        intake.insert(ledger, spark.sql("SELECT 'n1' AS id, 'red' AS colour"))
+    assert_totals_equal_a_rebuild(ledger)
+
+    intake.insert(ledger, spark.sql("SELECT 'n1' AS id, 5 AS amount"))
+    added = ledger.transactions.read().where("id = 'n1'")
+    assert tuples(added) == [("n1", None, None, None, D(5), *[None] * 5)]
+    assert_totals_equal_a_rebuild(ledger)
+
+
+def test_a_dated_delete_and_its_totals_never_open_another_period(spark, ledger):
+    intake.insert(ledger, spark.sql("SELECT 'n1' AS id, 1 AS declined, '2020-01-02' AS timestamp"))
+    ledger.refresh_totals()
+    # Spoilt on purpose: whatever opens this file fails.
+    (untouched,) = (file for file in ledger.transactions.read().inputFiles() if "=2021" in file)
+    local_path(untouched).write_bytes(b"no Parquet")
+
+    corrections.delete_declines(ledger, date(2020, 6, 1))
+    assert bag(ledger.daily_totals.read().select("total_sold")) == bag([(10,), (20,), (None,)])
+    january = ledger.between(date(2020, 1, 1), date(2020, 1, 2))
+    assert [row.id for row in january.collect()] == ["t1"]
+    assert "PartitionFilters: [isnotnull(period" in final_plan(january)
+
+
+def test_a_merge_may_not_break_an_accepted_foreign_key(spark, ledger):
+    assert intake.validate_foreign_key(ledger, ledger.transactions.read(), "business_id").isEmpty()
+    orphan = requests(spark, (1, "insert", "n1", {"business_id": "m9"}))
+    with pytest.raises(ConstraintViolation, match=r"unknown business_id \(1\)"):
+        corrections.merge_requests(ledger, orphan)
+    corrections.merge_requests(ledger, requests(spark, (1, "insert", "n2", {"card_id": "c9"})))
+    assert ids(ledger.transactions) == ["n2", "t1", "t2", "t3"]
+
+
+def test_a_second_close_changes_no_row_not_even_a_stand_in(spark, ledger):
+    feed = requests(spark, (1, "insert", "n1", {"business_id": "m9", "lat": float("nan")}))
+    ibans = frame(spark, "iban_corrections", {"correction_id": 1, "card_id": "c2", "iban": "XB1"})
+    first, second = (sorted(closing.close(ledger, feed, ibans).collect()) for _ in range(2))
+    assert [row.added_rows for row in first] == [1, 1, 1, 0, 1]
+    assert second == [(row.table_name, 0, 0, 0, *row[4:]) for row in first]
 
 
 def test_daily_totals_follow_every_kind_of_change(spark, ledger):
-    build_daily_totals(ledger, ledger.transactions.read())
+    ledger.refresh_totals()
     decline = {"id": "n1", "timestamp": datetime(2020, 1, 1, 9), "amount": D(1), "declined": 1}
     row = frame(spark, "ledger_transactions", decline)
     steps = [
@@ -196,7 +248,13 @@ def test_rebuilding_card_status_leaves_one_row_per_card(ledger):
     assert bag(stored) == bag([("c1", "ACTIVA"), ("c2", "ACTIVA")])
 
 
-def test_larger_ledgers_get_finer_partitions(spark):
-    moment = spark.sql("SELECT TIMESTAMP_NTZ '2024-03-13 10:00:00' AS timestamp")
-    starts = moment.selectExpr(*(period_layout(10**power).expression for power in (6, 9, 12)))
-    assert tuples(starts) == [(date(2024, 1, 1), date(2024, 3, 1), date(2024, 3, 11))]
+@pytest.mark.parametrize(
+    ("choice", "start"),
+    [({}, "2024-03-01"), ({"period": "YEAR"}, "2024-01-01"), ({"period": "WEEK"}, "2024-03-11")],
+)
+def test_the_period_is_chosen_by_the_caller(spark, warehouse, choice, start):
+    ledger = Ledger(warehouse)
+    rows = frame(spark, "ledger_transactions", {"timestamp": datetime(2024, 3, 13)})
+    ledger.store(rows, **choice)
+    assert list(ledger.transactions.partitions) == [start]
+    assert [ledger.between(date(2024, 3, day)).count() for day in (13, 14)] == [1, 0]

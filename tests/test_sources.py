@@ -10,6 +10,7 @@ from pyspark.sql.types import StructType
 
 from tests.helpers import bag, failing, local_path, tuples
 from tillroll.session import run_concurrently, session_settings
+from tillroll.sources import csv_files, folders
 from tillroll.sources.csv_files import CsvFormat, csv_writer, read_csv
 from tillroll.sources.folders import Folder
 from tillroll.sources.inference import infer_schema, kind_of
@@ -103,6 +104,27 @@ def test_nothing_of_an_earlier_export_remains(warehouse):
     assert [file.read_text() for file in files] == ["id\n0\n"]
 
 
+def test_an_earlier_runs_export_is_superseded_and_reported(spark, tmp_path, monkeypatch):
+    earlier = Warehouse.scratch(spark, str(tmp_path))
+    (old,) = earlier.export_csv("ids", spark.range(5).coalesce(1)).inputFiles()
+    monkeypatch.setattr(folders, "_made_by_this_process", set())
+    Warehouse.scratch(spark, str(tmp_path)).export_csv("ids", spark.range(1))
+
+    later = Warehouse.scratch(spark, str(tmp_path))
+    later.reopen()
+    assert tuples(spark.table(later.name("export", "ids"))) == [(0,)]
+    assert list(map(local_path, later.purge())) == [local_path(old).parent]
+    assert local_path(old).exists()
+
+
+def test_a_large_file_that_one_task_must_read_is_warned_of(spark, tmp_path, monkeypatch, caplog):
+    monkeypatch.setattr(csv_files, "LARGE_FILE_BYTES", 100)
+    (tmp_path / "rows.csv").write_text("id\n" + "1\n" * 100)
+    for multiline in (False, True):
+        read_csv(spark, str(tmp_path), spark.range(0).schema, CsvFormat(multiline=multiline))
+        assert ("One task will read" in caplog.text) == multiline
+
+
 def test_a_stopped_export_leaves_the_previous_one(warehouse):
     rows = warehouse.export_csv("ids", warehouse.spark.range(1))
     with pytest.raises(Exception, match="stopped on purpose"):

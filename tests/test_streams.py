@@ -5,12 +5,14 @@ from pyspark.sql import functions as F
 
 from tests.helpers import assert_matches_sql, bag, frame, local_path
 from tillroll.definitions import definition
-from tillroll.plans import silver
-from tillroll.plans.ledger import Ledger, build_daily_totals
+from tillroll.plans import gold, mart, silver
+from tillroll.plans.ledger import Ledger
+from tillroll.plans.queries import AS_OF
 from tillroll.reports import sales
 from tillroll.schemas import INPUT_SCHEMAS
 from tillroll.sources.csv_files import CsvFormat
 from tillroll.sources.inputs import Dataset
+from tillroll.sources.tables import Table
 from tillroll.streaming import jobs
 from tillroll.streaming.feeds import Feed, replay
 
@@ -74,10 +76,44 @@ def test_stream_resumes_and_replays_without_losing_or_doubling_a_row(
     assert_matches_sql(table, definition(name), data.folder)
 
 
+def test_a_stream_continues_a_built_mart_even_after_a_stop_between_two_tables(
+    spark, warehouse, datasets, tmp_path, monkeypatch
+):
+    data = Dataset(spark, datasets["awkward"])
+    built, arriving = data["transactions_raw"].randomSplit([1.0, 1.0], seed=3)
+    mart.build(warehouse, {"transactions_raw": built, "products_raw": data["products_raw"]}, AS_OF)
+    feed = Feed(str(tmp_path / "feed"), INPUT_SCHEMAS["transactions_raw"])
+    feed.deliver(arriving)
+
+    with monkeypatch.context() as patch:
+        patch.setattr(Table, "replace", lambda *arguments, **options: 1 / 0)
+        with pytest.raises(Exception, match="ZeroDivisionError"):
+            jobs.sales_mart(warehouse, feed, as_of=AS_OF).catch_up()
+    assert warehouse.table("gold", gold.FACT).read().count() == data["transactions_raw"].count()
+
+    jobs.sales_mart(warehouse, feed, as_of=AS_OF).catch_up()
+    assert rows_taken_in(jobs.sales_mart(warehouse, feed, as_of=AS_OF)) == 0
+    assert_matches_sql(mart.daily_figures(warehouse), definition("stream_sales_mart"), data.folder)
+
+
+def test_a_batch_keeps_the_status_files_until_they_are_folded(spark, warehouse, tmp_path):
+    feed = Feed(str(tmp_path), INPUT_SCHEMAS["ledger_transactions"])
+    stored, files, statuses = warehouse.table("ledger", "card_attempts"), [], []
+    for key in ("t2", "t3", "t1"):
+        decline = {"id": key, "card_id": "c", "declined": 1}
+        feed.deliver(frame(spark, "ledger_transactions", decline))
+        statuses += jobs.card_status(warehouse, feed, fold_every=3).catch_up().collect()
+        files.append(set(stored.read().inputFiles()))
+
+    expected = [("ACTIVA", "t2"), ("ACTIVA", "t3"), ("INACTIVA", "t3")]
+    assert [(row.status, row.last_transaction_id) for row in statuses] == expected
+    assert files[0] < files[1] and stored.read().count() == 1
+
+
 def test_an_older_change_does_not_bring_a_deleted_row_back(spark, warehouse, tmp_path):
     ledger = Ledger(warehouse)
     ledger.store(frame(spark, "ledger_transactions", {"id": "t1"}, {"id": "t2"}))
-    build_daily_totals(ledger, ledger.transactions.read())
+    ledger.refresh_totals()
     feed = Feed(str(tmp_path / "feed"), INPUT_SCHEMAS["transaction_changes"])
     for change_id, kind in ((2, "delete"), (1, "update")):
         request = {"change_id": change_id, "batch_id": 1, "change_type": kind, "id": "t1"}
@@ -90,7 +126,9 @@ def test_an_older_change_does_not_bring_a_deleted_row_back(spark, warehouse, tmp
 
 def test_daily_totals_can_follow_files_that_are_typed_already(spark, warehouse, datasets):
     data = Dataset(spark, datasets["awkward"])
-    totals = jobs.daily_sales(warehouse, replay(data, "ledger_transactions")).catch_up()
+    target = warehouse.table("gold", gold.DAILY_SALES)
+    jobs.daily_sales(warehouse, replay(data, "ledger_transactions"), target).catch_up()
+    totals = target.read()
     assert bag(totals) == bag(sales.daily_totals(data["ledger_transactions"].fillna({"amount": 0})))
 
 

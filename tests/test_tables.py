@@ -124,22 +124,41 @@ def test_a_change_keeps_the_files_of_untouched_partitions(spark, warehouse):
     assert [local_path(file).parent.name for file in rewritten] == ["year=2020"]
 
 
-def test_rows_merged_into_one_partition_are_written_by_several_tasks(spark, warehouse):
+@pytest.mark.parametrize("layout", [BY_YEAR, Layout("year", "year(day)")], ids=["sorted", "not"])
+def test_rows_merged_into_one_partition_are_written_by_several_tasks(spark, warehouse, layout):
     table = warehouse.table("test", "payments")
-    table.replace(spark.createDataFrame([A, B], SCHEMA), BY_YEAR)
+    table.replace(spark.createDataFrame([A, B], SCHEMA), layout)
     flood = spark.range(0, 40_000, numPartitions=8).selectExpr(
         "if(id = 0, 'a', md5(string(id))) AS id", "DATE '2024-01-01' AS day"
     )
-    with session_settings(spark, {"spark.sql.adaptive.advisoryPartitionSizeInBytes": "200k"}):
+    sizes = ("advisoryPartitionSizeInBytes", "coalescePartitions.minPartitionSize")
+    with session_settings(spark, {f"spark.sql.adaptive.{size}": "200k" for size in sizes}):
         changes.upsert(table, flood, "id")
     assert sum("year=2024" in file for file in table.read().inputFiles()) >= 4
 
 
 def test_compact_gathers_the_folders_and_purge_removes_the_old_ones(spark, table):
-    table.append(spark.createDataFrame([A], SCHEMA))
+    table.append(spark.createDataFrame([A, C, D], SCHEMA))
     table.compact()
     assert table.purge() == []
     assert len(list(local_path(table.folder.path).glob("data-*"))) == 1
+    assert_holds(table, [A, A, B, C, C, D, D])
+
+
+def test_compact_rewrites_only_fragmented_partitions_and_only_once(spark, warehouse):
+    table = warehouse.table("test", "payments")
+    before = set(table.replace(spark.createDataFrame([A, B, C, D], SCHEMA), BY_YEAR).inputFiles())
+    table.append(spark.createDataFrame([A], SCHEMA))
+    table.compact()
+    after = set(table.read().inputFiles())
+    table.compact()
+
+    def stored_files():
+        return set(local_path(table.folder.path).rglob("*.parquet"))
+
+    assert set(table.read().inputFiles()) == after and len(before & after) == 2
+    assert table.purge(keep_versions=1) == [] and len(stored_files()) == 5
+    assert table.purge() == [] and stored_files() == set(map(local_path, after))
     assert_holds(table, [A, A, B, C, D])
 
 
@@ -186,5 +205,5 @@ def test_tables_are_found_again_without_a_metastore(spark, tmp_path):
     root = str(tmp_path / "with a space")
     Warehouse(spark, root, "earlier_").table("gold", "ids").replace(spark.range(2))
     (tmp_path / "with a space/gold/notes.txt").write_text("A stray file is no table.")
-    assert Warehouse(spark, root, "later_").register_tables() == ["later_gold.ids"]
+    assert Warehouse(spark, root, "later_").reopen() == [("gold", "ids", "table")]
     assert bag(spark.table("later_gold.ids")) == bag([(0,), (1,)])

@@ -9,10 +9,12 @@ from pyspark.sql import functions as F
 
 from tests.helpers import assert_matches_sql, bag, connect, failing, frame, local_path, tuples
 from tillroll.definitions import definition
-from tillroll.plans import audits, bronze, gold, mart, medallion, queries, silver, star, views
+from tillroll.plans import audits, bronze, gold, mart, medallion, queries, silver, star, upkeep
 from tillroll.schemas import EXPORTS, INPUT_SCHEMAS, PRODUCTS
 from tillroll.session import session_settings
 from tillroll.sources.inputs import Dataset
+from tillroll.sources.scratch import scratch_folder
+from tillroll.sources.tables import Layout
 from tillroll.sources.warehouse import Warehouse
 
 
@@ -45,10 +47,17 @@ def test_medallion_keeps_three_databases_and_can_be_run_again(spark, warehouse,
 
 def test_a_new_session_gets_the_tables_and_their_views_back(spark, warehouse, data):
     silver.build(warehouse, data, ["transactions_clean", "companies_clean"])
+    gold.create_marketing_kpis(warehouse)
+    files = set(local_path(warehouse.root.path).rglob("*"))
     later = Warehouse(spark, warehouse.root.path, f"{warehouse.prefix}later_")
-    views.restore_catalog(later)
-    view = spark.table(later.name("gold", gold.MARKETING_KPIS))
-    assert_matches_sql(view, definition("gold_marketing_kpis"), data.folder)
+    assert later.reopen() == later.reopen()
+    assert set(local_path(warehouse.root.path).rglob("*")) == files
+
+    view = later.name("gold", gold.MARKETING_KPIS)
+    assert_matches_sql(spark.table(view), definition("gold_marketing_kpis"), data.folder)
+    companies = later.table("silver", "companies_clean")
+    companies.replace(companies.read().limit(0))
+    assert spark.table(view).isEmpty()
 
 
 def test_exported_files_list_the_best_seller_first(warehouse, clean):
@@ -72,14 +81,58 @@ def test_fact_is_split_by_day_ordered_by_company_and_has_no_stale_day(warehouse,
         assert companies == sorted(companies)
 
 
-def test_an_outsized_day_is_written_by_several_tasks(spark, warehouse):
+def test_an_outsized_day_is_split_by_company_ranges_and_the_audit_shows_it(spark, warehouse):
     one_day = spark.range(0, 40_000, numPartitions=8).selectExpr(
         "md5(string(id)) AS transaction_id",
-        "'m1' AS business_id",
+        "concat('m', if(id % 2 = 0, 500, 100 + id % 900)) AS business_id",
         "TIMESTAMP_NTZ '2024-01-01' AS timestamp",
+        "1.00 AS amount",
     )
-    with session_settings(spark, {"spark.sql.adaptive.advisoryPartitionSizeInBytes": "200k"}):
-        assert len(gold.build_fact(warehouse, one_day).inputFiles()) >= 4
+    plain, fact = warehouse.table("silver", "plain"), warehouse.table("gold", gold.FACT)
+    plain.replace(one_day)
+    with session_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        files = map(local_path, gold.build_fact(warehouse, one_day).inputFiles())
+    ranges = sorted(pq.ParquetFile(file).read()["business_id"].to_pylist() for file in files)
+    assert len(ranges) == 8 and all(a[-1] <= b[0] for a, b in zip(ranges, ranges[1:]))
+
+    clustered, unordered = sorted(audits.company_scan(plain, fact, "m101").collect())
+    assert clustered[2:6] == (40_000, 45, 45, 45) and unordered.span_rows > 30_000
+    assert (clustered.scanned_files, unordered.scanned_files) == (1, 8)
+    assert clustered.saving_pct > 80
+    busiest = min(audits.company_scan(plain, fact).collect())
+    assert busiest.business_id == "m500" and 4 <= busiest.scanned_files <= 6
+
+
+@pytest.mark.parametrize("kind", ["typical", "awkward", "empty"])
+def test_both_layouts_find_the_busiest_companys_rows(spark, datasets, kind):
+    busiest = f"""
+        SELECT business_id, (SELECT count(*) FROM transactions_raw), count(*) AS n, sum(amount)
+        FROM ({definition("silver_transactions_clean")})
+        WHERE business_id IS NOT NULL GROUP BY 1 ORDER BY n DESC, 1 LIMIT 1
+    """
+    with connect(datasets[kind]) as sql:
+        expected = sql.sql(busiest).fetchall()
+    audit = sorted(queries.company_scan_audit(spark, datasets[kind]).collect())
+    assert [row[1:5] for row in audit] == expected * 2
+    assert all(r.matching_rows <= r.span_rows <= r.scanned_rows <= r.total_rows for r in audit)
+    assert all(r.span_rows == r.matching_rows for r in audit if r.layout == "clustered")
+
+
+@pytest.mark.parametrize(
+    ("layout", "keep_versions", "unordered", "stale"),
+    [(gold.FACT_LAYOUT, 0, 0, 0), (Layout("sale_date", "sale_date", ["transaction_id"]), 1, 2, 3)],
+)
+def test_compaction_measures_order_and_leftovers(
+    spark, warehouse, layout, keep_versions, unordered, stale
+):
+    fact = warehouse.table("gold", gold.FACT)
+    for number, company in enumerate(["b", "a", None]):
+        row = {"id": str(number), "business_id": company, "amount": "2"}
+        rows = gold.with_sale_date(silver.clean_transactions(frame(spark, "transactions_raw", row)))
+        fact.create(rows.schema, layout)
+        fact.append(rows)
+    report = upkeep.compact_fact(fact, keep_versions)
+    assert tuples(report) == [(None, 3, 2, 6, 3, 1, unordered, stale)]
 
 
 def test_redating_counts_back_from_now_by_default(clean):
@@ -110,35 +163,35 @@ def test_daily_rebuild_repeats_the_marts_line_items(warehouse, data):
     assert bag(mart.rebuild_line_items(warehouse)) == built
 
 
-@pytest.mark.parametrize("partition_from", [mart.MIN_ROWS_TO_PARTITION_LINES, 0])
-def test_reloading_a_period_replaces_it_and_leaves_the_other_days(
-    spark, warehouse, data, partition_from, monkeypatch
-):
-    monkeypatch.setattr(mart, "MIN_ROWS_TO_PARTITION_LINES", partition_from)
+def test_reloading_a_period_replaces_it_and_leaves_the_other_days(spark, warehouse, data):
     mart.build(warehouse, data, keep_dates=True)
     built = mart.daily_figures(warehouse)
     totals = built.select("sale_date", "total_sold")
     assert_matches_sql(totals, definition("gold_daily_sales"), data.folder)
-    fact = warehouse.table("gold", gold.FACT)
-    files = set(fact.read().inputFiles())
+    tables = [warehouse.table("gold", name) for name in (gold.FACT, gold.LINE_ITEMS)]
+    files = {file for table in tables for file in table.read().inputFiles()}
 
     emptied, new = date(2022, 3, 12), date(2022, 3, 13)
     row = {"timestamp": f"{new} 10:00:00", "amount": "5"}
     delivery = silver.clean_transactions(frame(spark, "transactions_raw", row))
     with pytest.raises(ValueError, match="not dated"):
         mart.reload_days(warehouse, delivery, emptied, emptied)
-    expected = [day for day in tuples(built) if day[0] != emptied] + [(new, 1, 5, 0, 0)]
+    expected = [day for day in tuples(built) if day[0] != emptied] + [(new, 1, 5, 5, 0, 0)]
     for _ in range(2):
         mart.reload_days(warehouse, delivery, emptied, new)
         assert bag(mart.daily_figures(warehouse)) == bag(expected)
 
-    rewritten = files - set(fact.read().inputFiles())
-    assert [local_path(file).parent.name for file in rewritten] == [f"sale_date={emptied}"]
+    rewritten = files.difference(*(table.read().inputFiles() for table in tables))
+    partitions = sorted(local_path(file).parent.name for file in rewritten)
+    assert partitions == [f"dates={emptied}", f"sale_date={emptied}"]
 
 
 def test_star_keeps_every_row_once_either_loaded_or_refused(warehouse, data):
+    scratch = local_path(scratch_folder(warehouse.spark, "rows").path).parent
+    intermediates = set(scratch.glob("rows-*"))
     for _ in range(2):
         loaded = star.load(warehouse, data, [star.COMPANIES])["companies"]
+    assert set(scratch.glob("rows-*")) == intermediates
     refused = tuples(star.rejects(warehouse, star.COMPANIES))
 
     assert {outcome for *_, outcome, _ in refused} == {"missing_required", "key_conflict", "copy"}
@@ -216,6 +269,12 @@ def test_a_table_of_several_writes_is_audited_by_its_files(spark, tmp_path, clea
     assert partitioned.scanned_files == sum("=2024" in file.parent.name for file in files) == 2
 
 
+def test_a_fact_that_lost_its_partitions_is_audited_as_read_whole(warehouse, clean):
+    flat = warehouse.table("gold", gold.FACT).replace(gold.with_sale_date(clean[0]))
+    partitioned, plain = sorted(audits.partition_scan(flat, flat, date(2024, 1, 1)).collect())
+    assert partitioned[1:] == plain[1:] and plain.matching_rows < plain.scanned_rows == flat.count()
+
+
 def test_partitions_spare_the_last_30_days_two_fifths_of_the_fact(spark, data_root):
     folder = str(data_root / "sf0.1")
     partitioned, plain = sorted(queries.partition_scan_audit(spark, folder).collect())

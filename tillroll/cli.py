@@ -14,10 +14,20 @@ from pyspark.sql import DataFrame
 
 from tillroll import schemas
 from tillroll.catalog import QUERIES
-from tillroll.functions.tax import TAX_RATE
 from tillroll.operators.profiles import column_listing
-from tillroll.plans import corrections, intake, mart, medallion, silver, star, views
-from tillroll.plans.ledger import Ledger, build_daily_totals
+from tillroll.plans import (
+    closing,
+    corrections,
+    intake,
+    inventory,
+    mart,
+    medallion,
+    report_pack,
+    silver,
+    star,
+    star_reports,
+)
+from tillroll.plans.ledger import DEFAULT_BUCKETS, DEFAULT_PERIOD, PERIODS, Ledger
 from tillroll.session import build_session
 from tillroll.sources.csv_files import CsvFormat, csv_writer
 from tillroll.sources.inputs import Dataset, Landing
@@ -59,6 +69,16 @@ def load_star(arguments: Arguments) -> DataFrame:
     return star.load_report(warehouse, tables).orderBy("table_name", "outcome")
 
 
+def sales_cube(arguments: Arguments) -> DataFrame:
+    """Build the dashboard cube from the stored star schema."""
+    return star_reports.build_sales_cube(_warehouse(arguments))
+
+
+def reconcile(arguments: Arguments) -> DataFrame:
+    """Explain each day's difference between the silver total and the star's revenue."""
+    return star_reports.reconcile_revenue(_warehouse(arguments)).orderBy("sale_date")
+
+
 def sales_mart(arguments: Arguments) -> DataFrame:
     """Build the fact, the daily totals and the taxed line items."""
     warehouse = _warehouse(arguments)
@@ -69,7 +89,7 @@ def sales_mart(arguments: Arguments) -> DataFrame:
 def reload_days(arguments: Arguments) -> None:
     """Replace a period of the sales mart by the landed transactions."""
     clean = silver.clean_transactions(_landing(arguments).read(schemas.TRANSACTIONS))
-    mart.reload_days(_warehouse(arguments), clean, *arguments.days, arguments.tax_rate)
+    mart.reload_days(_warehouse(arguments), clean, *arguments.days)
 
 
 def line_items(arguments: Arguments) -> DataFrame:
@@ -77,12 +97,22 @@ def line_items(arguments: Arguments) -> DataFrame:
     return mart.rebuild_line_items(_warehouse(arguments), arguments.tax_rate)
 
 
+def publish_reports(arguments: Arguments) -> DataFrame:
+    """Publish the analysts' reports from the stored silver tables and sales mart."""
+    request = report_pack.Request(
+        arguments.country, arguments.day, arguments.vip_above, arguments.transaction_id
+    )
+    published = report_pack.publish(_warehouse(arguments), request)
+    return report_pack.digest(published).groupBy("report_name").count()
+
+
 def import_ledger(arguments: Arguments) -> None:
     """Store a dataset's ledger tables and their daily totals in the warehouse."""
     ledger = _ledger(arguments)
     data = Dataset(ledger.warehouse.spark, arguments.data)
-    ledger.store(data["ledger_transactions"], data["ledger_companies"], data["ledger_cards"])
-    build_daily_totals(ledger, ledger.transactions.read())
+    tables = (data[f"ledger_{name}"] for name in ("transactions", "companies", "cards"))
+    ledger.store(*tables, arguments.period, arguments.buckets)
+    ledger.refresh_totals()
 
 
 def insert_batches(arguments: Arguments) -> DataFrame:
@@ -100,11 +130,19 @@ def correct_ibans(arguments: Arguments) -> None:
     corrections.correct_ibans(_ledger(arguments), _read(arguments, "iban_corrections"))
 
 
+def close_ledger(arguments: Arguments) -> DataFrame:
+    """Apply a dataset's two change feeds to the ledger, and account for what changed."""
+    ledger = _ledger(arguments)
+    data = Dataset(ledger.warehouse.spark, arguments.data)
+    return closing.close(ledger, data["transaction_changes"], data["iban_corrections"])
+
+
 def drop_card_numbers(arguments: Arguments) -> DataFrame:
-    """Remove the card numbers from the stored cards."""
+    """Remove the card numbers from the stored cards; fails while older files may hold them."""
     ledger = _ledger(arguments)
-    for folder in corrections.drop_card_numbers(ledger):
-        print(f"No longer used, but may still hold card numbers: {folder}")
+    if left := corrections.drop_card_numbers(ledger):
+        advice = "The column is dropped, but these unused folders of earlier runs may hold it:"
+        raise SystemExit("\n".join([advice, *left]))
     return column_listing(ledger.cards.read())
 
 
@@ -112,12 +150,15 @@ def stream(arguments: Arguments) -> None:
     """Take in the files that have arrived in a folder, or keep watching it."""
     warehouse = _warehouse(arguments)
     feed = partial(Feed, arguments.feed, files_per_batch=arguments.files_per_batch)
-    raw = feed(schemas.TRANSACTIONS.schema, CsvFormat(schemas.TRANSACTIONS.separator))
+    raw = feed(schemas.TRANSACTIONS.schema, _dialect(arguments, schemas.TRANSACTIONS.separator))
+    target = arguments.target and warehouse.table(*arguments.target.split("."))
     match arguments.job:
         case "silver":
             job = jobs.silver_transactions(warehouse, raw)
         case "daily-sales":
-            job = jobs.daily_sales(warehouse, raw)
+            job = jobs.daily_sales(warehouse, raw, target)
+        case "sales-mart":
+            job = jobs.sales_mart(warehouse, raw, target, arguments.as_of)
         case "product-units":
             catalogue = warehouse.table(silver.LAYER, "products_clean").read()
             job = jobs.product_units(warehouse, raw, catalogue)
@@ -132,13 +173,24 @@ def compact(arguments: Arguments) -> None:
     """Gather a table's files after many small changes, and list the folders it no longer uses."""
     table = _warehouse(arguments).table(*arguments.table.split("."))
     table.compact()
-    print(*table.purge(), sep="\n")
+    print(*table.purge(arguments.keep_versions), sep="\n")
+
+
+def list_unused(arguments: Arguments) -> None:
+    """List the folders that no table or export uses any more, for a retention job to remove."""
+    print(*_warehouse(arguments).purge(arguments.keep_versions), sep="\n")
+
+
+def list_objects(arguments: Arguments) -> DataFrame:
+    """List the warehouse's objects with their row counts and control totals."""
+    warehouse = _warehouse(arguments)
+    return inventory.control_totals(warehouse, warehouse.reopen())
 
 
 def run_sql(arguments: Arguments) -> DataFrame:
-    """Run a Spark SQL statement over the warehouse's stored tables and views."""
+    """Run a Spark SQL statement over the warehouse's tables, views and functions."""
     warehouse = _warehouse(arguments)
-    views.restore_catalog(warehouse)
+    warehouse.reopen()
     return warehouse.spark.sql(arguments.statement)
 
 
@@ -146,38 +198,53 @@ _OPTIONS = {
     "name": {"choices": QUERIES, "metavar": "NAME", "help": "one of the names that 'list' shows"},
     "statement": {"help": "for example: SELECT * FROM gold.mv_daily_sales"},
     "table": {"help": "layer and name, such as ledger.transactions"},
-    "job": {"choices": ["silver", "daily-sales", "product-units", "card-status", "changes"]},
+    "job": {"choices": "silver daily-sales sales-mart product-units card-status changes".split()},
     "--data": {"required": True, "help": "folder of <table>.parquet inputs"},
     "--landing": {"required": True, "help": "folder with a subfolder of CSV files per export"},
     "--single-line": {"action": "store_true", "help": "no value has a line break: split big files"},
     "--crlf": {"action": "store_true", "help": "lines end as on Windows"},
     "--warehouse": {"required": True, "help": "folder of the stored tables"},
     "--feed": {"required": True, "help": "CSV files of raw transactions, or Parquet ledger rows"},
-    "--as-of": {"type": datetime.fromisoformat, "help": "time to count back from (default: now)"},
+    "--as-of": {"type": datetime.fromisoformat, "help": "time that re-dating counts back from"},
     "--keep-dates": {"action": "store_true", "help": "do not re-date the transactions"},
     "--days": {"required": True, "nargs": 2, "type": date.fromisoformat, "help": "first and last"},
-    "--tax-rate": {"type": Decimal, "default": TAX_RATE, "help": "default: %(default)s"},
+    "--tax-rate": {"type": Decimal, "help": "new rate, such as 0.21 (default: the saved one)"},
+    "--period": {"choices": PERIODS, "default": DEFAULT_PERIOD, "help": "of a ledger partition"},
+    "--buckets": {"type": int, "default": DEFAULT_BUCKETS, "help": "of the cards and companies"},
+    "--target": {"help": "table for the daily totals, such as gold.mv_daily_sales"},
+    "--keep-versions": {"type": int, "default": 0, "help": "old versions that count as in use"},
+    "--country": {"default": report_pack.Request.country},
+    "--day": {"type": date.fromisoformat, "default": report_pack.Request.day},
+    "--vip-above": {"type": Decimal, "default": report_pack.Request.vip_above},
+    "--transaction-id": {"default": report_pack.Request.transaction_id},
     "--files-per-batch": {"type": int, "help": "most files in one batch (default: all waiting)"},
     "--every": {"help": "keep running, with a batch at an interval such as '1 minute'"},
 }
 
-_LOAD = "--landing --single-line --crlf --warehouse"
+_CSV = "--single-line --crlf"
+_LOAD = f"--landing {_CSV} --warehouse"
 _COMMANDS: dict[str, tuple[Callable[[Arguments], DataFrame | None], str]] = {
     "list": (list_queries, ""),
     "query": (run_query, "name --data"),
     "stage": (stage, "--data --landing"),
     "medallion": (build_medallion, _LOAD),
     "star": (load_star, _LOAD),
+    "sales-cube": (sales_cube, "--warehouse"),
+    "reconcile": (reconcile, "--warehouse"),
     "sales-mart": (sales_mart, f"{_LOAD} --as-of --keep-dates"),
-    "reload-days": (reload_days, f"{_LOAD} --days --tax-rate"),
+    "reload-days": (reload_days, f"{_LOAD} --days"),
     "line-items": (line_items, "--warehouse --tax-rate"),
-    "import-ledger": (import_ledger, "--data --warehouse"),
+    "reports": (publish_reports, "--warehouse --country --day --vip-above --transaction-id"),
+    "import-ledger": (import_ledger, "--data --warehouse --period --buckets"),
     "insert-batches": (insert_batches, "--feed --warehouse"),
     "merge-changes": (merge_changes, "--feed --warehouse"),
     "correct-ibans": (correct_ibans, "--feed --warehouse"),
+    "close-ledger": (close_ledger, "--data --warehouse"),
     "drop-card-numbers": (drop_card_numbers, "--warehouse"),
-    "stream": (stream, "job --feed --warehouse --files-per-batch --every"),
-    "compact": (compact, "table --warehouse"),
+    "stream": (stream, f"job --feed {_CSV} --warehouse --target --as-of --files-per-batch --every"),
+    "compact": (compact, "table --warehouse --keep-versions"),
+    "unused": (list_unused, "--warehouse --keep-versions"),
+    "objects": (list_objects, "--warehouse"),
     "sql": (run_sql, "statement --warehouse"),
 }
 
@@ -215,10 +282,12 @@ def _warehouse(arguments: Arguments) -> Warehouse:
     return Warehouse(build_session(arguments.master), arguments.warehouse, arguments.prefix)
 
 
+def _dialect(arguments: Arguments, separator: str = ",") -> CsvFormat:
+    return CsvFormat(separator, "\r\n" if arguments.crlf else "\n", not arguments.single_line)
+
+
 def _landing(arguments: Arguments) -> Landing:
-    line_end = "\r\n" if arguments.crlf else "\n"
-    dialect = CsvFormat(line_end=line_end, multiline=not arguments.single_line)
-    return Landing(build_session(arguments.master), arguments.landing, dialect)
+    return Landing(build_session(arguments.master), arguments.landing, _dialect(arguments))
 
 
 def _ledger(arguments: Arguments) -> Ledger:

@@ -2,10 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
 from decimal import Decimal
 
-from pyspark.sql import Column, SparkSession
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 TAX_RATE = Decimal("0.21")
@@ -17,18 +16,13 @@ def with_tax(price: Column, rate: Decimal = TAX_RATE) -> Column:
     return F.round(price * F.lit(1 + rate), 2).cast(_TAXED_PRICE)
 
 
-def create_tax_function(
-    spark: SparkSession, name: str, rate: Decimal = TAX_RATE
-) -> Callable[[Column], Column]:
-    """Store :func:`with_tax` in the catalog under a name, and return a way to call it.
+def tax_function_sql(name: str, rate: Decimal = TAX_RATE) -> str:
+    """The statement that stores :func:`with_tax` in the catalog under a name.
 
     It is a SQL function, so Spark inlines its body in the queries that use it.
     """
-    spark.sql(
-        f"""
+    return f"""
         CREATE OR REPLACE FUNCTION {name}(price DECIMAL(10,2)) RETURNS {_TAXED_PRICE}
         COMMENT 'The price including tax, rounded to cents'
         RETURN round(price * {1 + rate:f}BD, 2)
-        """
-    )
-    return lambda price: F.call_function(name, price)
+    """

@@ -6,14 +6,15 @@ Each change is all or nothing, and rewrites only the partitions that it touches.
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from functools import partial
 from typing import Any
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillroll.operators.combine import fits_broadcast
 from tillroll.sources.scratch import materialized
-from tillroll.sources.tables import Table
+from tillroll.sources.tables import Layout, Table
 
 REMOVED = "removed"
 
@@ -42,9 +43,12 @@ def update_from(table: Table, new_values: DataFrame, key: str) -> None:
     upsert(table, table.read().drop(*changed).join(new_values, key), key)
 
 
-def delete_where(table: Table, condition: Column) -> None:
-    """Remove the rows where the condition is true; those where it is null stay."""
-    matched = table.read().where(condition)
+def delete_where(table: Table, condition: Column, among: DataFrame | None = None) -> None:
+    """Remove the rows where the condition is true; those where it is null stay.
+
+    ``among`` is a part of the table that is known to hold all of them, so that only it is searched.
+    """
+    matched = (table.read() if among is None else among).where(condition)
     table.rewrite(matched, lambda rows: rows.where(~condition.eqNullSafe(True)), in_place=True)
 
 
@@ -63,19 +67,21 @@ def upsert(table: Table, rows: DataFrame, key: str) -> None:
 def merge(table: Table, outcomes: DataFrame, key: str) -> None:
     """Apply one outcome per key: the whole new row, or its removal if ``removed`` is true.
 
-    The outcomes are read several times, so they should be materialized. While their keys are small
-    enough to broadcast, no stored row is shuffled. A larger change is joined like any two tables.
+    The outcomes are read several times, so they should be materialized. The stored keys are looked
+    up once. While the outcomes' keys are small enough to broadcast, no stored row is shuffled;
+    beyond that, the rows of the touched partitions are shuffled once.
     """
-    keys = outcomes.select(key)
+    keys, added, layout = outcomes.select(key), surviving_rows(outcomes), table.layout
     is_small = fits_broadcast(keys)
     if is_small:
         keys = F.broadcast(keys)
-    table.rewrite(
-        touched=table.read().join(keys, key, "left_semi"),
-        change=lambda rows: rows.join(keys, key, "left_anti"),
-        added=surviving_rows(outcomes),
-        in_place=is_small,
-    )
+    found = table.scan().join(keys, key, "left_semi")
+    if is_small or layout is None:
+        table.rewrite(found, lambda rows: rows.join(keys, key, "left_anti"), added, in_place=True)
+        return
+    with materialized(found.select(key, F.col(layout.column).cast("string"))) as leaving:
+        change = partial(_without, leaving=leaving, key=key, layout=layout)
+        table.rewrite(leaving, change, added, in_place=True)
 
 
 def as_outcomes(rows: DataFrame, removed: bool = False) -> DataFrame:
@@ -96,3 +102,17 @@ def drop_column(table: Table, column: str) -> list[str]:
     if column in table.column_types:
         table.replace(table.read().drop(column), table.layout)
     return table.purge()
+
+
+def _without(rows: DataFrame, leaving: DataFrame, key: str, layout: Layout) -> DataFrame:
+    """An anti join whose shuffle, by ranges of partition and key, is also the one for writing."""
+    partition, row = F.col(layout.column).cast("string"), F.struct(*rows.columns).alias("row")
+    located = layout.assign(rows).select(key, partition, row)
+    leaves = F.bool_or(F.col("row").isNull()).over(Window.partitionBy(layout.column, key))
+    return (
+        located.unionByName(leaving, allowMissingColumns=True)
+        .repartitionByRange(layout.column, key)
+        .select("row", leaves.alias("leaves"))
+        .where("NOT leaves")
+        .select("row.*")
+    )

@@ -7,8 +7,9 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillroll.functions.numbers import or_zero
+from tillroll.functions.numbers import money_sum, or_zero
 from tillroll.operators.scans import parquet_column_bytes, per_file
+from tillroll.sources.tables import Table
 
 
 def column_scan(csv_table: DataFrame, parquet_table: DataFrame, column: str) -> DataFrame:
@@ -35,13 +36,15 @@ def column_scan(csv_table: DataFrame, parquet_table: DataFrame, column: str) ->
 def partition_scan(plain: DataFrame, fact: DataFrame, first_day: date) -> DataFrame:
     """The rows, files and bytes touched to get the transactions from a day on, in two layouts.
 
-    The plain table has to be read whole to find them. The fact opens only their ``sale_date``
-    partitions. ``saving_pct`` compares each layout's bytes with the plain table's.
+    Both are measured alike: a file is spared only if it lies in the folder of another day, and all
+    rows of all other files count. ``saving_pct`` compares the bytes with the plain table's.
     """
 
     def measure(layout: str, scan: DataFrame) -> DataFrame:
         files = per_file(scan, F.count_if(F.to_date("timestamp") >= first_day).alias("matches"))
-        return files.where(F.col("row_count") > 0).agg(
+        folder_day = F.regexp_extract("path", "/sale_date=([^/]+)/[^/]+$", 1)
+        opened = (folder_day == "") | (folder_day.try_cast("date") >= first_day)
+        return files.where(opened & (F.col("row_count") > 0)).agg(
             F.lit(layout).alias("layout"),
             or_zero(F.sum("matches")).alias("matching_rows"),
             or_zero(F.sum("row_count")).alias("scanned_rows"),
@@ -49,10 +52,50 @@ def partition_scan(plain: DataFrame, fact: DataFrame, first_day: date) -> DataFr
             or_zero(F.sum("bytes")).alias("scanned_bytes"),
         )
 
-    both = measure("plain", plain).union(
-        measure("partitioned", fact.where(F.col("sale_date") >= first_day))
-    )
+    return _with_saving(measure("plain", plain).union(measure("partitioned", fact)))
+
+
+def company_scan(plain: Table, fact: Table, company: str | None = None) -> DataFrame:
+    """The rows, files and bytes touched to get one company's transactions, in two layouts.
+
+    The company defaults to the busiest; if there is none, there are no rows. A file counts as
+    scanned if its least and greatest company enclose it. ``span_rows`` are the rows from its first
+    to its last in each file, which is what a reader that skips pages is left with.
+    """
+    seller = F.col("business_id")
+    if company is None:
+        sizes = plain.read().where(seller.isNotNull()).groupBy(seller).count()
+        company = sizes.agg(F.min_by(seller, F.struct(-F.col("count"), seller))).first()[0]
+    wanted = F.lit(company).cast("string")
+    place = F.when(seller == wanted, F.col("_place.row_index"))
+
+    def measure(layout: str, table: Table) -> DataFrame:
+        files = table.scan().groupBy("_place.path", "_place.bytes").agg(
+            F.count("*").alias("rows"),
+            F.count(place).alias("matches"),
+            F.sum(F.when(seller == wanted, F.col("amount"))).alias("amount"),
+            (F.max(place) - F.min(place) + 1).alias("span"),
+            wanted.between(F.min(seller), F.max(seller)).alias("opened"),
+        )
+        opened = F.col("opened").cast("int")
+        return files.agg(
+            F.lit(layout).alias("layout"),
+            wanted.alias("business_id"),
+            or_zero(F.sum("rows")).alias("total_rows"),
+            or_zero(F.sum("matches")).alias("matching_rows"),
+            money_sum("amount").alias("matching_total"),
+            or_zero(F.sum("span")).alias("span_rows"),
+            or_zero(F.sum(opened * F.col("rows"))).alias("scanned_rows"),
+            F.count_if("opened").alias("scanned_files"),
+            or_zero(F.sum(opened * F.col("bytes"))).alias("scanned_bytes"),
+        )
+
+    both = measure("plain", plain).union(measure("clustered", fact))
+    return _with_saving(both.where(seller.isNotNull()))
+
+
+def _with_saving(layouts: DataFrame) -> DataFrame:
     is_plain = F.col("layout") == "plain"
     plain_bytes = F.max(F.when(is_plain, F.col("scanned_bytes"))).over(Window.partitionBy())
     saving = F.try_divide(100 * (plain_bytes - F.col("scanned_bytes")), plain_bytes)
-    return both.withColumn("saving_pct", or_zero(F.round(saving, 2)))
+    return layouts.withColumn("saving_pct", or_zero(F.round(saving, 2)))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql.types import StructType
 
 from tillroll.schemas import EXPORTS, PRODUCTS, Export
 from tillroll.sources.csv_files import CsvFormat
@@ -15,18 +16,15 @@ LAYER = "bronze"
 
 def register(warehouse: Warehouse, landing: Landing, export: Export) -> DataFrame:
     """Make an export queryable where it lies, with its declared schema."""
-    options = landing.dialect_of(export).options
-    return warehouse.create_external_table(
-        LAYER, export.name, landing.path(export), export.schema, "csv", options
-    )
+    dialect = landing.dialect_of(export)
+    return _register(warehouse, export.name, landing.path(export), export.schema, dialect)
 
 
 def register_inferred(
     warehouse: Warehouse, name: str, path: str, dialect: CsvFormat = CsvFormat()
 ) -> DataFrame:
     """Make files that have no declared schema queryable where they lie. Reads them once."""
-    schema = infer_schema(warehouse.spark, path, dialect)
-    return warehouse.create_external_table(LAYER, name, path, schema, "csv", dialect.options)
+    return _register(warehouse, name, path, infer_schema(warehouse.spark, path, dialect), dialect)
 
 
 def import_files(warehouse: Warehouse, landing: Landing, export: Export) -> DataFrame:
@@ -49,3 +47,10 @@ def build(warehouse: Warehouse, landing: Landing) -> dict[str, DataFrame]:
         export.name: (import_files if export is PRODUCTS else register)(warehouse, landing, export)
         for export in EXPORTS
     }
+
+
+def _register(
+    warehouse: Warehouse, name: str, path: str, schema: StructType, dialect: CsvFormat
+) -> DataFrame:
+    dialect.warn_if_unsplittable(warehouse.spark, path)
+    return warehouse.create_external_table(LAYER, name, path, schema, "csv", dialect.options)

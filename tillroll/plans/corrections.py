@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.functions.text import same_text
-from tillroll.operators import changes
+from tillroll.operators import changes, constraints
 from tillroll.operators.sequences import first_row
 from tillroll.plans.ledger import TRANSACTION_COLUMNS, Ledger
 from tillroll.reports import companies
@@ -33,20 +33,30 @@ def final_outcomes(requests: DataFrame) -> DataFrame:
     return first_row(valid_requests(requests), "id", [F.desc("change_id")]).drop("change_id")
 
 
-def merge_requests(ledger: Ledger, requests: DataFrame) -> None:
-    """Apply inserts, updates and deletes all at once, without checking foreign keys."""
+def merge_requests(ledger: Ledger, requests: DataFrame, check_references: bool = True) -> None:
+    """Apply inserts, updates and deletes all at once, after :func:`check_accepted_keys`."""
     with materialized(final_outcomes(requests)) as outcomes:
+        if check_references:
+            check_accepted_keys(ledger, outcomes)
         ledger.merge(outcomes)
 
 
+def check_accepted_keys(ledger: Ledger, outcomes: DataFrame) -> None:
+    """Raise ``ConstraintViolation`` if a new row breaks one of the accepted foreign keys."""
+    accepted = ledger.foreign_keys.read().collect() if ledger.foreign_keys.exists() else []
+    parents = {key.child_column: ledger.parents[key.child_column] for key in accepted}
+    keys = {column: table.read().select("id") for column, table in parents.items()}
+    constraints.check_references(changes.surviving_rows(outcomes), keys)
+
+
 def delete_requested(ledger: Ledger, requests: DataFrame) -> None:
     """Carry out only the deletes among the requests."""
     merge_requests(ledger, requests.where(F.col("change_type") == "delete"))
 
 
 def delete_declines(ledger: Ledger, before: date) -> None:
-    """Remove the declined transactions from before a day. Later periods are not rewritten."""
-    ledger.delete_where((F.col("declined") == 1) & (F.to_date("timestamp") < before))
+    """Remove the declined transactions from before a day. Later periods are not even read."""
+    ledger.delete_before(before, F.col("declined") == 1)
 
 
 def delete_idle_companies(ledger: Ledger, transactions: DataFrame) -> None:
@@ -61,9 +71,14 @@ def respell_country(ledger: Ledger, country: str) -> None:
     changes.update_where(ledger.companies, variant, {"country": F.lit(country)})
 
 
+def usable_iban_corrections(corrections: DataFrame) -> DataFrame:
+    """The requests whose IBAN is neither missing nor overlong."""
+    return corrections.where(F.length("iban") <= CARDS.max_lengths["iban"])
+
+
 def correct_ibans(ledger: Ledger, corrections: DataFrame) -> None:
-    """Give each card the IBAN of its latest request, ignoring missing and overlong ones."""
-    usable = corrections.where(F.length("iban") <= CARDS.max_lengths["iban"])
+    """Give each card the IBAN of its latest usable request."""
+    usable = usable_iban_corrections(corrections)
     latest = first_row(usable, "card_id", [F.desc("requested_at"), F.desc("correction_id")])
     changes.update_from(ledger.cards, latest.select(F.col("card_id").alias("id"), "iban"), "id")
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from decimal import Decimal
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -11,7 +12,7 @@ from tillroll.functions import tax
 from tillroll.plans import silver
 from tillroll.reports import companies, products, sales
 from tillroll.sources.tables import Layout
-from tillroll.sources.warehouse import Warehouse
+from tillroll.sources.warehouse import Warehouse, reference
 
 LAYER = "gold"
 
@@ -23,7 +24,9 @@ MARKETING_KPIS = "v_marketing_kpis"
 SALES_MONITOR = "sales_monitor"
 TAX_FUNCTION = "calculate_tax"
 
-FACT_LAYOUT = Layout("sale_date", "sale_date", sort_by=["business_id"], dictionaries=False)
+FACT_LAYOUT = Layout(
+    "sale_date", "sale_date", sort_by=["business_id", "transaction_id"], dictionaries=False
+)
 
 
 def with_sale_date(clean_transactions: DataFrame) -> DataFrame:
@@ -32,9 +35,9 @@ def with_sale_date(clean_transactions: DataFrame) -> DataFrame:
 
 
 def build_fact(warehouse: Warehouse, clean_transactions: DataFrame) -> DataFrame:
-    """Store the transactions by ``sale_date``, each file ordered by company.
+    """Store the transactions by ``sale_date``, ordered by company across each day's files.
 
-    A filter on ``sale_date`` then skips whole days, and one on the company skips pages of a file.
+    A filter on ``sale_date`` then skips whole days, and one on the company most of a day's files.
     """
     return warehouse.table(LAYER, FACT).replace(with_sale_date(clean_transactions), FACT_LAYOUT)
 
@@ -49,7 +52,6 @@ def build_line_items(
     clean_transactions: DataFrame,
     clean_products: DataFrame,
     tax_rate: Decimal | None = tax.TAX_RATE,
-    layout: Layout | None = None,
 ) -> DataFrame:
     """Store one row per item sold, replacing the table whatever columns it had.
 
@@ -58,12 +60,20 @@ def build_line_items(
     """
     add_tax = None if tax_rate is None else create_tax_function(warehouse, tax_rate)
     lines = products.line_items(clean_transactions, clean_products, add_tax)
-    return warehouse.table(LAYER, LINE_ITEMS).replace(lines, layout)
+    return warehouse.table(LAYER, LINE_ITEMS).replace(lines)
 
 
 def create_tax_function(warehouse: Warehouse, rate: Decimal = tax.TAX_RATE) -> products.AddTax:
     """Store ``calculate_tax`` in the layer, and return a way to call it."""
-    return tax.create_tax_function(warehouse.spark, warehouse.name(LAYER, TAX_FUNCTION), rate)
+    warehouse.create_function(LAYER, TAX_FUNCTION, partial(tax.tax_function_sql, rate=rate))
+    return partial(F.call_function, warehouse.name(LAYER, TAX_FUNCTION))
+
+
+def current_tax_function(warehouse: Warehouse) -> products.AddTax:
+    """A way to call ``calculate_tax`` at its saved rate, or at the usual one if it is new."""
+    if not warehouse.restore(LAYER, TAX_FUNCTION):
+        return create_tax_function(warehouse)
+    return partial(F.call_function, warehouse.name(LAYER, TAX_FUNCTION))
 
 
 def build_product_ranking(
@@ -93,8 +103,8 @@ def create_marketing_kpis(
 ) -> DataFrame:
     """Create the view of client tiers over the silver transactions and companies."""
     query = companies.client_tiers_sql(
-        warehouse.name(silver.LAYER, "transactions_clean"),
-        warehouse.name(silver.LAYER, "companies_clean"),
+        reference(silver.LAYER, "transactions_clean"),
+        reference(silver.LAYER, "companies_clean"),
         premium_above,
     )
     return warehouse.create_view(LAYER, MARKETING_KPIS, query)

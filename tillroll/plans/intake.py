@@ -59,7 +59,7 @@ def validate_foreign_key(ledger: Ledger, transactions: DataFrame, column: str) -
     """Check the transactions' ``card_id`` or ``business_id`` against its parent table.
 
     Returns the values without a parent. Only if there are none is the key entered in
-    ``foreign_keys``, the list of those that the whole history meets.
+    ``foreign_keys``. From then on, merges that would break it are refused.
     """
     parent = ledger.parents[column]
     example = F.min("id").alias("first_transaction_id")
@@ -75,7 +75,11 @@ def validate_foreign_key(ledger: Ledger, transactions: DataFrame, column: str) -
 
 
 def insert(ledger: Ledger, transactions: DataFrame) -> None:
-    """Append transactions, or raise ``ConstraintViolation`` and append none of them."""
+    """Append transactions, or raise ``ConstraintViolation`` and append none of them.
+
+    Columns that the rows lack are null.
+    """
+    transactions = ledger.transactions.conform(transactions)
     check_insert(transactions, ledger.transactions.read(), "id", _parent_keys(ledger))
     ledger.append(transactions)
 
@@ -111,9 +115,9 @@ def insert_with_stand_ins(ledger: Ledger, requests: DataFrame) -> dict[str, Data
     """Append the inserts of new ids after :func:`add_stand_ins`, and return its result."""
     new = _first_inserts_of_new_ids(ledger, requests).select(*TRANSACTION_COLUMNS)
     with materialized(new) as transactions:
-        stand_ins = add_stand_ins(ledger, transactions)
+        added = add_stand_ins(ledger, transactions)
         insert(ledger, transactions)
-    return stand_ins
+    return added
 
 
 def add_stand_ins(ledger: Ledger, transactions: DataFrame) -> dict[str, DataFrame]:
@@ -133,13 +137,21 @@ def add_stand_ins(ledger: Ledger, transactions: DataFrame) -> dict[str, DataFram
     return dict(zip(STAND_INS, run_concurrently(ledger.warehouse.spark, steps)))
 
 
-def stand_in_usage(ledger: Ledger, stand_ins: dict[str, DataFrame]) -> DataFrame:
+def stand_ins(ledger: Ledger, column: str) -> DataFrame:
+    """The placeholders among the companies or cards that a transaction column points to."""
+    rows = ledger.parents[column].read()
+    for name in STAND_INS[column].keys() & rows.columns:
+        rows = rows.where(F.col(name) == STAND_INS[column][name])
+    return rows
+
+
+def stand_in_usage(ledger: Ledger, added: dict[str, DataFrame]) -> DataFrame:
     """Each stand-in, the value that marks it as one, and how many transactions point to it."""
     transactions = ledger.transactions.read()
 
     def usage(column: str, parent_table: str, marker: str) -> DataFrame:
         counts = transactions.groupBy(F.col(column).alias("id")).count()
-        return counts.join(stand_ins[column], "id").select(
+        return counts.join(added[column], "id").select(
             F.lit(parent_table).alias("parent_table"),
             F.col("id").alias("parent_id"),
             F.col(marker).alias("marker"),

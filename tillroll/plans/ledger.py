@@ -6,6 +6,7 @@ keeps the daily totals in step once they have been built.
 
 from __future__ import annotations
 
+from datetime import date
 from functools import partial
 
 from pyspark.sql import Column, DataFrame
@@ -13,22 +14,20 @@ from pyspark.sql import functions as F
 
 from tillroll import schemas
 from tillroll.operators import changes
-from tillroll.operators.combine import broadcast_if_small
 from tillroll.reports.cards import statuses
 from tillroll.reports.companies import mean_purchase_sql
 from tillroll.reports.products import basket_links
 from tillroll.reports.sales import daily_totals
 from tillroll.session import run_concurrently
-from tillroll.sources.scratch import materialized
-from tillroll.sources.tables import Layout, Table
-from tillroll.sources.warehouse import Warehouse
+from tillroll.sources.tables import Layout
+from tillroll.sources.warehouse import Warehouse, reference
 
 LAYER = "ledger"
 
 TRANSACTION_COLUMNS = schemas.LEDGER_TRANSACTIONS.names
 CARD_STATUS = schemas.columns(card_id=schemas.TEXT, status=schemas.TEXT)
-ROWS_PER_BUCKET = 5_000_000
-MAX_BUCKETS = 1024
+PERIODS = ("YEAR", "QUARTER", "MONTH", "WEEK")
+DEFAULT_PERIOD, DEFAULT_BUCKETS = "MONTH", 16
 
 
 class Ledger:
@@ -39,6 +38,7 @@ class Ledger:
         self.transactions = warehouse.table(LAYER, "transactions")
         self.companies = warehouse.table(LAYER, "companies")
         self.cards = warehouse.table(LAYER, "cards")
+        self.card_status = warehouse.table(LAYER, "card_status")
         self.daily_totals = warehouse.table(LAYER, "daily_totals")
         self.foreign_keys = warehouse.table(LAYER, "foreign_keys")
         self.parents = {"business_id": self.companies, "card_id": self.cards}
@@ -48,82 +48,78 @@ class Ledger:
         transactions: DataFrame | None = None,
         companies: DataFrame | None = None,
         cards: DataFrame | None = None,
+        period: str = DEFAULT_PERIOD,
+        buckets: int = DEFAULT_BUCKETS,
     ) -> None:
-        """Create or replace whichever of the three tables are given."""
-        steps = [
-            (self._store_transactions, transactions),
-            (partial(_store_by_bucket, self.companies), companies),
-            (partial(_store_by_bucket, self.cards), cards),
+        """Create or replace whichever of the three tables are given.
+
+        Transactions are partitioned by ``period``, one of :data:`PERIODS`, and the other two into
+        ``buckets`` by a hash of the id. A correction rewrites one such partition.
+        """
+        if period not in PERIODS or buckets < 1:
+            raise ValueError(f"Choose a period of {PERIODS} and at least one bucket")
+        by_period = Layout("period", f"trunc(to_date(timestamp), '{period}')", dictionaries=False)
+        by_bucket = Layout("bucket", f"pmod(xxhash64(id), {buckets})")
+        given = [
+            (self.transactions, transactions, by_period),
+            (self.companies, companies, by_bucket),
+            (self.cards, cards, by_bucket),
         ]
-        run_concurrently(
-            self.warehouse.spark, [partial(step, rows) for step, rows in steps if rows is not None]
-        )
+        steps = [partial(table.replace, rows, by) for table, rows, by in given if rows is not None]
+        run_concurrently(self.warehouse.spark, steps)
+        self._follow_with_totals()
+
+    def between(self, first: date | None = None, end: date | None = None) -> DataFrame:
+        """The transactions from one day up to but excluding another. Other periods stay closed."""
+        rows, day = self.transactions.scan(), F.to_date("timestamp")
+        if first is not None:
+            starts = [start for start in self.transactions.partitions if start <= str(first)]
+            opening = date.fromisoformat(max(starts, default=str(first)))
+            rows = rows.where((F.col("period") >= opening) & (day >= first))
+        if end is not None:
+            rows = rows.where((F.col("period") < end) & (day < end))
+        return rows.select(*self.transactions.column_types)
 
     def append(self, rows: DataFrame) -> DataFrame:
         """Add transactions with new ids, unchecked, and return them as stored."""
-        self._prepare_totals(changes.as_outcomes(rows))
-        return self.transactions.append(rows)
+        added = self.transactions.append(rows)
+        self._follow_with_totals()
+        return added
 
     def merge(self, outcomes: DataFrame) -> None:
-        """Apply materialized outcomes, one per id, to the transactions."""
-        self._prepare_totals(outcomes)
+        """Apply materialized outcomes, one per id and unchecked, to the transactions."""
         changes.merge(self.transactions, outcomes, "id")
-
-    def delete_where(self, condition: Column) -> None:
-        """Remove the transactions for which a condition is true."""
-        leaving = self.transactions.read().where(condition)
-        self._prepare_totals(changes.as_outcomes(leaving, removed=True))
-        changes.delete_where(self.transactions, condition)
-
-    def _store_transactions(self, rows: DataFrame) -> None:
-        stored = self.transactions.replace(rows, period_layout(rows.count()))
-        if self.daily_totals.exists():
-            build_daily_totals(self, stored)
-
-    def _prepare_totals(self, outcomes: DataFrame) -> None:
-        # Totals go first: once a row has moved, nothing tells a rerun which day it left.
+        self._follow_with_totals()
+
+    def delete_before(self, end: date, condition: Column) -> None:
+        """Remove the transactions from before a day for which a condition is true."""
+        doomed = condition & (F.to_date("timestamp") < end)
+        changes.delete_where(self.transactions, doomed, among=self.between(end=end))
+        self._follow_with_totals()
+
+    def refresh_totals(self) -> DataFrame:
+        """Build the number and total of transactions per day, or bring them up to date.
+
+        The totals record which files of each period they have counted, and only periods with other
+        files are counted again. They are therefore never ahead of the transactions, and if a job
+        stops between the two tables, the next change or refresh makes up for it.
+        """
+        transactions, totals = self.transactions, self.daily_totals
+        counted = totals.notes.get("counted") if totals.exists() else None
+        periods = transactions.partitions
+        if counted == periods:
+            return totals.read()
+        unchanged = transactions.unchanged_since(counted or {})
+        rows = daily_totals(transactions.scan().where(~transactions.in_partitions(unchanged)))
+        if unchanged:
+            days = totals.read().withColumn("timestamp", F.col("sale_date"))
+            kept = transactions.layout.assign(days).where(transactions.in_partitions(unchanged))
+            rows = rows.union(kept.select(*rows.columns))
+        return totals.replace(rows, notes={"counted": periods})
+
+    def _follow_with_totals(self) -> None:
         if self.daily_totals.exists():
-            refresh_daily_totals(self.daily_totals, self.transactions.read(), outcomes)
-
-
-def period_layout(row_count: int) -> Layout:
-    """Partition transactions by time, as finely as their number allows without tiny files.
-
-    Corrections mostly concern recent payments, so most periods are never rewritten.
-    """
-    period = "YEAR" if row_count < 10**8 else "MONTH" if row_count < 10**10 else "WEEK"
-    return Layout("period", f"trunc(to_date(timestamp), '{period}')", dictionaries=False)
-
-
-def bucket_layout(row_count: int) -> Layout | None:
-    """Partition a large table by a hash of its id, so that correcting a row rewrites one bucket."""
-    buckets = min(row_count // ROWS_PER_BUCKET, MAX_BUCKETS)
-    return Layout("bucket", f"pmod(xxhash64(id), {buckets})") if buckets > 1 else None
-
-
-def build_daily_totals(ledger: Ledger, transactions: DataFrame) -> DataFrame:
-    """Store the number and total of transactions per day."""
-    return ledger.daily_totals.replace(daily_totals(transactions))
-
-
-def refresh_daily_totals(totals: Table, transactions: DataFrame, outcomes: DataFrame) -> None:
-    """Recompute the stored totals of the days that changed rows leave or join.
-
-    Days are recomputed rather than adjusted by a difference, so repeating a refresh does no harm.
-    """
-    day, affected = F.to_date("timestamp"), F.col("affected_day")
-    changed, joining = broadcast_if_small(outcomes.select("id")), changes.surviving_rows(outcomes)
-    leaving = transactions.join(changed, "id", "left_semi")
-    moving = leaving.unionByName(joining, allowMissingColumns=True)
-    with materialized(moving.select(day.alias("affected_day")).distinct()) as days:
-        # The join picks the exact days. The range lets the reader skip the files of all others.
-        first, last = days.agg(F.min(affected), F.max(affected)).first()
-        nearby = transactions.where(day.between(first, last) | F.col("timestamp").isNull())
-        before = nearby.join(days, day.eqNullSafe(affected), "left_semi")
-        staying = before.join(changed, "id", "left_anti")
-        refreshed = daily_totals(staying.unionByName(joining, allowMissingColumns=True))
-        kept = totals.read().join(days, F.col("sale_date").eqNullSafe(affected), "left_anti")
-        totals.replace(kept.unionByName(refreshed))
+            self.refresh_totals()
 
 
 def build_card_status(warehouse: Warehouse, transactions: DataFrame) -> DataFrame:
@@ -140,9 +136,5 @@ def build_basket_links(warehouse: Warehouse, transactions: DataFrame) -> DataFra
 
 def create_marketing_view(warehouse: Warehouse) -> DataFrame:
     """Create the view of each seller's contact details and mean approved purchase."""
-    tables = warehouse.name(LAYER, "transactions"), warehouse.name(LAYER, "companies")
+    tables = reference(LAYER, "transactions"), reference(LAYER, "companies")
     return warehouse.create_view(LAYER, "marketing", mean_purchase_sql(*tables))
-
-
-def _store_by_bucket(table: Table, rows: DataFrame) -> None:
-    table.replace(rows, bucket_layout(rows.count()))

@@ -8,20 +8,21 @@ from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tillroll.functions.numbers import money_sum, or_zero
-from tillroll.functions.tax import TAX_RATE
 from tillroll.plans import gold, silver
 from tillroll.reports import products, sales
 from tillroll.schemas import TRANSACTIONS
 from tillroll.session import run_concurrently
 from tillroll.sources.inputs import RawTables
 from tillroll.sources.scratch import materialized
-from tillroll.sources.tables import Layout
+from tillroll.sources.tables import MAX_FOLDERS_PER_PARTITION, Layout, Table
 from tillroll.sources.warehouse import Warehouse
 
-# With fewer transactions, a day's line items would make a tiny file.
-MIN_ROWS_TO_PARTITION_LINES = 50_000_000
+LINES_LAYOUT = Layout("dates", "dates")
+
+_LAST_BATCH = "last_batch"
 
 
 def build(
@@ -46,19 +47,55 @@ def build(
     )
 
 
-def rebuild_line_items(warehouse: Warehouse, tax_rate: Decimal = TAX_RATE) -> DataFrame:
-    """The daily job: make the taxed line items anew from the stored fact and catalogue."""
-    fact = _stored(warehouse, gold.FACT)
-    layout = Layout("dates", "dates") if fact.count() >= MIN_ROWS_TO_PARTITION_LINES else None
-    return gold.build_line_items(warehouse, fact, _catalogue(warehouse), tax_rate, layout)
+def rebuild_line_items(warehouse: Warehouse, tax_rate: Decimal | None = None) -> DataFrame:
+    """The daily job: make the taxed line items anew, by day, from the stored fact and catalogue.
+
+    A ``tax_rate`` becomes the warehouse's rate; without one, the saved rate stays.
+    """
+    if tax_rate is not None:
+        gold.create_tax_function(warehouse, tax_rate)
+    fact, lines = (warehouse.table(gold.LAYER, name) for name in (gold.FACT, gold.LINE_ITEMS))
+    return lines.replace(_taxed_lines(warehouse, fact.read()), LINES_LAYOUT, fact.notes)
+
+
+def create_missing(warehouse: Warehouse, clean_schema: StructType, totals: Table) -> None:
+    """Start an empty mart, or complete one that has a fact but no line items or ``totals``."""
+    fact = warehouse.table(gold.LAYER, gold.FACT)
+    fact.create(StructType(list(clean_schema)).add("sale_date", "date"), gold.FACT_LAYOUT)
+    if not warehouse.table(gold.LAYER, gold.LINE_ITEMS).exists():
+        rebuild_line_items(warehouse)
+    if not totals.exists():
+        totals.replace(sales.daily_totals(fact.read()), notes=fact.notes)
+
+
+def add_batch(
+    warehouse: Warehouse, clean_transactions: DataFrame, totals: Table, batch: str
+) -> None:
+    """Add transactions to the fact, the line items and ``totals``, at a cost that follows them.
+
+    Each table saves the name of its last batch together with the rows. Offering a batch again
+    after a stop therefore adds it to just the tables that lack it.
+    """
+    fact, lines = (warehouse.table(gold.LAYER, name) for name in (gold.FACT, gold.LINE_ITEMS))
+    mark = {_LAST_BATCH: batch}
+
+    def append(table: Table, rows: DataFrame) -> None:
+        table.append(rows, mark)
+        table.compact(MAX_FOLDERS_PER_PARTITION)
+
+    with materialized(gold.with_sale_date(clean_transactions), warehouse.spark) as rows:
+        combined = sales.combined_totals(totals.read(), sales.daily_totals(rows))
+        steps = {
+            fact: partial(append, fact, rows),
+            lines: partial(append, lines, _taxed_lines(warehouse, rows)),
+            totals: partial(totals.replace, combined, notes=mark),
+        }
+        behind = [step for table, step in steps.items() if table.notes.get(_LAST_BATCH) != batch]
+        run_concurrently(warehouse.spark, behind)
 
 
 def reload_days(
-    warehouse: Warehouse,
-    clean_transactions: DataFrame,
-    first_day: date,
-    last_day: date,
-    tax_rate: Decimal = TAX_RATE,
+    warehouse: Warehouse, clean_transactions: DataFrame, first_day: date, last_day: date
 ) -> None:
     """Replace a period of a built mart by the given transactions, leaving all other days alone.
 
@@ -76,16 +113,18 @@ def reload_days(
     with materialized(gold.with_sale_date(clean_transactions)) as fact:
         if strays := fact.where(~in_period("sale_date")).count():
             raise ValueError(f"Transactions not dated {first_day} to {last_day}: {strays}")
-        add_tax = gold.create_tax_function(warehouse, tax_rate)
-        lines = products.line_items(fact, _catalogue(warehouse), add_tax)
         replace_period(gold.FACT, "sale_date", fact)
         replace_period(gold.DAILY_SALES, "sale_date", sales.daily_totals(fact))
-        replace_period(gold.LINE_ITEMS, "dates", lines)
+        replace_period(gold.LINE_ITEMS, "dates", _taxed_lines(warehouse, fact))
 
 
 def daily_figures(warehouse: Warehouse) -> DataFrame:
     """Each day's figures from the three stored tables side by side, to check them by."""
-    fact_days = _stored(warehouse, gold.FACT).groupBy("sale_date").count()
+    fact_days = (
+        _stored(warehouse, gold.FACT)
+        .groupBy("sale_date")
+        .agg(F.count("*").alias("count"), money_sum("amount").alias("fact_total"))
+    )
     totals = _stored(warehouse, gold.DAILY_SALES).withColumnRenamed("sale_date", "total_date")
     line_days = (
         _stored(warehouse, gold.LINE_ITEMS)
@@ -99,6 +138,7 @@ def daily_figures(warehouse: Warehouse) -> DataFrame:
         .select(
             "sale_date",
             F.col("count").alias("transaction_count"),
+            "fact_total",
             "total_sold",
             or_zero(F.col("lines")).alias("line_count"),
             or_zero(F.col("taxed")).alias("total_tax_inc"),
@@ -110,5 +150,6 @@ def _stored(warehouse: Warehouse, name: str) -> DataFrame:
     return warehouse.table(gold.LAYER, name).read()
 
 
-def _catalogue(warehouse: Warehouse) -> DataFrame:
-    return warehouse.table(silver.LAYER, "products_clean").read()
+def _taxed_lines(warehouse: Warehouse, fact: DataFrame) -> DataFrame:
+    catalogue = warehouse.table(silver.LAYER, "products_clean").read()
+    return products.line_items(fact, catalogue, gold.current_tax_function(warehouse))

@@ -13,19 +13,23 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.functions.tax import create_tax_function
 from tillroll.operators import profiles
 from tillroll.plans import (
     audits,
     bronze,
+    closing,
     corrections,
     gold,
+    iban_history,
     intake,
+    inventory,
     ledger,
     mart,
     medallion,
+    report_pack,
     silver,
     star,
+    star_reports,
 )
 from tillroll.plans.ledger import Ledger
 from tillroll.reports import extracts, products, sales
@@ -43,8 +47,10 @@ from tillroll.schemas import (
 from tillroll.session import run_concurrently
 from tillroll.sources.inference import kind_of
 from tillroll.sources.inputs import Dataset
-from tillroll.sources.scratch import materialized
+from tillroll.sources.tables import Table
 from tillroll.sources.warehouse import Warehouse
+from tillroll.streaming import jobs
+from tillroll.streaming.feeds import Feed
 
 # The moment that re-dated jobs count back from, fixed so that their results can be compared.
 AS_OF = datetime(2025, 1, 15, 7)
@@ -156,10 +162,13 @@ def recent_transactions(spark: SparkSession, data_dir: str, as_of: datetime = AS
 
 def partition_scan_audit(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
     """Measure what reading the last 30 days touches in a plain and in a partitioned table."""
-    warehouse = Warehouse.scratch(spark)
-    plain = silver.build_recent(warehouse, _clean_transactions(spark, data_dir), as_of)
-    fact = gold.build_fact(warehouse, plain)
-    return audits.partition_scan(plain, fact, extracts.first_recent_day(as_of))
+    plain, fact = _plain_and_fact(spark, data_dir, as_of)
+    return audits.partition_scan(plain.read(), fact.read(), extracts.first_recent_day(as_of))
+
+
+def company_scan_audit(spark: SparkSession, data_dir: str, company: str | None = None) -> DataFrame:
+    """Measure what reading one company touches in a plain and in a company-ordered table."""
+    return audits.company_scan(*_plain_and_fact(spark, data_dir, AS_OF), company)
 
 
 def gold_daily_sales(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -210,8 +219,9 @@ def line_items_daily_rebuild(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def product_value_with_tax(spark: SparkSession, data_dir: str) -> DataFrame:
     """Value each product's units at its taxed price, calling the stored function from SQL."""
-    function = Warehouse.scratch(spark).name(gold.LAYER, gold.TAX_FUNCTION)
-    create_tax_function(spark, function)
+    warehouse = Warehouse.scratch(spark)
+    gold.create_tax_function(warehouse)
+    function = warehouse.name(gold.LAYER, gold.TAX_FUNCTION)
     value = f"CAST(total_sold * {function}(price) AS DECIMAL(20,2)) AS taxed_value"
     return products.ranking(*_sales_inputs(spark, data_dir)).selectExpr("*", value)
 
@@ -236,7 +246,32 @@ def sales_mart_build(
     """Build the fact, the daily totals and the taxed line items, and reconcile them by day."""
     warehouse = Warehouse.scratch(spark)
     mart.build(warehouse, Dataset(spark, data_dir), as_of)
-    return mart.daily_figures(warehouse)
+    return mart.daily_figures(warehouse).drop("fact_total")
+
+
+def mart_report_pack(
+    spark: SparkSession, data_dir: str, request: report_pack.Request = report_pack.Request()
+) -> DataFrame:
+    """Build the silver tables and the mart, and publish seven analyst reports from them."""
+    data, warehouse = Dataset(spark, data_dir), Warehouse.scratch(spark)
+    others = ["transactions_clean", "companies_clean", "users_combined"]
+    builds = [
+        partial(mart.build, warehouse, data, AS_OF),
+        partial(silver.build, warehouse, data, others),
+    ]
+    run_concurrently(spark, builds)
+    return report_pack.digest(report_pack.publish(warehouse, request))
+
+
+def warehouse_reopen(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fill a warehouse, open it again from its location alone, and query each object by name."""
+    landing, first = Dataset(spark, data_dir).stage(*EXPORTS), Warehouse.scratch(spark)
+    feed = Feed(landing.path(TRANSACTIONS), TRANSACTIONS.schema, landing.dialect_of(TRANSACTIONS))
+    medallion.build(first, landing)
+    mart.build(first, landing, AS_OF)
+    jobs.silver_transactions(first, feed).catch_up()
+    later = Warehouse.scratch(spark, first.root.path)
+    return inventory.control_totals(later, later.reopen())
 
 
 # Star schema
@@ -269,6 +304,26 @@ def star_load_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     return _load_star(spark, data_dir, _PAYMENT_EXPORTS, star.PAYMENT_TABLES)
 
 
+def star_load_products(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the product file into a keyed table, keeping prices and warehouse ids as text."""
+    return _load_star(spark, data_dir, [PRODUCTS], [star.PRODUCTS])
+
+
+def star_sales_cube(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store approved sales and buyers by year and both countries, with every subtotal."""
+    warehouse = Warehouse.scratch(spark)
+    star.load(warehouse, Dataset(spark, data_dir).stage(*_PAYMENT_EXPORTS))
+    return star_reports.build_sales_cube(warehouse)
+
+
+def revenue_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Explain, day by day, why the silver total differs from the star's approved revenue."""
+    landing, warehouse = Dataset(spark, data_dir).stage(*_PAYMENT_EXPORTS), Warehouse.scratch(spark)
+    clean = partial(silver.build_table, warehouse, landing, "transactions_clean")
+    run_concurrently(spark, [partial(star.load, warehouse, landing), clean])
+    return star_reports.reconcile_revenue(warehouse)
+
+
 # Ledger
 
 
@@ -357,14 +412,25 @@ def transaction_changes_merge(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def daily_sales_after_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the ledger's daily totals, then refresh the days that the change feed affects."""
-    data, copy = _ledger_copy(spark, data_dir)
-    transactions = data["ledger_transactions"]
-    ledger.build_daily_totals(copy, transactions)
-    with materialized(corrections.final_outcomes(data["transaction_changes"])) as outcomes:
-        ledger.refresh_daily_totals(copy.daily_totals, transactions, outcomes)
+    data, copy = _ledger_copy(spark, data_dir, "transactions")
+    copy.refresh_totals()
+    corrections.merge_requests(copy, data["transaction_changes"])
     return copy.daily_totals.read()
 
 
+def ledger_close(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Apply both change feeds, add stand-ins, refresh what derives, and account for the changes."""
+    data, copy = _ledger_copy(spark, data_dir, *_LEDGER_TABLES)
+    return closing.close(copy, data["transaction_changes"], data["iban_corrections"])
+
+
+def card_iban_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store each card's IBANs over time, and total the payments that each of them carried."""
+    data, warehouse = Dataset(spark, data_dir), Warehouse.scratch(spark)
+    history = iban_history.build(warehouse, data["ledger_cards"], data["iban_corrections"])
+    return iban_history.with_payments(history, data["ledger_transactions"])
+
+
 def card_status_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store each card's status: inactive if its last three transactions were all declined."""
     transactions = Dataset(spark, data_dir)["ledger_transactions"]
@@ -392,6 +458,13 @@ def _external_and_native(spark: SparkSession, data_dir: str) -> tuple[DataFrame,
     return external, bronze.copy_to_native(warehouse, TRANSACTIONS.name)
 
 
+def _plain_and_fact(spark: SparkSession, data_dir: str, as_of: datetime) -> tuple[Table, Table]:
+    warehouse = Warehouse.scratch(spark)
+    recent = silver.build_recent(warehouse, _clean_transactions(spark, data_dir), as_of)
+    gold.build_fact(warehouse, recent)
+    return warehouse.table(silver.LAYER, silver.RECENT), warehouse.table(gold.LAYER, gold.FACT)
+
+
 def _clean_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     return silver.clean_transactions(Dataset(spark, data_dir)[TRANSACTIONS.name])
 

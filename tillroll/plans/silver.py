@@ -33,6 +33,7 @@ from tillroll.sources.inputs import RawTables
 from tillroll.sources.warehouse import Warehouse
 
 LAYER = "silver"
+RECENT = "transactions_recent"
 
 
 def clean_transactions(raw: DataFrame) -> DataFrame:
@@ -127,4 +128,4 @@ def build_recent(
     warehouse: Warehouse, clean: DataFrame, as_of: datetime | None = None
 ) -> DataFrame:
     """Create or replace the table of re-dated transactions, and return its stored rows."""
-    return warehouse.table(LAYER, "transactions_recent").replace(redate(clean, as_of))
+    return warehouse.table(LAYER, RECENT).replace(redate(clean, as_of))

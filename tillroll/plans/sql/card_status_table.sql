@@ -1,6 +1 @@
-SELECT card_id, if(flags[1:3] IS NOT DISTINCT FROM [1, 1, 1], 'INACTIVA', 'ACTIVA') AS status
-FROM (
-    SELECT card_id, list(declined ORDER BY "timestamp" DESC NULLS LAST, id DESC) AS flags
-    FROM ledger_transactions
-    GROUP BY card_id
-)
+SELECT * FROM ${card_statuses(ledger_transactions)}

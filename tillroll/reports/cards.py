@@ -36,6 +36,31 @@ def statuses(transactions: DataFrame, n: int = DECLINES_TO_DEACTIVATE) -> DataFr
     return attempts.groupBy("card_id").agg(status_of_attempts(n).alias("status"))
 
 
+def attempt_lists(transactions: DataFrame) -> DataFrame:
+    """One row per card, with its :func:`latest_attempts` in the array ``attempts``."""
+    attempts = F.collect_list(F.struct("timestamp", "id", "declined")).alias("attempts")
+    return latest_attempts(transactions).groupBy("card_id").agg(attempts)
+
+
+def current_status_sql(lists: str, n: int = DECLINES_TO_DEACTIVATE) -> str:
+    """SQL for each card's status from a table of :func:`attempt_lists`; repeats count once."""
+    return f"""
+        SELECT
+            card_id,
+            if(attempts.declined <=> array_repeat(1, {n}), '{INACTIVE}', '{ACTIVE}') AS status,
+            attempts[0].id AS last_transaction_id,
+            attempts
+        FROM (
+            SELECT
+                card_id,
+                slice(sort_array(array_distinct(flatten(collect_list(attempts))), false), 1, {n})
+                    AS attempts
+            FROM {lists}
+            GROUP BY card_id
+        )
+    """
+
+
 def active_count(card_statuses: DataFrame) -> DataFrame:
     """The number of active cards."""
     return card_statuses.where(F.col("status") == ACTIVE).agg(F.count("card_id").alias("activas"))

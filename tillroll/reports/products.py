@@ -59,13 +59,13 @@ def best_first(product_ranking: DataFrame) -> DataFrame:
 
 def top_names(clean_transactions: DataFrame, clean_products: DataFrame, k: int = 5) -> DataFrame:
     """The ``k`` product names with the most line items; ids that share a name add up."""
-    return (
-        clean_products.join(units_by_id(clean_transactions), "product_id")
-        .groupBy(F.col("name").alias("product_name"))
-        .agg(F.sum("units").alias("cant_vendes"))
-        .orderBy(F.desc("cant_vendes"), "product_name")
-        .limit(k)
-    )
+    sold = clean_products.join(units_by_id(clean_transactions), "product_id")
+    return _top_by_units(sold.withColumnRenamed("name", "product_name"), k)
+
+
+def top_names_of_lines(lines: DataFrame, k: int = 5) -> DataFrame:
+    """Like :func:`top_names`, from stored line items."""
+    return _top_by_units(lines.withColumn("units", F.lit(1)), k)
 
 
 def basket_links(transactions: DataFrame) -> DataFrame:
@@ -113,6 +113,11 @@ def ticket_lines(
     return line_items(ticket, clean_products)
 
 
+def stored_ticket_lines(lines: DataFrame, transaction_id: str) -> DataFrame:
+    """Like :func:`ticket_lines`, from stored line items."""
+    return lines.where(F.col("transaction_id") == transaction_id).drop("product_price_tax_inc")
+
+
 def price_mismatches(transactions: DataFrame, clean_products: DataFrame) -> DataFrame:
     """Approved transactions whose amount is not the sum of their basket's list prices.
 
@@ -170,6 +175,11 @@ def monthly_sales(
     )
 
 
+def _top_by_units(sold: DataFrame, k: int) -> DataFrame:
+    totals = sold.groupBy("product_name").agg(F.sum("units").alias("cant_vendes"))
+    return totals.orderBy(F.desc("cant_vendes"), "product_name").limit(k)
+
+
 def _monthly_tickets(tickets: DataFrame, listed: DataFrame) -> DataFrame:
     """Count and total the tickets that name a listed product, without shuffling a row per ticket.
 

@@ -22,6 +22,18 @@ def daily_totals(transactions: DataFrame) -> DataFrame:
     )
 
 
+def combined_totals(totals: DataFrame, more: DataFrame) -> DataFrame:
+    """The daily totals of two sets of transactions together."""
+    return (
+        totals.unionByName(more)
+        .groupBy("sale_date")
+        .agg(
+            F.sum("transaction_count").alias("transaction_count"),
+            money_sum("total_sold").alias("total_sold"),
+        )
+    )
+
+
 def newest_first(totals: DataFrame) -> DataFrame:
     """Daily totals as a report, with the null day last."""
     return totals.select("sale_date", "total_sold").orderBy(F.desc("sale_date"))

@@ -6,13 +6,19 @@ the same thing in a file, and are read as null.
 
 from __future__ import annotations
 
+import logging
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.types import StructType
 
+from tillroll.sources.folders import Folder
+
+log = logging.getLogger(__name__)
+
 # A file whose values may hold line breaks is read by one task, so files are kept small.
 ROWS_PER_FILE = 1_000_000
+LARGE_FILE_BYTES = 2**30
 
 
 @dataclass(frozen=True)
@@ -42,11 +48,18 @@ class CsvFormat:
             "ignoreTrailingWhiteSpace": "false",
         }
 
+    def warn_if_unsplittable(self, spark: SparkSession, path: str) -> None:
+        """Log a warning if this dialect leaves a large file at a path to a single task."""
+        if self.multiline and (size := Folder(spark, path).largest_file(LARGE_FILE_BYTES)):
+            advice = "turn multiline off (--single-line) if no value holds a line break"
+            log.warning("One task will read a file of %d MB in %s; %s", size >> 20, path, advice)
+
 
 def read_csv(
     spark: SparkSession, path: str, schema: StructType, dialect: CsvFormat = CsvFormat()
 ) -> DataFrame:
     """Read a file or folder by column position. A value that does not fit its type is null."""
+    dialect.warn_if_unsplittable(spark, path)
     return spark.read.schema(schema).options(**dialect.options).csv(path)
 
 

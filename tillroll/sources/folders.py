@@ -77,12 +77,30 @@ class Folder:
         if self._files.exists(target) or not self._files.rename(draft, target):
             raise FileExistsError(f"{self.path}/{name} was written by another job")
 
+    def largest_file(self, at_least: int) -> int:
+        """The size of the largest file here; 0 if they are all smaller than ``at_least``."""
+        entries = self._files.globStatus(self._hadoop_path) or []
+        sizes = [0]
+        for path in (entry.getPath() for entry in entries):
+            if self._files.getContentSummary(path).getLength() >= at_least:
+                sizes += [file.getLen() for file in self._files.listStatus(path)]
+        return max(sizes) if max(sizes) >= at_least else 0
+
     def remove(self) -> None:
         """Remove a folder that this process made."""
         self._require_own()
         self._files.delete(self._hadoop_path, True)
         _made_by_this_process.discard(self.path)
 
+    def prune(self, names: Collection[str]) -> list[str]:
+        """Remove some subfolders if this process made the folder; otherwise return their paths."""
+        present = [self / name for name in self.names() if name in names]
+        if not self.is_own:
+            return [folder.path for folder in present]
+        for folder in present:
+            self._files.delete(folder._hadoop_path, True)
+        return []
+
     def purge(self, purpose: str, keep: Collection[str]) -> list[str]:
         """Remove this process's other subfolders of a purpose, and return those of other runs."""
         left = []

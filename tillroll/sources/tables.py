@@ -8,19 +8,19 @@ see the table before or after a change, never between. A table has one writer at
 
 from __future__ import annotations
 
-import json
 import logging
-from collections import Counter
-from collections.abc import Callable, Collection, Sequence
+from collections.abc import Callable, Collection, Mapping, Sequence
 from dataclasses import asdict, dataclass, field, replace
 from functools import reduce
+from typing import Any
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tillroll.sources.folders import Folder
 from tillroll.sources.parquet_files import parquet_writer
+from tillroll.sources.versions import Versions
 
 log = logging.getLogger(__name__)
 
@@ -29,6 +29,11 @@ MAX_FOLDERS_PER_PARTITION = 16
 _DATA = "data"
 _DEFINITIONS = "_definitions"
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+_PLACE = "struct(_metadata.file_path AS path, _metadata.file_size AS bytes, _metadata.row_index)"
+_PLACE_TYPE = "struct<path:string,bytes:bigint,row_index:bigint>"
+
+Notes = Mapping[str, Any]
+Partitions = Mapping[str, Sequence[str]]
 
 
 @dataclass(frozen=True)
@@ -36,8 +41,10 @@ class Layout:
     """How a table is split into partitions and ordered within their files.
 
     ``expression`` is SQL that gives a row's partition as a date or an integer. ``column`` names
-    the partition folders, and is a column of the table only if the rows already have it. Turn
-    ``dictionaries`` off if no column repeats its values much within a partition.
+    the partition folders, and is a column of the table only if the rows already have it. With
+    ``sort_by``, the files of one write hold consecutive ranges of those columns; end with a nearly
+    unique one, so that a frequent value can span files. Turn ``dictionaries`` off if no column
+    repeats its values much within a partition.
     """
 
     column: str
@@ -45,6 +52,10 @@ class Layout:
     sort_by: Sequence[str] = ()
     dictionaries: bool = True
 
+    def assign(self, rows: DataFrame) -> DataFrame:
+        """The rows with their partition column."""
+        return rows.withColumn(self.column, F.expr(self.expression))
+
 
 @dataclass(frozen=True)
 class _Write:
@@ -65,17 +76,23 @@ class _Definition:
     types: dict[str, str]
     layout: Layout | None
     writes: list[_Write] = field(default_factory=list)
+    notes: Notes = field(default_factory=dict)
+
+    def partitions(self) -> Partitions:
+        folders: dict[str, list[str]] = {}
+        for write in self.writes:
+            for value in write.live if self.layout else [_NULL_PARTITION]:
+                folders.setdefault(value, []).append(write.folder)
+        return folders
 
-    def scattered(self) -> set[str]:
-        """The partitions that small additions have spread over too many folders."""
-        folders = Counter(value for write in self.writes for value in write.live)
-        return {value for value, count in folders.items() if count >= MAX_FOLDERS_PER_PARTITION}
+    def scattered(self, min_folders: int) -> set[str]:
+        """The partitions that additions have spread over so many folders or more."""
+        return {value for value, found in self.partitions().items() if len(found) >= min_folders}
 
     @classmethod
-    def from_json(cls, text: str) -> _Definition:
-        saved = json.loads(text)
+    def from_saved(cls, saved: dict[str, Any]) -> _Definition:
         layout = saved["layout"] and Layout(**saved["layout"])
-        return cls(saved["version"], saved["types"], layout, [_Write(**w) for w in saved["writes"]])
+        return cls(**saved | {"layout": layout, "writes": [_Write(**w) for w in saved["writes"]]})
 
 
 class Table:
@@ -85,6 +102,7 @@ class Table:
         self.spark = folder.spark
         self.name = name
         self.folder = folder
+        self._versions = Versions(folder / _DEFINITIONS)
 
     def exists(self) -> bool:
         return self._saved() is not None
@@ -98,25 +116,59 @@ class Table:
     def layout(self) -> Layout | None:
         return self._current().layout
 
+    @property
+    def notes(self) -> Notes:
+        """What a job saved in the same step as the rows, such as how far it has come."""
+        return self._current().notes
+
+    @property
+    def partitions(self) -> Partitions:
+        """The folders that hold each partition. A table without a layout is a single partition."""
+        return self._current().partitions()
+
+    def unchanged_since(self, earlier: Partitions) -> list[str]:
+        """The partitions that still have the folders of an earlier value of :attr:`partitions`."""
+        return [value for value, found in self.partitions.items() if earlier.get(value) == found]
+
+    def in_partitions(self, values: Collection[str]) -> Column:
+        """A condition on :meth:`scan` that picks partitions without opening any other."""
+        column = self.layout.column if self.layout else "NULL"
+        return F.expr(f"{_folder_value(column)} IN ({_listing(values)})" if values else "false")
+
     def read(self) -> DataFrame:
         """The rows that the table holds now."""
         return self._read(self._current())
 
+    def scan(self) -> DataFrame:
+        """Like :meth:`read`, with the partition column and with each row's ``_place``.
+
+        That is the ``path`` and ``bytes`` of its file, and its ``row_index`` there.
+        """
+        return self._read(self._current(), placed=True)
+
     def create(self, schema: StructType, layout: Layout | None = None) -> None:
         """Create the table empty, unless it exists."""
         if not self.exists():
             self._publish(_Definition(0, _types_of(schema), layout), [])
 
-    def replace(self, rows: DataFrame, layout: Layout | None = None) -> DataFrame:
-        """Create the table or replace its rows, columns and layout. Returns the stored rows."""
+    def conform(self, rows: DataFrame) -> DataFrame:
+        """Rows with the table's columns and types. Those they lack are null; others are refused."""
+        return _conform(rows, self.column_types)
+
+    def replace(
+        self, rows: DataFrame, layout: Layout | None = None, notes: Notes | None = None
+    ) -> DataFrame:
+        """Create the table or replace its rows, columns, layout and notes. Returns the rows."""
         saved = self._saved()
-        definition = _Definition(saved.version if saved else 0, _types_of(rows.schema), layout)
+        version = saved.version if saved else 0
+        definition = _Definition(version, _types_of(rows.schema), layout, notes=notes or {})
         written = self._write(_partitioned(rows, layout), layout)
         return self._read(self._publish(definition, written))
 
-    def append(self, rows: DataFrame) -> DataFrame:
-        """Add all of the rows or none; columns they lack are null. Returns them as stored."""
+    def append(self, rows: DataFrame, notes: Notes | None = None) -> DataFrame:
+        """Add all of the rows and notes, or none. Returns the rows as stored."""
         definition = self._current()
+        definition = replace(definition, notes={**definition.notes, **(notes or {})})
         rows = _partitioned(_conform(rows, definition.types), definition.layout)
         added = self._write(rows, definition.layout)
         self._publish(definition, definition.writes + added)
@@ -132,45 +184,54 @@ class Table:
         """Replace the partitions that any row of ``touched`` belongs in by ``change`` of them.
 
         The files of all other partitions are kept, so the cost follows the reach of the change
-        rather than the size of the table. A table without a layout is a single partition.
+        rather than the size of the table.
 
-        ``added`` rows join the table in the same step. ``in_place`` says that ``change`` does not
-        shuffle, so its rows are still grouped by partition and can be written as they are read.
+        ``added`` rows join the table in the same step. ``in_place`` says that ``change`` leaves
+        its rows grouped by partition, so that they need no shuffle before they are written.
         """
-        definition = self._current()
-        partitions, kept = None, []
+        definition, partitions = self._current(), {_NULL_PARTITION}
         if definition.layout:
-            partitions = _partitions_of(touched, definition.layout) | definition.scattered()
-            if not partitions and added is None:
-                return
-            remaining = (write.without(partitions) for write in definition.writes)
-            kept = [write for write in remaining if write.live]
-        changed = _conform(change(self._read(definition, partitions)), definition.types)
-        rows = _partitioned(changed, definition.layout, regroup=not in_place)
-        if added is not None:
-            rows = rows.union(_partitioned(_conform(added, definition.types), definition.layout))
-        self._publish(definition, kept + self._write(rows, definition.layout))
-
-    def compact(self) -> None:
-        """Gather the folders left by many appends and corrections into one."""
-        self.replace(self.read(), self.layout)
+            partitions = _partitions_of(touched, definition.layout)
+            partitions |= definition.scattered(MAX_FOLDERS_PER_PARTITION)
+        if partitions or added is not None:
+            changed = _conform(change(self._read(definition, partitions)), definition.types)
+            rows = _partitioned(changed, definition.layout, regroup=not in_place)
+            if added is not None:
+                added = _conform(added, definition.types)
+                rows = rows.union(_partitioned(added, definition.layout))
+            self._exchange(definition, partitions, rows)
+
+    def compact(self, min_folders: int = 2) -> None:
+        """Write again, in their layout, the partitions that lie in ``min_folders`` or more."""
+        definition = self._current()
+        if partitions := definition.scattered(min_folders):
+            rows = _partitioned(self._read(definition, partitions), definition.layout)
+            self._exchange(definition, partitions, rows)
 
-    def purge(self) -> list[str]:
-        """Remove the superseded folders that this run wrote.
+    def purge(self, keep_versions: int = 0) -> list[str]:
+        """Remove what this run wrote, unless the table or its last ``keep_versions`` still use it.
 
-        Those of earlier runs may still have readers, so they are only returned, for the storage's
-        retention rule to remove.
+        Such folders of earlier runs are never removed. They are returned, for the storage's
+        retention rule or its owner to deal with.
         """
-        return self.folder.purge(_DATA, keep={write.folder for write in self._current().writes})
+        current = self._current()
+        older = range(max(current.version - keep_versions, 1), current.version)
+        kept = [*(_Definition.from_saved(self._versions.read(n)) for n in older), current]
+        # A folder only loses partitions, so its oldest kept entry says what may go from it.
+        writes = {write.folder: write for version in reversed(kept) for write in version.writes}
+        left = self.folder.purge(_DATA, keep=writes)
+        for write in (write for write in writes.values() if write.retired):
+            folder, retired = self.folder / write.folder, set(write.retired)
+            left += folder.prune({n for n in folder.names() if n.partition("=")[2] in retired})
+        return left
 
     def register(self) -> None:
         """Give SQL users the table's name, for instance in a session without a metastore."""
         self._create_view(self._current())
 
     def _saved(self) -> _Definition | None:
-        folder = self.folder / _DEFINITIONS
-        latest = folder.last_name("*.json")
-        return _Definition.from_json(folder.read_text(latest)) if latest else None
+        saved = self._versions.latest()
+        return _Definition.from_saved(saved) if saved else None
 
     def _current(self) -> _Definition:
         saved = self._saved()
@@ -180,12 +241,18 @@ class Table:
 
     def _publish(self, previous: _Definition, writes: list[_Write]) -> _Definition:
         definition = replace(previous, version=previous.version + 1, writes=writes)
-        text = json.dumps(asdict(definition))
-        (self.folder / _DEFINITIONS).add_text(f"{definition.version:010d}.json", text)
+        self._versions.add(asdict(definition))
         self._create_view(definition)
         log.info("%s is now at version %d", self.name, definition.version)
         return definition
 
+    def _exchange(
+        self, definition: _Definition, partitions: Collection[str], rows: DataFrame
+    ) -> None:
+        remaining = (write.without(partitions) for write in definition.writes)
+        kept = [write for write in remaining if write.live]
+        self._publish(definition, kept + self._write(rows, definition.layout))
+
     def _write(self, rows: DataFrame, layout: Layout | None) -> list[_Write]:
         target = self.folder.fresh(_DATA)
         if layout is None:
@@ -197,20 +264,25 @@ class Table:
         partitions = [name.partition("=")[2] for name in target.names() if "=" in name]
         return [_Write(target.name, partitions)] if partitions else []
 
-    def _read(self, definition: _Definition, only: Collection[str] | None = None) -> DataFrame:
-        schema = ", ".join(f"{_quoted(name)} {kind}" for name, kind in definition.types.items())
+    def _read(
+        self, definition: _Definition, only: Collection[str] | None = None, placed: bool = False
+    ) -> DataFrame:
+        types, layout = definition.types, definition.layout
+        schema = ", ".join(f"{_quoted(name)} {kind}" for name, kind in types.items())
+        hidden = [layout.column] if placed and layout and layout.column not in types else []
+        columns = [*map(_quoted, [*types, *hidden]), *([f"{_PLACE} AS _place"] if placed else [])]
         scans = []
         for write in definition.writes:
             path = f"{self.folder.path}/{write.folder}"
-            paths = [path]
-            if only is not None or write.retired:
-                wanted = [value for value in write.live if only is None or value in only]
-                paths = [f"{path}/{definition.layout.column}={value}" for value in wanted]
+            paths, wanted = [path], [value for value in write.live if only is None or value in only]
+            if write.retired or len(wanted) < len(write.live):
+                paths = [f"{path}/{layout.column}={value}" for value in wanted]
             if paths:
                 scan = self.spark.read.schema(schema).option("basePath", path).parquet(*paths)
-                scans.append(scan.select(*map(_quoted, definition.types)))
+                scans.append(scan.selectExpr(*columns))
         if not scans:
-            return self.spark.sql(_no_rows_sql(definition.types))
+            extra = dict.fromkeys(hidden, "void") | ({"_place": _PLACE_TYPE} if placed else {})
+            return self.spark.sql(_no_rows_sql(types | extra))
         return reduce(DataFrame.union, scans)
 
     def _create_view(self, definition: _Definition) -> None:
@@ -219,7 +291,7 @@ class Table:
         for write in definition.writes:
             scan = f"SELECT {columns} FROM parquet.{_quoted(f'{self.folder.path}/{write.folder}')}"
             if write.retired:
-                retired = ", ".join(f"'{value}'" for value in write.retired)
+                retired = _listing(write.retired)
                 scan += f" WHERE {_folder_value(definition.layout.column)} NOT IN ({retired})"
             scans.append(scan)
         query = " UNION ALL ".join(scans) or _no_rows_sql(definition.types)
@@ -230,6 +302,10 @@ def _quoted(identifier: str) -> str:
     return "`" + identifier.replace("`", "``") + "`"
 
 
+def _listing(values: Collection[str]) -> str:
+    return ", ".join(f"'{value}'" for value in values)
+
+
 def _types_of(schema: StructType) -> dict[str, str]:
     return {column.name: column.dataType.simpleString() for column in schema}
 
@@ -252,7 +328,9 @@ def _partitioned(rows: DataFrame, layout: Layout | None, regroup: bool = True) -
     """Add the partition column, and gather each partition's rows so that it gets few files."""
     if layout is None:
         return rows
-    rows = rows.withColumn(layout.column, F.expr(layout.expression))
+    rows = layout.assign(rows)
+    if layout.sort_by:
+        return rows.repartitionByRange(layout.column, *layout.sort_by)
     # Unlike a repartition, a rebalance gives an outsized partition as many tasks as it needs.
     return rows.hint("rebalance", layout.column) if regroup else rows
 
@@ -268,5 +346,6 @@ def _folder_value(expression: str) -> str:
 
 def _partitions_of(rows: DataFrame, layout: Layout) -> set[str]:
     """One short text per partition, as many as Spark itself lists to plan a scan."""
-    values = rows.selectExpr(f"{layout.expression} AS value").distinct()
-    return {value for (value,) in values.selectExpr(_folder_value("value")).collect()}
+    values = (rows if layout.column in rows.columns else layout.assign(rows)).select(layout.column)
+    names = values.distinct().selectExpr(_folder_value(layout.column))
+    return {name for (name,) in names.collect()}

@@ -1,11 +1,17 @@
-"""A warehouse: one catalog database and one folder per layer (bronze, silver, gold, ...)."""
+"""A warehouse: one catalog database and one folder per layer (bronze, silver, gold, ...).
+
+The definition of every object is kept with the files, so a later session needs nothing but the
+warehouse's location to use them by name.
+"""
 
 from __future__ import annotations
 
 import atexit
 import logging
+import time
 import uuid
-from collections.abc import Mapping
+from collections.abc import Callable, Iterator, Mapping
+from typing import Any, NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -14,10 +20,28 @@ from tillroll.sources.csv_files import CsvFormat, csv_writer
 from tillroll.sources.folders import Folder
 from tillroll.sources.scratch import scratch_folder
 from tillroll.sources.tables import Table
+from tillroll.sources.versions import Versions
 
 log = logging.getLogger(__name__)
 
 EXPORT_LAYER = "export"
+TABLE, EXTERNAL, FUNCTION, VIEW = "table", "external", "function", "view"
+
+_OBJECTS = "_objects"
+_PREFIX = "{prefix}"
+
+
+class Entry(NamedTuple):
+    """An object of a warehouse. A table is :data:`EXTERNAL` if its files lie outside."""
+
+    layer: str
+    name: str
+    kind: str
+
+
+def reference(layer: str, name: str) -> str:
+    """How a saved view names another object of its warehouse, whatever the prefix will be."""
+    return f"{_PREFIX}{layer}.{name}"
 
 
 class Warehouse:
@@ -30,10 +54,10 @@ class Warehouse:
         self._databases: set[str] = set()
 
     @classmethod
-    def scratch(cls, spark: SparkSession) -> Warehouse:
-        """An empty warehouse of its own, which lasts until the application ends."""
+    def scratch(cls, spark: SparkSession, root: str | None = None) -> Warehouse:
+        """A warehouse whose names last until the application ends, as do its files by default."""
         prefix = f"scratch_{uuid.uuid4().hex[:12]}_"
-        warehouse = cls(spark, scratch_folder(spark, "warehouse").path, prefix)
+        warehouse = cls(spark, root or scratch_folder(spark, "warehouse").path, prefix)
         if spark.conf.get("spark.sql.catalogImplementation") != "in-memory":
             atexit.register(warehouse._drop_databases)
         return warehouse
@@ -54,10 +78,15 @@ class Warehouse:
         return Table(self.name(layer, name), self.root / f"{layer}/{name}")
 
     def create_view(self, layer: str, name: str, query: str) -> DataFrame:
-        """Create or replace a named query, which is evaluated anew at each read."""
-        view = self.name(layer, name)
-        self.spark.sql(f"CREATE OR REPLACE VIEW {view} AS {query}")
-        return self.spark.table(view)
+        """Create or replace a query that is evaluated anew at each read; see :func:`reference`."""
+        statement = f"CREATE OR REPLACE VIEW {reference(layer, name)} AS {query}"
+        self._define(layer, name, {"kind": VIEW, "statement": statement})
+        return self.spark.table(self.name(layer, name))
+
+    def create_function(self, layer: str, name: str, statement: Callable[[str], str]) -> None:
+        """Create or replace a SQL function. ``statement`` gives the SQL for a qualified name."""
+        sql = statement(reference(layer, name))
+        self._define(layer, name, {"kind": FUNCTION, "statement": sql})
 
     def create_external_table(
         self,
@@ -69,43 +98,96 @@ class Warehouse:
         options: Mapping[str, str] | None = None,
     ) -> DataFrame:
         """Create or replace a table over files that stay where they are."""
-        table = self.name(layer, name)
-        catalog = self.spark.catalog
-        if catalog.tableExists(table):
-            # Dropping any other kind of table would take its data with it.
-            if catalog.getTable(table).tableType != "EXTERNAL":
-                raise ValueError(f"{table} exists and is not an external table")
-            self.spark.sql(f"DROP TABLE {table}")
         location = Folder(self.spark, path).path
-        return catalog.createTable(table, location, file_format, schema, **(options or {}))
+        inside = location.removeprefix(f"{self.root.path}/")
+        files = {"path": inside, "format": file_format, "options": dict(options or {})}
+        kind = EXTERNAL if inside == location else TABLE
+        self._define(layer, name, {"kind": kind, "schema": schema.jsonValue(), **files})
+        return self.spark.table(self.name(layer, name))
 
     def export_csv(self, name: str, rows: DataFrame, dialect: CsvFormat = CsvFormat()) -> DataFrame:
         """Replace the export of a name by new CSV files, and return their rows.
 
         The files go to a new folder in ``export/<name>``, so they never mix with older ones and a
-        stopped export spoils nothing. The table ``export.<name>`` then moves to that folder, and
-        this run's previous exports are removed. Those of earlier runs are left to retention rules.
+        stopped export spoils nothing. The table ``export.<name>`` and its saved definition then
+        move to that folder. This run's previous exports are removed; those of earlier runs are
+        logged, and left to retention rules.
         """
-        exports = self.root / f"{EXPORT_LAYER}/{name}"
-        files = exports.fresh("csv")
+        files = (self.root / f"{EXPORT_LAYER}/{name}").fresh("csv")
         csv_writer(rows, dialect).save(files.path)
         exported = self.create_external_table(
             EXPORT_LAYER, name, files.path, rows.schema, "csv", dialect.options
         )
-        exports.purge("csv", keep={files.name})
         log.info("Exported %s to %s", name, files.path)
+        for folder in self._purge_export(name):
+            log.warning("An earlier run's export is superseded: %s", folder)
         return exported
 
-    def register_tables(self) -> list[str]:
-        """Enter every stored table in the catalog, and return their names."""
-        names = []
+    def restore(self, layer: str, name: str) -> bool:
+        """Enter a saved view, function or external table in the catalog, if there is one."""
+        saved = self._versions(layer, name).latest()
+        if saved:
+            self._enter(layer, name, saved)
+        return bool(saved)
+
+    def reopen(self) -> list[Entry]:
+        """Enter every stored object in the catalog, and list them. No file is written or copied."""
+        entries = []
+        for layer, name in self._stored_tables():
+            self.table(layer, name).register()
+            entries.append(Entry(layer, name, TABLE))
+        others = (qualified.split(".") for qualified in (self.root / _OBJECTS).names())
+        saved = [(found, *names) for names in others if (found := self._versions(*names).latest())]
+        for definition, layer, name in sorted(saved, key=lambda item: item[0]["first_saved"]):
+            self._enter(layer, name, definition)
+            entries.append(Entry(layer, name, definition["kind"]))
+        return entries
+
+    def purge(self, keep_versions: int = 0) -> list[str]:
+        """Do as :meth:`Table.purge` for all tables and exports."""
+        tables = (self.table(*names).purge(keep_versions) for names in self._stored_tables())
+        exports = map(self._purge_export, (self.root / EXPORT_LAYER).names())
+        return [folder for left in (*tables, *exports) for folder in left]
+
+    def _stored_tables(self) -> Iterator[tuple[str, str]]:
         for layer in self.root.names():
             for name in (self.root / layer).names():
                 if Table(name, self.root / f"{layer}/{name}").exists():
-                    table = self.table(layer, name)
-                    table.register()
-                    names.append(table.name)
-        return names
+                    yield layer, name
+
+    def _purge_export(self, name: str) -> list[str]:
+        current = self._versions(EXPORT_LAYER, name).latest()
+        if current is None:
+            return []
+        keep = {(self.root / current["path"]).name}
+        return (self.root / f"{EXPORT_LAYER}/{name}").purge("csv", keep)
+
+    def _versions(self, layer: str, name: str) -> Versions:
+        return Versions(self.root / f"{_OBJECTS}/{layer}.{name}")
+
+    def _define(self, layer: str, name: str, definition: dict[str, Any]) -> None:
+        self._enter(layer, name, definition)
+        versions = self._versions(layer, name)
+        # Objects are restored in the order of their first saving, hence after what they use.
+        saved = versions.latest() or {"version": 0, "first_saved": time.time()}
+        if saved | definition != saved:
+            header = {"version": saved["version"] + 1, "first_saved": saved["first_saved"]}
+            versions.add(header | definition)
+
+    def _enter(self, layer: str, name: str, definition: dict[str, Any]) -> None:
+        qualified, catalog = self.name(layer, name), self.spark.catalog
+        if "statement" in definition:
+            self.spark.sql(definition["statement"].replace(_PREFIX, self.prefix))
+            return
+        if catalog.tableExists(qualified):
+            # Dropping any other kind of table would take its data with it.
+            if catalog.getTable(qualified).tableType != "EXTERNAL":
+                raise ValueError(f"{qualified} exists and is not an external table")
+            self.spark.sql(f"DROP TABLE {qualified}")
+        path, schema = definition["path"], StructType.fromJson(definition["schema"])
+        location = path if definition["kind"] == EXTERNAL else (self.root / path).path
+        options = definition["options"]
+        catalog.createTable(qualified, location, definition["format"], schema, **options)
 
     def _drop_databases(self) -> None:
         """Take a scratch warehouse out of a metastore that outlives the session."""

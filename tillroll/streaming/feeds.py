@@ -38,6 +38,8 @@ class Feed:
 
     def stream(self, spark: SparkSession) -> DataFrame:
         """The rows of every file, each file once."""
+        if self.dialect:
+            self.dialect.warn_if_unsplittable(spark, self.path)
         reader = spark.readStream.options(**self.options)
         if self.files_per_batch:
             reader = reader.option("maxFilesPerTrigger", self.files_per_batch)

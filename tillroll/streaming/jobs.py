@@ -1,15 +1,17 @@
 """The streaming jobs. Each keeps one table current, and resumes where it stopped.
 
 Payments arrive late by up to years and must still count, so no job uses a watermark. Their state is
-bounded by other means: by the calendar, the catalogue, or a few values per key. Each job's
+bounded by other means: by the calendar, the product ids, or a few values per key. Each job's
 checkpoint lies beside its table, and writing a batch twice leaves the same rows.
 """
 
 from __future__ import annotations
 
+import json
 import threading
 from collections.abc import Callable, Mapping
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,17 +19,16 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tillroll.functions.baskets import basket_entries
 from tillroll.functions.numbers import or_zero
-from tillroll.operators import changes
-from tillroll.plans import gold, silver
-from tillroll.plans.corrections import valid_requests
+from tillroll.plans import gold, mart, silver
+from tillroll.plans.corrections import check_accepted_keys, valid_requests
 from tillroll.plans.ledger import LAYER as LEDGER_LAYER
 from tillroll.plans.ledger import Ledger
 from tillroll.reports import cards, sales
 from tillroll.session import session_settings
 from tillroll.sources.parquet_files import PARQUET_OPTIONS
 from tillroll.sources.scratch import materialize, materialized
-from tillroll.sources.tables import Layout, Table
-from tillroll.sources.warehouse import Warehouse
+from tillroll.sources.tables import MAX_FOLDERS_PER_PARTITION, Table
+from tillroll.sources.warehouse import Warehouse, reference
 from tillroll.streaming.feeds import Feed
 
 # A few thousand days or products do not need a state store on every core of the cluster.
@@ -84,27 +85,63 @@ def silver_transactions(warehouse: Warehouse, raw_transactions: Feed) -> StreamJ
     return StreamJob(spark, writer, {}, read)
 
 
-def daily_sales(warehouse: Warehouse, raw_transactions: Feed) -> StreamJob:
-    """Keep the feed's totals per day current. A late row updates its own day, however old."""
-    table = warehouse.table(gold.LAYER, "live_daily_sales")
+def daily_sales(
+    warehouse: Warehouse, raw_transactions: Feed, target: Table | None = None
+) -> StreamJob:
+    """Keep the feed's totals per day current. A late row updates its own day, however old.
+
+    ``target``, by default ``gold.live_daily_sales``, is replaced by the totals of this feed alone.
+    To add a feed to a built mart's totals, use :func:`sales_mart`.
+    """
+    table = target or warehouse.table(gold.LAYER, "live_daily_sales")
     totals = sales.daily_totals(silver.clean_transactions(raw_transactions.stream(warehouse.spark)))
     table.create(totals.schema)
-    return _keeping(table, totals, "complete", table.replace, _SMALL_STATE)
+    return _keeping(table, totals, "complete", lambda rows, _: table.replace(rows), _SMALL_STATE)
+
+
+def sales_mart(
+    warehouse: Warehouse,
+    raw_transactions: Feed,
+    target: Table | None = None,
+    as_of: datetime | None = None,
+) -> StreamJob:
+    """Add arriving transactions to the mart's fact, taxed line items and daily totals.
+
+    The mart may be absent or come from a batch build; the silver products must be stored. The
+    totals go to ``target``, by default those that reports read. With ``as_of``, transactions are
+    re-dated into the 50 days before it.
+    """
+    totals = target or warehouse.table(gold.LAYER, gold.DAILY_SALES)
+    clean = silver.clean_transactions(raw_transactions.stream(warehouse.spark))
+    if as_of:
+        clean = silver.redate(clean, as_of)
+    mart.create_missing(warehouse, clean.schema, totals)
+
+    def add(rows: DataFrame, batch: str) -> None:
+        for table in (totals, warehouse.table(gold.LAYER, gold.LINE_ITEMS)):
+            table.purge()
+        mart.add_batch(warehouse, rows, totals, batch)
+
+    job = _keeping(warehouse.table(gold.LAYER, gold.FACT), clean, "append", add, {})
+    return replace(job, read=totals.read)
 
 
 def product_units(warehouse: Warehouse, transactions: Feed, clean_products: DataFrame) -> StreamJob:
-    """Keep the units sold of every product of a fixed catalogue current, 0 for unsold ones."""
+    """Keep the units sold of every product of a fixed catalogue current, 0 for unsold ones.
+
+    Entries are counted in each task before they meet the catalogue, so the state also has a counter
+    for every unknown id that a basket has named.
+    """
     table = warehouse.table(gold.LAYER, "product_units")
     listed = materialize(clean_products.select("product_id").dropna().distinct())
     units = (
         transactions.stream(warehouse.spark)
         .select(F.explode(basket_entries(F.col("product_ids"))).alias("product_id"))
-        .join(listed, "product_id", "left_semi")
         .groupBy("product_id")
         .agg(F.count("*").alias("total_sold"))
     )
 
-    def publish(counts: DataFrame) -> None:
+    def publish(counts: DataFrame, _batch: str) -> None:
         everything = listed.join(counts, "product_id", "left")
         table.replace(everything.withColumn("total_sold", or_zero(F.col("total_sold"))))
 
@@ -112,36 +149,30 @@ def product_units(warehouse: Warehouse, transactions: Feed, clean_products: Data
     return _keeping(table, units, "complete", publish, _SMALL_STATE)
 
 
-def card_status(warehouse: Warehouse, transactions: Feed, buckets: int = 8) -> StreamJob:
-    """Keep every card's status current, whatever order its transactions arrive in.
+def card_status(
+    warehouse: Warehouse, transactions: Feed, fold_every: int = MAX_FOLDERS_PER_PARTITION
+) -> StreamJob:
+    """Keep ``ledger.live_card_status`` current, whatever order transactions arrive in.
 
-    The table is the state: beside the status it holds the card's latest three attempts. A batch is
-    cut to three rows per card before it is shuffled, so a busy card costs no more than any other.
-    Cards are spread over ``buckets`` partitions, and a batch rewrites those that it touches.
+    A batch is cut to each card's latest three attempts before it is shuffled, and appended to
+    ``card_attempts`` as one row per card; so its cost follows the batch and not all cards. The view
+    combines a card's rows. Every ``fold_every`` batches, the table is folded to one row per card.
     """
-    table = warehouse.table(LEDGER_LAYER, "live_card_status")
-    arriving = transactions.stream(warehouse.spark).where(F.col("card_id").isNotNull())
-
-    def summarize(attempts: DataFrame) -> DataFrame:
-        return attempts.groupBy("card_id").agg(
-            cards.status_of_attempts().alias("status"),
-            F.min_by("id", "place").alias("last_transaction_id"),
-            F.collect_list(F.struct("timestamp", "id", "declined")).alias("attempts"),
-        )
-
-    def absorb(batch: DataFrame) -> None:
-        with materialized(cards.latest_attempts(batch).drop("place"), warehouse.spark) as new:
-            known = table.read().join(new, "card_id", "left_semi")
-            # Repeats arise only when a batch is replayed after a stop.
-            attempts = known.select("card_id", F.inline("attempts")).union(new).distinct()
-            changes.upsert(table, summarize(cards.latest_attempts(attempts)), "card_id")
-
-    table.create(
-        summarize(arriving.withColumn("place", F.lit(1))).schema,
-        Layout("bucket", f"pmod(xxhash64(card_id), {buckets})"),
-    )
+    spark, table = warehouse.spark, warehouse.table(LEDGER_LAYER, "card_attempts")
+    view = warehouse.name(LEDGER_LAYER, "live_card_status")
+    arriving = transactions.stream(spark).where(F.col("card_id").isNotNull())
+
+    def absorb(batch: DataFrame, _batch: str) -> None:
+        appended = table.notes.get("appended", 0) + 1
+        table.append(cards.attempt_lists(batch), {"appended": appended})
+        if appended >= fold_every:
+            table.replace(spark.table(view).select("card_id", "attempts"))
+
+    table.create(cards.attempt_lists(arriving).schema)
+    query = cards.current_status_sql(reference(LEDGER_LAYER, "card_attempts"))
+    warehouse.create_view(LEDGER_LAYER, "live_card_status", query)
     attempts = arriving.select("card_id", "timestamp", "id", "declined")
-    return _keeping(table, attempts, "append", absorb, {})
+    return replace(_keeping(table, attempts, "append", absorb, {}), read=lambda: spark.table(view))
 
 
 def ledger_changes(
@@ -151,15 +182,17 @@ def ledger_changes(
 
     The stream's state remembers the latest request per id, deletes included, and passes on only
     that. An older request that arrives afterwards therefore undoes nothing. The state is split
-    into ``state_partitions``, one per core by default; the first run fixes that number.
+    into ``state_partitions``, one per core by default; the first run fixes that number. A batch
+    that breaks an accepted foreign key stops the stream until its parents have been added.
     """
     spark = ledger.warehouse.spark
     valid = valid_requests(requests.stream(spark))
     outcome = F.struct(*valid.drop("change_id", "id").columns)
     latest = valid.groupBy("id").agg(F.max_by(outcome, "change_id").alias("outcome"))
 
-    def merge(batch: DataFrame) -> None:
+    def merge(batch: DataFrame, _batch: str) -> None:
         with materialized(batch.select("id", "outcome.*"), spark) as outcomes:
+            check_accepted_keys(ledger, outcomes)
             ledger.merge(outcomes)
 
     partitions = state_partitions or spark.sparkContext.defaultParallelism
@@ -171,19 +204,24 @@ def _keeping(
     table: Table,
     stream: DataFrame,
     output_mode: str,
-    write: Callable[[DataFrame], object],
+    write: Callable[[DataFrame, str], object],
     settings: Mapping[str, str],
 ) -> StreamJob:
-    """A job that hands each batch of a stream to ``write``, which updates ``table``."""
+    """A job that hands each batch of a stream to ``write``, which updates ``table``.
+
+    ``write`` also gets a name for the batch, which comes again only if that batch is replayed.
+    """
+    checkpoint = table.folder / "_checkpoint"
 
-    def write_batch(batch: DataFrame, _batch_id: int) -> None:
+    def write_batch(batch: DataFrame, batch_id: int) -> None:
         # Purging first leaves readers of the previous version a whole batch in which to finish.
         table.purge()
-        write(batch)
+        stream_id = json.loads(checkpoint.read_text("metadata"))["id"]
+        write(batch, f"{stream_id}/{batch_id}")
 
     writer = (
         stream.writeStream.outputMode(output_mode)
-        .option("checkpointLocation", f"{table.folder.path}/_checkpoint")
+        .option("checkpointLocation", checkpoint.path)
         .foreachBatch(write_batch)
     )
     return StreamJob(table.spark, writer, settings, table.read)

@@ -8,8 +8,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillroll.plans import silver
+from tillroll.plans import mart, silver
 from tillroll.plans.ledger import Ledger
+from tillroll.plans.queries import AS_OF
 from tillroll.schemas import TRANSACTIONS
 from tillroll.sources.csv_files import CsvFormat
 from tillroll.sources.inputs import Dataset
@@ -31,6 +32,14 @@ def stream_daily_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     return totals.select("sale_date", "total_sold")
 
 
+def stream_sales_mart(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Keep the mart's fact, line items and daily totals current, and reconcile them by day."""
+    data, warehouse = Dataset(spark, data_dir), Warehouse.scratch(spark)
+    silver.build_table(warehouse, data, "products_clean")
+    jobs.sales_mart(warehouse, replay(data, TRANSACTIONS.name), as_of=AS_OF).catch_up()
+    return mart.daily_figures(warehouse)
+
+
 def stream_product_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the units sold of each catalogue product current as transactions arrive."""
     data = Dataset(spark, data_dir)
