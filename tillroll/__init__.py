@@ -1,3 +1,3 @@
 """Card-payment analytics on Spark: load, check, clean, correct and report."""
 
-__version__ = "0.1.0"
+__version__ = "0.2.0"
