@@ -1,8 +1,8 @@
 """A sparse rule ensemble for a yes/no label, compiled to a Spark expression.
 
 The method is from Friedman and Popescu, "Predictive Learning via Rule Ensembles" (2008). Shallow
-boosted trees propose rules, one for the path to each node. A lasso logistic regression keeps the few
-that matter. Fitting works on a bounded sample in memory; applying the result needs no Python.
+boosted trees propose rules, one for the path to each node. A lasso logistic regression keeps the
+few that matter. Fitting works on a bounded sample in memory; applying the result needs no Python.
 """
 
 from __future__ import annotations
@@ -80,9 +80,10 @@ def fit_rule_ensemble(
     if len(set(labels)) < 2:
         return RuleEnsemble(prior, {})
     proposed = set(_boosted_rules(sample, labels, prior, n_trees, depth, seed))
-    # Of the rules that hold for the same rows, the shortest comes last and stays.
-    ordered = sorted(proposed, key=lambda rule: (-len(rule), rule))
-    rules = list({_rows_of(rule, sample).tobytes(): rule for rule in ordered}.values())
+    # Of the rules that part the rows alike, the one with the widest margin comes last and stays.
+    ordered = sorted(proposed, key=lambda rule: (_margin(rule, sample), -len(rule), rule))
+    sides = (_rows_of(rule, sample) for rule in ordered)
+    rules = list({(side ^ side[0]).tobytes(): rule for side, rule in zip(sides, ordered)}.values())
     if not rules:
         return RuleEnsemble(prior, {})
     design = np.array([_rows_of(rule, sample) for rule in rules]).T
@@ -94,6 +95,15 @@ def _rows_of(rule: Rule, sample: dict[str, np.ndarray]) -> np.ndarray:
     return np.all([condition.holds(sample[condition.statistic]) for condition in rule], axis=0)
 
 
+def _margin(rule: Rule, sample: dict[str, np.ndarray]) -> float:
+    """How far, in standard deviations, the nearest row is from being judged otherwise."""
+    leads = [
+        (sample[c.statistic] - c.threshold) / sample[c.statistic].std() * (1 if c.above else -1)
+        for c in rule
+    ]
+    return float(np.abs(np.min(leads, axis=0)).min())
+
+
 def _sigmoid(log_odds: np.ndarray) -> np.ndarray:
     return 0.5 + 0.5 * np.tanh(log_odds / 2)
 
@@ -118,7 +128,8 @@ def _boosted_rules(
             path, rows = nodes.pop()
             split = len(path) < depth and _best_split(sample, offered, rows, residual, curvature)
             if not split:
-                log_odds[rows] += _LEARNING_RATE * residual[rows].sum() / (curvature[rows].sum() + 1)
+                newton_step = residual[rows].sum() / (curvature[rows].sum() + 1)
+                log_odds[rows] += _LEARNING_RATE * newton_step
                 continue
             name, threshold = split
             for above in (False, True):
@@ -140,7 +151,8 @@ def _best_split(
     best, best_gain = None, 1e-6
     for name in offered:
         order = rows[np.argsort(sample[name][rows], kind="stable")]
-        values, pull, mass = sample[name][order], residual[order].cumsum(), curvature[order].cumsum()
+        values = sample[name][order]
+        pull, mass = residual[order].cumsum(), curvature[order].cumsum()
         cuts = np.flatnonzero(values[:-1] < values[1:])
         cuts = cuts[(cuts >= _MIN_LEAF_ROWS - 1) & (cuts < len(rows) - _MIN_LEAF_ROWS)]
         gains = (
