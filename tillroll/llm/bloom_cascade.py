@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from tillroll.llm.steps import steps
 
-MAX_CASCADE_BYTES = 64 * 2**20
+MAX_CASCADE_BYTES = 16 * 2**20
 _LATER_ERROR_RATE = 1 / 32
 
 
@@ -84,7 +84,7 @@ def _encode(keys: DataFrame, depth: int, n_bits: int, n_hashes: int) -> Level:
         .groupBy(_word(place))
         .agg(F.bit_or(F.call_function("shiftleft", F.lit(1).cast("long"), _bit(place))))
     )
-    values = dict(zip(*filled.toArrow().to_pydict().values()))
+    values = dict(filled.collect())
     # One text literal reaches the JVM in one call, and the optimizer folds it into an array.
     listing = ",".join(str(values.get(word, 0)) for word in range(n_bits // 64))
     return Level(depth, n_bits, n_hashes, F.split(F.lit(listing), ",").cast("array<long>"))

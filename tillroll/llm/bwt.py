@@ -1,11 +1,11 @@
 """Burrows-Wheeler transforms of small shards, and their merge by interleave refinement.
 
-The merge follows Holt and McMillan, "Merging of multi-string BWTs with applications" (2014). After h
-passes, the rows of all shards are interleaved correctly by their first h symbols; one more pass is a
-counting sort by transform symbol and a step through the LF mapping. As in Egidi and Manzini,
-"Lightweight BWT and LCP merging via the Gap algorithm" (2017), the pass in which two neighbours part
-is the length of their common prefix, and blocks that cannot change are skipped. The merge reads only
-the transforms: it never sees a text or compares two suffixes.
+The merge follows Holt and McMillan, "Merging of multi-string BWTs with applications" (2014). After
+h passes, the rows of all shards are interleaved correctly by their first h symbols; one more pass
+is a counting sort by transform symbol and a step through the LF mapping. As in Egidi and Manzini,
+"Lightweight BWT and LCP merging via the Gap algorithm" (2017), the pass in which two neighbours
+part is the length of their common prefix, and blocks that cannot change are skipped. The merge
+reads only the transforms: it never sees a text or compares two suffixes.
 """
 
 from __future__ import annotations
@@ -61,7 +61,8 @@ def build_shard(strings: Sequence[bytes]) -> Shard:
             ahead = ranks[part * width :]
             keys[: len(ahead)] |= ahead << (index_bits + (n_parts - 1 - part) * rank_bits)
         keys.sort()
-        positions, sorted_ranks = keys & (2**index_bits - 1), starts_run(keys >> index_bits).cumsum()
+        positions = keys & (2**index_bits - 1)
+        sorted_ranks = starts_run(keys >> index_bits).cumsum()
         if sorted_ranks[-1] == n:
             return Shard(symbols[positions - 1], positions)
         ranks[positions] = sorted_ranks
@@ -97,7 +98,8 @@ def merge_transforms(transforms: Sequence[np.ndarray], depth: int) -> Merge:
         blocks = block_end[rows]
         opens_block = starts_run(blocks)
         firsts = np.flatnonzero(opens_block | starts_run(tails))
-        sizes, blocks, opens_block = np.diff(firsts, append=len(rows)), blocks[firsts], opens_block[firsts]
+        sizes = np.diff(firsts, append=len(rows))
+        blocks, opens_block = blocks[firsts], opens_block[firsts]
         starts = block_start[blocks] + firsts - np.maximum.accumulate(firsts * opens_block)
         ends = starts + sizes
 
@@ -112,14 +114,14 @@ def merge_transforms(transforms: Sequence[np.ndarray], depth: int) -> Merge:
 
 
 def repeated_intervals(common_prefix: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
-    """Where each run of rows with the same first ``length`` bytes starts, and its number of rows."""
+    """The start and size of each run of rows that have the same first ``length`` bytes."""
     starts = np.flatnonzero(common_prefix < length)
     sizes = np.diff(starts, append=len(common_prefix))
     return starts[sizes > 1], sizes[sizes > 1]
 
 
 def _first_pass(transforms: Sequence[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
-    """The LF mapping, and the blocks by first symbol. Each END is a block, so no match spans one."""
+    """The LF mapping, and the blocks by first symbol. Each END is one, so no match spans it."""
     bases = offsets([len(transform) for transform in transforms])
     following = np.concatenate(
         [base + np.argsort(transform, kind="stable") for base, transform in zip(bases, transforms)]

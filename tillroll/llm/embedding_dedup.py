@@ -3,14 +3,14 @@
 1. Identical vectors collapse to one node with a number of copies.
 2. Every node joins the shards of its nearest clusters. A shard that is too large is split by hash.
 3. Each shard builds a pruned graph, and each node's adjacency lists are united.
-4. Every node searches its nearest shards from their medoids, along all united edges that stay inside
-   the shard. What it finds is verified in double precision. A task returns counts and a spanning
-   forest, never pairs, and each pair is counted in one agreed shard only.
+4. Every node searches its nearest shards from their medoids, along all united edges that stay
+   inside the shard. What it finds is verified in double precision. A task returns counts and a
+   spanning forest, never pairs, and each pair is counted in one agreed shard only.
 5. A sample of the nodes is compared with all the others. If the search has found too few of their
    links, it is repeated with more shards and a wider beam.
 
-Memory is bounded whatever the data. Counting the links of a crowd of distinct near copies takes time
-in proportion to those links, spread over as many tasks as it needs.
+Memory is bounded whatever the data. Counting the links of a crowd of distinct near copies takes
+time in proportion to those links, spread over as many tasks as it needs.
 """
 
 from __future__ import annotations
@@ -26,12 +26,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.llm.arrays import offsets, owners
-from tillroll.llm.steps import Store, steps
+from tillroll.llm.steps import steps
 from tillroll.llm.vector_clusters import fit_codebooks, nearest_clusters
 from tillroll.llm.vector_graph import Graph, paired_dots, pruned_edges, range_search
 from tillroll.operators.components import smallest_connected
-from tillroll.sources.scratch import materialize
+from tillroll.sources.scratch import Store, materialize
 
+_FOUND = "node long, root long, n_links long"
 _MAX_SEARCHES = 6
 _QUERIES_AT_ONCE = 64
 _QUERIES_PER_MEMBER = 4
@@ -61,23 +62,24 @@ class GraphSearch:
 
     def __post_init__(self) -> None:
         if not 1 <= self.overlap <= self.probes:
-            raise ValueError("A vector must be indexed somewhere, and search at least its own shards")
+            raise ValueError("A vector must be indexed somewhere, and search its own shards")
 
 
 def near_duplicates(embeddings: DataFrame, search: GraphSearch = GraphSearch()) -> DataFrame:
     """Each vector's ``vec_id``, ``n_links``, ``component_id``, ``kept`` and ``audited_recall``.
 
-    ``component_id`` is the smallest id that links lead to, and that vector is the one kept. A vector
-    that is null, empty or zero, or holds a null or non-finite value, is linked with nothing; nor
-    are vectors of different lengths linked. Rows that share an id are one vector, the greatest of
-    theirs. Rows without an id get no result, other columns are ignored, and an empty table gives no
-    rows. If even the widest search misses ``min_recall``, ``RuntimeError`` is raised.
+    ``component_id`` is the smallest id that links lead to, and that vector is the one kept. A
+    vector that is null, empty or zero, or holds a null or non-finite value, is linked with nothing;
+    nor are vectors of different lengths linked. Rows that share an id are one vector, the greatest
+    of theirs. Rows without an id get no result, other columns are ignored, and an empty table gives
+    no rows. If even the widest search misses ``min_recall``, ``RuntimeError`` is raised.
     """
     given = embeddings.select(
         F.col("vec_id").cast("long"), F.col("embedding").cast("array<double>").alias("vector")
     )
     with steps(embeddings.sparkSession) as store:
-        rows = store(given.dropna(subset="vec_id").groupBy("vec_id").agg(F.max("vector").alias("vector")))
+        by_id = given.dropna(subset="vec_id").groupBy("vec_id")
+        rows = store(by_id.agg(F.max("vector").alias("vector")))
         nodes = store(
             rows.where(_is_usable(F.col("vector")))
             .groupBy("vector")
@@ -217,7 +219,7 @@ def _search(routed: DataFrame, search: GraphSearch, width: int, store: Store) ->
     return (
         indexed.unionByName(queries, allowMissingColumns=True)
         .groupBy("shard", "part", "wave")
-        .applyInArrow(lambda tile: _search_tile(tile, search, width), "node long, root long, n_links long")
+        .applyInArrow(lambda tile: _search_tile(tile, search, width), _FOUND)
     )
 
 
@@ -251,7 +253,8 @@ def _search_tile(tile: pa.Table, search: GraphSearch, width: int) -> pa.Table:
 
 def _graph_within(members: pa.Table) -> Graph:
     ids, targets = members["node"].to_numpy(), pc.list_flatten(members["edges"]).to_numpy()
-    sources, inside = owners(pc.list_value_length(members["edges"]).to_numpy()), np.isin(targets, ids)
+    sources = owners(pc.list_value_length(members["edges"]).to_numpy())
+    inside = np.isin(targets, ids)
     return Graph.undirected(len(ids), sources[inside], np.searchsorted(ids, targets[inside]))
 
 

@@ -126,7 +126,8 @@ def identify(docs: DataFrame, model: LanguageModel) -> DataFrame:
                 posteriors = received.posteriors(list(texts.values()))
                 best[list(texts)], score[list(texts)] = posteriors.argmax(0), posteriors.max(0)
             predicted = pa.array(names[best], pa.string())
-            yield pa.record_batch({"doc_id": batch["doc_id"], "lang_pred": predicted, "score": score})
+            columns = {"doc_id": batch["doc_id"], "lang_pred": predicted, "score": score}
+            yield pa.record_batch(columns)
 
     texts = docs.select(F.col("doc_id").cast("long"), utf8("text").alias("text"))
     return texts.mapInArrow(predict, "doc_id long, lang_pred string, score double")

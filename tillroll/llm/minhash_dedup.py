@@ -3,10 +3,11 @@
 1. Documents with equal sets collapse to one representative.
 2. Representatives that share a band form a bucket. All buckets with the same smallest member form
    one *neighbourhood*, so a group of copies is verified about once and not once per band.
-3. A neighbourhood is verified in *tiles* of bounded size. A tile returns only which of its documents
-   are connected, never their pairs.
-4. A neighbourhood that needs several tiles is first dealt out at random, which connects a large group
-   of copies in linear time. Only documents left outside its main component then meet all the others.
+3. A neighbourhood is verified in *tiles* of bounded size. A tile returns only which of its
+   documents are connected, never their pairs.
+4. A neighbourhood that needs several tiles is first dealt out at random, which connects a large
+   group of copies in linear time. Only documents left outside its main component then meet all the
+   others.
 
 No bucket is capped or dropped, so every pair that shares a band ends up connected if it is similar.
 """
@@ -27,10 +28,10 @@ from pyspark.sql import functions as F
 from tillroll.llm.arrays import owners, small_batches
 from tillroll.llm.columns import utf8
 from tillroll.llm.sketching import Similarity, band_keys, sketch
-from tillroll.llm.steps import Store, steps
+from tillroll.llm.steps import steps
 from tillroll.operators.combine import join_summary
 from tillroll.operators.components import smallest_connected
-from tillroll.sources.scratch import materialize
+from tillroll.sources.scratch import Store, materialize
 
 BLOCK_SHINGLES = 2**18
 BLOCK_DOCUMENTS = 256
@@ -130,7 +131,8 @@ def _with_block_count(members: DataFrame, store: Store) -> DataFrame:
 
 def _blocks_for(counted: Column) -> Column:
     """How many blocks the counted members fill; summed as decimals, so that a retry agrees."""
-    return F.ceil(F.sum(F.when(counted, F.col("load").cast("decimal(8,6)")).otherwise(0))).cast("long")
+    load = F.when(counted, F.col("load").cast("decimal(8,6)")).otherwise(0)
+    return F.ceil(F.sum(load)).cast("long")
 
 
 def _random_tiles(members: DataFrame) -> DataFrame:
@@ -166,8 +168,9 @@ def _screened(
     """Where outsiders fill many blocks, leave out those that provably have no further link.
 
     A shared passage crowds a bucket with documents that differ in everything else. To link with
-    another component, a document needs the threshold share of its shingles to occur in one. Counting
-    them takes linear time, which pays off once the number of tiles has begun to grow quadratically.
+    another component, a document needs the threshold share of its shingles to occur in one.
+    Counting them takes linear time, which pays off once the number of tiles has begun to grow
+    quadratically.
     """
     sizes = members.groupBy("hood").agg(_blocks_for(F.col("outside")).alias("n_blocks"))
     crowded = store(sizes.where(F.col("n_blocks") >= _SCREEN_FROM_BLOCKS))
@@ -182,7 +185,8 @@ def _screened(
     sets = store(
         crowd.join(texts, _VERSION)
         .dropDuplicates(_VERSION)
-        .select("doc_id", "component", F.arrow_udf(shingle_sets, "array<long>")("text").alias("set"))
+        .withColumn("set", F.arrow_udf(shingle_sets, "array<long>")("text"))
+        .select("doc_id", "component", "set")
     )
     uses = sets.select("doc_id", "component", F.size("set").alias("n"), F.explode("set").alias("s"))
     spread = uses.groupBy("s").agg((F.min("component") != F.max("component")).alias("spread"))

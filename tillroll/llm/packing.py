@@ -1,9 +1,9 @@
 """Packing documents into training batches by optimal length buckets.
 
 Documents are cut into sequences of at most the model's length. Dynamic programming over the
-histogram of all sequence lengths picks the bucket lengths that need the least padding. Each bucket is
-then shuffled by a seed and dealt into batches that fit a token budget. The histogram has at most one
-row per length, and no task holds a whole bucket.
+histogram of all sequence lengths picks the bucket lengths that need the least padding. Each bucket
+is then shuffled by a seed and dealt into batches that fit a token budget. The histogram has at most
+one row per length, and no task holds a whole bucket.
 """
 
 from __future__ import annotations

@@ -1,11 +1,11 @@
 """Word shingles, their similarity sketch and its bands.
 
-The sketch is that of Dahlgaard, Knudsen and Thorup, "Fast Similarity Sketching" (2017). In each round
-every shingle is hashed to one of t bins, and a bin keeps the least value of the earliest round that
-reached it. After t rounds at random, round t + i sends everything to bin i, so no bin stays empty,
-even for a single shingle. Two sets agree in a bin with probability equal to their Jaccard similarity,
-and the number of such bins is as concentrated as with t independent hash functions, at an expected
-cost of O(n + t log t) instead of O(n t).
+The sketch is that of Dahlgaard, Knudsen and Thorup, "Fast Similarity Sketching" (2017). In each
+round every shingle is hashed to one of t bins, and a bin keeps the least value of the earliest
+round that reached it. After t rounds at random, round t + i sends everything to bin i, so no bin
+stays empty, even for a single shingle. Two sets agree in a bin with probability equal to their
+Jaccard similarity, and the number of such bins is as concentrated as with t independent hash
+functions, at an expected cost of O(n + t log t) instead of O(n t).
 """
 
 from __future__ import annotations

@@ -6,15 +6,13 @@ are released at once: a job needs the disk of its largest step, not of all steps
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
-from contextlib import ExitStack, contextmanager
+from collections.abc import Iterator
+from contextlib import contextmanager
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 
 from tillroll.session import session_settings
-from tillroll.sources.scratch import materialized
-
-Store = Callable[[DataFrame], DataFrame]
+from tillroll.sources.scratch import Store, intermediates
 
 _SETTINGS = {
     "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
@@ -26,5 +24,5 @@ _SETTINGS = {
 @contextmanager
 def steps(spark: SparkSession) -> Iterator[Store]:
     """Give a function that computes rows now and keeps them until the block ends."""
-    with session_settings(spark, _SETTINGS), ExitStack() as tables:
-        yield lambda rows: tables.enter_context(materialized(rows))
+    with session_settings(spark, _SETTINGS), intermediates() as store:
+        yield store

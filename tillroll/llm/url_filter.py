@@ -25,10 +25,10 @@ _HOST_AND_PATH = "://([^/?#]*)([^?#]*)"
 def judge_urls(pages: DataFrame, rules: DataFrame, default: str = ALLOW) -> DataFrame:
     """Each page's ``page_id``, ``host``, ``path``, winning ``rule`` and ``verdict``.
 
-    The host runs from the first ``://`` to ``/``, ``?`` or ``#``, with A to Z lowered; the path runs
-    on to ``?`` or ``#``. A rule (:data:`RULE_SCHEMA`) fits its host and all subdomains if the path
-    starts with the rule's. The longest rule wins, then the one with the longer host. A rule listed
-    with both verdicts blocks, and a page that no rule fits gets ``default``.
+    The host runs from the first ``://`` to ``/``, ``?`` or ``#``, with A to Z lowered; the path
+    runs on to ``?`` or ``#``. A rule (:data:`RULE_SCHEMA`) fits its host and all subdomains if the
+    path starts with the rule's. The longest rule wins, then the one with the longer host. A rule
+    listed with both verdicts blocks, and a page that no rule fits gets ``default``.
 
     A null or empty URL, or one without ``://``, has an empty host and path and fits no rule. Every
     input row, repeated or without an id, gets a row; other columns are ignored. A rule's null path

@@ -1,8 +1,8 @@
 """Assigning vectors to their nearest clusters, however many clusters a corpus needs.
 
-A cluster's centre is a sum of one centroid from each of a few small codebooks, each fitted by k-means
-to what the earlier ones left unexplained. Three codebooks of 256 centroids name 16 million clusters,
-so the model that tasks receive grows only with the logarithm of the corpus.
+A cluster's centre is a sum of one centroid from each of a few small codebooks, each fitted by
+k-means to what the earlier ones left unexplained. Three codebooks of 256 centroids name 16 million
+clusters, so the model that tasks receive grows only with the logarithm of the corpus.
 """
 
 from __future__ import annotations
@@ -47,7 +47,7 @@ def _distances(points: np.ndarray, centroids: np.ndarray) -> np.ndarray:
 
 
 def _k_means(points: np.ndarray, k: int, random: np.random.Generator) -> np.ndarray:
-    """Seeded far apart, so that a tight crowd of near copies gets one centroid and stays together."""
+    """Seeded far apart, so that a tight crowd of near copies stays with one centroid."""
     seeds, gaps = [], np.full(len(points), 4.0)
     while len(seeds) < k and gaps.any():
         seeds.append(points[random.choice(len(points), p=gaps / gaps.sum())])

@@ -48,7 +48,7 @@ def pruned_edges(points: np.ndarray, degree: int, alpha: float) -> tuple[np.ndar
 def robust_prune(
     points: np.ndarray, nodes: np.ndarray, candidates: np.ndarray, degree: int, alpha: float
 ) -> tuple[np.ndarray, np.ndarray]:
-    """Take each node's candidates nearest first, skipping those ``alpha`` times nearer a taken one."""
+    """Take candidates nearest first, skipping those ``alpha`` times nearer to a taken one."""
     to_node = _squared_distance(np.einsum("ncd,nd->nc", points[candidates], points[nodes]))
     order = np.argsort(to_node, axis=1)
     candidates, to_node = (np.take_along_axis(x, order, axis=1) for x in (candidates, to_node))
@@ -74,7 +74,8 @@ def range_search(
     everyone, shape = np.arange(len(queries)), (len(queries), len(points))
     seen, unexplored = np.zeros(shape, bool), np.full(shape, -np.inf, np.float32)
     beam = np.full((len(queries), beam_width), -np.inf, np.float32)
-    query, point, found = everyone, np.full(len(queries), (points @ points.mean(axis=0)).argmax()), []
+    medoid = (points @ points.mean(axis=0)).argmax()
+    query, point, found = everyone, np.full(len(queries), medoid), []
     while True:
         seen[query, point] = True
         cosine = paired_dots(queries, query, points, point)
@@ -91,7 +92,8 @@ def range_search(
         if not len(query):
             return tuple(np.concatenate(side) for side in zip(*found))
         reached, degrees = np.zeros(shape, bool), graph.degrees[point]
-        reached[query.repeat(degrees), graph.neighbours[ranges(graph.starts[point], degrees)]] = True
+        neighbours = graph.neighbours[ranges(graph.starts[point], degrees)]
+        reached[query.repeat(degrees), neighbours] = True
         query, point = np.divmod(np.flatnonzero(reached > seen), len(points))
 
 

@@ -63,7 +63,7 @@ def archive_pages(
 
 
 def archived_pages(archive: Archive) -> DataFrame:
-    """Read pages back: ``page_id``, ``url``, ``record_type``, ``refers_to`` and full ``payload``."""
+    """Each page's ``page_id``, ``url``, ``record_type``, ``refers_to`` and full ``payload``."""
     return archive.records().select(
         header_field("X-Page-ID").cast("long").alias("page_id"),
         header_field("WARC-Target-URI").alias("url"),
@@ -108,7 +108,8 @@ def base32_sha1(payload: Column | str) -> Column:
 def _record_id(*parts: Column | str) -> Column:
     """A name-based UUID, so that a retried task writes the same record."""
     digest = F.md5(F.to_json(F.struct(*parts)))
-    return F.regexp_replace(digest, "(.{8})(.{4}).(.{3}).(.{3})(.{12})", "<urn:uuid:$1-$2-3$3-8$4-$5>")
+    groups = "(.{8})(.{4}).(.{3}).(.{3})(.{12})"
+    return F.regexp_replace(digest, groups, "<urn:uuid:$1-$2-3$3-8$4-$5>")
 
 
 def _page_head(revisit: Column, fetched: datetime) -> Column:
@@ -162,4 +163,5 @@ def _records(stream: BinaryIO) -> Iterator[tuple[bytes, bytes]]:
         if not (header.startswith(b"WARC/") and length and stream.read(4) == RECORD_END):
             raise ValueError(f"Malformed or truncated WARC record: {header[:200]!r}")
         http, blank_line, payload = block.partition(RECORD_END)
-        yield (header + http + blank_line, payload) if _HOLDS_HTTP.search(header) else (header, block)
+        head = header + http + blank_line
+        yield (head, payload) if _HOLDS_HTTP.search(header) else (header, block)
