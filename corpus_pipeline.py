@@ -16,6 +16,9 @@ from tillroll.llm.queries import RECIPE, quality_model
 from tillroll.llm.tokens import Vocabulary
 from tillroll.sources.scratch import materialize, materialized
 
+# Short enough to catch any passage of more than fifty ordinary words.
+PASSAGES = suffix_dedup.Search(min_bytes=200)
+
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop what the classifier rejects. A null text is judged as empty; without labels all stay."""
@@ -31,11 +34,12 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut out every repeated 400-byte string, and count ``n_chars`` again.
+    """Cut out every repeated passage, and count ``n_chars`` again.
 
     A document goes if nothing of it is left. Null and empty texts stay as they are.
     """
-    return suffix_dedup.strip_repeats(docs).withColumn("n_chars", F.length("text").cast("long"))
+    stripped = suffix_dedup.strip_repeats(docs, PASSAGES)
+    return stripped.withColumn("n_chars", F.length("text").cast("long"))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
