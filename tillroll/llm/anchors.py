@@ -1,39 +1,45 @@
 """Cutting texts into pieces so that equal windows of bytes get equal keys, wherever they occur.
 
-A window's *anchor* is the least hash among its substrings of one fixed length, as in the winnowing of
-Schleimer, Wilkerson and Aiken (2003). It depends on the window's content alone. Neighbouring windows
-mostly share their anchor, and a run of them is one *piece*. Every window lies in exactly one piece.
+A window's *anchor* is the least hash among its substrings of one fixed length, as in the winnowing
+of Schleimer, Wilkerson and Aiken (2003). It depends on the window's content alone. Neighbouring
+windows mostly take it from the same place, and such a run is one *piece*. Every window lies in
+exactly one piece, and two equal windows lie in different pieces with the same anchor.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from typing import NamedTuple
 
 import numpy as np
 
 from tillroll.llm.arrays import GOLDEN, mix64, starts_run
 
 _WINDOWS_AT_ONCE = 2**15
-_MAX_PIECE_WINDOWS = 1024
 
 
-def cut(data: bytes, window: int, choices: int) -> Iterator[tuple[int, int, int, int]]:
-    """Each piece's start, length and anchor, and how often that anchor occurs in it.
+class Piece(NamedTuple):
+    start: int
+    data: bytes
+    anchor: int
+
+
+def cut(data: bytes, window: int, choices: int) -> Iterator[Piece]:
+    """The pieces of a text, in order.
 
     A window has ``choices`` substrings to pick its anchor from. Fewer choices mean longer
-    substrings, hence rarer anchors and more pieces; with one, the anchor is the whole window.
+    substrings, hence rarer anchors and more pieces; with one, each window is a piece.
     """
     for base in range(0, len(data) - window + 1, _WINDOWS_AT_ONCE):
-        stretch = np.frombuffer(data[base : base + _WINDOWS_AT_ONCE + window - 1], np.uint8)
-        hashes = _sliding(stretch.astype(np.uint64), window - choices + 1, _chain)
-        hashes = mix64(hashes).view(np.int64)
+        stretch = data[base : base + _WINDOWS_AT_ONCE + window - 1]
+        symbols = np.frombuffer(stretch, np.uint8).astype(np.uint64)
+        hashes = mix64(_sliding(symbols, window - choices + 1, _chain)).view(np.int64)
         anchors = _sliding(hashes, choices, np.minimum)
-        firsts = np.flatnonzero(starts_run(anchors)).tolist()
-        for first, last, anchor in zip(firsts, [*firsts[1:], len(anchors)], anchors[firsts].tolist()):
-            for start in range(first, last, _MAX_PIECE_WINDOWS):
-                end = min(start + _MAX_PIECE_WINDOWS, last)
-                occurrences = np.count_nonzero(hashes[start : end + choices - 1] == anchor)
-                yield base + start, end - start + window - 1, anchor, occurrences
+        opens = starts_run(anchors)
+        opens[1:] |= anchors[:-1] == hashes[: len(anchors) - 1]
+        firsts = np.flatnonzero(opens).tolist()
+        for first, end, anchor in zip(firsts, [*firsts[1:], len(anchors)], anchors[opens].tolist()):
+            yield Piece(base + first, stretch[first : end + window - 1], anchor)
 
 
 def _sliding(

@@ -3,7 +3,7 @@
 One transform of a whole corpus would need a shuffle for every pass of its merge. So the corpus is
 first partitioned by content: texts are cut into pieces, and equal strings always lie in pieces with
 the same anchor (:mod:`anchors`). A task builds the transforms of its pieces shard by shard, merges
-them (:mod:`bwt`), and reads the repeats from the common prefixes. Three things keep it small, and
+them (:mod:`bwt`), and reads the repeats from the common prefixes. Three things keep that small, and
 none changes the result:
 
 - an anchor that occurs once in the corpus cannot belong to a repeat, so its piece is not fetched;
@@ -18,23 +18,27 @@ from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from functools import partial
 from itertools import groupby
-from operator import itemgetter
+from operator import attrgetter, itemgetter
 
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.llm import anchors, bwt
 from tillroll.llm.arrays import offsets, ranges, small_batches, starts_run
 from tillroll.llm.columns import utf8
-from tillroll.llm.steps import Store, steps
+from tillroll.llm.steps import steps
 from tillroll.operators.combine import join_summary
-from tillroll.sources.scratch import materialize
+from tillroll.sources.scratch import Store, materialize
 
-_PIECES = "key binary, start int, length int, anchor long, digest binary, copies long, uses long"
-_RANGES = "digest binary, begin long, end long"
+_PIECE_COLUMNS = {
+    "key": "binary",
+    "digest": "binary",
+    **dict.fromkeys(["anchor", "start", "length", "overhang", "copies"], "long"),
+}
+_CHOICES_DIVISOR = 16
 
 
 @dataclass(frozen=True)
@@ -74,91 +78,98 @@ def strip_repeats(docs: DataFrame, search: Search = Search()) -> DataFrame:
 
     A character that a span splits goes too. A row is left out if the cuts leave nothing of it.
     """
-    untouched = F.size("spans") == 0
-    cut = F.arrow_udf(_kept_text, "string")(F.when(~untouched, utf8("row.text")), "spans")
-    return (
-        _with_spans(docs, search)
-        .where(untouched | (F.col("spans") != F.array(_span(F.lit(0), F.octet_length("row.text")))))
-        .select(F.when(untouched, F.col("row")).otherwise(F.col("row").withField("text", cut)).alias("row"))
-        .select("row.*")
-    )
+    spans, touched = F.col("spans"), F.size("spans") > 0
+    emptied = spans == F.array(_span(F.lit(0), F.length(utf8("row.text"))))
+    cut = F.arrow_udf(_kept_text, "string")(F.when(touched, utf8("row.text")), spans)
+    text = F.when(touched, cut).otherwise(F.col("row.text"))
+    rows = _with_spans(docs, search).where(~emptied)
+    return rows.select(F.col("row").withField("text", text).alias("row")).select("row.*")
 
 
 def _with_spans(docs: DataFrame, search: Search) -> DataFrame:
-    key = F.unhex(F.md5(F.concat(utf8(F.col("doc_id").cast("string")), F.lit(b":"), utf8("text"))))
-    texts = docs.select(key.alias("key"), utf8("text").alias("data"), F.lit(1).alias("copies"))
+    identity = F.concat(utf8(F.col("doc_id").cast("string")), F.lit(b":"), utf8("text"))
+    key = F.unhex(F.md5(identity)).alias("key")
+    texts = docs.select(key, utf8("text").alias("data"), F.lit(1).alias("copies"))
     with steps(docs.sparkSession) as store:
         choices = search.min_bytes - search.min_bytes // 8
-        spans = materialize(_merged(_repeated_ranges(texts, search, choices, store)))
-    rows = docs.select(key.alias("key"), F.struct("*").alias("row"))
-    return rows.join(spans, "key", "left").select("row", F.coalesce("spans", F.array()).alias("spans"))
+        spans = materialize(_repeated_spans(texts, search, choices, store))
+    rows = docs.select(key, F.struct("*").alias("row")).join(spans, "key", "left")
+    return rows.select("row", F.coalesce("spans", F.array()).alias("spans"))
 
 
-def _repeated_ranges(texts: DataFrame, search: Search, choices: int, store: Store) -> DataFrame:
-    """Overlapping ranges (``key``, ``begin``, ``end``) that cover the repeats of weighted texts."""
-    pieces = store(texts.mapInArrow(partial(_cut_texts, search.min_bytes, choices), _PIECES))
-    recurring = pieces.groupBy("anchor").agg(F.sum("uses").alias("uses")).where("uses > 1")
+def _repeated_spans(texts: DataFrame, search: Search, choices: int, store: Store) -> DataFrame:
+    """The ``spans`` of each ``key`` that has any, for texts that each stand for ``copies``."""
+    schema = ", ".join(map(" ".join, _PIECE_COLUMNS.items()))
+    pieces = store(texts.mapInArrow(partial(_cut_texts, search.min_bytes, choices), schema))
+    recurring = pieces.groupBy("anchor").agg(F.sum("copies").alias("n")).where("n > 1")
     suspects = store(join_summary(pieces, recurring, "anchor", "left_semi"))
 
     distinct = store(_distinct_pieces(suspects, texts))
     loads = distinct.groupBy("anchor").agg(F.sum("length").alias("load"))
     crowded = store(loads.where((F.col("load") > search.merge_bytes) & F.lit(choices > 1)))
-    found = (
+    found = store(
         distinct.join(crowded, "anchor", "left_anti")
         .repartition(F.xxhash64("anchor"))
         .sortWithinPartitions("anchor")
-        .mapInArrow(partial(_index_pieces, search), _RANGES)
+        .mapInArrow(partial(_index_pieces, search), "digest binary, begin long, end long")
     )
     if not crowded.isEmpty():
-        again = distinct.join(crowded, "anchor", "left_semi").dropDuplicates(["digest"])
+        again = distinct.join(crowded, "anchor", "left_semi")
         again = again.select(F.col("digest").alias("key"), "data", "copies")
-        found = found.union(_repeated_ranges(store(again), search, max(choices // 16, 1), store))
+        deeper = _repeated_spans(again, search, max(choices // _CHOICES_DIVISOR, 1), store)
+        found = found.union(deeper.select("key", F.inline("spans")))
 
-    begin, end = (F.col("start") + F.col(side) for side in ("begin", "end"))
-    return suspects.join(store(found), "digest").select("key", begin.alias("begin"), end.alias("end"))
+    in_text = "start + begin AS begin", "start + end + overhang AS end"
+    return _merged(suspects.join(found, "digest").selectExpr("key", *in_text))
 
 
 def _distinct_pieces(suspects: DataFrame, texts: DataFrame) -> DataFrame:
-    """Each different piece once, with its bytes from one of the texts that hold it."""
+    """Each different piece with its bytes, taken from one of the texts that hold it."""
+    piece = F.struct("anchor", "digest", "copies", "length", "place.start")
     orders = (
         suspects.groupBy("anchor", "digest", "length")
         .agg(F.sum("copies").alias("copies"), F.min(F.struct("key", "start")).alias("place"))
         .groupBy("place.key")
-        .agg(F.collect_list(F.struct("anchor", "digest", "copies", "length", "place.start")).alias("pieces"))
+        .agg(F.collect_list(piece).alias("pieces"))
     )
-    schema = "anchor long, digest binary, copies long, length int, start int, data binary"
+    schema = "anchor long, digest binary, copies long, length long, start long, data binary"
     return texts.join(orders, "key").select("data", "pieces").mapInArrow(_fetch_pieces, schema)
 
 
-def _merged(ranges: DataFrame) -> DataFrame:
+def _merged(covered: DataFrame) -> DataFrame:
     """Join each text's ranges that overlap or touch into sorted ``spans``."""
-    ordered = ranges.groupBy("key").agg(
+    ordered = covered.groupBy("key").agg(
         F.sort_array(F.collect_list("begin")).alias("begins"),
         F.sort_array(F.collect_list("end")).alias("ends"),
     )
     # With both sides sorted on their own, a gap is where a beginning lies past the previous end.
-    begins = F.filter("begins", lambda begin, n: F.coalesce(begin > F.get("ends", n - 1), F.lit(True)))
-    ends = F.filter("ends", lambda end, n: F.coalesce(end < F.get("begins", n + 1), F.lit(True)))
+    begins = F.filter("begins", lambda begin, n: (n == 0) | (begin > F.get("ends", n - 1)))
+    last = F.size("ends") - 1
+    ends = F.filter("ends", lambda end, n: (n == last) | (end < F.get("begins", n + 1)))
     return ordered.select("key", F.zip_with(begins, ends, _span).alias("spans"))
 
 
-def _span(begin: F.Column, end: F.Column) -> F.Column:
+def _span(begin: Column, end: Column) -> Column:
     return F.struct(begin.cast("long").alias("begin"), end.cast("long").alias("end"))
 
 
 def _cut_texts(
     window: int, choices: int, batches: Iterable[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
+    """One row per piece. Equal pieces in a row, as in periodic text, are copies of the first.
+
+    They all repeat in full, so the first one's range only has to be extended by their ``overhang``.
+    """
     for batch in small_batches(batches, "data", 2**20):
-        pieces = [
-            (key, start, length, anchor, xxhash.xxh3_128_digest(data[start : start + length]), copies, copies * n)
-            for key, data, copies in zip(*batch.to_pydict().values())
-            for start, length, anchor, n in anchors.cut(data, window, choices)
-        ]
-        if pieces:
-            types = pa.binary(), pa.int32(), pa.int32(), pa.int64(), pa.binary(), pa.int64(), pa.int64()
-            names = [field.split()[0] for field in _PIECES.split(", ")]
-            yield pa.record_batch(list(map(pa.array, zip(*pieces), types)), names)
+        rows = []
+        for key, text, copies in zip(*batch.to_pydict().values()):
+            for data, run in groupby(anchors.cut(text, window, choices), attrgetter("data")):
+                first, *others = run
+                overhang = others[-1].start - first.start if others else 0
+                place = first.anchor, first.start, len(data), overhang
+                rows.append((key, xxhash.xxh3_128_digest(data), *place, copies * (1 + len(others))))
+        if rows:
+            yield pa.record_batch(dict(zip(_PIECE_COLUMNS, zip(*rows))))
 
 
 def _fetch_pieces(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -222,5 +233,6 @@ def _kept_bytes(texts: pa.Array, spans: pa.Array) -> pa.Array:
 
 
 def _kept_text(texts: pa.Array, spans: pa.Array) -> pa.Array:
-    decoded = ([part.decode(errors="ignore") for part in parts] for parts in _kept_parts(texts, spans))
-    return pa.array(map("".join, decoded), pa.string())
+    decode = partial(bytes.decode, errors="ignore")
+    kept = ("".join(map(decode, parts)) for parts in _kept_parts(texts, spans))
+    return pa.array(kept, pa.string())
