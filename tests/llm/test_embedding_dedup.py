@@ -18,12 +18,14 @@ def unit(vectors):
 
 
 def crowded_vectors():
-    """Unrelated vectors, noisy copies on both sides of the threshold, and two hot groups."""
+    """Unrelated vectors, noisy copies on both sides of the threshold, and three hot groups."""
     random = np.random.default_rng(1)
     plain = unit(random.normal(size=(900, 32)))
     noisy = plain[:400] + random.uniform(0.02, 0.1, (400, 1)) * random.normal(size=(400, 32))
     near_copies = plain[0] + 0.01 * random.normal(size=(500, 32))
-    return random.permutation(np.vstack([plain, noisy, near_copies, np.tile(plain[1], (200, 1))]))
+    loose_crowd = plain[2] + random.uniform(0.02, 0.08, (300, 1)) * random.normal(size=(300, 32))
+    copies = np.tile(plain[1], (200, 1))
+    return random.permutation(np.vstack([plain, noisy, near_copies, loose_crowd, copies]))
 
 
 def true_links(vectors):
@@ -76,6 +78,13 @@ def test_recall_against_brute_force_and_no_false_link(spark, search):
     assert (result.component_id == roots).mean() >= 0.98
 
 
+def test_a_tight_crowd_is_counted_without_visiting_its_pairs(spark):
+    """There are 450 million pairs, far too many to visit in a test."""
+    noise = ", ".join(f"1 + 0.01 * randn({seed})" for seed in range(0, 800, 100))
+    crowd = spark.range(30_000).selectExpr("id AS vec_id", f"array({noise}) AS embedding")
+    assert bag(near_duplicates(crowd).select("n_links", "component_id")) == {(29_999, 0): 30_000}
+
+
 def test_odd_vectors_and_ids(spark):
     unusable = [None, [], [0.0] * 4, [1, None, 0, 0], [math.nan, 1, 0, 0], [-math.inf, 1, 0, 0]]
     # The second has a cosine of exactly 0.9 with the first, and the third a little less.

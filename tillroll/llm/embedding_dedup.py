@@ -9,8 +9,9 @@
 5. A sample of the nodes is compared with all the others. If the search has found too few of their
    links, it is repeated with more shards and a wider beam.
 
-Memory is bounded whatever the data. Counting the links of a crowd of distinct near copies takes
-time in proportion to those links, spread over as many tasks as it needs.
+A crowd of near copies draws a cluster's centre to itself. The nodes within half the linking angle
+of a centre are its *core*. They are all linked, by the triangle inequality, so they are counted
+rather than searched. The core is indexed as a shard of its own, which only the other nodes search.
 """
 
 from __future__ import annotations
@@ -27,8 +28,9 @@ from pyspark.sql import functions as F
 
 from tillroll.llm.arrays import offsets, owners
 from tillroll.llm.steps import steps
-from tillroll.llm.vector_clusters import fit_codebooks, nearest_clusters
+from tillroll.llm.vector_clusters import centres, fit_codebooks, nearest_clusters
 from tillroll.llm.vector_graph import Graph, paired_dots, pruned_edges, range_search
+from tillroll.operators.combine import join_summary
 from tillroll.operators.components import smallest_connected
 from tillroll.sources.scratch import Store, materialize
 
@@ -36,7 +38,7 @@ _FOUND = "node long, root long, n_links long"
 _MAX_SEARCHES = 6
 _QUERIES_AT_ONCE = 64
 _QUERIES_PER_MEMBER = 4
-_SINGLE_PRECISION_SLACK = 1e-4
+_ROUNDING_SLACK = 1e-4
 
 
 @dataclass(frozen=True)
@@ -64,6 +66,11 @@ class GraphSearch:
         if not 1 <= self.overlap <= self.probes:
             raise ValueError("A vector must be indexed somewhere, and search its own shards")
 
+    @property
+    def core_angle(self) -> float:
+        """Vectors within this angle of any one direction are all linked with each other."""
+        return math.acos(self.threshold) / 2
+
 
 def near_duplicates(embeddings: DataFrame, search: GraphSearch = GraphSearch()) -> DataFrame:
     """Each vector's ``vec_id``, ``n_links``, ``component_id``, ``kept`` and ``audited_recall``.
@@ -115,6 +122,29 @@ class _Vectors:
         self.directions = (self.values / self.norms[:, None]).astype(np.float32)
 
 
+class _Routes:
+    """The clusters that the rows of a tile, sorted by node, search and are indexed in."""
+
+    def __init__(self, tile: pa.Table, overlap: int) -> None:
+        self._ranks = tile["rank"].to_numpy()
+        self._searched = pc.list_flatten(tile["clusters"]).to_numpy().reshape(len(tile), -1)
+        self._homes = self._searched[:, :overlap].copy()
+        self._homes[tile["is_core"].to_numpy(), 1:] = -1
+
+    def meet_first_here(self, query: np.ndarray, member: np.ndarray) -> np.ndarray:
+        """Whether this is the one meeting of a pair that counts.
+
+        That is in the first home of the greater node that the lesser one searches or, if there is
+        none, in the first home of the lesser node that the greater one searches.
+        """
+        is_first = self._visits(query, member).argmax(axis=1) == self._ranks[member]
+        return is_first & ((query < member) | ~self._visits(member, query).any(axis=1))
+
+    def _visits(self, visitor: np.ndarray, host: np.ndarray) -> np.ndarray:
+        homes = self._homes[host]
+        return np.any([homes == cluster[visitor, None] for cluster in self._searched.T], axis=0)
+
+
 def _is_usable(vector: Column) -> Column:
     finite = F.forall(vector, lambda value: F.abs(value) < math.inf)
     return finite & F.exists(vector, lambda value: value != 0)
@@ -133,12 +163,13 @@ def _audited_search(nodes: DataFrame, search: GraphSearch, store: Store) -> tupl
     sample = drawn.limit(search.sample_size).toArrow()
     # Clusters are uneven; aiming at half the size lets most of them stay in one part.
     n_clusters = math.ceil(2 * n_nodes * search.overlap / search.shard_size)
-    codebooks = fit_codebooks(_Vectors(sample["vector"], width).directions, n_clusters, search.seed)
+    points = _Vectors(sample["vector"], width).directions
+    codebooks = fit_codebooks(points, n_clusters, search.core_angle, search.seed)
     truth = store(_true_link_counts(nodes, sample.slice(0, search.audit_size), search, width))
 
     for _ in range(_MAX_SEARCHES):
         routed = store(_routed(nodes, codebooks, search, width))
-        found = store(_search(routed, search, width, store))
+        found = store(_search(routed, search, width, store).union(_links_in_cores(routed)))
         n_found, n_true = F.coalesce("n_links", F.lit(0)), F.col("n_true")
         audit = truth.join(_link_counts(found), "node", "left").agg(
             F.least(F.sum(n_found) / F.sum(n_true), F.avg(n_found / n_true), F.lit(1.0))
@@ -153,17 +184,15 @@ def _true_link_counts(
     nodes: DataFrame, audited: pa.Table, search: GraphSearch, width: int
 ) -> DataFrame:
     """``n_true`` for each audited node with a link, by comparing it with every node, in blocks."""
-    shared = nodes.sparkSession.sparkContext.broadcast(
-        (audited["node"].to_numpy(), _Vectors(audited["vector"], width).__dict__)
-    )
+    shared = nodes.sparkSession.sparkContext.broadcast(audited.take(np.arange(len(audited))))
 
     def compare(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        ids, sample = shared.value
+        ids, sample = shared.value["node"].to_numpy(), _Vectors(shared.value["vector"], width)
         counts = np.zeros(len(ids), np.int64)
         for block in _blocks(batches):
             vectors = _Vectors(block["vector"], width)
-            cosines = sample["values"] @ vectors.values.T / np.outer(sample["norms"], vectors.norms)
-            linked = (cosines >= search.threshold) & (sample["lengths"][:, None] == vectors.lengths)
+            cosines = sample.values @ vectors.values.T / np.outer(sample.norms, vectors.norms)
+            linked = (cosines >= search.threshold) & (sample.lengths[:, None] == vectors.lengths)
             linked &= ids[:, None] != block["node"].to_numpy()
             counts += linked @ block["copies"].to_numpy()
         yield pa.record_batch({"node": ids[counts > 0], "n_true": counts[counts > 0]})
@@ -175,15 +204,20 @@ def _true_link_counts(
 def _routed(
     nodes: DataFrame, codebooks: list[np.ndarray], search: GraphSearch, width: int
 ) -> DataFrame:
-    """The nodes with the ``shards`` that they search, the first few of which also index them."""
+    """The nodes with their nearest ``clusters``, and whether they are in the first one's core."""
+    core_cosine = math.cos(search.core_angle) + _ROUNDING_SLACK
 
     def route(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in _blocks(batches):
-            points = _Vectors(block["vector"], width).directions
-            shards = nearest_clusters(points, codebooks, search.probes)
-            yield block.append_column("shards", pa.array(list(shards)))
-
-    schema = "vector array<double>, node long, copies long, shards array<long>"
+            vectors = _Vectors(block["vector"], width)
+            clusters = nearest_clusters(vectors.directions, codebooks, search.probes)
+            centre = centres(clusters[:, 0], codebooks)
+            least_dot = core_cosine * vectors.norms * np.linalg.norm(centre, axis=1)
+            is_core = (np.vecdot(vectors.values, centre) > least_dot) & (vectors.lengths == width)
+            routes = block.append_column("clusters", pa.array(list(clusters)))
+            yield routes.append_column("is_core", pa.array(is_core))
+
+    schema = "vector array<double>, node long, copies long, clusters array<long>, is_core boolean"
     return nodes.mapInArrow(route, schema)
 
 
@@ -191,15 +225,27 @@ def _blocks(batches: Iterable[pa.RecordBatch], size: int = 256) -> Iterator[pa.R
     return (batch.slice(n, size) for batch in batches for n in range(0, batch.num_rows, size))
 
 
+def _links_in_cores(routed: DataFrame) -> DataFrame:
+    cores = routed.where("is_core").select("node", "copies", F.col("clusters")[0].alias("core"))
+    totals = cores.groupBy("core").agg(F.min("node").alias("root"), F.sum("copies").alias("size"))
+    return join_summary(cores, totals, "core").selectExpr("node", "root", "size - copies")
+
+
 def _search(routed: DataFrame, search: GraphSearch, width: int, store: Store) -> DataFrame:
     """Search in tiles: one ``part`` of a shard's members with one ``wave`` of its queries."""
-    is_member = F.col("rank") < search.overlap
-    visits = routed.select("*", F.posexplode("shards").alias("rank", "shard"))
+    is_core, to_core, rank = F.col("is_core"), F.col("to_core"), F.col("rank")
+    in_own_core = is_core & to_core & (rank == 0)
+    is_member = in_own_core | (~is_core & ~to_core & (rank < search.overlap))
+    visits = (
+        routed.select("*", F.posexplode("clusters").alias("rank", "cluster"))
+        .withColumn("to_core", F.explode(F.lit([False, True])))
+        .withColumn("shard", 2 * F.col("cluster") + to_core.cast("long"))
+    )
     sizes = visits.groupBy("shard").agg(
         F.ceil(F.count_if(is_member) / search.shard_size).alias("n_parts"),
-        F.ceil(F.count("*") / (_QUERIES_PER_MEMBER * search.shard_size)).alias("n_waves"),
+        F.ceil(F.count_if(~in_own_core) / _QUERIES_PER_MEMBER / search.shard_size).alias("n_waves"),
     )
-    visits = visits.join(store(sizes.where("n_parts > 0")), "shard")
+    visits = visits.join(store(sizes.where("n_parts > 0 AND n_waves > 0")), "shard")
 
     def one_of(count: str) -> Column:
         return F.pmod(F.xxhash64("shard", "node"), F.col(count))
@@ -215,9 +261,9 @@ def _search(routed: DataFrame, search: GraphSearch, width: int, store: Store) ->
         .agg(F.array_distinct(F.flatten(F.collect_list("edges"))).alias("edges"))
     )
     indexed = members.join(adjacency, "node").withColumn("wave", each_of("n_waves"))
-    queries = visits.withColumn("part", each_of("n_parts")).withColumn("wave", one_of("n_waves"))
+    queries = visits.where(~in_own_core).withColumn("part", each_of("n_parts"))
     return (
-        indexed.unionByName(queries, allowMissingColumns=True)
+        indexed.unionByName(queries.withColumn("wave", one_of("n_waves")), allowMissingColumns=True)
         .groupBy("shard", "part", "wave")
         .applyInArrow(lambda tile: _search_tile(tile, search, width), _FOUND)
     )
@@ -235,16 +281,16 @@ def _search_tile(tile: pa.Table, search: GraphSearch, width: int) -> pa.Table:
     tile = tile.sort_by("node")
     ids, copies = tile["node"].to_numpy(), tile["copies"].to_numpy()
     vectors, is_query = _Vectors(tile["vector"], width), tile["edges"].is_null().to_numpy()
-    shards = pc.list_flatten(tile["shards"]).to_numpy().reshape(len(ids), -1)
-    ranks, members, queries = tile["rank"].to_numpy(), *map(np.flatnonzero, (~is_query, is_query))
+    members, queries = np.flatnonzero(~is_query), np.flatnonzero(is_query)
+    routes = _Routes(tile, search.overlap)
     n_links, roots = np.zeros(len(ids), np.int64), np.searchsorted(ids, ids)
     if len(members):
         points, graph = vectors.directions[members], _graph_within(tile.take(members))
-        reach = search.threshold - _SINGLE_PRECISION_SLACK
+        reach = search.threshold - _ROUNDING_SLACK
         for some in np.split(queries, range(_QUERIES_AT_ONCE, len(queries), _QUERIES_AT_ONCE)):
             a, b = range_search(points, graph, vectors.directions[some], reach, search.beam_width)
             a, b = some[a], members[b]
-            counted = (ids[a] != ids[b]) & _counts_here(a, b, shards, ranks, search.overlap)
+            counted = (ids[a] != ids[b]) & routes.meet_first_here(a, b)
             a, b = _verified(a[counted], b[counted], vectors, search.threshold)
             np.add.at(n_links, np.append(a, b), copies[np.append(b, a)])
             roots = _united(roots, a, b)
@@ -258,23 +304,6 @@ def _graph_within(members: pa.Table) -> Graph:
     return Graph.undirected(len(ids), sources[inside], np.searchsorted(ids, targets[inside]))
 
 
-def _counts_here(
-    query: np.ndarray, member: np.ndarray, shards: np.ndarray, ranks: np.ndarray, overlap: int
-) -> np.ndarray:
-    """Whether this is the one meeting of a pair that counts.
-
-    That is in the first shard of the greater node that the lesser one searches or, if there is
-    none, in the first shard of the lesser node that the greater one searches.
-    """
-
-    def searches(visitor: np.ndarray, host: np.ndarray) -> np.ndarray:
-        homes = shards[host, :overlap]
-        return np.any([homes == probe[visitor, None] for probe in shards.T], axis=0)
-
-    is_first = searches(query, member).argmax(axis=1) == ranks[member]
-    return is_first & ((query < member) | ~searches(member, query).any(axis=1))
-
-
 def _verified(
     a: np.ndarray, b: np.ndarray, vectors: _Vectors, threshold: float
 ) -> tuple[np.ndarray, np.ndarray]:

@@ -18,13 +18,20 @@ _LLOYD_STEPS = 8
 
 
 def fit_codebooks(
-    sample: np.ndarray, n_clusters: int, seed: int = 0, max_centroids: int = MAX_CENTROIDS
+    sample: np.ndarray,
+    n_clusters: int,
+    crowd_radius: float = 0.0,
+    seed: int = 0,
+    max_centroids: int = MAX_CENTROIDS,
 ) -> list[np.ndarray]:
-    """Codebooks for about ``n_clusters`` clusters, from a sample with a vector in each row."""
+    """Codebooks for about ``n_clusters`` clusters, from a sample with a vector in each row.
+
+    No two centroids start within ``crowd_radius``, so a tight crowd of any size stays together.
+    """
     n_books = max(1, math.ceil(math.log(n_clusters, max_centroids)))
-    random, codebooks = np.random.default_rng(seed), []
+    random, codebooks, k = np.random.default_rng(seed), [], math.ceil(n_clusters ** (1 / n_books))
     for _ in range(n_books):
-        codebooks.append(_k_means(sample, math.ceil(n_clusters ** (1 / n_books)), random))
+        codebooks.append(_k_means(sample, k, crowd_radius, random))
         sample = sample - codebooks[-1][_distances(sample, codebooks[-1]).argmin(axis=1)]
     return codebooks
 
@@ -41,17 +48,23 @@ def nearest_clusters(points: np.ndarray, codebooks: Sequence[np.ndarray], n: int
     return clusters
 
 
+def centres(clusters: np.ndarray, codebooks: Sequence[np.ndarray]) -> np.ndarray:
+    """The centres of some clusters."""
+    choices = np.unravel_index(clusters, [len(centroids) for centroids in codebooks])
+    return np.sum([centroids[n] for centroids, n in zip(codebooks, choices)], axis=0, dtype=float)
+
+
 def _distances(points: np.ndarray, centroids: np.ndarray) -> np.ndarray:
     squares = (points**2).sum(axis=-1, keepdims=True) + (centroids**2).sum(axis=-1)
     return squares - 2 * points @ centroids.T
 
 
-def _k_means(points: np.ndarray, k: int, random: np.random.Generator) -> np.ndarray:
-    """Seeded far apart, so that a tight crowd of near copies stays with one centroid."""
+def _k_means(points: np.ndarray, k: int, min_gap: float, random: np.random.Generator) -> np.ndarray:
     seeds, gaps = [], np.full(len(points), 4.0)
     while len(seeds) < k and gaps.any():
         seeds.append(points[random.choice(len(points), p=gaps / gaps.sum())])
         gaps = np.minimum(gaps, ((points - seeds[-1]) ** 2).sum(axis=1))
+        gaps[gaps < min_gap**2] = 0
     centroids = np.array(seeds)
     for _ in range(_LLOYD_STEPS):
         nearest = _distances(points, centroids).argmin(axis=1)
