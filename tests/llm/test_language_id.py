@@ -33,7 +33,9 @@ def labelled(spark, rows):
     return with_clashing_columns(table(spark, DOCUMENT, [(None, *row) for row in rows]))
 
 
-def test_scores_are_textbook_naive_bayes(spark):
+@pytest.mark.parametrize("block", [3, 1000])
+def test_scores_are_textbook_naive_bayes(spark, block, monkeypatch):
+    monkeypatch.setattr(language_id, "_BLOCK_CHARACTERS", block)
     ignored = [(None, "xx"), ("123", "xx"), ("жж", None)]
     model = language_id.train(labelled(spark, TRAINING + ignored))
     texts = ["a", "ж", "кa", "BA ж", "unseen", "у😀"]

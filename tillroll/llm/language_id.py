@@ -11,19 +11,33 @@ from collections import Counter, defaultdict
 from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.llm.arrays import GOLDEN, offsets, ranges, small_batches
+from tillroll.llm.arrays import GOLDEN, offsets, small_batches
 from tillroll.llm.columns import utf8
 
 UNDETERMINED = "und"
 MAX_MODEL_BYTES = 256 * 2**20
 
 _DOCUMENT_COUNT = -1
+_BLOCK_CHARACTERS = 2**15
+
+
+class Block(NamedTuple):
+    """The n-grams of the texts numbered ``rows``, which begin at the columns ``starts``.
+
+    ``buckets`` has a row per n and a column per character. An n-gram that would run past the end of
+    its text is in a spare last bucket, which has no weight.
+    """
+
+    buckets: np.ndarray
+    rows: np.ndarray
+    starts: np.ndarray
 
 
 @dataclass(frozen=True)
@@ -37,25 +51,22 @@ class NGrams:
     def n_buckets(self) -> int:
         return 1 << self.bits
 
-    def of(self, texts: Sequence[str]) -> tuple[np.ndarray, np.ndarray]:
-        """The sparse count matrix of some texts, as (buckets, where each text starts).
-
-        ``buckets`` has a row per n and a column per character. An n-gram that would run past the
-        end of its text gets the spare bucket ``n_buckets``, which carries no weight.
-        """
+    def of(self, texts: Sequence[str]) -> Iterator[Block]:
+        """The sparse count matrix of some texts, in blocks of bounded size."""
         padded = [f" {text.lower()} " for text in texts]
-        lengths = np.array([len(text) for text in padded])
-        bounds = offsets(lengths)
-        joined = "".join(padded) + " " * self.longest
-        points = np.frombuffer(joined.encode("utf-32-le"), np.uint32).astype(np.uint64) + 1
-        buckets = np.empty((self.longest, bounds[-1]), np.int64)
-        rolling = np.zeros(bounds[-1], np.uint64)
-        for extra, row in enumerate(buckets):
-            rolling = (rolling ^ points[extra : extra + bounds[-1]]) * GOLDEN
-            row[:] = rolling >> np.uint64(64 - self.bits)
-            overrun = np.minimum(extra, lengths)
-            row[ranges(bounds[1:] - overrun, overrun)] = self.n_buckets
-        return buckets, bounds[:-1]
+        bounds, joined = offsets([len(text) for text in padded]), "".join(padded)
+        for begin in range(0, len(joined), _BLOCK_CHARACTERS):
+            size = min(_BLOCK_CHARACTERS, len(joined) - begin)
+            stretch = joined[begin : begin + size + self.longest].ljust(size + self.longest)
+            points = np.frombuffer(stretch.encode("utf-32-le"), np.uint32).astype(np.uint64) + 1
+            rows = np.flatnonzero((bounds[1:] > begin) & (bounds[:-1] < begin + size))
+            buckets, rolling = np.empty((self.longest, size), np.int64), np.uint64(0)
+            for extra, row in enumerate(buckets):
+                rolling = (rolling ^ points[extra : extra + size]) * GOLDEN
+                row[:] = rolling >> np.uint64(64 - self.bits)
+                overrun = bounds[rows + 1, None] - begin - 1 - np.arange(extra)
+                row[overrun[(overrun >= 0) & (overrun < size)]] = self.n_buckets
+            yield Block(buckets, rows, np.maximum(bounds[rows] - begin, 0))
 
 
 @dataclass(frozen=True)
@@ -69,12 +80,11 @@ class LanguageModel:
 
     def posteriors(self, texts: Sequence[str]) -> np.ndarray:
         """The probability of each language (rows) for each text (columns)."""
-        buckets, starts = self.ngrams.of(texts)
-        evidence = [
-            np.add.reduceat(weights.take(buckets).sum(axis=0), starts, dtype=np.float64)
-            for weights in self.log_likelihood
-        ]
-        joint = np.array(evidence) + self.log_prior[:, None]
+        joint = np.repeat(self.log_prior[:, None], len(texts), axis=1)
+        for block in self.ngrams.of(texts):
+            for totals, weights in zip(joint, self.log_likelihood):
+                evidence = weights.take(block.buckets).sum(axis=0)
+                totals[block.rows] += np.add.reduceat(evidence, block.starts, dtype=np.float64)
         odds = np.exp(joint - joint.max(axis=0))
         return odds / odds.sum(axis=0)
 
@@ -147,7 +157,8 @@ def _count(ngrams: NGrams, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.Rec
         for row, text in _texts_with_letters(batch).items():
             by_language[labels[row]].append(text)
         for language, texts in by_language.items():
-            np.add.at(counts[language], ngrams.of(texts)[0].ravel(), 1)
+            for block in ngrams.of(texts):
+                np.add.at(counts[language], block.buckets.ravel(), 1)
             n_docs[language] += len(texts)
     for language, row in counts.items():
         seen = np.flatnonzero(row[: ngrams.n_buckets])
