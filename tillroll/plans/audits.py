@@ -36,14 +36,13 @@ def column_scan(csv_table: DataFrame, parquet_table: DataFrame, column: str) ->
 def partition_scan(plain: DataFrame, fact: DataFrame, first_day: date) -> DataFrame:
     """The rows, files and bytes touched to get the transactions from a day on, in two layouts.
 
-    Both are measured alike: a file is spared only if it lies in the folder of another day, and all
-    rows of all other files count. ``saving_pct`` compares the bytes with the plain table's.
+    The plain table has to be read whole. A file of the fact is spared only if it lies in the
+    folder of another day; all rows of its other files count, so a lost layout shows.
+    ``saving_pct`` compares each layout's bytes with the plain table's.
     """
 
-    def measure(layout: str, scan: DataFrame) -> DataFrame:
+    def measure(layout: str, scan: DataFrame, opened: Column) -> DataFrame:
         files = per_file(scan, F.count_if(F.to_date("timestamp") >= first_day).alias("matches"))
-        folder_day = F.regexp_extract("path", "/sale_date=([^/]+)/[^/]+$", 1)
-        opened = (folder_day == "") | (folder_day.try_cast("date") >= first_day)
         return files.where(opened & (F.col("row_count") > 0)).agg(
             F.lit(layout).alias("layout"),
             or_zero(F.sum("matches")).alias("matching_rows"),
@@ -52,7 +51,10 @@ def partition_scan(plain: DataFrame, fact: DataFrame, first_day: date) -> DataFr
             or_zero(F.sum("bytes")).alias("scanned_bytes"),
         )
 
-    return _with_saving(measure("plain", plain).union(measure("partitioned", fact)))
+    folder_day = F.regexp_extract("path", "/sale_date=([^/]+)/[^/]+$", 1)
+    wanted = (folder_day == "") | (folder_day.try_cast("date") >= first_day)
+    whole = measure("plain", plain, F.lit(True))
+    return _with_saving(whole.union(measure("partitioned", fact, wanted)))
 
 
 def company_scan(plain: Table, fact: Table, company: str | None = None) -> DataFrame:
