@@ -23,7 +23,8 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, tmp_path):
     texts = {n: prose(n, 100) for n in range(40)}
     texts |= {n: prose(n, 100).replace(" ", "### ") for n in range(40, 60)}
     texts |= {60: texts[0], 61: edited(texts[1], 1, 1)}
-    texts |= {62: f"first-{passage}", 63: f"{passage} last"}
+    own = {62: f"{prose(62, 60)}:", 63: f"; {prose(63, 60)}"}
+    texts |= {62: own[62] + passage, 63: passage + own[63]}
     texts |= {64: prose(64, 30_000), **dict(enumerate(ODD_TEXTS[:4], start=70))}
     rows = [(n, t, ["en", "de", None][n % 3], ["src1", None][n % 2]) for n, t in texts.items()]
     write_dataset(spark, tmp_path, [*rows, rows[2]], [(n, int(n < 40)) for n in range(20, 55)])
@@ -40,8 +41,7 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, tmp_path):
     good = [n for n in texts if not 40 <= n < 60]
     assert ids["quality_classifier"] == sorted([*good, 2])
     assert ids["minhash_dedup"] == ids["suffix_dedup"] == [n for n in good if n not in (60, 61)]
-    cut = texts | {62: "first-", 63: " last"}
-    assert all(row.text == cut[row.doc_id] for row in kept["suffix_dedup"])
+    assert all(row.text == (texts | own)[row.doc_id] for row in kept["suffix_dedup"])
     assert all(row.n_chars == len(row.text) for row in kept["mixing"])
     assert set(kept["mixing"]) < set(kept["suffix_dedup"])
     assert max(bag(ids["mixing"]).values()) == 2
