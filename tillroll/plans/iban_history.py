@@ -10,7 +10,7 @@ from tillroll.operators.sequences import with_trailing_window
 from tillroll.plans.corrections import usable_iban_corrections
 from tillroll.plans.ledger import LAYER
 from tillroll.reports.filters import approved
-from tillroll.sources.scratch import intermediates
+from tillroll.sources.scratch import intermediates, materialize
 from tillroll.sources.warehouse import Warehouse
 
 _VERSION = ["card_id", "version_number"]
@@ -57,7 +57,7 @@ def with_payments(history: DataFrame, transactions: DataFrame) -> DataFrame:
     payments = approved(transactions).selectExpr("card_id", "timestamp", "amount", "1 AS n")
     starts = history.select(*_VERSION, F.col("valid_from").alias("timestamp"))
     within_day = Window.partitionBy("card_id", "day").orderBy("timestamp")
-    spells = (
+    spells = materialize(
         payments.unionByName(starts, allowMissingColumns=True)
         .dropna(subset=["card_id", "timestamp"])
         .select("*", day)
