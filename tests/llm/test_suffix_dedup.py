@@ -88,7 +88,7 @@ def test_crowded_anchors_are_cut_again_without_losing_a_repeat(spark):
 def test_stripping_keeps_columns_and_whole_characters(spark):
     shared, twice = prose(1, 10), prose(2, 10)
     rows = [(1, f"a{shared}é1"), (None, f"b{shared}è2"), (1, "same id"), (4, None), (5, "")]
-    docs = with_clashing_columns(table(spark, DOCUMENT, [*rows, (6, twice), (6, twice)]))
+    docs = with_clashing_columns(table(spark, DOCUMENT, rows + [(6, twice)] * 9000))
     stripped = strip_repeats(docs, Search(min_bytes=20))
     assert stripped.dtypes == docs.dtypes
     assert bag(stripped.select("doc_id", "text")) == bag([(1, "a1"), (None, "b2"), *rows[2:]])

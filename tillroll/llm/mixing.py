@@ -89,7 +89,10 @@ def mix(docs: DataFrame, recipe: Recipe, tokens: Column | None = None) -> DataFr
 
 
 def leaf_budgets(leaves: DataFrame, recipe: Recipe) -> DataFrame:
-    """Add each leaf's ``budget`` to a table of leaves with their ``path`` and token ``supply``."""
+    """Add each leaf's ``budget`` to a table of leaves with their ``path`` and token ``supply``.
+
+    The tree may have any number of leaves; a task sees only the children of one node at a time.
+    """
     tiers = []
     nodes = leaves.withColumn("capacity", F.col("supply") * recipe.max_epochs)
     for depth in range(len(LEVELS), 0, -1):

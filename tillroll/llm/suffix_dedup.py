@@ -133,7 +133,7 @@ def _distinct_pieces(suspects: DataFrame, texts: DataFrame) -> DataFrame:
         .agg(F.collect_list(piece).alias("pieces"))
     )
     schema = "anchor long, digest binary, copies long, length long, start long, data binary"
-    return texts.join(orders, "key").select("data", "pieces").mapInArrow(_fetch_pieces, schema)
+    return texts.drop("copies").join(orders, "key").mapInArrow(_fetch_pieces, schema)
 
 
 def _merged(covered: DataFrame) -> DataFrame:
@@ -173,7 +173,7 @@ def _cut_texts(
 
 
 def _fetch_pieces(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in small_batches(batches, "data", 2**20):
+    for batch in small_batches(_without_repeated_keys(batches), "data", 2**20):
         texts, sources = batch["data"].to_pylist(), batch["pieces"].value_parent_indices()
         pieces = pa.RecordBatch.from_struct_array(batch["pieces"].flatten())
         places = zip(sources.to_pylist(), pieces["start"].to_pylist(), pieces["length"].to_pylist())
@@ -181,6 +181,16 @@ def _fetch_pieces(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
         yield pieces.append_column("data", pa.array(data, pa.binary()))
 
 
+def _without_repeated_keys(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """A row that is repeated, id and all, supplies its pieces once per task."""
+    seen: set[bytes] = set()
+    for batch in batches:
+        new = {key: row for row, key in enumerate(batch["key"].to_pylist()) if key not in seen}
+        seen.update(new)
+        if new:
+            yield batch.take(list(new.values()))
+
+
 def _index_pieces(search: Search, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Gather the pieces of whole anchors until they are worth a merge."""
     rows = (row for batch in batches for row in batch.to_pylist())
