@@ -277,12 +277,17 @@ def test_a_fact_that_lost_its_partitions_is_audited_as_read_whole(warehouse, cle
 
 def test_partitions_spare_the_last_30_days_two_fifths_of_the_fact(spark, data_root):
     folder = str(data_root / "sf0.1")
-    partitioned, plain = sorted(queries.partition_scan_audit(spark, folder).collect())
+    audit = queries.partition_scan_audit(spark, folder)
+    partitioned, plain = sorted(audit.collect())
+    folders = (file.parent.name for file in set(map(local_path, audit.inputFiles())))
+    recent = [name for name in folders if name >= "sale_date=2024-12-16"]
 
     assert plain.scanned_rows == Dataset(spark, folder)["transactions_raw"].count()
     assert partitioned.scanned_rows == partitioned.matching_rows == plain.matching_rows
     assert partitioned.scanned_rows / plain.scanned_rows == pytest.approx(0.61, abs=0.01)
-    assert partitioned.scanned_files == 31
+    assert (len(set(recent)), partitioned.scanned_files) == (31, len(recent))
+    # A day has a second file only where one of the seven boundaries between ranges falls in it.
+    assert len(recent) <= 31 + 7
     saving = 100 * (1 - partitioned.scanned_bytes / plain.scanned_bytes)
     assert (plain.saving_pct, partitioned.saving_pct) == (0, pytest.approx(saving, abs=0.005))
     assert saving > 35
