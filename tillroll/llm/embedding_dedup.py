@@ -27,6 +27,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.llm.arrays import offsets, owners
+from tillroll.llm.shuffled_order import first_drawn
 from tillroll.llm.steps import steps
 from tillroll.llm.vector_clusters import centres, fit_codebooks, nearest_clusters
 from tillroll.llm.vector_graph import Graph, paired_dots, pruned_edges, range_search
@@ -159,8 +160,8 @@ def _audited_search(nodes: DataFrame, search: GraphSearch, store: Store) -> tupl
     n_nodes, width = nodes.agg(F.count("*"), F.max(F.size("vector"))).first()
     if not n_nodes:
         return nodes.selectExpr("node", "node AS root", "copies AS n_links"), 1.0
-    drawn = nodes.orderBy(F.xxhash64(F.lit(search.seed), "node"), "node")
-    sample = drawn.limit(search.sample_size).toArrow()
+    draw = F.xxhash64(F.lit(search.seed), "node")
+    sample = first_drawn(nodes, search.sample_size, draw, ["node"]).toArrow()
     # Clusters are uneven; aiming at half the size lets most of them stay in one part.
     n_clusters = math.ceil(2 * n_nodes * search.overlap / search.shard_size)
     points = _Vectors(sample["vector"], width).directions

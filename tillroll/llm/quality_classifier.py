@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from tillroll.llm.columns import count_of, lines, with_computed, words
 from tillroll.llm.rule_ensemble import RuleEnsemble, fit_rule_ensemble
+from tillroll.llm.shuffled_order import first_drawn
 from tillroll.llm.steps import steps
 
 MAX_TRAINING_ROWS = 20_000
@@ -38,7 +39,7 @@ def train(
     )
     names = sorted(_statistics())
     with steps(docs.sparkSession) as store:
-        chosen = F.broadcast(store(known.orderBy(draw, "doc_id", "quality").limit(max_rows)))
+        chosen = F.broadcast(store(first_drawn(store(known), max_rows, draw, known.columns)))
         examples = _with_statistics(docs.select("doc_id", "text").join(chosen, "doc_id"), names)
         measured = examples.select("doc_id", "quality", *names)
         sample = measured.orderBy(draw, *measured.columns).limit(max_rows).toArrow()

@@ -1,4 +1,4 @@
-"""Running totals along a seeded shuffle of groups that are too large for one task."""
+"""Samples and running totals along a seeded shuffle of more rows than one task can hold."""
 
 from __future__ import annotations
 
@@ -9,6 +9,18 @@ from pyspark.sql import functions as F
 
 _ROWS_PER_SLICE = 200_000
 _MIN_SLICE_BITS = 8
+_SPARE_DRAWS = 200
+
+
+def first_drawn(rows: DataFrame, n: int, draw: Column, ties: Sequence[str]) -> DataFrame:
+    """The first ``n`` rows by ``draw``, a uniform 64-bit hash, and then by the columns ``ties``.
+
+    A plain top-n sends n rows of every partition to one task. Here only the lowest draws compete,
+    about 2n in all; the chance that they are fewer than n is below 1e-40. ``rows`` is read twice
+    and should be a stored table.
+    """
+    n_values = 2**64 * (2 * n + _SPARE_DRAWS) // max(rows.count(), 1)
+    return rows.where(draw <= min(n_values - 2**63, 2**63 - 1)).orderBy(draw, *ties).limit(n)
 
 
 def with_total_before(
