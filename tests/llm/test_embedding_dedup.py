@@ -97,6 +97,20 @@ def test_odd_vectors_and_ids(spark):
     assert bag(result.drop("audited_recall")) == bag(linked + alone)
 
 
+def test_single_precision_vectors_are_compared_in_double_precision(spark):
+    """The last cosine falls short of 0.9 by less than single precision can show."""
+    rows = [(1, [1, 0, 0, 0]), (2, [9, 3, 3, 1]), (3, [9, -3, -3, -1 - 2**-23])]
+    floats = table(spark, EMBEDDING, rows).selectExpr("vec_id", "CAST(embedding AS array<float>)")
+    links = near_duplicates(floats).select("vec_id", "n_links")
+    assert bag(links) == bag([(1, 1), (2, 1), (3, 0)])
+
+
+def test_an_id_with_several_vectors_stands_for_one_usable_one(spark):
+    rows = [(1, [1, 0]), (1, [0, 1]), (1, [math.nan, 1]), (1, None), (2, [1, 0]), (3, [0, 1])]
+    links = near_duplicates(table(spark, EMBEDDING, rows)).select("vec_id", "n_links")
+    assert bag(links) in (bag([(1, 1), (2, 1), (3, 0)]), bag([(1, 1), (2, 0), (3, 1)]))
+
+
 @pytest.mark.parametrize("n_rows", [0, 1, 3])
 def test_no_vector_or_only_one_distinct(spark, n_rows):
     result = near_duplicates(table(spark, EMBEDDING, [(n, [1.0, 2.0]) for n in range(n_rows)]))

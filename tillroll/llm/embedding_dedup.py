@@ -1,6 +1,6 @@
 """Near-duplicate embeddings, found on robust-pruned graphs over overlapping cluster shards.
 
-1. Identical vectors collapse to one node with a number of copies.
+1. Identical vectors, known by a 128-bit hash, collapse to one node with a number of copies.
 2. Every node joins the shards of its nearest clusters. A shard that is too large is split by hash.
 3. Each shard builds a pruned graph, and each node's adjacency lists are united.
 4. Every node searches its nearest shards from their medoids, along all united edges that stay
@@ -12,6 +12,9 @@
 A crowd of near copies draws a cluster's centre to itself. The nodes within half the linking angle
 of a centre are its *core*. They are all linked, by the triangle inequality, so they are counted
 rather than searched. The core is indexed as a shard of its own, which only the other nodes search.
+
+Copies, routes, edges and results are worked out on ids. A vector is shuffled twice to meet them,
+and then once for each shard that indexes it and each tile that it takes part in.
 """
 
 from __future__ import annotations
@@ -35,7 +38,9 @@ from tillroll.operators.combine import join_summary
 from tillroll.operators.components import smallest_connected
 from tillroll.sources.scratch import Store, materialize
 
+_EDGES = "shard long, part long, n_waves long, node long, edges array<long>"
 _FOUND = "node long, root long, n_links long"
+_TILE = ["shard", "part", "wave"]
 _MAX_SEARCHES = 6
 _QUERIES_AT_ONCE = 64
 _QUERIES_PER_MEMBER = 4
@@ -78,29 +83,31 @@ def near_duplicates(embeddings: DataFrame, search: GraphSearch = GraphSearch())
 
     ``component_id`` is the smallest id that links lead to, and that vector is the one kept. A
     vector that is null, empty or zero, or holds a null or non-finite value, is linked with nothing;
-    nor are vectors of different lengths linked. Rows that share an id are one vector, the greatest
-    of theirs. Rows without an id get no result, other columns are ignored, and an empty table gives
-    no rows. If even the widest search misses ``min_recall``, ``RuntimeError`` is raised.
+    nor are vectors of different lengths linked. Rows that share an id are one vector: of their
+    usable ones, that with the greatest hash. Rows without an id get no result, other columns are
+    ignored, and an empty table gives no rows. If even the widest search misses ``min_recall``,
+    ``RuntimeError`` is raised.
     """
-    given = embeddings.select(
-        F.col("vec_id").cast("long"), F.col("embedding").cast("array<double>").alias("vector")
-    )
+    given = _fingerprinted(embeddings)
     with steps(embeddings.sparkSession) as store:
-        by_id = given.dropna(subset="vec_id").groupBy("vec_id")
-        rows = store(by_id.agg(F.max("vector").alias("vector")))
-        nodes = store(
-            rows.where(_is_usable(F.col("vector")))
-            .groupBy("vector")
+        ids = store(given.groupBy("vec_id").agg(F.max("fingerprint").alias("fingerprint")))
+        classes = store(
+            ids.dropna()
+            .groupBy("fingerprint")
             .agg(F.min("vec_id").alias("node"), F.count("*").alias("copies"))
         )
+        version = ["node", "fingerprint"]
+        originals = given.withColumnRenamed("vec_id", "node").join(classes, version)
+        nodes = store(originals.dropDuplicates(version).drop("fingerprint"))
+
         found, recall = _audited_search(nodes, search, store)
-        described = nodes.join(_link_counts(found), "node", "left").join(
+        described = classes.join(_link_counts(found), "node", "left").join(
             smallest_connected(found.select("node", "root")), "node", "left"
         )
         among_copies = F.coalesce(F.col("copies") - 1, F.lit(0))
         component = F.coalesce("root", "node", "vec_id")
         return materialize(
-            rows.join(described, "vector", "left").select(
+            ids.join(described, "fingerprint", "left").select(
                 "vec_id",
                 (F.coalesce("n_links", F.lit(0)) + among_copies).alias("n_links"),
                 component.alias("component_id"),
@@ -146,9 +153,22 @@ class _Routes:
         return np.any([homes == cluster[visitor, None] for cluster in self._searched.T], axis=0)
 
 
-def _is_usable(vector: Column) -> Column:
+def _fingerprinted(embeddings: DataFrame) -> DataFrame:
+    """Each ``vec_id`` and ``vector``, with a ``fingerprint`` unless it can link with nothing.
+
+    Single-precision vectors travel as they are; tasks widen them, which is exact.
+    """
+    vector = F.col("embedding")
+    if dict(embeddings.dtypes)["embedding"] != "array<float>":
+        vector = vector.cast("array<double>")
     finite = F.forall(vector, lambda value: F.abs(value) < math.inf)
-    return finite & F.exists(vector, lambda value: value != 0)
+    usable = finite & F.exists(vector, lambda value: value != 0)
+    halves = F.array(*(F.xxhash64(F.lit(half), vector) for half in range(2)))
+    return embeddings.select(
+        F.col("vec_id").cast("long"),
+        vector.alias("vector"),
+        F.when(usable, halves).alias("fingerprint"),
+    ).dropna(subset="vec_id")
 
 
 def _link_counts(found: DataFrame) -> DataFrame:
@@ -170,7 +190,9 @@ def _audited_search(nodes: DataFrame, search: GraphSearch, store: Store) -> tupl
 
     for _ in range(_MAX_SEARCHES):
         routed = store(_routed(nodes, codebooks, search, width))
-        found = store(_search(routed, search, width, store).union(_links_in_cores(routed)))
+        placed = store(nodes.join(_visits(routed, search, store), "node"))
+        adjacency = store(_united_adjacency(placed, search, width))
+        found = store(_search(placed, adjacency, search, width).union(_links_in_cores(routed)))
         n_found, n_true = F.coalesce("n_links", F.lit(0)), F.col("n_true")
         audit = truth.join(_link_counts(found), "node", "left").agg(
             F.least(F.sum(n_found) / F.sum(n_true), F.avg(n_found / n_true), F.lit(1.0))
@@ -205,7 +227,7 @@ def _true_link_counts(
 def _routed(
     nodes: DataFrame, codebooks: list[np.ndarray], search: GraphSearch, width: int
 ) -> DataFrame:
-    """The nodes with their nearest ``clusters``, and whether they are in the first one's core."""
+    """Each node's ``copies`` and nearest ``clusters``, and whether the first one's core has it."""
     core_cosine = math.cos(search.core_angle) + _ROUNDING_SLACK
 
     def route(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -215,11 +237,10 @@ def _routed(
             centre = centres(clusters[:, 0], codebooks)
             least_dot = core_cosine * vectors.norms * np.linalg.norm(centre, axis=1)
             is_core = (np.vecdot(vectors.values, centre) > least_dot) & (vectors.lengths == width)
-            routes = block.append_column("clusters", pa.array(list(clusters)))
-            yield routes.append_column("is_core", pa.array(is_core))
+            routes = {"clusters": list(clusters), "is_core": is_core}
+            yield pa.record_batch({"node": block["node"], "copies": block["copies"]} | routes)
 
-    schema = "vector array<double>, node long, copies long, clusters array<long>, is_core boolean"
-    return nodes.mapInArrow(route, schema)
+    return nodes.mapInArrow(route, "node long, copies long, clusters array<long>, is_core boolean")
 
 
 def _blocks(batches: Iterable[pa.RecordBatch], size: int = 256) -> Iterator[pa.RecordBatch]:
@@ -232,41 +253,57 @@ def _links_in_cores(routed: DataFrame) -> DataFrame:
     return join_summary(cores, totals, "core").selectExpr("node", "root", "size - copies")
 
 
-def _search(routed: DataFrame, search: GraphSearch, width: int, store: Store) -> DataFrame:
-    """Search in tiles: one ``part`` of a shard's members with one ``wave`` of its queries."""
+def _visits(routed: DataFrame, search: GraphSearch, store: Store) -> DataFrame:
+    """Each node's route and its ``visits``: the shards in which it is a member, a query or both.
+
+    A shard's members are split into ``n_parts`` and its queries into ``n_waves``. A shard that
+    lacks either is not visited.
+    """
     is_core, to_core, rank = F.col("is_core"), F.col("to_core"), F.col("rank")
     in_own_core = is_core & to_core & (rank == 0)
-    is_member = in_own_core | (~is_core & ~to_core & (rank < search.overlap))
+    roles = {
+        "shard": 2 * F.col("cluster") + to_core.cast("long"),
+        "is_member": in_own_core | (~is_core & ~to_core & (rank < search.overlap)),
+        "is_query": ~in_own_core,
+    }
     visits = (
         routed.select("*", F.posexplode("clusters").alias("rank", "cluster"))
         .withColumn("to_core", F.explode(F.lit([False, True])))
-        .withColumn("shard", 2 * F.col("cluster") + to_core.cast("long"))
+        .withColumns(roles)
     )
     sizes = visits.groupBy("shard").agg(
-        F.ceil(F.count_if(is_member) / search.shard_size).alias("n_parts"),
-        F.ceil(F.count_if(~in_own_core) / _QUERIES_PER_MEMBER / search.shard_size).alias("n_waves"),
+        F.ceil(F.count_if("is_member") / search.shard_size).alias("n_parts"),
+        F.ceil(F.count_if("is_query") / _QUERIES_PER_MEMBER / search.shard_size).alias("n_waves"),
+    )
+    return (
+        visits.join(store(sizes.where("n_parts > 0 AND n_waves > 0")), "shard")
+        .repartition("node")
+        .groupBy("node", "clusters", "is_core")
+        .agg(F.collect_list(F.struct(*roles, "rank", "n_parts", "n_waves")).alias("visits"))
     )
-    visits = visits.join(store(sizes.where("n_parts > 0 AND n_waves > 0")), "shard")
 
-    def one_of(count: str) -> Column:
-        return F.pmod(F.xxhash64("shard", "node"), F.col(count))
 
-    def each_of(count: str) -> Column:
-        return F.explode(F.sequence(F.lit(0), F.col(count) - 1))
+def _one_of(count: str) -> Column:
+    return F.pmod(F.xxhash64("shard", "node"), F.col(count))
 
-    members = store(visits.where(is_member).withColumn("part", one_of("n_parts")))
-    adjacency = (
-        members.groupBy("shard", "part")
-        .applyInArrow(lambda part: _adjacency(part, search, width), "node long, edges array<long>")
-        .groupBy("node")
-        .agg(F.array_distinct(F.flatten(F.collect_list("edges"))).alias("edges"))
-    )
-    indexed = members.join(adjacency, "node").withColumn("wave", each_of("n_waves"))
-    queries = visits.where(~in_own_core).withColumn("part", each_of("n_parts"))
+
+def _each_of(count: str) -> Column:
+    return F.sequence(F.lit(0), F.col(count) - 1)
+
+
+def _united_adjacency(placed: DataFrame, search: GraphSearch, width: int) -> DataFrame:
+    """Each indexed node's ``homes``, and the ``edges`` that it has in any of them."""
     return (
-        indexed.unionByName(queries.withColumn("wave", one_of("n_waves")), allowMissingColumns=True)
-        .groupBy("shard", "part", "wave")
-        .applyInArrow(lambda tile: _search_tile(tile, search, width), _FOUND)
+        placed.select("node", "vector", F.inline("visits"))
+        .where("is_member")
+        .select("shard", _one_of("n_parts").alias("part"), "n_waves", "node", "vector")
+        .groupBy("shard", "part")
+        .applyInArrow(lambda part: _adjacency(part, search, width), _EDGES)
+        .groupBy("node")
+        .agg(
+            F.collect_list(F.struct("shard", "part", "n_waves")).alias("homes"),
+            F.array_distinct(F.flatten(F.collect_list("edges"))).alias("edges"),
+        )
     )
 
 
@@ -275,23 +312,46 @@ def _adjacency(part: pa.Table, search: GraphSearch, width: int) -> pa.Table:
     ids, points = part["node"].to_numpy(), _Vectors(part["vector"], width).directions
     sources, targets = pruned_edges(points, search.degree, search.alpha)
     starts = offsets(np.bincount(sources, minlength=len(ids)))
-    return pa.table({"node": ids, "edges": pa.ListArray.from_arrays(starts, ids[targets])})
+    edges = pa.ListArray.from_arrays(starts, ids[targets])
+    return part.drop_columns("vector").append_column("edges", edges)
+
+
+def _search(placed: DataFrame, adjacency: DataFrame, search: GraphSearch, width: int) -> DataFrame:
+    """Search in tiles: one ``part`` of a shard's members with one ``wave`` of its queries."""
+    own_part, own_wave = _one_of("n_parts"), _one_of("n_waves")
+    parts = F.when(F.col("is_query"), _each_of("n_parts")).otherwise(F.array(own_part))
+    waves = F.when(F.col("is_member"), _each_of("n_waves")).otherwise(F.array(own_wave))
+    tiles = (
+        placed.select("node", "vector", "copies", "clusters", "is_core", F.inline("visits"))
+        .withColumn("part", F.explode(parts))
+        .withColumn("is_member", F.col("is_member") & (F.col("part") == own_part))
+        .withColumn("wave", F.explode(waves))
+        .withColumn("is_query", F.col("is_query") & (F.col("wave") == own_wave))
+        .drop("n_parts", "n_waves")
+    )
+    edges = adjacency.select("node", "edges", F.inline("homes")).select(
+        "shard", "part", F.explode(_each_of("n_waves")).alias("wave"), "node", "edges"
+    )
+    return (
+        tiles.groupBy(_TILE)
+        .cogroup(edges.groupBy(_TILE))
+        .applyInArrow(lambda tile, lists: _search_tile(tile, lists, search, width), _FOUND)
+    )
 
 
-def _search_tile(tile: pa.Table, search: GraphSearch, width: int) -> pa.Table:
+def _search_tile(tile: pa.Table, adjacency: pa.Table, search: GraphSearch, width: int) -> pa.Table:
     tile = tile.sort_by("node")
     ids, copies = tile["node"].to_numpy(), tile["copies"].to_numpy()
-    vectors, is_query = _Vectors(tile["vector"], width), tile["edges"].is_null().to_numpy()
-    members, queries = np.flatnonzero(~is_query), np.flatnonzero(is_query)
-    routes = _Routes(tile, search.overlap)
-    n_links, roots = np.zeros(len(ids), np.int64), np.searchsorted(ids, ids)
+    members, queries = (np.flatnonzero(tile[role]) for role in ("is_member", "is_query"))
+    vectors, routes = _Vectors(tile["vector"], width), _Routes(tile, search.overlap)
+    n_links, roots = np.zeros(len(ids), np.int64), np.arange(len(ids))
     if len(members):
-        points, graph = vectors.directions[members], _graph_within(tile.take(members))
+        points, graph = vectors.directions[members], _graph_within(adjacency.sort_by("node"))
         reach = search.threshold - _ROUNDING_SLACK
         for some in np.split(queries, range(_QUERIES_AT_ONCE, len(queries), _QUERIES_AT_ONCE)):
             a, b = range_search(points, graph, vectors.directions[some], reach, search.beam_width)
             a, b = some[a], members[b]
-            counted = (ids[a] != ids[b]) & routes.meet_first_here(a, b)
+            counted = (a != b) & routes.meet_first_here(a, b)
             a, b = _verified(a[counted], b[counted], vectors, search.threshold)
             np.add.at(n_links, np.append(a, b), copies[np.append(b, a)])
             roots = _united(roots, a, b)
