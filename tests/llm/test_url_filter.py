@@ -55,13 +55,31 @@ def test_hand_worked_urls_are_judged_without_a_join(spark):
     assert not any(word in final_plan(judged) for word in ("Join", "Exchange", "Python"))
 
 
-def test_ties_and_contradictions(spark):
+@pytest.mark.parametrize("rules_per_pass", [5, 2], ids=["one pass", "three passes"])
+def test_ties_and_contradictions(spark, rules_per_pass):
     rules = [("block", "io", "/abc"), ("allow", "X.io", "/a"), ("allow", "y.io", None)]
     rules += [("allow", "z.io", "/"), ("block", "z.io", "/")]
     pages = table(spark, PAGE, enumerate(["s://x.io/abc", "s://y.io", "s://z.io/", "s://w.io/"]))
-    judged = judge_urls(pages, table(spark, RULE_SCHEMA, rules), default="block").orderBy("page_id")
+    judged = judge_urls(pages, table(spark, RULE_SCHEMA, rules), "block", rules_per_pass)
     expected = [("x.io/a", "allow"), ("y.io", "allow"), ("z.io/", "block"), (None, "block")]
-    assert judged.select("rule", "verdict").collect() == expected
+    assert judged.orderBy("page_id").select("rule", "verdict").collect() == expected
+
+
+def test_a_list_of_several_passes_matches_brute_force(spark):
+    hosts = [f"{sub}h{n}.io" for n in range(60) for sub in ("", "a.", "b.a.")]
+    places = [(host, path) for host in hosts for path in ("/", "/x", "/x/y/")]
+    rules = [(["allow", "block"][n % 2], *place) for n, place in enumerate(places[::7])]
+    expected = []
+    for page_id, (host, path) in enumerate(places):
+        fitting = [
+            (len(domain + prefix), len(domain), domain + prefix, verdict)
+            for verdict, domain, prefix in rules
+            if f".{host}".endswith(f".{domain}") and path.startswith(prefix)
+        ]
+        expected.append((page_id, host, path, *max(fitting, default=(None, "allow"))[-2:]))
+    pages = table(spark, PAGE, enumerate(f"s://{host}{path}" for host, path in places))
+    judged = judge_urls(pages, table(spark, RULE_SCHEMA, rules), rules_per_pass=40)
+    assert bag(judged) == bag(expected)
 
 
 def test_no_pages_no_rules_and_a_malformed_rule(spark):

@@ -4,25 +4,35 @@ A rule's key is its host followed by its path, such as ``example.net/en/``. Each
 keys that could fit it. One cascade, built against the keys of the whole corpus, says exactly which
 of them are rules; a second says which rules block. Judging is then a projection: the pages are
 neither joined nor shuffled, so a host with most of the pages costs nothing extra.
+
+A cascade travels to every task, so it encodes a bounded number of rules. A longer list is dealt
+into passes, each of which carries every page's best rule so far on to the next.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
+from contextlib import ExitStack
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.llm.bloom_cascade import build_cascade
 from tillroll.llm.columns import ascii_lower, or_empty, with_computed
+from tillroll.sources.scratch import materialize, materialized
 
 RULE_SCHEMA = "verdict string, host string, path string"
 ALLOW, BLOCK = "allow", "block"
+# Against ten trillion keys, a cascade of so many rules has about 6 MB.
+RULES_PER_PASS = 1_000_000
 
 _HOST_AND_PATH = "://([^/?#]*)([^?#]*)"
 
 
-def judge_urls(pages: DataFrame, rules: DataFrame, default: str = ALLOW) -> DataFrame:
+def judge_urls(
+    pages: DataFrame, rules: DataFrame, default: str = ALLOW, rules_per_pass: int = RULES_PER_PASS
+) -> DataFrame:
     """Each page's ``page_id``, ``host``, ``path``, winning ``rule`` and ``verdict``.
 
     The host runs from the first ``://`` to ``/``, ``?`` or ``#``, with A to Z lowered; the path
@@ -32,26 +42,54 @@ def judge_urls(pages: DataFrame, rules: DataFrame, default: str = ALLOW) -> Data
 
     A null or empty URL, or one without ``://``, has an empty host and path and fits no rule. Every
     input row, repeated or without an id, gets a row; other columns are ignored. A rule's null path
-    fits every path, and a malformed rule raises ``ValueError``.
+    fits every path, and a malformed rule raises ``ValueError``. An empty table gives no rows.
+    ``rules_per_pass`` bounds the size of a cascade, not the result.
     """
-    listed = _keyed(rules)
-    shapes = listed.select(F.size(F.split("host", r"\.")), F.length("path")).distinct().collect()
-    url = or_empty("url")
+    listed, url = _keyed(rules), or_empty("url")
+    n_passes = max(1, math.ceil(listed.count() / rules_per_pass))
+    *earlier, last = (listed.where(F.pmod(F.hash("key"), n_passes) == n) for n in range(n_passes))
     located = with_computed(
         pages.select("page_id", "url"),
         host=ascii_lower(F.regexp_extract(url, _HOST_AND_PATH, 1)),
         path=F.regexp_extract(url, _HOST_AND_PATH, 2),
+    ).select("page_id", "host", "path", F.lit(None).alias("best"))
+
+    rule, blocks = F.col("best.key"), F.col("best.blocks")
+    verdict = F.when(rule.isNull(), default).when(blocks, BLOCK).otherwise(ALLOW)
+    return _with_best_rule(_after_passes(located, earlier), last).select(
+        "page_id", "host", "path", rule.alias("rule"), verdict.alias("verdict")
     )
+
+
+def _after_passes(located: DataFrame, passes: Sequence[DataFrame]) -> DataFrame:
+    """Each pass is written down, so that no plan holds the cascades of two."""
+    if not passes:
+        return located
+    with ExitStack() as current:
+        for listed in passes[:-1]:
+            with current.pop_all():
+                located = current.enter_context(materialized(_with_best_rule(located, listed)))
+        return materialize(_with_best_rule(located, passes[-1]))
+
+
+def _with_best_rule(located: DataFrame, listed: DataFrame) -> DataFrame:
+    """Replace each page's ``best`` rule where one of ``listed`` fits and outranks it."""
+    shapes = listed.select(F.size(F.split("host", r"\.")), F.length("path")).distinct().collect()
     keys = _candidate_keys(sorted(shapes))
     is_rule = build_cascade(listed, located.select(F.explode(keys).alias("key")))
     blocks = build_cascade(listed.where(F.col("verdict") == BLOCK), listed)
 
-    winner = F.array_max(F.transform(F.filter(keys, lambda key: is_rule.contains(key)), _ranked))
-    rule = F.col("rule")
-    verdict = F.when(rule.isNull(), default).when(blocks.contains(rule), BLOCK).otherwise(ALLOW)
-    return with_computed(located, rule=winner["key"]).select(
-        "page_id", "host", "path", "rule", verdict.alias("verdict")
-    )
+    def ranked(key: Column) -> Column:
+        return F.struct(
+            F.length(key).alias("length"),
+            F.length(F.substring_index(key, "/", 1)).alias("host_length"),
+            key.alias("key"),
+            blocks.contains(key).alias("blocks"),
+        )
+
+    fitting = F.transform(F.filter(keys, lambda key: is_rule.contains(key)), ranked)
+    best = with_computed(located, winner=F.greatest("best", F.array_max(fitting)))
+    return best.drop("best").withColumnRenamed("winner", "best")
 
 
 def _keyed(rules: DataFrame) -> DataFrame:
@@ -77,7 +115,3 @@ def _candidate_keys(shapes: Sequence[tuple[int, int]]) -> Column:
         for labels, length in shapes
     )
     return F.array(*keys).cast("array<string>")
-
-
-def _ranked(key: Column) -> Column:
-    return F.struct(F.length(key), F.length(F.substring_index(key, "/", 1)), key.alias("key"))
