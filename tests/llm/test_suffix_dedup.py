@@ -85,6 +85,11 @@ def test_crowded_anchors_are_cut_again_without_losing_a_repeat(spark):
     assert_matches_brute_force(spark, texts, Search(min_bytes=48, shard_bytes=150, merge_bytes=600))
 
 
+def test_copies_in_different_shards_meet_in_the_merge(spark):
+    texts = [prose(1, 40), prose(1, 40), prose(2, 40)]
+    assert_matches_brute_force(spark, texts, Search(min_bytes=48, shard_bytes=1))
+
+
 def test_stripping_keeps_columns_and_whole_characters(spark):
     shared, twice = prose(1, 10), prose(2, 10)
     rows = [(1, f"a{shared}é1"), (None, f"b{shared}è2"), (1, "same id"), (4, None), (5, "")]

@@ -7,13 +7,14 @@ them (:mod:`bwt`), and reads the repeats from the common prefixes. Three things
 none changes the result:
 
 - an anchor that occurs once in the corpus cannot belong to a repeat, so its piece is not fetched;
-- identical pieces, known by a 128-bit hash, are indexed once, with their number of copies;
+- of identical pieces, known by a 128-bit hash, two are indexed: more would show nothing new;
 - an anchor with too many different pieces, as at the edges of a very common passage, has them cut
   again by longer anchors, until each anchor's pieces fit one merge.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from functools import partial
@@ -196,7 +197,7 @@ def _index_pieces(search: Search, batches: Iterable[pa.RecordBatch]) -> Iterator
     rows = (row for batch in batches for row in batch.to_pylist())
     gathered, n_bytes = [], 0
     for _, group in groupby(rows, itemgetter("anchor")):
-        pieces = {piece["digest"]: piece for piece in group}.values()
+        pieces = list(_occurrences(group))
         gathered += pieces
         n_bytes += sum(piece["length"] for piece in pieces)
         if n_bytes >= search.merge_bytes:
@@ -206,30 +207,39 @@ def _index_pieces(search: Search, batches: Iterable[pa.RecordBatch]) -> Iterator
         yield _repeats_among(gathered, search)
 
 
+def _occurrences(pieces: Iterable[dict]) -> Iterator[dict]:
+    """Each different piece, and a second copy if it has one. Only the first has the digest."""
+    for piece in {piece["digest"]: piece for piece in pieces}.values():
+        yield piece
+        if piece["copies"] > 1:
+            yield piece | {"digest": None}
+
+
 def _repeats_among(pieces: list[dict], search: Search) -> pa.RecordBatch:
-    strings, window = [piece["data"] for piece in pieces], search.min_bytes
-    lengths = np.array([len(string) for string in strings])
-    starts = offsets(lengths + 1)
-    firsts = np.flatnonzero(starts_run(starts[:-1] // search.shard_bytes))
-    shards = [bwt.build_shard(strings[a:b]) for a, b in zip(firsts, [*firsts[1:], len(strings)])]
+    """The ranges of repeated windows in the pieces that have a digest."""
+    n_shards = math.ceil(sum(piece["length"] for piece in pieces) / search.shard_bytes)
+    # Neighbours go to different shards, which leaves their long common prefixes to the merge.
+    groups = [pieces[n::n_shards] for n in range(min(n_shards, len(pieces)))]
+    window = search.min_bytes
+    shards = [bwt.build_shard([piece["data"] for piece in group]) for group in groups]
     merge = bwt.merge_transforms([shard.transform for shard in shards], window)
 
-    positions = np.concatenate([shard.positions + starts[n] for n, shard in zip(firsts, shards)])
+    bases = offsets([len(shard.positions) for shard in shards])
+    positions = np.concatenate([base + shard.positions for base, shard in zip(bases, shards)])
     rows = merge.interleave[ranges(*bwt.repeated_intervals(merge.common_prefix, window))]
-    repeats_here = np.zeros(starts[-1], np.int8)
-    repeats_here[positions[rows]] = 1
-    copied = np.flatnonzero([piece["copies"] > 1 for piece in pieces])
-    repeats_here[ranges(starts[copied], lengths[copied] - window + 1)] = 1
+    repeats_here = np.zeros(bases[-1], bool)
+    repeats_here[positions[rows]] = True
 
-    begins, ends = np.flatnonzero(np.diff(repeats_here, prepend=0)).reshape(-1, 2).T
+    indexed = [piece for group in groups for piece in group]
+    starts = offsets([piece["length"] + 1 for piece in indexed])
+    begins, ends = np.flatnonzero(np.diff(repeats_here, prepend=False)).reshape(-1, 2).T
     holders = np.searchsorted(starts, begins, side="right") - 1
-    return pa.record_batch(
-        {
-            "digest": pa.array([pieces[n]["digest"] for n in holders], pa.binary()),
-            "begin": begins - starts[holders],
-            "end": ends - starts[holders] + window - 1,
-        }
-    )
+    found = {
+        "digest": pa.array([indexed[n]["digest"] for n in holders], pa.binary()),
+        "begin": begins - starts[holders],
+        "end": ends - starts[holders] + window - 1,
+    }
+    return pa.record_batch(found).drop_null()
 
 
 def _kept_parts(texts: pa.Array, spans: pa.Array) -> Iterator[list[bytes]]:
