@@ -43,7 +43,7 @@ class Merge(NamedTuple):
 
 
 def build_shard(strings: Sequence[bytes]) -> Shard:
-    """Sort one shard's suffixes by ranking ever longer prefixes. It must be under 2 MB."""
+    """Sort a shard of under 2 MB by ranking ever longer prefixes of the suffixes that still tie."""
     symbols = np.frombuffer(b"\0".join([*strings, b""]), np.uint8).astype(np.uint16) + 1
     symbols[offsets([len(string) + 1 for string in strings])[1:] - 1] = END
     n = len(symbols)
@@ -52,21 +52,22 @@ def build_shard(strings: Sequence[bytes]) -> Shard:
         raise ValueError(f"A shard of {n} bytes is too large")
 
     # Ranks count from 1, since 0 stands for what lies past the end.
-    ranks, rank_bits, width, index = symbols.astype(np.int64) + 1, _SYMBOL_BITS, 1, np.arange(n)
-    while True:
+    ranks, rank_bits, width = np.append(symbols.astype(np.int64) + 1, 0), _SYMBOL_BITS, 1
+    positions, slots, tied = np.empty(n, np.int64), np.arange(n), np.arange(n)
+    while len(tied):
         # As many consecutive ranks as fit go into one integer, above the position itself.
-        n_parts = (63 - index_bits) // rank_bits
-        keys = index.copy()
+        n_parts, keys = (63 - index_bits) // rank_bits, tied.copy()
         for part in range(n_parts):
-            ahead = ranks[part * width :]
-            keys[: len(ahead)] |= ahead << (index_bits + (n_parts - 1 - part) * rank_bits)
+            ahead = ranks[min(part * width, n) :].take(tied, mode="clip")
+            keys |= ahead << (index_bits + (n_parts - 1 - part) * rank_bits)
         keys.sort()
-        positions = keys & (2**index_bits - 1)
-        sorted_ranks = starts_run(keys >> index_bits).cumsum()
-        if sorted_ranks[-1] == n:
-            return Shard(symbols[positions - 1], positions)
-        ranks[positions] = sorted_ranks
-        rank_bits, width = int(sorted_ranks[-1]).bit_length(), width * n_parts
+        tied = positions[slots] = keys & (2**index_bits - 1)
+        opens_tie = starts_run(keys >> index_bits)
+        ranks[tied] = np.maximum.accumulate(slots * opens_tie) + 1
+        (still_tied,) = (~(opens_tie & np.append(opens_tie[1:], True))).nonzero()
+        slots, tied = slots.take(still_tied), tied.take(still_tied)
+        rank_bits, width = index_bits, width * n_parts
+    return Shard(symbols.take(positions - 1), positions)
 
 
 def merge_transforms(transforms: Sequence[np.ndarray], depth: int) -> Merge:
@@ -77,40 +78,37 @@ def merge_transforms(transforms: Sequence[np.ndarray], depth: int) -> Merge:
     rows that precede them in their strings can be told apart in the next pass.
     """
     symbols = np.concatenate(transforms)
-    previous, block_end = _first_pass(transforms)
-    n = len(symbols)
-    common_prefix = np.full(n + 1, depth)
-    common_prefix[0] = common_prefix[block_end] = 0
-    bounds = np.flatnonzero(common_prefix == 0)
-    block_start = np.zeros(n + 1, np.int64)
-    block_start[bounds[1:]] = bounds[:-1]
-
-    moved = _in_block_order(block_end)
-    moved_to = block_end[moved]
+    previous, moved, bounds = _first_pass(transforms)
+    n, moved_to = len(symbols), bounds[1:].astype(np.int32).repeat(np.diff(bounds))
+    common_prefix = np.full(n + 1, depth, np.min_scalar_type(depth))
+    block_start, block_end = np.zeros(n + 1, np.int64), np.empty(n, np.int32)
+    common_prefix[bounds], block_start[bounds[1:]], block_end[moved] = 0, bounds[:-1], moved_to
+
     for shared in range(1, depth):
-        preceding = symbols[moved]
-        order = np.argsort(preceding, kind="stable")[np.count_nonzero(preceding == END) :]
+        preceding = symbols.take(moved)
+        order = preceding.argsort(kind="stable")[np.count_nonzero(preceding == END) :]
         if not len(order):
             break
-        rows, tails = previous[moved][order], moved_to[order]
+        rows = previous.take(moved).take(order)
 
-        # These rows take the front of their blocks, in parts with equal tails.
-        blocks = block_end[rows]
+        # These rows take the front of their blocks, in parts with equal symbols and tails.
+        (firsts,) = (starts_run(preceding.take(order)) | starts_run(moved_to.take(order))).nonzero()
+        sizes = np.append(firsts[1:], len(rows)) - firsts
+        blocks = block_end.take(rows.take(firsts))
         opens_block = starts_run(blocks)
-        firsts = np.flatnonzero(opens_block | starts_run(tails))
-        sizes = np.diff(firsts, append=len(rows))
-        blocks, opens_block = blocks[firsts], opens_block[firsts]
-        starts = block_start[blocks] + firsts - np.maximum.accumulate(firsts * opens_block)
+        starts = block_start.take(blocks) + firsts - np.maximum.accumulate(firsts * opens_block)
         ends = starts + sizes
 
-        closes_block = np.append(opens_block[1:], True)
-        block_start[blocks[closes_block]] = ends[closes_block]
+        np.maximum.at(block_start, blocks, ends)
         block_start[ends] = starts
         split = ends != blocks
-        common_prefix[ends[split]] = shared
-        moved, moved_to = rows[np.repeat(split, sizes)], np.repeat(ends[split], sizes[split])
+        new_ends = ends.compress(split)
+        common_prefix[new_ends] = shared
+        moved = rows.compress(split.repeat(sizes))
+        moved_to = new_ends.astype(np.int32).repeat(sizes.compress(split))
         block_end[moved] = moved_to
-    return Merge(_in_block_order(block_end), common_prefix[:-1])
+    # Each shard's rows are in block order already, so the stable sort only merges those runs.
+    return Merge(block_end.argsort(kind="stable"), common_prefix[:-1])
 
 
 def repeated_intervals(common_prefix: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
@@ -120,21 +118,16 @@ def repeated_intervals(common_prefix: np.ndarray, length: int) -> tuple[np.ndarr
     return starts[sizes > 1], sizes[sizes > 1]
 
 
-def _first_pass(transforms: Sequence[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
-    """The LF mapping, and the blocks by first symbol. Each END is one, so no match spans it."""
+def _first_pass(transforms: Sequence[np.ndarray]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The LF mapping, the rows interleaved by first symbol, and the bounds of those blocks.
+
+    Each END is a block of its own, so no match spans it.
+    """
     bases = offsets([len(transform) for transform in transforms])
-    following = np.concatenate(
-        [base + np.argsort(transform, kind="stable") for base, transform in zip(bases, transforms)]
-    )
-    previous = np.empty_like(following)
-    previous[following] = np.arange(len(following))
-    first_symbols = np.concatenate(transforms)[following]
-    counts = np.bincount(first_symbols)
-    block_end = counts.cumsum()[first_symbols]
-    block_end[first_symbols == END] = np.arange(counts[END]) + 1
-    return previous, block_end
-
-
-def _in_block_order(block_end: np.ndarray) -> np.ndarray:
-    """Each shard's rows are in block order already, so the stable sort only merges those runs."""
-    return np.argsort(block_end, kind="stable")
+    previous = np.empty(bases[-1], np.int64)
+    for base, end, transform in zip(bases, bases[1:], transforms):
+        previous[base:end][transform.argsort(kind="stable")] = np.arange(base, end)
+    symbols = np.concatenate(transforms)
+    counts = np.bincount(symbols)
+    bounds = np.append(np.arange(counts[END]), counts[counts > 0].cumsum())
+    return previous, previous.take(symbols.argsort(kind="stable")), bounds
