@@ -1,11 +1,13 @@
 import math
 
 import numpy as np
+import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from tests.helpers import bag
 from tests.llm.corpora import components, table, with_clashing_columns
-from tillroll.llm import queries
+from tillroll.llm import embedding_dedup, queries
 from tillroll.llm.embedding_dedup import GraphSearch, near_duplicates
 from tillroll.llm.vector_clusters import fit_codebooks, nearest_clusters
 from tillroll.llm.vector_graph import Graph, pruned_edges, range_search, robust_prune
@@ -28,6 +30,20 @@ def crowded_vectors():
     return random.permutation(np.vstack([plain, noisy, near_copies, loose_crowd, copies]))
 
 
+def borderline_pairs(n_plain, n_pairs):
+    """Unrelated vectors, then a copy at cosine 0.905 of each of the first ``n_pairs``."""
+    random = np.random.default_rng(3)
+    plain = unit(random.normal(size=(n_plain, 64)))
+    originals, aside = plain[:n_pairs], random.normal(size=(n_pairs, 64))
+    aside = unit(aside - np.vecdot(aside, originals)[:, None] * originals)
+    return np.vstack([plain, 0.905 * originals + math.sqrt(1 - 0.905**2) * aside])
+
+
+def searched(spark, vectors, search):
+    rows = pa.table({"vec_id": np.arange(len(vectors)), "embedding": list(vectors)})
+    return near_duplicates(spark.createDataFrame(rows), search).orderBy("vec_id").toPandas()
+
+
 def true_links(vectors):
     return (unit(vectors) @ unit(vectors).T >= 0.9) & ~np.eye(len(vectors), dtype=bool)
 
@@ -78,6 +94,29 @@ def test_recall_against_brute_force_and_no_false_link(spark, search):
     assert (result.component_id == roots).mean() >= 0.98
 
 
+def test_a_crowds_easy_links_do_not_hide_the_loss_of_borderline_ones(spark):
+    crowd = 1 + 0.01 * np.random.default_rng(4).normal(size=(4000, 64))
+    vectors = np.vstack([borderline_pairs(6000, 100), crowd])
+    search = GraphSearch(shard_size=150, overlap=1, probes=2, sample_size=3000)
+    result = searched(spark, vectors, search)
+    assert (result.component_id[6000:6100] == np.arange(100)).sum() >= 97
+
+
+def test_the_audit_draws_on_until_it_sees_rare_links(spark, monkeypatch):
+    monkeypatch.setattr(embedding_dedup, "_enough_probes", lambda *_: 1, raising=False)
+    search = GraphSearch(shard_size=200, overlap=1, probes=1, audit_size=200)
+    vectors = borderline_pairs(1000, 12)
+    # The pairs get the ids that are drawn last, so the first vectors drawn have no link.
+    ids = spark.range(len(vectors)).orderBy(F.xxhash64(F.lit(0), "id")).toPandas().id
+    result = searched(spark, np.roll(vectors, -12, axis=0)[np.argsort(ids)], search)
+    assert result.n_links.sum() == 24 and result.audited_recall[0] == 1
+
+
+def test_recall_is_unknown_if_a_partial_audit_sees_no_link(spark):
+    search = GraphSearch(sample_size=100, audit_size=100)
+    assert searched(spark, borderline_pairs(1000, 0), search).audited_recall.isna().all()
+
+
 def test_a_tight_crowd_is_counted_without_visiting_its_pairs(spark):
     """There are 450 million pairs, far too many to visit in a test."""
     noise = ", ".join(f"1 + 0.01 * randn({seed})" for seed in range(0, 800, 100))

@@ -6,8 +6,12 @@
 4. Every node searches its nearest shards from their medoids, along all united edges that stay
    inside the shard. What it finds is verified in double precision. A task returns counts and a
    spanning forest, never pairs, and each pair is counted in one agreed shard only.
-5. A sample of the nodes is compared with all the others. If the search has found too few of their
-   links, it is repeated with more shards and a wider beam.
+5. Nodes are drawn and compared with all the others, until enough have links for the search to find.
+   If it has found too few of those links, it is repeated with more shards and a wider beam.
+
+Links right at the threshold are the hardest to find, and may be too rare for any audit to see. So
+copies are planted at that cosine: the number of shards to search grows until they meet their
+originals, and each tile widens its beam until their walks arrive. They are no part of the result.
 
 A crowd of near copies draws a cluster's centre to itself. The nodes within half the linking angle
 of a centre are its *core*. They are all linked, by the triangle inequality, so they are counted
@@ -42,6 +46,7 @@ _EDGES = "shard long, part long, n_waves long, node long, edges array<long>"
 _FOUND = "node long, root long, n_links long"
 _TILE = ["shard", "part", "wave"]
 _MAX_SEARCHES = 6
+_PLANTED_PER_TILE = 256
 _QUERIES_AT_ONCE = 64
 _QUERIES_PER_MEMBER = 4
 _ROUNDING_SLACK = 1e-4
@@ -51,9 +56,12 @@ _ROUNDING_SLACK = 1e-4
 class GraphSearch:
     """Vectors are linked from cosine ``threshold`` upwards; the rest trades time against recall.
 
-    A vector is indexed in ``overlap`` shards of at most about ``shard_size`` vectors, and searches
-    ``probes`` shards. Clusters are fitted to ``sample_size`` vectors, and ``audit_size`` of those
-    must have ``min_recall`` of their true links found.
+    A vector is indexed in ``overlap`` shards of at most about ``shard_size`` vectors, and clusters
+    are fitted to ``sample_size`` vectors. The search starts from ``probes`` shards and
+    ``beam_width``, and widens until it finds ``min_recall`` of the planted and the audited links.
+
+    The audit draws blocks of about ``audit_size`` vectors until ``audit_linked`` have links outside
+    their core, or it has used ``audit_share`` of all vectors and at least about ``sample_size``.
     """
 
     threshold: float = 0.9
@@ -67,6 +75,8 @@ class GraphSearch:
     audit_size: int = 2048
     min_recall: float = 0.97
     seed: int = 0
+    audit_linked: int = 300
+    audit_share: float = 0.05
 
     def __post_init__(self) -> None:
         if not 1 <= self.overlap <= self.probes:
@@ -77,6 +87,11 @@ class GraphSearch:
         """Vectors within this angle of any one direction are all linked with each other."""
         return math.acos(self.threshold) / 2
 
+    @property
+    def step_recall(self) -> float:
+        """What routes and walks must each achieve, since a link needs both."""
+        return math.sqrt(self.min_recall)
+
 
 def near_duplicates(embeddings: DataFrame, search: GraphSearch = GraphSearch()) -> DataFrame:
     """Each vector's ``vec_id``, ``n_links``, ``component_id``, ``kept`` and ``audited_recall``.
@@ -87,6 +102,10 @@ def near_duplicates(embeddings: DataFrame, search: GraphSearch = GraphSearch())
     usable ones, that with the greatest hash. Rows without an id get no result, other columns are
     ignored, and an empty table gives no rows. If even the widest search misses ``min_recall``,
     ``RuntimeError`` is raised.
+
+    ``audited_recall`` is the share found of the audited links, not counting those among copies or
+    within a core, which cannot be missed. Without such links it is null, unless every vector was
+    audited: then nothing is missing, and it is 1.
     """
     given = _fingerprinted(embeddings)
     with steps(embeddings.sparkSession) as store:
@@ -112,7 +131,7 @@ def near_duplicates(embeddings: DataFrame, search: GraphSearch = GraphSearch())
                 (F.coalesce("n_links", F.lit(0)) + among_copies).alias("n_links"),
                 component.alias("component_id"),
                 (component == F.col("vec_id")).alias("kept"),
-                F.lit(recall).alias("audited_recall"),
+                F.lit(recall).cast("double").alias("audited_recall"),
             )
         )
 
@@ -139,6 +158,10 @@ class _Routes:
         self._homes = self._searched[:, :overlap].copy()
         self._homes[tile["is_core"].to_numpy(), 1:] = -1
 
+    def meet(self, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+        """Whether either row of a pair searches a home of the other."""
+        return (self._visits(a, b) | self._visits(b, a)).any(axis=1)
+
     def meet_first_here(self, query: np.ndarray, member: np.ndarray) -> np.ndarray:
         """Whether this is the one meeting of a pair that counts.
 
@@ -175,34 +198,130 @@ def _link_counts(found: DataFrame) -> DataFrame:
     return found.groupBy("node").agg(F.sum("n_links").alias("n_links"))
 
 
-def _audited_search(nodes: DataFrame, search: GraphSearch, store: Store) -> tuple[DataFrame, float]:
+def _audited_search(
+    nodes: DataFrame, search: GraphSearch, store: Store
+) -> tuple[DataFrame, float | None]:
     """Rows of ``node``, some of its ``n_links`` and a connected ``root``; and their recall."""
     n_nodes, width = nodes.agg(F.count("*"), F.max(F.size("vector"))).first()
     if not n_nodes:
         return nodes.selectExpr("node", "node AS root", "copies AS n_links"), 1.0
-    draw = F.xxhash64(F.lit(search.seed), "node")
-    sample = first_drawn(nodes, search.sample_size, draw, ["node"]).toArrow()
+    n_drawn = search.sample_size + search.audit_size
+    sample = first_drawn(nodes, n_drawn, _draw(search), ["node"]).toArrow()["vector"]
     # Clusters are uneven; aiming at half the size lets most of them stay in one part.
     n_clusters = math.ceil(2 * n_nodes * search.overlap / search.shard_size)
-    points = _Vectors(sample["vector"], width).directions
+    points = _Vectors(sample[: search.sample_size], width).directions
     codebooks = fit_codebooks(points, n_clusters, search.core_angle, search.seed)
-    truth = store(_true_link_counts(nodes, sample.slice(0, search.audit_size), search, width))
+    # Vectors that the clusters were fitted to lie nearer to a centre, and would need fewer probes.
+    held_out = _Vectors(sample[-search.audit_size :], width)
+    search = replace(search, probes=_enough_probes(held_out, codebooks, search))
 
+    truth = None
     for _ in range(_MAX_SEARCHES):
         routed = store(_routed(nodes, codebooks, search, width))
+        in_cores = store(_links_in_cores(routed))
+        if truth is None:
+            truth, all_audited = _audit(nodes, n_nodes, in_cores, search, width)
         placed = store(nodes.join(_visits(routed, search, store), "node"))
         adjacency = store(_united_adjacency(placed, search, width))
-        found = store(_search(placed, adjacency, search, width).union(_links_in_cores(routed)))
-        n_found, n_true = F.coalesce("n_links", F.lit(0)), F.col("n_true")
-        audit = truth.join(_link_counts(found), "node", "left").agg(
-            F.least(F.sum(n_found) / F.sum(n_true), F.avg(n_found / n_true), F.lit(1.0))
-        )
-        if (recall := audit.first()[0]) >= search.min_recall:
-            return found, recall
+        found = store(_search(placed, adjacency, search, width))
+        recall = _recall(truth, found, in_cores)
+        if recall is None:
+            return found.union(in_cores), 1.0 if all_audited else None
+        if recall >= search.min_recall:
+            return found.union(in_cores), recall
         search = replace(search, probes=2 * search.probes, beam_width=2 * search.beam_width)
     raise RuntimeError(f"The search found only {recall:.1%} of the audited links")
 
 
+def _draw(search: GraphSearch) -> Column:
+    return F.xxhash64(F.lit(search.seed), "node")
+
+
+def _planted(vectors: _Vectors, rows: np.ndarray, search: GraphSearch) -> np.ndarray:
+    """For each of ``rows``, a unit vector whose cosine with it is the threshold.
+
+    It is turned the way that the vectors differ from each other, since a turn out of the space
+    that they span would change no route or walk.
+    """
+    random, points = np.random.default_rng(search.seed), vectors.directions[rows]
+    aside = np.subtract(*random.choice(vectors.directions, (2, len(rows))))
+    aside = aside + _ROUNDING_SLACK * random.normal(size=points.shape)
+    aside *= np.arange(points.shape[1]) < vectors.lengths[rows, None]
+    aside -= np.vecdot(aside, points)[:, None] * points
+    aside /= np.maximum(np.linalg.norm(aside, axis=1, keepdims=True), np.finfo(float).tiny)
+    turned = search.threshold * points + math.sqrt(1 - search.threshold**2) * aside
+    return turned.astype(np.float32)
+
+
+def _enough_probes(sample: _Vectors, codebooks: list[np.ndarray], search: GraphSearch) -> int:
+    """How many shards to search, for enough planted copies to meet their originals in one."""
+    n_rows, width = sample.values.shape
+    pairs = np.arange(search.audit_size)
+    rows = pairs % n_rows
+    ends = np.vstack([sample.directions[rows], _planted(sample, rows, search)])
+    vectors = [end[:length] for end, length in zip(ends, np.tile(sample.lengths[rows], 2))]
+    blocks = list(_blocks([pa.record_batch({"vector": vectors})]))
+
+    while search.probes < math.prod(map(len, codebooks)):
+        routes = pa.concat_tables(
+            pa.table(_route(block, codebooks, search, width) | {"rank": np.zeros(len(block), int)})
+            for block in blocks
+        )
+        met = _Routes(routes, search.overlap).meet(pairs, pairs + len(pairs))
+        if met.mean() >= search.step_recall:
+            break
+        search = replace(search, probes=math.ceil(1.5 * search.probes))
+    return search.probes
+
+
+def _enough_beam(vectors: _Vectors, members: np.ndarray, graph: Graph, search: GraphSearch) -> int:
+    """How wide a beam takes enough planted copies of a tile's members to their originals."""
+    points, reach = vectors.directions[members], search.threshold - _ROUNDING_SLACK
+    originals = np.random.default_rng(search.seed).integers(len(members), size=_PLANTED_PER_TILE)
+    planted, beam_width = _planted(vectors, members[originals], search), search.beam_width
+    while beam_width < len(members):
+        copy, point = range_search(points, graph, planted, reach, beam_width)
+        if (point == originals[copy]).sum() >= search.step_recall * len(originals):
+            break
+        beam_width *= 2
+    return beam_width
+
+
+def _audit(
+    nodes: DataFrame, n_nodes: int, in_cores: DataFrame, search: GraphSearch, width: int
+) -> tuple[pa.Table, bool]:
+    """``n_true`` of drawn nodes that have links outside their core; and whether all were drawn."""
+    n_blocks = max(1, n_nodes // search.audit_size)
+    share = min(1, max(search.audit_share, search.sample_size / n_nodes))
+    linked = []
+    while len(linked) < share * n_blocks and sum(map(len, linked)) < max(1, search.audit_linked):
+        block = nodes.where(F.pmod(_draw(search), n_blocks) == len(linked)).toArrow()
+        if len(block):
+            outside = _outside_cores(_true_link_counts(nodes, block, search, width), in_cores)
+        else:
+            outside = nodes.limit(0).withColumnRenamed("copies", "n_true")
+        linked.append(outside.select("node", "n_true").toArrow())
+    return pa.concat_tables(linked, promote_options="default"), len(linked) == n_blocks
+
+
+def _outside_cores(truth: DataFrame, in_cores: DataFrame) -> DataFrame:
+    """The audited nodes that have links outside their own core, and their number ``n_outside``."""
+    n_outside = F.col("n_true") - F.coalesce("n_links", F.lit(0))
+    counted = truth.join(in_cores, "node", "left").where(n_outside > 0)
+    return counted.select("node", "n_true", n_outside.alias("n_outside"))
+
+
+def _recall(truth: pa.Table, found: DataFrame, in_cores: DataFrame) -> float | None:
+    """The lesser of the share of links found and its mean by node; none without links to find."""
+    if not len(truth):
+        return None
+    wanted = _outside_cores(found.sparkSession.createDataFrame(truth.combine_chunks()), in_cores)
+    n_found, n_true = F.coalesce("n_links", F.lit(0)), F.col("n_outside")
+    shares = F.sum(n_found) / F.sum(n_true), F.avg(n_found / n_true)
+    recall = wanted.join(_link_counts(found), "node", "left").agg(F.least(*shares)).first()[0]
+    return recall and min(recall, 1.0)
+
+
 def _true_link_counts(
     nodes: DataFrame, audited: pa.Table, search: GraphSearch, width: int
 ) -> DataFrame:
@@ -228,21 +347,27 @@ def _routed(
     nodes: DataFrame, codebooks: list[np.ndarray], search: GraphSearch, width: int
 ) -> DataFrame:
     """Each node's ``copies`` and nearest ``clusters``, and whether the first one's core has it."""
-    core_cosine = math.cos(search.core_angle) + _ROUNDING_SLACK
 
     def route(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in _blocks(batches):
-            vectors = _Vectors(block["vector"], width)
-            clusters = nearest_clusters(vectors.directions, codebooks, search.probes)
-            centre = centres(clusters[:, 0], codebooks)
-            least_dot = core_cosine * vectors.norms * np.linalg.norm(centre, axis=1)
-            is_core = (np.vecdot(vectors.values, centre) > least_dot) & (vectors.lengths == width)
-            routes = {"clusters": list(clusters), "is_core": is_core}
+            routes = _route(block, codebooks, search, width)
             yield pa.record_batch({"node": block["node"], "copies": block["copies"]} | routes)
 
     return nodes.mapInArrow(route, "node long, copies long, clusters array<long>, is_core boolean")
 
 
+def _route(
+    block: pa.RecordBatch, codebooks: list[np.ndarray], search: GraphSearch, width: int
+) -> dict:
+    vectors = _Vectors(block["vector"], width)
+    clusters = nearest_clusters(vectors.directions, codebooks, search.probes)
+    centre = centres(clusters[:, 0], codebooks)
+    core_cosine = math.cos(search.core_angle) + _ROUNDING_SLACK
+    least_dot = core_cosine * vectors.norms * np.linalg.norm(centre, axis=1)
+    is_core = (np.vecdot(vectors.values, centre) > least_dot) & (vectors.lengths == width)
+    return {"clusters": list(clusters), "is_core": is_core}
+
+
 def _blocks(batches: Iterable[pa.RecordBatch], size: int = 256) -> Iterator[pa.RecordBatch]:
     return (batch.slice(n, size) for batch in batches for n in range(0, batch.num_rows, size))
 
@@ -250,7 +375,8 @@ def _blocks(batches: Iterable[pa.RecordBatch], size: int = 256) -> Iterator[pa.R
 def _links_in_cores(routed: DataFrame) -> DataFrame:
     cores = routed.where("is_core").select("node", "copies", F.col("clusters")[0].alias("core"))
     totals = cores.groupBy("core").agg(F.min("node").alias("root"), F.sum("copies").alias("size"))
-    return join_summary(cores, totals, "core").selectExpr("node", "root", "size - copies")
+    sized = join_summary(cores, totals, "core")
+    return sized.selectExpr("node", "root", "size - copies AS n_links")
 
 
 def _visits(routed: DataFrame, search: GraphSearch, store: Store) -> DataFrame:
@@ -348,8 +474,9 @@ def _search_tile(tile: pa.Table, adjacency: pa.Table, search: GraphSearch, width
     if len(members):
         points, graph = vectors.directions[members], _graph_within(adjacency.sort_by("node"))
         reach = search.threshold - _ROUNDING_SLACK
+        beam_width = _enough_beam(vectors, members, graph, search)
         for some in np.split(queries, range(_QUERIES_AT_ONCE, len(queries), _QUERIES_AT_ONCE)):
-            a, b = range_search(points, graph, vectors.directions[some], reach, search.beam_width)
+            a, b = range_search(points, graph, vectors.directions[some], reach, beam_width)
             a, b = some[a], members[b]
             counted = (a != b) & routes.meet_first_here(a, b)
             a, b = _verified(a[counted], b[counted], vectors, search.threshold)
