@@ -117,6 +117,19 @@ def test_recall_is_unknown_if_a_partial_audit_sees_no_link(spark):
     assert searched(spark, borderline_pairs(1000, 0), search).audited_recall.isna().all()
 
 
+def test_a_link_found_only_from_the_greater_id_is_kept(spark, monkeypatch):
+    def blind_along_the_first_axis(points, graph, queries, *limits):
+        query, point = range_search(points, graph, queries, *limits)
+        seeing = queries[query, 1] != 0
+        return query[seeing], point[seeing]
+
+    monkeypatch.setattr(embedding_dedup, "range_search", blind_along_the_first_axis)
+    vectors = np.array([[1.0, 0], [3, 1], [3, 1], [-1, 0], [0, -1]])
+    result = searched(spark, vectors, GraphSearch(min_recall=0))
+    assert result.component_id.tolist() == [0, 0, 0, 3, 4]
+    assert result.n_links.tolist() == [2, 2, 2, 0, 0]
+
+
 def test_a_tight_crowd_is_counted_without_visiting_its_pairs(spark):
     """There are 450 million pairs, far too many to visit in a test."""
     noise = ", ".join(f"1 + 0.01 * randn({seed})" for seed in range(0, 800, 100))

@@ -5,7 +5,7 @@
 3. Each shard builds a pruned graph, and each node's adjacency lists are united.
 4. Every node searches its nearest shards from their medoids, along all united edges that stay
    inside the shard. What it finds is verified in double precision. A task returns counts and a
-   spanning forest, never pairs, and each pair is counted in one agreed shard only.
+   spanning forest, never pairs. Every verified pair is united, but counted in one agreed shard.
 5. Nodes are drawn and compared with all the others, until enough have links for the search to find.
    If it has found too few of those links, it is repeated with more shards and a wider beam.
 
@@ -43,7 +43,7 @@ from tillroll.operators.components import smallest_connected
 from tillroll.sources.scratch import Store, materialize
 
 _EDGES = "shard long, part long, n_waves long, node long, edges array<long>"
-_FOUND = "node long, root long, n_links long"
+_FOUND = "node long, root long, n_links long, n_seen long"
 _TILE = ["shard", "part", "wave"]
 _MAX_SEARCHES = 6
 _PLANTED_PER_TILE = 256
@@ -223,7 +223,7 @@ def _audited_search(
             truth, all_audited = _audit(nodes, n_nodes, in_cores, search, width)
         placed = store(nodes.join(_visits(routed, search, store), "node"))
         adjacency = store(_united_adjacency(placed, search, width))
-        found = store(_search(placed, adjacency, search, width))
+        found = _topped_up(store(_search(placed, adjacency, search, width)), store)
         recall = _recall(truth, found, in_cores)
         if recall is None:
             return found.union(in_cores), 1.0 if all_audited else None
@@ -471,6 +471,7 @@ def _search_tile(tile: pa.Table, adjacency: pa.Table, search: GraphSearch, width
     members, queries = (np.flatnonzero(tile[role]) for role in ("is_member", "is_query"))
     vectors, routes = _Vectors(tile["vector"], width), _Routes(tile, search.overlap)
     n_links, roots = np.zeros(len(ids), np.int64), np.arange(len(ids))
+    n_seen = np.zeros((2, len(ids)), np.int64)
     if len(members):
         points, graph = vectors.directions[members], _graph_within(adjacency.sort_by("node"))
         reach = search.threshold - _ROUNDING_SLACK
@@ -478,11 +479,25 @@ def _search_tile(tile: pa.Table, adjacency: pa.Table, search: GraphSearch, width
         for some in np.split(queries, range(_QUERIES_AT_ONCE, len(queries), _QUERIES_AT_ONCE)):
             a, b = range_search(points, graph, vectors.directions[some], reach, beam_width)
             a, b = some[a], members[b]
-            counted = (a != b) & routes.meet_first_here(a, b)
-            a, b = _verified(a[counted], b[counted], vectors, search.threshold)
-            np.add.at(n_links, np.append(a, b), copies[np.append(b, a)])
+            a, b = _verified(a[a != b], b[a != b], vectors, search.threshold)
             roots = _united(roots, a, b)
-    return pa.table({"node": ids, "root": ids[roots], "n_links": n_links}).filter(n_links > 0)
+            np.add.at(n_seen[0], a, copies[b])
+            np.add.at(n_seen[1], b, copies[a])
+            counted = routes.meet_first_here(a, b)
+            a, b = a[counted], b[counted]
+            np.add.at(n_links, np.append(a, b), copies[np.append(b, a)])
+    found = {"node": ids, "root": ids[roots], "n_links": n_links, "n_seen": n_seen.max(axis=0)}
+    return pa.table(found).filter(n_seen.any(axis=0))
+
+
+def _topped_up(found: DataFrame, store: Store) -> DataFrame:
+    """Raise each node's count to the most links that one tile saw it have, as query or as member.
+
+    The count falls short of that if a pair was missed at its agreed meeting and found at another.
+    """
+    lacking = found.groupBy("node").agg((F.max("n_seen") - F.sum("n_links")).alias("n_links"))
+    added = lacking.where("n_links > 0").selectExpr("node", "node AS root", "n_links")
+    return found.drop("n_seen").union(store(added))
 
 
 def _graph_within(members: pa.Table) -> Graph:
