@@ -49,7 +49,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def pack_batches(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Place every token in a batch, repeated rows as often as they occur."""
-    return packing.plan_batches(docs, Vocabulary(spark).count("text")).drop("text_hash")
+    return packing.plan_batches(docs, Vocabulary(spark).count("text"))
 
 
 STAGES = [
@@ -61,15 +61,23 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to a dataset's documents, and return the batch plan.
+def prepare(spark: SparkSession, sf_dir: str) -> tuple[DataFrame, DataFrame]:
+    """Apply the stages to a dataset's documents, and return the mixture and its batch plan.
 
-    Each result is written as Parquet to the shared checkpoint folder, and removed once the next
-    stage's result is complete.
+    The plan's token positions refer to the mixture's cut texts, so ``packing.fill_batches`` needs
+    both. Each result is written as Parquet to the shared checkpoint folder. These two last until
+    the application ends; the others are removed once the next stage's result is complete.
     """
+    *cleaning, mix, pack = (stage for _, stage in STAGES)
     docs = spark.read.parquet(f"{sf_dir}/documents.parquet")
     with ExitStack() as current:
-        for _, stage in STAGES:
+        for stage in cleaning:
             with current.pop_all():
                 docs = current.enter_context(materialized(stage(spark, docs, sf_dir)))
-        return materialize(docs)
+        mixture = materialize(mix(spark, docs, sf_dir))
+    return mixture, pack(spark, mixture, sf_dir)
+
+
+def run(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """A dataset's batch plan. :func:`prepare` also gives the texts to fill the batches from."""
+    return prepare(spark, sf_dir)[1]

@@ -10,6 +10,8 @@ from tests.llm.corpora import (
     table,
     with_clashing_columns,
 )
+from tillroll.llm.packing import fill_batches
+from tillroll.llm.tokens import Vocabulary
 
 
 def write_dataset(spark, folder, rows, labels):
@@ -48,6 +50,22 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, tmp_path):
     assert [row.doc_id for row in kept["packing"] if row.token_start == 0] == ids["mixing"]
 
 
+def test_the_plan_can_be_filled_from_the_cut_and_mixed_texts(spark, tmp_path):
+    # Made-up prose; every text begins with the same passage, which is cut out.
+    passage = prose(1000, 60)
+    rows = [(n, f"{passage} {prose(n, 100)}", "en", ["src1", None][n % 2]) for n in range(12)]
+    write_dataset(spark, tmp_path, rows, [])
+    mixture, plan = corpus_pipeline.prepare(spark, str(tmp_path))
+
+    vocabulary = Vocabulary(spark)
+    ids, pad_id = vocabulary.ids("text"), vocabulary.size
+    batches = fill_batches(mixture, plan, ids, pad_id).collect()
+    filled = [[n for n in row if n != pad_id] for batch in batches for row in batch.input_ids]
+    mixed = mixture.select("text", ids.alias("ids")).collect()
+    assert mixed and not any(passage in row.text for row in mixed)
+    assert sorted(filled) == sorted(row.ids for row in mixed)
+
+
 def test_an_empty_corpus_gives_an_empty_plan(spark, tmp_path):
     write_dataset(spark, tmp_path, [], [])
     assert corpus_pipeline.run(spark, str(tmp_path)).count() == 0
