@@ -110,5 +110,23 @@ def test_query_matches_brute_force(spark, data_root):
     for doc, spans in zip(docs, repeated_spans([doc.text for doc in docs], 400)):
         size, kept = len(doc.text.encode()), without_spans(doc.text, spans)
         digest = hashlib.sha256(kept).hexdigest()
-        expected.append((doc.doc_id, size, size - len(kept), len(spans), digest))
+        edges = [0, *(edge for span in spans for edge in span), size]
+        parts = (doc.text.encode()[begin:end] for begin, end in zip(edges[::2], edges[1::2]))
+        text = "".join(part.decode(errors="ignore") for part in parts)
+        expected.append((doc.doc_id, size, size - len(kept), len(spans), digest, text))
     assert bag(queries.repeated_passages(spark, folder)) == bag(expected)
+
+
+def test_query_returns_the_text_that_is_left(spark, tmp_path):
+    # Made-up prose. "é" and "è" begin with the same byte, so the second repeat ends inside them.
+    long, split, short = prose(1, 200)[:400], prose(2, 200)[:399], prose(3, 200)[:399]
+    untouched = [f"5{short}6", f"7{short}8", prose(4, 200), "", None]
+    texts = [f"1{long}2", f"3{long}4", long, f"a{split}é!", f"b{split}è?", *untouched]
+    documents(spark, texts).write.parquet(f"{tmp_path}/documents.parquet")
+
+    result = queries.repeated_passages(spark, str(tmp_path))
+    assert result.columns == "doc_id n_bytes n_removed n_spans kept_sha256 text".split()
+    rows = sorted(result.collect())
+    assert [row.text for row in rows] == ["12", "34", "", "a!", "b?", *untouched[:-1], ""]
+    assert [row.n_removed for row in rows] == [400] * 5 + [0] * 5
+    assert rows[3].kept_sha256 == hashlib.sha256(b"a\xa9!").hexdigest()

@@ -65,7 +65,7 @@ def archived_page_records(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def repeated_passages(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Remove every repeated 400-byte string, and account for what is left of each document."""
+    """Remove every repeated 400-byte string; account for the cuts, and give the text left."""
     zero = F.lit(0).cast("long")
     return suffix_dedup.find_repeats(_table(spark, sf_dir, "documents")).select(
         "doc_id",
@@ -73,6 +73,7 @@ def repeated_passages(spark: SparkSession, sf_dir: str) -> DataFrame:
         F.aggregate("spans", zero, lambda n, span: n + span.end - span.begin).alias("n_removed"),
         F.size("spans").cast("long").alias("n_spans"),
         F.sha2("kept", 256).alias("kept_sha256"),
+        "text",
     )
 
 

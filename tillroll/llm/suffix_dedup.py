@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 
 from tillroll.llm import anchors, bwt
 from tillroll.llm.arrays import offsets, ranges, small_batches, starts_run
-from tillroll.llm.columns import utf8
+from tillroll.llm.columns import or_empty, utf8
 from tillroll.llm.steps import steps
 from tillroll.operators.combine import join_summary
 from tillroll.sources.scratch import Store, materialize
@@ -56,11 +56,13 @@ class Search:
 
 
 def find_repeats(docs: DataFrame, search: Search = Search()) -> DataFrame:
-    """Each row's ``doc_id``, ``n_bytes``, removed ``spans`` and remaining bytes as ``kept``.
+    """Each row's ``doc_id``, ``n_bytes``, removed ``spans``, and the rest as ``kept`` and ``text``.
 
     A byte of the UTF-8 text is removed if it lies in a string of ``min_bytes`` that also starts
     anywhere else, in any document or the same one; no occurrence is spared. ``spans`` are the
-    maximal removed runs, as sorted (``begin``, ``end``) with the end excluded.
+    maximal removed runs, as sorted (``begin``, ``end``) with the end excluded. ``n_bytes`` is the
+    length before the cuts. ``kept`` holds exactly the remaining bytes; ``text`` is the same as a
+    string, without the characters that a span splits.
 
     A null text is empty, and texts of any length are read whole. Every input row gets a row, with
     or without an id; a repeated row is another occurrence of its text. Other columns are ignored,
@@ -71,6 +73,7 @@ def find_repeats(docs: DataFrame, search: Search = Search()) -> DataFrame:
         F.length(utf8("row.text")).cast("long").alias("n_bytes"),
         "spans",
         F.arrow_udf(_kept_bytes, "binary")(utf8("row.text"), "spans").alias("kept"),
+        or_empty(_remaining_text()).alias("text"),
     )
 
 
@@ -79,12 +82,16 @@ def strip_repeats(docs: DataFrame, search: Search = Search()) -> DataFrame:
 
     A character that a span splits goes too. A row is left out if the cuts leave nothing of it.
     """
-    spans, touched = F.col("spans"), F.size("spans") > 0
-    emptied = spans == F.array(_span(F.lit(0), F.length(utf8("row.text"))))
-    cut = F.arrow_udf(_kept_text, "string")(F.when(touched, utf8("row.text")), spans)
-    text = F.when(touched, cut).otherwise(F.col("row.text"))
-    rows = _with_spans(docs, search).where(~emptied)
-    return rows.select(F.col("row").withField("text", text).alias("row")).select("row.*")
+    emptied = F.col("spans") == F.array(_span(F.lit(0), F.length(utf8("row.text"))))
+    stripped = F.col("row").withField("text", _remaining_text())
+    return _with_spans(docs, search).where(~emptied).select(stripped.alias("row")).select("row.*")
+
+
+def _remaining_text() -> Column:
+    """``row.text`` without its ``spans``, in whole characters."""
+    touched = F.size("spans") > 0
+    cut = F.arrow_udf(_kept_text, "string")(F.when(touched, utf8("row.text")), "spans")
+    return F.when(touched, cut).otherwise(F.col("row.text"))
 
 
 def _with_spans(docs: DataFrame, search: Search) -> DataFrame:
