@@ -85,6 +85,22 @@ def repeated_spans(texts, length: int) -> list[list[tuple[int, int]]]:
     return spans
 
 
+def repeated_word_spans(texts, length: int) -> list[list[tuple[int, int]]]:
+    """For each text, the maximal runs of bytes covered by sequences of words that occur twice."""
+    windows = []
+    for text in texts:
+        words = list(re.finditer(rb"[^\x20\x09-\x0D]+", (text or "").encode()))
+        values, edges = tuple(word[0] for word in words), enumerate(zip(words, words[length - 1 :]))
+        windows.append([(hash(values[n : n + length]), a.start(), b.end()) for n, (a, b) in edges])
+    counts = Counter(window for text in windows for window, _, _ in text)
+    spans: list[list[tuple[int, int]]] = [[] for _ in texts]
+    for runs, text in zip(spans, windows):
+        for start, end in (place for window, *place in text if counts[window] > 1):
+            begin = runs.pop()[0] if runs and runs[-1][1] >= start else start
+            runs.append((begin, end))
+    return spans
+
+
 def without_spans(text: str | None, spans) -> bytes:
     data = bytearray((text or "").encode())
     for begin, end in reversed(spans):

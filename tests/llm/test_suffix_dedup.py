@@ -13,6 +13,7 @@ from tests.llm.corpora import (
     edited,
     prose,
     repeated_spans,
+    repeated_word_spans,
     table,
     with_clashing_columns,
     without_spans,
@@ -106,14 +107,15 @@ def test_empty_table(spark):
 def test_query_matches_brute_force(spark, data_root):
     folder = str(data_root / "sf0.01")
     docs = spark.read.parquet(f"{folder}/documents.parquet").collect()
-    expected = []
-    for doc, spans in zip(docs, repeated_spans([doc.text for doc in docs], 400)):
+    expected, texts = [], [doc.text for doc in docs]
+    for doc, spans, runs in zip(docs, repeated_spans(texts, 400), repeated_word_spans(texts, 51)):
         size, kept = len(doc.text.encode()), without_spans(doc.text, spans)
         digest = hashlib.sha256(kept).hexdigest()
         edges = [0, *(edge for span in spans for edge in span), size]
         parts = (doc.text.encode()[begin:end] for begin, end in zip(edges[::2], edges[1::2]))
         text = "".join(part.decode(errors="ignore") for part in parts)
-        expected.append((doc.doc_id, size, size - len(kept), len(spans), digest, text))
+        passages = sum(end - begin for begin, end in runs), len(runs)
+        expected.append((doc.doc_id, size, size - len(kept), len(spans), digest, text, *passages))
     assert bag(queries.repeated_passages(spark, folder)) == bag(expected)
 
 
@@ -125,8 +127,46 @@ def test_query_returns_the_text_that_is_left(spark, tmp_path):
     documents(spark, texts).write.parquet(f"{tmp_path}/documents.parquet")
 
     result = queries.repeated_passages(spark, str(tmp_path))
-    assert result.columns == "doc_id n_bytes n_removed n_spans kept_sha256 text".split()
+    columns = "doc_id n_bytes n_removed n_spans kept_sha256 text n_passage_bytes n_passages"
+    assert result.columns == columns.split()
     rows = sorted(result.collect())
     assert [row.text for row in rows] == ["12", "34", "", "a!", "b?", *untouched[:-1], ""]
     assert [row.n_removed for row in rows] == [400] * 5 + [0] * 5
     assert rows[3].kept_sha256 == hashlib.sha256(b"a\xa9!").hexdigest()
+
+
+def test_query_reports_passages_of_over_fifty_words_that_are_too_short_to_cut(spark, tmp_path):
+    # Made-up prose. The last passage is as short as 51 words can be.
+    over, fifty, tiny = prose(1, 51), prose(2, 50), " ".join(prose(3, 51).replace(" ", "")[:51])
+    wrapped = over.replace(" ", "\r\n", 3)
+    texts = [f"a {over} b", f"c {wrapped} d", f"e {fifty} f", f"g {fifty} h", tiny]
+    texts += [f"{tiny} é {over}", prose(4, 200), None]
+    documents(spark, texts).write.parquet(f"{tmp_path}/documents.parquet")
+
+    rows = sorted(queries.repeated_passages(spark, str(tmp_path)).collect())
+    sizes = [len(over), len(wrapped), 0, 0, 101, 101 + len(over), 0, 0]
+    assert [row.n_passage_bytes for row in rows] == sizes
+    assert [row.n_passages for row in rows] == [1, 1, 0, 0, 1, 2, 0, 0]
+    assert [(row.n_removed, row.text) for row in rows] == [(0, text or "") for text in texts]
+
+
+def test_search_by_words_matches_brute_force_on_odd_texts_and_crowded_anchors(spark):
+    passage, base, long = prose(1, 30, "ab"), prose(2, 60, "aé😀\x00\xa0\x1f"), prose(3, 34_000)
+    sharing = [f"{prose(n, 9, 'ab')} {passage}\t{prose(-n, 9, 'abc')}" for n in range(4, 60)]
+    texts = [
+        *ODD_TEXTS,
+        *sharing,
+        *(edited(base, seed, 2) for seed in range(30)),
+        *(base, base, base.replace(" ", "\x0b\x0c ")),
+        *("z " * 12, "y " * 13, "a b " * 500, "c  c\n" * 40),
+        *(long, " ".join(long.split()[32_760:32_790])),
+    ]
+    search = Search(min_words=12, shard_bytes=150, merge_bytes=600)
+    found = sorted(find_repeats(documents(spark, texts), search).collect())
+    assert [list(map(tuple, row.spans)) for row in found] == repeated_word_spans(texts, 12)
+
+
+def test_stripping_by_words(spark):
+    rows = [(1, "a x y z b"), (None, "x\ny  z c"), (1, "x y zz"), (4, None), *[(5, "p q r")] * 2]
+    stripped = strip_repeats(table(spark, DOCUMENT, rows), Search(min_words=3))
+    assert bag(stripped.select("doc_id", "text")) == bag([(1, "a  b"), (None, " c"), *rows[2:4]])

@@ -8,12 +8,14 @@ exactly one piece, and two equal windows lie in different pieces with the same a
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
+from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
+import xxhash
 
-from tillroll.llm.arrays import GOLDEN, mix64, starts_run
+from tillroll.llm.arrays import GOLDEN, offsets, starts_run, word_bounds
 
 _WINDOWS_AT_ONCE = 2**15
 
@@ -32,21 +34,73 @@ def cut(data: bytes, window: int, choices: int) -> Iterator[Piece]:
     """
     for base in range(0, len(data) - window + 1, _WINDOWS_AT_ONCE):
         stretch = data[base : base + _WINDOWS_AT_ONCE + window - 1]
-        symbols = np.frombuffer(stretch, np.uint8).astype(np.uint64)
-        hashes = mix64(_sliding(symbols, window - choices + 1, _chain)).view(np.int64)
-        anchors = _sliding(hashes, choices, np.minimum)
-        opens = starts_run(anchors)
-        opens[1:] |= anchors[:-1] == hashes[: len(anchors) - 1]
-        firsts = np.flatnonzero(opens).tolist()
-        for first, end, anchor in zip(firsts, [*firsts[1:], len(anchors)], anchors[opens].tolist()):
+        edges, anchors = _runs(_substring_hashes(stretch, window - choices + 1), choices)
+        for (first, end), anchor in zip(pairwise(edges.tolist()), anchors.tolist()):
             yield Piece(base + first, stretch[first : end + window - 1], anchor)
 
 
+def cut_words(data: bytes, window: int, choices: int) -> Iterator[Piece]:
+    """Like :func:`cut`, for windows of words. A piece begins and ends with a whole word."""
+    bounds = word_bounds(data)
+    for base in range(0, bounds.shape[1] - window + 1, _WINDOWS_AT_ONCE):
+        starts, stops = stretch = bounds[:, base : base + _WINDOWS_AT_ONCE + window - 1]
+        words = _word_hashes(data[starts[0] : stops[-1]], *(stretch - starts[0]))
+        edges, anchors = _runs(_sliding(words, window - choices + 1, _chain), choices)
+        places = starts.take(edges[:-1]).tolist(), stops.take(edges[1:] + (window - 2)).tolist()
+        for start, stop, anchor in zip(*places, anchors.tolist()):
+            yield Piece(start, data[start:stop], anchor)
+
+
+def may_repeat(strings: Sequence[bytes], window: int, choices: int) -> np.ndarray:
+    """Whether each string, of at least a window's length, has an anchor that recurs among them."""
+    hashes = _substring_hashes(b"".join(strings), window - choices + 1)
+    edges, anchors = _runs(hashes, choices)
+    _, numbers, counts = np.unique(anchors, return_inverse=True, return_counts=True)
+    recurring, bounds = offsets(counts[numbers] > 1), offsets([*map(len, strings)])
+    first_runs = np.searchsorted(edges, bounds[:-1], side="right") - 1
+    end_runs = np.searchsorted(edges, bounds[1:] - window, side="right")
+    return recurring[end_runs] > recurring[first_runs]
+
+
+def _runs(hashes: np.ndarray, choices: int) -> tuple[np.ndarray, np.ndarray]:
+    """The first window of each piece followed by the number of windows, and the pieces' anchors."""
+    hashes = (hashes * GOLDEN).view(np.int64)
+    anchors = _sliding(hashes, choices, np.minimum)
+    opens = starts_run(anchors)
+    opens[1:] |= anchors[:-1] == hashes[: len(anchors) - 1]
+    (firsts,) = opens.nonzero()
+    return np.concatenate([firsts, [len(anchors)]]), anchors.take(firsts)
+
+
+def _substring_hashes(data: bytes, length: int) -> np.ndarray:
+    span = min(length, 8)
+    heads = _eights(data)[: len(data) - span + 1] << np.uint64(64 - 8 * span)
+    return _sliding(heads, length, _chain, span)
+
+
+def _word_hashes(data: bytes, starts: np.ndarray, stops: np.ndarray) -> np.ndarray:
+    """Most words are covered by their first and last eight bytes; the others are hashed singly."""
+    eights, sizes = _eights(data), stops - starts
+    spans = np.minimum(sizes, 8)
+    spare_bits = (64 - 8 * spans).view(np.uint64)
+    hashes = _chain(eights[starts] << spare_bits, eights[stops - spans] << spare_bits)
+    for n in (sizes > 16).nonzero()[0].tolist():
+        hashes[n] = xxhash.xxh3_64_intdigest(data[starts[n] : stops[n]])
+    return hashes + sizes.view(np.uint64)
+
+
+def _eights(data: bytes) -> np.ndarray:
+    """The eight bytes from each place on as one integer, the first of them lowest."""
+    return np.ndarray(len(data), "<u8", data + bytes(7), strides=1)
+
+
 def _sliding(
-    values: np.ndarray, width: int, combine: Callable[[np.ndarray, np.ndarray], np.ndarray]
+    values: np.ndarray,
+    width: int,
+    combine: Callable[[np.ndarray, np.ndarray], np.ndarray],
+    span: int = 1,
 ) -> np.ndarray:
-    """Combine every ``width`` neighbours, by doubling spans that may overlap."""
-    span = 1
+    """Widen values that cover ``span`` places to ``width``, by doubling spans that may overlap."""
     while span < width:
         step = min(span, width - span)
         values, span = combine(values[:-step], values[step:]), span + step
@@ -54,4 +108,8 @@ def _sliding(
 
 
 def _chain(left: np.ndarray, right: np.ndarray) -> np.ndarray:
-    return (left ^ (left >> np.uint64(29))) * GOLDEN + right
+    chained = left >> np.uint64(29)
+    chained ^= left
+    chained *= GOLDEN
+    chained += right
+    return chained

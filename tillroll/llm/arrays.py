@@ -44,6 +44,13 @@ def starts_run(values: np.ndarray) -> np.ndarray:
     return starts
 
 
+def word_bounds(data: bytes) -> np.ndarray:
+    """Where the runs of bytes between ASCII white space begin, and where they end, as two rows."""
+    codes = np.frombuffer(b" %b " % data, np.uint8)
+    blank = (codes == 0x20) | ((codes >= 0x09) & (codes <= 0x0D))
+    return np.flatnonzero(blank[1:] != blank[:-1]).reshape(-1, 2).T
+
+
 def small_batches(
     batches: Iterable[pa.RecordBatch], column: str, size: int = _SLICE_BYTES
 ) -> Iterator[pa.RecordBatch]:

@@ -5,7 +5,8 @@ h passes, the rows of all shards are interleaved correctly by their first h symb
 is a counting sort by transform symbol and a step through the LF mapping. As in Egidi and Manzini,
 "Lightweight BWT and LCP merging via the Gap algorithm" (2017), the pass in which two neighbours
 part is the length of their common prefix, and blocks that cannot change are skipped. The merge
-reads only the transforms: it never sees a text or compares two suffixes.
+reads only the transforms, never a text. The first few passes move nearly every row, so they are
+made in one step, by the leading symbols that the LF mapping spells out.
 """
 
 from __future__ import annotations
@@ -14,13 +15,12 @@ from collections.abc import Sequence
 from typing import NamedTuple
 
 import numpy as np
+import pyarrow as pa
 
 from tillroll.llm.arrays import offsets, starts_run
 
 END = 0
 
-_SYMBOL_BITS = 9
-
 
 class Shard(NamedTuple):
     """The sorted suffixes of some strings, each followed by :data:`END`; byte b is symbol b + 1.
@@ -35,7 +35,7 @@ class Shard(NamedTuple):
 class Merge(NamedTuple):
     """``interleave`` lists the rows of all shards, numbered through, in their merged order.
 
-    ``common_prefix`` is the number of bytes that each of them shares with the one before it.
+    ``common_prefix`` is the number of symbols that each of them shares with the one before it.
     """
 
     interleave: np.ndarray
@@ -43,16 +43,34 @@ class Merge(NamedTuple):
 
 
 def build_shard(strings: Sequence[bytes]) -> Shard:
-    """Sort a shard of under 2 MB by ranking ever longer prefixes of the suffixes that still tie."""
+    """A shard of under 2 MB whose symbols are bytes."""
     symbols = np.frombuffer(b"\0".join([*strings, b""]), np.uint8).astype(np.uint16) + 1
     symbols[offsets([len(string) + 1 for string in strings])[1:] - 1] = END
-    n = len(symbols)
+    return _sort_suffixes(symbols)
+
+
+def build_word_shards(groups: Sequence[Sequence[bytes]]) -> list[Shard]:
+    """A shard for each group whose symbols are words, numbered alike so that they can be merged."""
+    # The empty word comes first, so its number is END.
+    words, starts = [b""], []
+    for strings in groups:
+        starts.append(len(words))
+        for string in strings:
+            words += [*string.split(), b""]
+    numbers = pa.array(words, pa.binary()).dictionary_encode().indices.to_numpy()
+    return [_sort_suffixes(symbols) for symbols in np.split(numbers, starts)[1:]]
+
+
+def _sort_suffixes(symbols: np.ndarray) -> Shard:
+    """Sort a shard by ranking ever longer prefixes of the suffixes that still tie."""
+    symbols = symbols.astype(np.min_scalar_type(symbols.max()))
+    n, symbol_bits = len(symbols), (int(symbols.max()) + 1).bit_length()
     index_bits = n.bit_length()
     if 3 * index_bits > 63:
-        raise ValueError(f"A shard of {n} bytes is too large")
+        raise ValueError(f"A shard of {n} symbols is too large")
 
     # Ranks count from 1, since 0 stands for what lies past the end.
-    ranks, rank_bits, width = np.append(symbols.astype(np.int64) + 1, 0), _SYMBOL_BITS, 1
+    ranks, rank_bits, width = np.append(symbols.astype(np.int64) + 1, 0), symbol_bits, 1
     positions, slots, tied = np.empty(n, np.int64), np.arange(n), np.arange(n)
     while len(tied):
         # As many consecutive ranks as fit go into one integer, above the position itself.
@@ -71,20 +89,24 @@ def build_shard(strings: Sequence[bytes]) -> Shard:
 
 
 def merge_transforms(transforms: Sequence[np.ndarray], depth: int) -> Merge:
-    """Merge shards by the first ``depth`` bytes of their suffixes; longer prefixes count as that.
+    """Merge shards by the first ``depth`` symbols of their suffixes; longer prefixes count as that.
 
     Rows that agree so far form a *block* of the merged order, known by where it ends. When a block
     splits, its last part keeps that name. Only the rows of the other parts have moved, and only the
     rows that precede them in their strings can be told apart in the next pass.
     """
     symbols = np.concatenate(transforms)
-    previous, moved, bounds = _first_pass(transforms)
-    n, moved_to = len(symbols), bounds[1:].astype(np.int32).repeat(np.diff(bounds))
+    n, previous = len(symbols), _lf_mapping(transforms)
+    n_passes, rows, bounds, parted_at = _first_passes(symbols, previous, depth)
+    ends, sizes, split = bounds[1:].astype(np.int32), np.diff(bounds), parted_at[1:] == n_passes - 1
     common_prefix = np.full(n + 1, depth, np.min_scalar_type(depth))
     block_start, block_end = np.zeros(n + 1, np.int64), np.empty(n, np.int32)
-    common_prefix[bounds], block_start[bounds[1:]], block_end[moved] = 0, bounds[:-1], moved_to
+    common_prefix[bounds], block_start[bounds[1:]] = parted_at, bounds[:-1]
+    block_end[rows] = ends.repeat(sizes)
+    moved = rows.compress(split.repeat(sizes))
+    moved_to = block_end.take(moved)
 
-    for shared in range(1, depth):
+    for shared in range(n_passes, depth):
         preceding = symbols.take(moved)
         order = preceding.argsort(kind="stable")[np.count_nonzero(preceding == END) :]
         if not len(order):
@@ -112,22 +134,46 @@ def merge_transforms(transforms: Sequence[np.ndarray], depth: int) -> Merge:
 
 
 def repeated_intervals(common_prefix: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
-    """The start and size of each run of rows that have the same first ``length`` bytes."""
+    """The start and size of each run of rows that have the same first ``length`` symbols."""
     starts = np.flatnonzero(common_prefix < length)
     sizes = np.diff(starts, append=len(common_prefix))
     return starts[sizes > 1], sizes[sizes > 1]
 
 
-def _first_pass(transforms: Sequence[np.ndarray]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The LF mapping, the rows interleaved by first symbol, and the bounds of those blocks.
-
-    Each END is a block of its own, so no match spans it.
-    """
+def _lf_mapping(transforms: Sequence[np.ndarray]) -> np.ndarray:
+    """For each row, the row of the suffix that starts one symbol earlier."""
     bases = offsets([len(transform) for transform in transforms])
     previous = np.empty(bases[-1], np.int64)
     for base, end, transform in zip(bases, bases[1:], transforms):
         previous[base:end][transform.argsort(kind="stable")] = np.arange(base, end)
-    symbols = np.concatenate(transforms)
-    counts = np.bincount(symbols)
-    bounds = np.append(np.arange(counts[END]), counts[counts > 0].cumsum())
-    return previous, previous.take(symbols.argsort(kind="stable")), bounds
+    return previous
+
+
+def _first_passes(
+    symbols: np.ndarray, previous: np.ndarray, depth: int
+) -> tuple[int, np.ndarray, np.ndarray, np.ndarray]:
+    """Interleave the rows by as many leading symbols as fit one integer.
+
+    Gives that number, the rows, the bounds of their blocks, and the common prefix at each bound.
+    An END equals nothing, so no match spans it.
+    """
+    n, bits, width = len(symbols), max(int(symbols.max()).bit_length(), 8), 1
+    following = np.empty(n, np.int64)
+    following[previous] = np.arange(n)
+    keys, stops = symbols.take(following).astype(np.uint64), previous.compress(symbols == END)
+    following[stops] = stops
+    while 2 * width <= min(64 // bits, depth):
+        if width > 1:
+            following = following.take(following)
+        keys, width = keys << (bits * width) | keys.take(following), 2 * width
+    rows = keys.argsort(kind="stable")
+    keys = keys.take(rows)
+
+    # A key's lowest bit lies in its last symbol; one symbol lower, it marks the END as different.
+    differing = (keys & -keys) >> bits
+    differing[1:] |= keys[1:] ^ keys[:-1]
+    common_prefix = np.zeros(n + 1, np.uint8)
+    for n_after in range(width):
+        common_prefix[len(stops) : n] += differing[len(stops) :] < 2 ** (bits * n_after)
+    bounds = np.flatnonzero(common_prefix < width)
+    return width, rows, bounds, common_prefix.take(bounds)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.llm import (
@@ -65,15 +65,21 @@ def archived_page_records(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def repeated_passages(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Remove every repeated 400-byte string; account for the cuts, and give the text left."""
-    zero = F.lit(0).cast("long")
-    return suffix_dedup.find_repeats(_table(spark, sf_dir, "documents")).select(
+    """Remove every repeated 400-byte string; account for the cuts, and give the text left.
+
+    A repeated passage of over fifty words may be too short to be cut. The last two columns account
+    for all such passages of the input, cut or not.
+    """
+    docs = _table(spark, sf_dir, "documents")
+    return suffix_dedup.find_repeats(docs, mark=suffix_dedup.Search(min_words=51)).select(
         "doc_id",
         "n_bytes",
-        F.aggregate("spans", zero, lambda n, span: n + span.end - span.begin).alias("n_removed"),
+        _bytes_in("spans").alias("n_removed"),
         F.size("spans").cast("long").alias("n_spans"),
         F.sha2("kept", 256).alias("kept_sha256"),
         "text",
+        _bytes_in("marked").alias("n_passage_bytes"),
+        F.size("marked").cast("long").alias("n_passages"),
     )
 
 
@@ -129,6 +135,10 @@ def quality_model(docs: DataFrame, sf_dir: str) -> RuleEnsemble:
     return quality_classifier.train(docs, labels.where(~held_out("doc_id")))
 
 
+def _bytes_in(spans: str) -> Column:
+    return F.aggregate(spans, F.lit(0).cast("long"), lambda n, span: n + span.end - span.begin)
+
+
 def _rule_ledger(spark: SparkSession, sf_dir: str) -> DataFrame:
     docs = _table(spark, sf_dir, "documents")
     return quality_rules.store_ledger(docs, scratch_folder(spark, "ledger").path)

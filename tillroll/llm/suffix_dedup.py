@@ -7,19 +7,23 @@ them (:mod:`bwt`), and reads the repeats from the common prefixes. Three things
 none changes the result:
 
 - an anchor that occurs once in the corpus cannot belong to a repeat, so its piece is not fetched;
+  before a merge of bytes, longer anchors weed out the pieces once more;
 - of identical pieces, known by a 128-bit hash, two are indexed: more would show nothing new;
 - an anchor with too many different pieces, as at the edges of a very common passage, has them cut
   again by longer anchors, until each anchor's pieces fit one merge.
+
+A search by words takes the same steps, with a word in place of a byte as the transforms' symbol.
+Several searches share each scan and shuffle of the texts.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
-from itertools import groupby
-from operator import attrgetter, itemgetter
+from itertools import compress, groupby
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -28,7 +32,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.llm import anchors, bwt
-from tillroll.llm.arrays import offsets, ranges, small_batches, starts_run
+from tillroll.llm.arrays import offsets, ranges, small_batches, starts_run, word_bounds
 from tillroll.llm.columns import or_empty, utf8
 from tillroll.llm.steps import steps
 from tillroll.operators.combine import join_summary
@@ -37,25 +41,44 @@ from tillroll.sources.scratch import Store, materialize
 _PIECE_COLUMNS = {
     "key": "binary",
     "digest": "binary",
-    **dict.fromkeys(["anchor", "start", "length", "overhang", "copies"], "long"),
+    **dict.fromkeys(["search", "anchor", "start", "length", "overhang", "copies"], "long"),
 }
+_ANCHOR = ["anchor", "search"]
 _CHOICES_DIVISOR = 16
 
 
 @dataclass(frozen=True)
 class Search:
-    """``min_bytes`` is the length of a repeat. The sizes bound a task's memory, not the result."""
+    """``min_bytes`` is the length of a repeat. The sizes bound a task's memory, not the result.
+
+    With ``min_words``, a repeat is instead that many words in a row, however few bytes they have
+    and whatever ASCII white space parts them. It reaches from the first of them to the last.
+    """
 
     min_bytes: int = 400
     shard_bytes: int = 30_000
     merge_bytes: int = 2**18
+    min_words: int | None = None
 
     def __post_init__(self) -> None:
         if min(self.min_bytes, self.shard_bytes, self.merge_bytes) < 1:
             raise ValueError(f"Sizes must be positive: {self}")
+        if self.min_words is not None and self.min_words < 2:
+            raise ValueError(f"A passage has at least two words: {self}")
+
+    @property
+    def window(self) -> int:
+        """The length of a repeat in symbols, which are words or bytes."""
+        return self.min_words or self.min_bytes
+
+    def choices(self, level: int) -> int:
+        """How many places a window's anchor may have, in a text cut ``level`` times before."""
+        return max((self.window - self.window // 8) // _CHOICES_DIVISOR**level, 1)
 
 
-def find_repeats(docs: DataFrame, search: Search = Search()) -> DataFrame:
+def find_repeats(
+    docs: DataFrame, search: Search = Search(), mark: Search | None = None
+) -> DataFrame:
     """Each row's ``doc_id``, ``n_bytes``, removed ``spans``, and the rest as ``kept`` and ``text``.
 
     A byte of the UTF-8 text is removed if it lies in a string of ``min_bytes`` that also starts
@@ -64,14 +87,17 @@ def find_repeats(docs: DataFrame, search: Search = Search()) -> DataFrame:
     length before the cuts. ``kept`` holds exactly the remaining bytes; ``text`` is the same as a
     string, without the characters that a span splits.
 
+    ``mark`` is a second search of the input that cuts nothing: its spans are added as ``marked``.
+
     A null text is empty, and texts of any length are read whole. Every input row gets a row, with
     or without an id; a repeated row is another occurrence of its text. Other columns are ignored,
     and an empty table gives no rows.
     """
-    return _with_spans(docs.select("doc_id", "text"), search).select(
+    searches = {"spans": search} | ({"marked": mark} if mark else {})
+    return _with_spans(docs.select("doc_id", "text"), **searches).select(
         "row.doc_id",
         F.length(utf8("row.text")).cast("long").alias("n_bytes"),
-        "spans",
+        *searches,
         F.arrow_udf(_kept_bytes, "binary")(utf8("row.text"), "spans").alias("kept"),
         or_empty(_remaining_text()).alias("text"),
     )
@@ -84,7 +110,8 @@ def strip_repeats(docs: DataFrame, search: Search = Search()) -> DataFrame:
     """
     emptied = F.col("spans") == F.array(_span(F.lit(0), F.length(utf8("row.text"))))
     stripped = F.col("row").withField("text", _remaining_text())
-    return _with_spans(docs, search).where(~emptied).select(stripped.alias("row")).select("row.*")
+    rows = _with_spans(docs, spans=search).where(~emptied)
+    return rows.select(stripped.alias("row")).select("row.*")
 
 
 def _remaining_text() -> Column:
@@ -94,59 +121,70 @@ def _remaining_text() -> Column:
     return F.when(touched, cut).otherwise(F.col("row.text"))
 
 
-def _with_spans(docs: DataFrame, search: Search) -> DataFrame:
+def _with_spans(docs: DataFrame, **searches: Search) -> DataFrame:
+    """Each ``row``, with the spans of each search under that search's name."""
     identity = F.concat(utf8(F.col("doc_id").cast("string")), F.lit(b":"), utf8("text"))
     key = F.unhex(F.md5(identity)).alias("key")
     texts = docs.select(key, utf8("text").alias("data"), F.lit(1).alias("copies"))
+    texts = texts.withColumn("searches", F.lit(list(range(len(searches)))))
     with steps(docs.sparkSession) as store:
-        choices = search.min_bytes - search.min_bytes // 8
-        spans = materialize(_repeated_spans(texts, search, choices, store))
-    rows = docs.select(key, F.struct("*").alias("row")).join(spans, "key", "left")
-    return rows.select("row", F.coalesce("spans", F.array()).alias("spans"))
+        spans = materialize(_repeated_spans(texts, list(searches.values()), 0, store))
+    rows = docs.select(key, F.struct("*").alias("row"))
+    for number, name in enumerate(searches):
+        own = spans.where(F.col("search") == number).select("key", F.col("spans").alias(name))
+        rows = rows.join(own, "key", "left")
+    return rows.select("row", *(F.coalesce(name, F.array()).alias(name) for name in searches))
+
 
+def _repeated_spans(
+    texts: DataFrame, searches: Sequence[Search], level: int, store: Store
+) -> DataFrame:
+    """The ``spans`` of each ``key`` and ``search`` that has any.
 
-def _repeated_spans(texts: DataFrame, search: Search, choices: int, store: Store) -> DataFrame:
-    """The ``spans`` of each ``key`` that has any, for texts that each stand for ``copies``."""
+    Each text stands for ``copies``, and lists the numbers of the ``searches`` that it is part of.
+    """
     schema = ", ".join(map(" ".join, _PIECE_COLUMNS.items()))
-    pieces = store(texts.mapInArrow(partial(_cut_texts, search.min_bytes, choices), schema))
-    recurring = pieces.groupBy("anchor").agg(F.sum("copies").alias("n")).where("n > 1")
-    suspects = store(join_summary(pieces, recurring, "anchor", "left_semi"))
+    pieces = store(texts.mapInArrow(partial(_cut_texts, searches, level), schema))
+    recurring = pieces.groupBy(_ANCHOR).agg(F.sum("copies").alias("n")).where("n > 1")
+    suspects = store(join_summary(pieces, recurring, _ANCHOR, "left_semi"))
 
     distinct = store(_distinct_pieces(suspects, texts))
-    loads = distinct.groupBy("anchor").agg(F.sum("length").alias("load"))
-    crowded = store(loads.where((F.col("load") > search.merge_bytes) & F.lit(choices > 1)))
+    loads = distinct.groupBy(_ANCHOR).agg(F.sum("length").alias("load"))
+    limits = [search.merge_bytes if search.choices(level) > 1 else math.inf for search in searches]
+    crowded = store(loads.where(F.col("load") > F.lit(limits)[F.col("search")]))
     found = store(
-        distinct.join(crowded, "anchor", "left_anti")
+        distinct.join(crowded, _ANCHOR, "left_anti")
         .repartition(F.xxhash64("anchor"))
-        .sortWithinPartitions("anchor")
-        .mapInArrow(partial(_index_pieces, search), "digest binary, begin long, end long")
+        .sortWithinPartitions("search", "anchor")
+        .mapInArrow(partial(_index_pieces, searches), "digest binary, begin long, end long")
     )
     if not crowded.isEmpty():
-        again = distinct.join(crowded, "anchor", "left_semi")
-        again = again.select(F.col("digest").alias("key"), "data", "copies")
-        deeper = _repeated_spans(again, search, max(choices // _CHOICES_DIVISOR, 1), store)
+        again = distinct.join(crowded, _ANCHOR, "left_semi")
+        again = again.selectExpr("digest AS key", "data", "copies", "array(search) AS searches")
+        deeper = _repeated_spans(again, searches, level + 1, store)
         found = found.union(deeper.select("key", F.inline("spans")))
 
     in_text = "start + begin AS begin", "start + end + overhang AS end"
-    return _merged(suspects.join(found, "digest").selectExpr("key", *in_text))
+    return _merged(suspects.join(found, "digest").selectExpr("key", "search", *in_text))
 
 
 def _distinct_pieces(suspects: DataFrame, texts: DataFrame) -> DataFrame:
     """Each different piece with its bytes, taken from one of the texts that hold it."""
-    piece = F.struct("anchor", "digest", "copies", "length", "place.start")
+    piece = F.struct(*_ANCHOR, "digest", "copies", "length", "place.start")
     orders = (
-        suspects.groupBy("anchor", "digest", "length")
+        suspects.groupBy(*_ANCHOR, "digest", "length")
         .agg(F.sum("copies").alias("copies"), F.min(F.struct("key", "start")).alias("place"))
         .groupBy("place.key")
         .agg(F.collect_list(piece).alias("pieces"))
     )
-    schema = "anchor long, digest binary, copies long, length long, start long, data binary"
-    return texts.drop("copies").join(orders, "key").mapInArrow(_fetch_pieces, schema)
+    schema = "anchor long, search long, digest binary, copies long, length long, start long"
+    ordered = texts.select("key", "data").join(orders, "key")
+    return ordered.mapInArrow(_fetch_pieces, f"{schema}, data binary")
 
 
 def _merged(covered: DataFrame) -> DataFrame:
     """Join each text's ranges that overlap or touch into sorted ``spans``."""
-    ordered = covered.groupBy("key").agg(
+    ordered = covered.groupBy("key", "search").agg(
         F.sort_array(F.collect_list("begin")).alias("begins"),
         F.sort_array(F.collect_list("end")).alias("ends"),
     )
@@ -154,7 +192,7 @@ def _merged(covered: DataFrame) -> DataFrame:
     begins = F.filter("begins", lambda begin, n: (n == 0) | (begin > F.get("ends", n - 1)))
     last = F.size("ends") - 1
     ends = F.filter("ends", lambda end, n: (n == last) | (end < F.get("begins", n + 1)))
-    return ordered.select("key", F.zip_with(begins, ends, _span).alias("spans"))
+    return ordered.select("key", "search", F.zip_with(begins, ends, _span).alias("spans"))
 
 
 def _span(begin: Column, end: Column) -> Column:
@@ -162,22 +200,28 @@ def _span(begin: Column, end: Column) -> Column:
 
 
 def _cut_texts(
-    window: int, choices: int, batches: Iterable[pa.RecordBatch]
+    searches: Sequence[Search], level: int, batches: Iterable[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     """One row per piece. Equal pieces in a row, as in periodic text, are copies of the first.
 
     They all repeat in full, so the first one's range only has to be extended by their ``overhang``.
+    A digest is seeded with the search's number, so equal pieces of two searches stay apart.
     """
     for batch in small_batches(batches, "data", 2**20):
-        rows = []
-        for key, text, copies in zip(*batch.to_pydict().values()):
-            for data, run in groupby(anchors.cut(text, window, choices), attrgetter("data")):
-                first, *others = run
-                overhang = others[-1].start - first.start if others else 0
-                place = first.anchor, first.start, len(data), overhang
-                rows.append((key, xxhash.xxh3_128_digest(data), *place, copies * (1 + len(others))))
-        if rows:
-            yield pa.record_batch(dict(zip(_PIECE_COLUMNS, zip(*rows))))
+        cells = []
+        for key, text, copies, numbers in zip(*batch.to_pydict().values()):
+            for number in numbers:
+                search, previous, first = searches[number], None, 0
+                cut = anchors.cut_words if search.min_words else anchors.cut
+                for start, data, anchor in cut(text, search.window, search.choices(level)):
+                    if data == previous:
+                        cells[-2:] = start - first, cells[-1] + copies
+                    else:
+                        digest, previous, first = xxhash.xxh3_128_digest(data, number), data, start
+                        cells += key, digest, number, anchor, start, len(data), 0, copies
+        if cells:
+            step = len(_PIECE_COLUMNS)
+            yield pa.record_batch({name: cells[n::step] for n, name in enumerate(_PIECE_COLUMNS)})
 
 
 def _fetch_pieces(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -199,19 +243,38 @@ def _without_repeated_keys(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.Rec
             yield batch.take(list(new.values()))
 
 
-def _index_pieces(search: Search, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Gather the pieces of whole anchors until they are worth a merge."""
+def _index_pieces(
+    searches: Sequence[Search], batches: Iterable[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    """Gather each search's pieces until they are worth a merge."""
     rows = (row for batch in batches for row in batch.to_pylist())
-    gathered, n_bytes = [], 0
-    for _, group in groupby(rows, itemgetter("anchor")):
-        pieces = list(_occurrences(group))
-        gathered += pieces
-        n_bytes += sum(piece["length"] for piece in pieces)
-        if n_bytes >= search.merge_bytes:
+    for number, own in groupby(rows, itemgetter("search")):
+        search, groups = searches[number], groupby(own, itemgetter("anchor"))
+        pieces = (piece for _, group in groups for piece in _occurrences(group))
+        if not search.min_words:
+            pieces = _screened(pieces, search)
+        for gathered in _gathered(pieces, search.merge_bytes):
             yield _repeats_among(gathered, search)
+
+
+def _gathered(pieces: Iterable[dict], size: int) -> Iterator[list[dict]]:
+    """The pieces of whole anchors, in lists that end once they have ``size`` bytes."""
+    gathered, n_bytes = [], 0
+    for _, (*group,) in groupby(pieces, itemgetter("anchor")):
+        gathered += group
+        n_bytes += sum(piece["length"] for piece in group)
+        if n_bytes >= size:
+            yield gathered
             gathered, n_bytes = [], 0
     if gathered:
-        yield _repeats_among(gathered, search)
+        yield gathered
+
+
+def _screened(pieces: Iterable[dict], search: Search) -> Iterator[dict]:
+    """Leave out the pieces whose longer anchors are all unique, since they hold no repeat."""
+    for gathered in _gathered(pieces, search.shard_bytes):
+        texts = [piece["data"] for piece in gathered]
+        yield from compress(gathered, anchors.may_repeat(texts, search.window, search.choices(1)))
 
 
 def _occurrences(pieces: Iterable[dict]) -> Iterator[dict]:
@@ -222,13 +285,28 @@ def _occurrences(pieces: Iterable[dict]) -> Iterator[dict]:
             yield piece | {"digest": None}
 
 
+def _shards(pieces: list[dict], search: Search) -> tuple[list[dict], list[bwt.Shard]]:
+    """The pieces in the order in which they are indexed, and their shards."""
+    kinds, groups = {}, []
+    for piece in pieces:
+        kinds.setdefault((piece["copies"] > 1, piece["digest"] is None), []).append(piece)
+    for kind in kinds.values():
+        n_shards = math.ceil(sum(piece["length"] for piece in kind) / search.shard_bytes)
+        # Neighbours go to different shards, which leaves their long common prefixes to the merge.
+        groups += [kind[n::n_shards] for n in range(min(n_shards, len(kind)))]
+
+    # The second copies are dealt like the first, so their shards need no sorting of their own.
+    texts = [tuple(piece["data"] for piece in group) for group in groups]
+    distinct = list(dict.fromkeys(texts))
+    built = bwt.build_word_shards(distinct) if search.min_words else map(bwt.build_shard, distinct)
+    shards = dict(zip(distinct, built))
+    return [piece for group in groups for piece in group], [shards[strings] for strings in texts]
+
+
 def _repeats_among(pieces: list[dict], search: Search) -> pa.RecordBatch:
     """The ranges of repeated windows in the pieces that have a digest."""
-    n_shards = math.ceil(sum(piece["length"] for piece in pieces) / search.shard_bytes)
-    # Neighbours go to different shards, which leaves their long common prefixes to the merge.
-    groups = [pieces[n::n_shards] for n in range(min(n_shards, len(pieces)))]
-    window = search.min_bytes
-    shards = [bwt.build_shard([piece["data"] for piece in group]) for group in groups]
+    window = search.window
+    indexed, shards = _shards(pieces, search)
     merge = bwt.merge_transforms([shard.transform for shard in shards], window)
 
     bases = offsets([len(shard.positions) for shard in shards])
@@ -237,14 +315,19 @@ def _repeats_among(pieces: list[dict], search: Search) -> pa.RecordBatch:
     repeats_here = np.zeros(bases[-1], bool)
     repeats_here[positions[rows]] = True
 
-    indexed = [piece for group in groups for piece in group]
     starts = offsets([piece["length"] + 1 for piece in indexed])
     begins, ends = np.flatnonzero(np.diff(repeats_here, prepend=False)).reshape(-1, 2).T
+    ends = ends + window - 1
+    if search.min_words:
+        bounds = word_bounds(b" ".join(piece["data"] for piece in indexed))
+        # The end of each piece is a symbol too, and lies in the byte after it.
+        places = np.sort(np.hstack([bounds, [starts[1:] - 1, starts[1:]]]), kind="stable")
+        begins, ends = places[0, begins], places[1, ends - 1]
     holders = np.searchsorted(starts, begins, side="right") - 1
     found = {
         "digest": pa.array([indexed[n]["digest"] for n in holders], pa.binary()),
         "begin": begins - starts[holders],
-        "end": ends - starts[holders] + window - 1,
+        "end": ends - starts[holders],
     }
     return pa.record_batch(found).drop_null()
 
