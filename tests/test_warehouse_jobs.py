@@ -1,15 +1,37 @@
 """What the storing jobs leave behind: layouts, exports, rejects, and the effect of a rerun."""
 
 import csv
+import re
 from datetime import date, datetime, timedelta, timezone
+from decimal import Decimal
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from tests.helpers import assert_matches_sql, bag, connect, failing, frame, local_path, tuples
+from tests.helpers import (
+    assert_matches_sql,
+    bag,
+    connect,
+    failing,
+    final_plan,
+    frame,
+    local_path,
+    tuples,
+)
 from tillroll.definitions import definition
-from tillroll.plans import audits, bronze, gold, mart, medallion, queries, silver, star, upkeep
+from tillroll.plans import (
+    audits,
+    bronze,
+    gold,
+    inventory,
+    mart,
+    medallion,
+    queries,
+    silver,
+    star,
+    upkeep,
+)
 from tillroll.schemas import EXPORTS, INPUT_SCHEMAS, PRODUCTS
 from tillroll.session import session_settings
 from tillroll.sources.inputs import Dataset
@@ -60,6 +82,44 @@ def test_a_new_session_gets_the_tables_and_their_views_back(spark, warehouse, da
     assert spark.table(view).isEmpty()
 
 
+@pytest.mark.parametrize(
+    ("baskets", "line_count", "total"),
+    [(["1, 2", "1, 2", "1,x,9", "", None], 5, Decimal("1.83")), (["2"], 1, None), ([], 0, None)],
+)
+def test_line_items_and_tax_function_are_totalled_in_one_scan(
+    spark, warehouse, baskets, line_count, total
+):
+    sold = frame(spark, "transactions_raw", *({"product_ids": basket} for basket in baskets))
+    catalogue = frame(spark, "products_raw", {"id": 1, "price": "0.50"}, {"id": 2})
+    gold.build_line_items(
+        warehouse, silver.clean_transactions(sold), silver.clean_products(catalogue)
+    )
+    with session_settings(spark, {"spark.sql.maxMetadataStringLength": "2000"}):
+        totals = inventory.control_totals(warehouse, warehouse.reopen())
+        scans = re.findall(f"FileScan .*/{gold.LINE_ITEMS}/", final_plan(totals))
+
+    assert sorted(tuples(totals)) == [
+        (gold.TAX_FUNCTION, "function", None, total),
+        (gold.LINE_ITEMS, "table", line_count, total),
+    ]
+    assert len(scans) == 1
+
+
+def test_the_tax_functions_total_comes_from_calling_it(spark, warehouse):
+    def totals():
+        rows = inventory.control_totals(warehouse, warehouse.reopen())
+        return dict(tuples(rows.select("object_name", "control_total")))
+
+    gold.create_tax_function(warehouse)
+    assert totals() == {gold.TAX_FUNCTION: None}
+
+    sold = silver.clean_transactions(frame(spark, "transactions_raw", {"product_ids": "1"}))
+    catalogue = silver.clean_products(frame(spark, "products_raw", {"id": 1, "price": "100"}))
+    gold.build_line_items(warehouse, sold, catalogue)
+    gold.create_tax_function(warehouse, Decimal("0.10"))
+    assert totals() == {gold.LINE_ITEMS: 121, gold.TAX_FUNCTION: 110}
+
+
 def test_exported_files_list_the_best_seller_first(warehouse, clean):
     gold.build_product_ranking(warehouse, *clean)
     exported = gold.export_product_ranking(warehouse)

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Collection
+from collections import defaultdict
+from collections.abc import Collection, Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -29,28 +30,39 @@ CONTROL_COLUMNS = {
 def control_totals(warehouse: Warehouse, entries: Collection[Entry]) -> DataFrame:
     """The row count and control total of each object but the exports, queried by its name.
 
-    The tax function is applied to every line item, so its total should equal theirs.
+    The tax function is applied to every line item, so its total should equal theirs. Both totals
+    come from one pass over the line items.
     """
     spark, no_total = warehouse.spark, F.lit(None).cast(MONEY_TOTAL)
 
-    def figures(entry: Entry, rows: DataFrame, count: Column, value: Column | str) -> DataFrame:
-        return rows.select(value).toDF("value").agg(
-            F.lit(entry.name).alias("object_name"),
-            F.lit(entry.kind).alias("object_kind"),
-            count.cast("long").alias("row_count"),
-            money_sum("value").alias("control_total"),
-        )
-
-    def measure(entry: Entry) -> DataFrame:
+    def measure(entry: Entry) -> tuple[str | None, Column | str]:
+        """The table that an object is measured on, if any, and the value to sum there."""
         name = warehouse.name(entry.layer, entry.name)
         if entry.kind != FUNCTION:
-            summed = CONTROL_COLUMNS.get(entry.name, no_total)
-            return figures(entry, spark.table(name), F.count("*"), summed)
+            return name, CONTROL_COLUMNS.get(entry.name, no_total)
         if entry.name == gold.TAX_FUNCTION and (gold.LAYER, gold.LINE_ITEMS, TABLE) in entries:
-            lines = spark.table(warehouse.name(gold.LAYER, gold.LINE_ITEMS))
-            return figures(entry, lines, F.lit(None), F.expr(f"{name}(product_price)"))
-        return figures(entry, spark.range(0), F.lit(None), no_total)
+            return warehouse.name(gold.LAYER, gold.LINE_ITEMS), F.expr(f"{name}(product_price)")
+        return None, no_total
+
+    def figures(table: str | None, summed: Mapping[Entry, Column | str]) -> DataFrame:
+        names = [f"value_{position}" for position in range(len(summed))]
+        rows = spark.table(table) if table else spark.range(0)
+        results = [
+            F.struct(
+                F.lit(entry.name).alias("object_name"),
+                F.lit(entry.kind).alias("object_kind"),
+                F.when(F.lit(entry.kind != FUNCTION), F.count("*")).alias("row_count"),
+                money_sum(name).alias("control_total"),
+            )
+            for entry, name in zip(summed, names)
+        ]
+        return rows.select(*summed.values()).toDF(*names).agg(F.inline(F.array(*results)))
 
     if not entries:
         raise FileNotFoundError(f"Nothing is stored in {warehouse.root.path}")
-    return union_all(measure(entry) for entry in entries if entry.layer != EXPORT_LAYER)
+    by_table = defaultdict(dict)
+    for entry in entries:
+        if entry.layer != EXPORT_LAYER:
+            table, value = measure(entry)
+            by_table[table][entry] = value
+    return union_all(figures(table, summed) for table, summed in by_table.items())
