@@ -6,6 +6,8 @@ import pytest
 from tests.awkward import awkward_tables
 from tests.helpers import write_dataset
 from tillroll.session import build_session
+from tillroll.sources import scratch, tables
+from tillroll.sources.parquet_files import parquet_writer
 from tillroll.sources.warehouse import Warehouse
 
 
@@ -42,6 +44,20 @@ def warehouse(spark) -> Warehouse:
     return Warehouse.scratch(spark)
 
 
+@pytest.fixture
+def written(monkeypatch) -> list:
+    """Every DataFrame that the test stores, as a table or as an intermediate result."""
+    frames = []
+
+    def recording_writer(rows):
+        frames.append(rows)
+        return parquet_writer(rows)
+
+    for module in (scratch, tables):
+        monkeypatch.setattr(module, "parquet_writer", recording_writer)
+    return frames
+
+
 @pytest.fixture(scope="session")
 def datasets(data_root, tmp_path_factory) -> dict[str, str]:
     """Dataset folders by kind: typical rows, many of them, mostly dirty rows, and none at all."""

@@ -32,7 +32,7 @@ from tillroll.plans import (
     star,
     upkeep,
 )
-from tillroll.schemas import EXPORTS, INPUT_SCHEMAS, PRODUCTS
+from tillroll.schemas import EXPORTS, INPUT_SCHEMAS, PRODUCTS, TRANSACTIONS
 from tillroll.session import session_settings
 from tillroll.sources.inputs import Dataset
 from tillroll.sources.scratch import scratch_folder
@@ -223,6 +223,32 @@ def test_daily_rebuild_repeats_the_marts_line_items(warehouse, data):
     assert bag(mart.rebuild_line_items(warehouse)) == built
 
 
+@pytest.mark.parametrize("kind", ["awkward", "empty"])
+def test_a_mart_from_stored_silver_tables_equals_one_from_the_exports(spark, datasets, kind):
+    landing = Dataset(spark, datasets[kind]).stage(TRANSACTIONS, PRODUCTS)
+    direct, layered = Warehouse.scratch(spark), Warehouse.scratch(spark)
+    mart.build(direct, landing, queries.AS_OF)
+    silver.build(layered, landing, ["transactions_clean", "products_clean"])
+    mart.build(layered, as_of=queries.AS_OF)
+
+    gold_tables = [("gold", name) for name in (gold.FACT, gold.DAILY_SALES, gold.LINE_ITEMS)]
+    for names in [("silver", silver.RECENT), *gold_tables]:
+        expected, actual = direct.table(*names).read(), layered.table(*names).read()
+        assert actual.schema == expected.schema and bag(actual) == bag(expected)
+
+
+def test_filling_a_warehouse_cleans_each_export_in_one_batch_job(spark, data, written):
+    totals = queries.warehouse_reopen(spark, data.folder)
+    assert_matches_sql(totals, definition("warehouse_reopen"), data.folder)
+
+    def exports_read(rows):
+        files = map(local_path, rows.inputFiles())
+        return {file.parent.name for file in files if file.suffix == ".csv"}
+
+    parsed = [name for rows in written for name in exports_read(rows)]
+    assert bag(parsed) == bag([export.name for export in EXPORTS])
+
+
 def test_reloading_a_period_replaces_it_and_leaves_the_other_days(spark, warehouse, data):
     mart.build(warehouse, data, keep_dates=True)
     built = mart.daily_figures(warehouse)

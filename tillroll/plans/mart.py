@@ -26,21 +26,30 @@ _LAST_BATCH = "last_batch"
 
 
 def build(
-    warehouse: Warehouse, raw: RawTables, as_of: datetime | None = None, keep_dates: bool = False
+    warehouse: Warehouse,
+    raw: RawTables | None = None,
+    as_of: datetime | None = None,
+    keep_dates: bool = False,
 ) -> None:
     """Build the whole mart from the raw transactions and products.
 
+    Without ``raw``, it starts from the stored silver tables, so nothing is parsed or cleaned again.
     Transactions are re-dated into the 50 days before ``as_of``, unless ``keep_dates`` is set.
     """
 
     def build_fact() -> DataFrame:
-        rows = silver.clean_transactions(raw[TRANSACTIONS.name])
+        if raw is None:
+            rows = warehouse.table(silver.LAYER, "transactions_clean").read()
+        else:
+            rows = silver.clean_transactions(raw[TRANSACTIONS.name])
         if not keep_dates:
             rows = silver.build_recent(warehouse, rows, as_of)
         return gold.build_fact(warehouse, rows)
 
-    build_catalogue = partial(silver.build_table, warehouse, raw, "products_clean")
-    fact, _ = run_concurrently(warehouse.spark, [build_fact, build_catalogue])
+    steps = [build_fact]
+    if raw is not None:
+        steps.append(partial(silver.build_table, warehouse, raw, "products_clean"))
+    fact, *_ = run_concurrently(warehouse.spark, steps)
     run_concurrently(
         warehouse.spark,
         [partial(gold.build_daily_sales, warehouse, fact), partial(rebuild_line_items, warehouse)],

@@ -268,7 +268,7 @@ def warehouse_reopen(spark: SparkSession, data_dir: str) -> DataFrame:
     landing, first = Dataset(spark, data_dir).stage(*EXPORTS), Warehouse.scratch(spark)
     feed = Feed(landing.path(TRANSACTIONS), TRANSACTIONS.schema, landing.dialect_of(TRANSACTIONS))
     medallion.build(first, landing)
-    mart.build(first, landing, AS_OF)
+    mart.build(first, as_of=AS_OF)
     jobs.silver_transactions(first, feed).catch_up()
     later = Warehouse.scratch(spark, first.root.path)
     return inventory.control_totals(later, later.reopen())
