@@ -1,5 +1,6 @@
 """Building small inputs and comparing results."""
 
+import re
 from collections import Counter
 from pathlib import Path
 from urllib.parse import unquote, urlparse
@@ -12,6 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from tillroll.schemas import INPUT_SCHEMAS
+from tillroll.session import session_settings
 
 
 def arrow_table(name: str, rows) -> pa.Table:
@@ -71,3 +73,12 @@ def final_plan(rows: DataFrame) -> str:
     """Run the query and return its physical plan as adaptive execution left it."""
     rows.collect()
     return rows._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+
+
+def scanned_columns(query: DataFrame, table: DataFrame) -> list[list[str]]:
+    """The columns that each of a query's scans of a one-folder table reads."""
+    folder = local_path(table.inputFiles()[0]).parent.name
+    with session_settings(query.sparkSession, {"spark.sql.maxMetadataStringLength": "2000"}):
+        plan = query._jdf.queryExecution().sparkPlan().toString()
+    schemas = re.findall(f"FileScan .*/{re.escape(folder)}.* ReadSchema: struct<(.*)>", plan)
+    return [re.findall(r"(\w+):", schema) for schema in schemas]

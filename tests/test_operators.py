@@ -7,7 +7,7 @@ from itertools import combinations
 import pytest
 from pyspark.sql import functions as F
 
-from tests.helpers import bag
+from tests.helpers import bag, scanned_columns
 from tillroll.operators import combine, itemsets
 from tillroll.operators.components import smallest_connected
 from tillroll.operators.constraints import screen, sort_out_copies
@@ -132,3 +132,60 @@ def test_each_screened_row_gets_the_first_outcome_that_applies(spark, broadcast_
             (None, "no key", "missing_required", 2),
         ]
     )
+
+
+def outcomes_by_hand(offered, parent_keys):
+    counts = Counter(offered)
+    versions = Counter(key for key, name, _ in counts if name is not None)
+    for row, count in counts.items():
+        key, name, parent = row
+        if key is None or name is None:
+            yield *row, "missing_required", count
+        elif versions[key] > 1:
+            yield *row, "key_conflict", count
+        else:
+            yield *row, "loaded" if parent is None or parent in parent_keys else "orphan", 1
+            if count > 1:
+                yield *row, "copy", count - 1
+
+
+@pytest.mark.parametrize(
+    ("row_count", "key_count", "parent_count", "broadcast_limit"),
+    [
+        pytest.param(300, 250, 8, combine.MAX_BROADCAST_BYTES, id="few faults"),
+        pytest.param(300, 250, 8, 2000, id="too many repeated keys"),
+        pytest.param(300, 9000, 200, 2000, id="too many unknown parents"),
+        pytest.param(0, 1, 1, combine.MAX_BROADCAST_BYTES, id="no rows"),
+    ],
+)
+def test_screening_matches_a_count_by_hand(
+    spark, row_count, key_count, parent_count, broadcast_limit, monkeypatch
+):
+    monkeypatch.setattr(combine, "MAX_BROADCAST_BYTES", broadcast_limit)
+    rng = random.Random(key_count)
+    choices = [None, *range(key_count)], [None, "", "a", "a"], [None, *range(parent_count)]
+    offered = [tuple(map(rng.choice, choices)) for _ in range(row_count)]
+    offered += offered[:10] + [(None, *row[1:]) for row in offered[:1]]
+    rows = spark.createDataFrame(offered, "id int, name string, parent long")
+
+    offer = sort_out_copies(rows, "id", materialize)
+    screened = screen(offer, "id", ["name"], {"parent": spark.range(5)}, materialize)
+    assert bag(screened) == bag(outcomes_by_hand(offered, range(5)))
+
+
+def test_refused_rows_are_found_in_one_pass_over_the_whole_rows(spark, written):
+    offered = [*[(1, "twice", 0)] * 2, (2, "orphan", 9), (3, None, 0), (4, "fine", 0)]
+    rows = spark.createDataFrame(offered, "id int, name string, parent long")
+    stored = []
+
+    def store(intermediate):
+        stored.append(table := materialize(intermediate))
+        return table
+
+    offer = sort_out_copies(rows, "id", store)
+    screened = screen(offer, "id", ["name"], {"parent": spark.range(1)}, store)
+    refused = screened.where(F.col("outcome") != "loaded")
+
+    assert bag(refused.select("id")) == bag([(1,), (2,), (3,)])
+    scans = [scan for query in (*written, refused) for scan in scanned_columns(query, stored[0])]
+    assert sorted(scans) == [["id"], ["id", "name", "parent"], ["parent"]]

@@ -10,7 +10,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.operators.combine import broadcast_if_small, fits_broadcast, stack
+from tillroll.operators.combine import broadcast_if_small, fits_broadcast, stack, union_all
 from tillroll.session import run_concurrently
 from tillroll.sources.scratch import Store, materialize
 
@@ -114,27 +114,29 @@ def flag_orphans(child: DataFrame, foreign_keys: ForeignKeys) -> DataFrame:
 
 
 class Offer(NamedTuple):
-    """Each different row once, with its ``row_count``. Only ``suspects`` may share their key."""
+    """Stored ``rows``, and the same ``marked`` with ``is_suspect`` where they may share their key.
 
-    singles: DataFrame
-    suspects: DataFrame
+    With ``all_suspect``, so many keys repeat that every row has the mark.
+    """
+
+    rows: DataFrame
+    marked: DataFrame
+    all_suspect: bool
 
 
 def sort_out_copies(rows: DataFrame, key: str, store: Store) -> Offer:
-    """Read the rows offered to a keyed table once, and merge the identical ones.
+    """Read the rows offered to a keyed table once, and mark those that must be compared in full.
 
     Only hashes of the keys are shuffled to find the few that repeat, and only their rows are
-    compared in full. If those are too many to broadcast, all rows are compared.
+    marked. If those are too many to broadcast, all rows are.
     """
-    rows, mark = store(rows), F.xxhash64(key)
-    repeated = store(rows.groupBy(mark.alias("_mark")).count().where("count > 1").drop("count"))
-    singles, suspects = rows.limit(0), rows
-    if fits_broadcast(repeated):
-        singles, suspects = (
-            rows.join(F.broadcast(repeated), mark == F.col("_mark"), how)
-            for how in ("left_anti", "left_semi")
-        )
-    return Offer(singles.withColumn("row_count", F.lit(1)), store(count_copies(suspects)))
+    rows, mark = store(rows), F.xxhash64(key).alias("_mark")
+    (repeated,) = _measure([rows.groupBy(mark).count().where("count > 1").drop("count")], store)
+    if repeated.is_small:
+        marked = _flag(rows.select("*", mark), [repeated], "is_suspect").drop("_mark")
+    else:
+        marked = rows.withColumn("is_suspect", F.lit(True))
+    return Offer(rows, marked, all_suspect=not repeated.is_small)
 
 
 def screen(
@@ -149,29 +151,43 @@ def screen(
     - ``loaded``.
 
     ``row_count`` says how many input rows each result row stands for, and is 1 when loaded.
+
+    One pass sets aside all rows that may be refused. Asking the result for the refused rows reads
+    only those, since the others are in a branch whose outcome is a constant.
     """
+    values, is_suspect = offer.rows.columns, F.col("is_suspect")
     incomplete = reduce(or_, (F.col(name).isNull() for name in (key, *required)))
-    counted = offer.suspects.union(offer.singles)
-    versions = offer.suspects.where(~incomplete).groupBy(key).count()
-    contested = versions.where(F.col("count") > 1).select(key)
-    faults = _measure([contested, *_missing_keys(counted, foreign_keys)], store)
-    flagged = _flag(_flag(counted, faults[:1], "is_contested"), faults[1:], "is_orphan")
-    # The result is read once for the loaded rows and once for the rest; shuffles must not repeat.
-    if not all(fault.is_small for fault in faults):
-        flagged = store(flagged)
-
-    def share(outcome: Column, row_count: Column) -> Column:
-        return F.struct(outcome.alias("outcome"), row_count.cast("long").alias("row_count"))
-
-    copies = F.col("row_count")
+    in_doubt = incomplete | is_suspect | F.col("is_orphan")
+    missing = _measure(_missing_keys(offer.rows, foreign_keys), store)
+    flagged = _flag_once(offer.marked, missing, "is_orphan", store)
+    doubtful = flagged if offer.all_suspect else store(flagged.where(in_doubt))
+
+    suspects = store(count_copies(doubtful.where(is_suspect).drop("is_suspect")))
+    versions = suspects.where(~incomplete).groupBy(key).count()
+    contested = _measure([versions.where(F.col("count") > 1).select(key)], store)
+    suspects = _flag_once(suspects, contested, "is_contested", store)
+
+    def share(outcome: Column, row_count: Column) -> list[Column]:
+        return [outcome.alias("outcome"), row_count.cast("long").alias("row_count")]
+
+    def split(*parts: list[Column]) -> Column:
+        return F.array(*map(F.struct, parts))
+
+    one, copies = F.lit(1), F.col("row_count")
+    refusal = F.when(incomplete, "missing_required").otherwise("orphan")
     original = F.when(F.col("is_orphan"), "orphan").otherwise(LOADED)
     shares = (
-        F.when(incomplete, F.array(share(F.lit("missing_required"), copies)))
-        .when(F.col("is_contested"), F.array(share(F.lit("key_conflict"), copies)))
-        .otherwise(F.array(share(original, F.lit(1)), share(F.lit("copy"), copies - 1)))
+        F.when(incomplete, split(share(F.lit("missing_required"), copies)))
+        .when(F.col("is_contested"), split(share(F.lit("key_conflict"), copies)))
+        .otherwise(split(share(original, one), share(F.lit("copy"), copies - 1)))
+    )
+    return union_all(
+        [
+            suspects.select(*values, F.inline(shares)).where(F.col("row_count") > 0),
+            doubtful.where(~is_suspect).select(*values, *share(refusal, one)),
+            flagged.where(~in_doubt).select(*values, *share(F.lit(LOADED), one)),
+        ]
     )
-    values = [name for name in counted.columns if name != "row_count"]
-    return flagged.select(*values, F.inline(shares)).where(F.col("row_count") > 0)
 
 
 class _Faults(NamedTuple):
@@ -213,3 +229,9 @@ def _flag(rows: DataFrame, faults: Sequence[_Faults], flag: str) -> DataFrame:
             .drop("_fault")
         )
     return rows
+
+
+def _flag_once(rows: DataFrame, faults: Sequence[_Faults], flag: str, store: Store) -> DataFrame:
+    """Like :func:`_flag`, for a result that is read several times: no shuffle is repeated."""
+    flagged = _flag(rows, faults, flag)
+    return flagged if all(fault.is_small for fault in faults) else store(flagged)
