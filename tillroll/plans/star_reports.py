star_sales_cube: add up buyer counts instead of recounting each grouping

Symptom: The cube counted distinct buyers anew for each of its eight groupings, which made over half of the query's shuffle.
Evidence: On 1.0 million transactions, 601,147 buyer rows were expanded into 2,415,764 shuffled rows (82 MB), in the stage with the most task memory (105 MB).
Fix: Mark each buyer once per year, per seller's country and overall, on the shuffle that the user join needs anyway, and roll up the finest cells with plain sums. Counts stay exact.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 799 -> 671 s, shuffle 1.68 -> 0.48 GB, spill 0.00 -> 0.00 GB, read 4.94 -> 3.81 GB, longest task 10 -> 9 s, peak JVM execution memory of a task 679 -> 260 MB; at 6 GB of input CPU 3116 -> 2599 s, shuffle 7.85 -> 4.44 GB, spill 3.63 -> 0.00 GB, read 29.72 -> 22.90 GB, longest task 40 -> 21 s, peak JVM execution memory of a task 1049 -> 1007 MB; with hot keys, at 1 GB of input CPU 859 -> 653 s, shuffle 1.45 -> 0.43 GB, spill 0.00 -> 0.00 GB, read 4.93 -> 3.80 GB, longest task 10 -> 10 s, peak JVM execution memory of a task 612 -> 226 MB.

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillroll.functions.numbers import money_sum, or_zero
@@ -27,28 +27,58 @@ def build_sales_cube(warehouse: Warehouse) -> DataFrame:
     """Store approved sales and buyers by year, seller's and buyer's country, with all subtotals.
 
     ``rolled_up`` adds 4, 2 and 1 for those dimensions when they are totalled, which tells a
-    subtotal from an unknown value. Sales are reduced to one row per buyer, year and seller's
-    country before they meet the users and are copied into the eight groupings.
+    subtotal from an unknown value.
+
+    Sales are reduced to one row per buyer, year and seller's country, so even the busiest buyer
+    has few rows. One of them counts the buyer in each year, one in each seller's country and one
+    overall. The keyed user table gives a buyer a single country, so these counts add up like the
+    sales, and only the finest cells are copied into the eight groupings.
     """
 
     def stored(table: star.StarTable) -> DataFrame:
         return warehouse.table(star.LAYER, table.name).read()
 
+    def buyer_once_per(*columns: str) -> Column:
+        others = [name for name in ("sale_year", "company_country") if name not in columns]
+        position = F.row_number().over(Window.partitionBy("user_id", *columns).orderBy(*others))
+        return F.when(position == 1, F.col("user_id"))
+
     sellers = stored(star.COMPANIES).selectExpr("company_id", "country AS company_country")
     buyers = stored(star.USERS).selectExpr("user_id", "country AS user_country")
     dimensions = ["sale_year", "company_country", "user_country"]
-    cube = (
+    cells = (
         approved(stored(star.TRANSACTIONS))
         .join(sellers, F.col("business_id") == F.col("company_id"), "left")
         .groupBy("user_id", F.year("timestamp").alias("sale_year"), "company_country")
         .agg(F.count("*").alias("sales"), F.sum("amount").alias("amount"))
+        .withColumn("overall_buyer", buyer_once_per())
+        .withColumn("year_buyer", buyer_once_per("sale_year"))
+        .withColumn("country_buyer", buyer_once_per("company_country"))
         .join(buyers, "user_id", "left")
-        .cube(*dimensions)
+        .groupBy(*dimensions)
+        .agg(
+            F.sum("sales").alias("sales"),
+            F.sum("amount").alias("amount"),
+            F.count("user_id").alias("buyers"),
+            F.count("overall_buyer").alias("overall_buyers"),
+            F.count("year_buyer").alias("year_buyers"),
+            F.count("country_buyer").alias("country_buyers"),
+        )
+    )
+    all_years, all_sellers = F.grouping("sale_year") == 1, F.grouping("company_country") == 1
+    buyer_count = (
+        F.when(all_years & all_sellers, F.sum("overall_buyers"))
+        .when(all_years, F.sum("country_buyers"))
+        .when(all_sellers, F.sum("year_buyers"))
+        .otherwise(F.sum("buyers"))
+    )
+    cube = (
+        cells.cube(*dimensions)
         .agg(
             F.grouping_id().cast("int").alias("rolled_up"),
             F.sum("sales").alias("sale_count"),
             money_sum("amount").alias("revenue"),
-            F.count_distinct("user_id").alias("buyer_count"),
+            buyer_count.alias("buyer_count"),
         )
         .select("rolled_up", *dimensions, "sale_count", "revenue", "buyer_count")
     )
